@@ -1,0 +1,212 @@
+"""Keeping models current while data arrives: small moves of centres, and full retrainings."""
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import replace
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockpot.functions.columns import lookup
+from stockpot.functions.file_names import by_closing_time
+from stockpot.jobs.training import REPORT_SCHEMA, train_specs, training_report
+from stockpot.models.folder import ModelFolder, read_models
+from stockpot.models.model import ClusterModel
+from stockpot.operators.cleaning import Cleaner
+from stockpot.operators.refinement import centre_shifts, flat_models, moved_towards
+from stockpot.operators.requests import ANSWER_SCHEMA, answer, each_once
+from stockpot.operators.silhouette import sum_clusters
+from stockpot.operators.slices import Slices
+from stockpot.runtime import storage
+from stockpot.runtime.execution import local_table
+from stockpot.sources.batch_files import listed_files, read_records
+from stockpot.streaming.job import StreamJob
+from stockpot.streaming.scoring import arriving_recipes
+from stockpot.streaming.tables import AppendTable, delivery_path, stored_deliveries
+
+_CENTRE_SCHEMA = (
+    "model_name string, cluster bigint, recipe_count bigint, weight double, centre_shift double, "
+    "centre array<double>"
+)
+
+
+class CentreUpdater(StreamJob):
+    """Streaming k-means: each delivery pulls the centres towards the recipes nearest to them.
+
+    A centre is the weighted mean of its saved position, which counts as ``saved_weight`` recipes,
+    and the recipes that it has taken. Before a delivery the weights are multiplied by ``decay``:
+    1 forgets nothing, and less lets the centres follow a change of taste. Trees are left out,
+    since their nodes cannot move one by one. ``history`` has the centres after every delivery.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        models: Sequence[ClusterModel],
+        cleaner: Cleaner,
+        saved_weight: float = 100.0,
+        decay: float = 1.0,
+    ):
+        super().__init__(spark, folder)
+        self.saved_models = flat_models(models)
+        self.cleaner = cleaner
+        self.saved_weight = saved_weight
+        self.decay = decay
+        self.history = AppendTable(spark, f"{folder}/centres", _CENTRE_SCHEMA)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Keep each usable message once."""
+        return arriving_recipes(stream, self.cleaner)
+
+    def process(self, rows: DataFrame, delivery: int) -> None:
+        """Take one step from the centres that the previous delivery left."""
+        states = self._restore(self.history.read_before(delivery))
+        sums = sum_clusters(rows, [model for model, _, _ in states])
+        centres = []
+        for saved, (model, counts, weights) in zip(self.saved_models, states):
+            taken, kept_weights = sums[model.name], weights * self.decay
+            moved = moved_towards(model, taken, kept_weights)
+            columns = zip(
+                moved.centres.numbers,
+                counts + taken.counts.astype(np.int64),
+                kept_weights + taken.counts,
+                centre_shifts(saved, moved),
+                moved.centres.matrix,
+            )
+            centres += [(model.name, *values) for values in columns]
+        self.history.append(local_table(self.spark, centres, _CENTRE_SCHEMA).coalesce(1), delivery)
+
+    def centres(self) -> DataFrame:
+        """Return each centre as it is now, with its recipes, weight and distance travelled."""
+        return self.history.read(stored_deliveries(self.spark, self.history.folder)[-1:])
+
+    def current_models(self) -> list[ClusterModel]:
+        """Return the models with their centres as they are now, ready to score or to be saved."""
+        return [model for model, _, _ in self._restore(self.centres())]
+
+    def _restore(self, stored: DataFrame) -> list[tuple[ClusterModel, np.ndarray, np.ndarray]]:
+        """Return each model with its stored centres, recipe counts and weights."""
+        rows = sorted(stored.collect(), key=lambda row: row.cluster)
+        states = []
+        for saved in self.saved_models:
+            own = [(r.centre, r.recipe_count, r.weight) for r in rows if r.model_name == saved.name]
+            own = own or [(centre, 0, self.saved_weight) for centre in saved.centres.matrix]
+            matrix, counts, weights = map(np.array, zip(*own))
+            states.append((replace(saved, centres=saved.centres.moved_to(matrix)), counts, weights))
+        return states
+
+
+class ModelReleases:
+    """Numbered releases of models. A release appears all at once and is never changed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def numbers(self) -> list[int]:
+        """List the releases so far, oldest first."""
+        return stored_deliveries(self.spark, self.folder)
+
+    def draft(self) -> ModelFolder:
+        """Return a new model folder that no reader sees until it is published."""
+        folder = f"{self.folder}/_draft-{uuid.uuid4().hex}"
+        storage.make_folder(self.spark, folder)
+        return ModelFolder(self.spark, folder)
+
+    def publish(self, draft: ModelFolder, number: int) -> None:
+        """Turn a draft into the release of the given number."""
+        storage.move(self.spark, draft.folder, delivery_path(self.folder, number))
+
+    def newest(self, numbers: Sequence[int]) -> dict[str, tuple[int, ClusterModel]]:
+        """Load each model from the last of the given releases that has it."""
+        found = {}
+        for number in numbers:
+            paths = ModelFolder(self.spark, delivery_path(self.folder, number)).paths()
+            found |= {name: (number, path) for name, path in paths.items()}
+        if not found:
+            return {}
+        models = read_models(self.spark, {name: path for name, (_, path) in found.items()}).load()
+        return {model.name: (found[model.name][0], model) for model in models}
+
+
+class Retrainer(StreamJob):
+    """Collects batch files, and retrains the specs whenever the files have grown by ``growth``.
+
+    Each file is parsed and cleaned once. Retraining at a fixed rate of growth keeps the cost of
+    all retrainings together within a constant multiple of the last one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        specs: DataFrame,
+        cleaner: Cleaner,
+        growth: float = 0.25,
+    ):
+        super().__init__(spark, folder)
+        self.specs = specs
+        self.cleaner = cleaner
+        self.growth = growth
+        self.releases = ModelReleases(spark, f"{folder}/releases")
+        self.reports = AppendTable(spark, f"{folder}/reports", f"release int, {REPORT_SCHEMA}")
+        self._files = AppendTable(spark, f"{folder}/files", "file_name string")
+        self._records = AppendTable(spark, f"{folder}/terms", "file_name string, terms array<string>")
+
+    def process(self, rows: DataFrame, delivery: int) -> None:
+        """Store the new records and, if it is due, publish a release with the delivery's number."""
+        self._files.append(listed_files(rows), delivery)
+        self._records.append(self.cleaner.usable(read_records(rows, ["ner"])), delivery)
+        if not self._is_due():
+            return
+        slices = Slices.of(self._files.read(), by_closing_time(F.col("file_name")))
+        records = self._records.read().withColumn("first_slice", slices.first_slice())
+        draft = self.releases.draft()
+        report = training_report(self.spark, train_specs(records, self.specs, draft))
+        self.reports.append(report.withColumn("release", F.lit(delivery)).coalesce(1), delivery)
+        self.releases.publish(draft, delivery)
+
+    def _is_due(self) -> bool:
+        last_release = max(self.releases.numbers(), default=-1)
+        trained_on = self._files.read(range(last_release + 1)).count()
+        new_files = self._files.read().count() - trained_on
+        return new_files > 0 and new_files >= self.growth * trained_on
+
+
+class SwitchingAnswerer(StreamJob):
+    """Answers each request once, with the newest release of the model that it names.
+
+    Models change only between deliveries, so no request meets a half-saved model or gets lost.
+    ``model_release`` is null for an answer that came from one of the ``initial_models``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        releases: ModelReleases,
+        cleaner: Cleaner,
+        initial_models: Sequence[ClusterModel] = (),
+    ):
+        super().__init__(spark, folder)
+        self.releases = releases
+        self.cleaner = cleaner
+        self.answers = AppendTable(spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, model_release int")
+        self._serving = {model.name: (None, model) for model in initial_models}
+        self._last_seen = -1
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Drop repeated requests."""
+        return each_once(stream)
+
+    def process(self, rows: DataFrame, delivery: int) -> None:
+        """Pick up any new releases, then append the answers."""
+        unseen = [number for number in self.releases.numbers() if number > self._last_seen]
+        self._serving |= self.releases.newest(unseen)
+        self._last_seen = max(unseen, default=self._last_seen)
+        answers = answer(rows, [model for _, model in self._serving.values()], self.cleaner)
+        release_of = {name: number for name, (number, _) in self._serving.items()}
+        release = lookup(F.col("model_used"), release_of, "int")
+        self.answers.append(answers.withColumn("model_release", release), delivery)
