@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+_OPEN_AT_END = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Tell whether a line ends within a quoted cell, so that its record goes on in the next."""
+    return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_OPEN_AT_END)
 
 
 def split_records(content: Column) -> Column:

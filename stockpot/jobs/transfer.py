@@ -1,7 +1,5 @@
 """Moving records in bulk: from CSV files to the topic, and from a table to batch files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from stockpot.operators.batching import BatchLimits
 from stockpot.runtime.ordering import with_rank
 from stockpot.sources import recipe_csv
 from stockpot.sources.batch_files import json_array
-from stockpot.sources.files import write_files
+from stockpot.sources.files import Paths, write_files
 from stockpot.sources.records import KEY_OF_FIELD
 from stockpot.sources.topic import Topic
 
@@ -20,7 +18,7 @@ def publish_csv_table(files: DataFrame, topic: Topic) -> None:
     topic.publish(recipe_csv.json_messages(recipe_csv.raw_records(files)))
 
 
-def publish_csv_files(spark: SparkSession, paths: str | Sequence[str], topic: Topic) -> None:
+def publish_csv_files(spark: SparkSession, paths: Paths, topic: Topic) -> None:
     """Publish each record of the CSV files at the given paths as a JSON message."""
     topic.publish(recipe_csv.json_messages(recipe_csv.read_raw_records(spark, paths)))
 

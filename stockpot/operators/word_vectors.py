@@ -78,7 +78,18 @@ def _train(rows: DataFrame, min_rows: int, term_uses: int) -> WordVectors:
     sentences = rows.select(F.shuffle("terms", SKIP_GRAM["seed"]).alias("sentence"))
     learned = learner.fit(sentences).getVectors()
     embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
-    return WordVectors.from_arrow(learned.select("word", embedding).toArrow())
+    return _centred(WordVectors.from_arrow(learned.select("word", embedding).toArrow()))
+
+
+def _centred(vectors: WordVectors) -> WordVectors:
+    """Remove the offset that all vectors share (Mu and Viswanath, "All-but-the-Top", 2018).
+
+    After a single pass, and more so if one recipe is repeated often, that offset outweighs what was
+    learned and makes any two rare words look alike.
+    """
+    if len(vectors.words) == 1:
+        return vectors
+    return WordVectors(vectors.words, vectors.embeddings - np.median(vectors.embeddings, axis=0))
 
 
 def _with_rare_terms(rows: DataFrame, trained: WordVectors) -> WordTable:

@@ -1,16 +1,33 @@
 """What the exact queries must return, stated independently as SQL for DuckDB.
 
 ``sql/<query>.sql`` states one query over the tables, which must be registered under their names.
-``sql/steps/<step>.sql`` states a table that several queries share. A first line such as
-``-- uses: recipe_terms, models`` names the steps that a statement reads.
+``sql/steps/<step>.sql`` holds common table expressions that several queries share. A first line
+such as ``-- uses: recipe_texts, labels`` names the steps that a file needs, in order.
 """
 
 from importlib.resources import files
 
 _SQL = files(__package__) / "sql"
-_USES = "-- uses:"
+_USES = "-- uses: "
 
 
 def stated_queries() -> list[str]:
     """Name the queries that have a statement."""
     return sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.is_file())
+
+
+def statement(query: str) -> str:
+    """Return one self-contained ``SELECT`` that gives the query's expected rows."""
+    body = (_SQL / f"{query}.sql").read_text(encoding="utf-8")
+    steps = ",\n".join(_steps(body).values())
+    return f"WITH RECURSIVE\n{steps}SELECT * FROM (\n{body})" if steps else body
+
+
+def _steps(text: str) -> dict[str, str]:
+    """Read the steps that a text uses, each after those that it uses itself."""
+    found: dict[str, str] = {}
+    if text.startswith(_USES):
+        for name in text.splitlines()[0].removeprefix(_USES).split(", "):
+            step = (_SQL / "steps" / f"{name}.sql").read_text(encoding="utf-8")
+            found |= _steps(step) | {name: step}
+    return found

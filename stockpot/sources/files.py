@@ -15,6 +15,8 @@ from stockpot.errors import NoInputError
 from stockpot.runtime import storage
 from stockpot.runtime.execution import local_table
 
+Paths = str | Sequence[str]
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^([^:/]+):(?://([^/]*))?"
 
@@ -23,45 +25,71 @@ def _local_part(spark: SparkSession, path: str) -> str:
     return re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, path))
 
 
-def common_folder(spark: SparkSession, paths: Sequence[str]) -> str:
+def _listed(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def _common_folder(spark: SparkSession, paths: Paths) -> str:
     """Return the deepest folder that holds all the paths, without scheme and host."""
-    missing = [path for path in paths if not storage.exists(spark, path)]
+    missing = [path for path in _listed(paths) if not storage.exists(spark, path)]
     if missing or not paths:
         raise NoInputError(f"No such file or folder: {', '.join(missing) or 'none was given'}")
-    folders = [
+    return posixpath.commonpath([
         _local_part(spark, path if storage.is_folder(spark, path) else f"{path}/..")
-        for path in paths
-    ]
-    return posixpath.commonpath(folders)
+        for path in _listed(paths)
+    ])
 
 
-def name_below(folder: str, path: Column) -> Column:
-    """Shorten a full path to its part below ``folder``, which is given without scheme and host."""
+def _name_below(folder: str, path: Column) -> Column:
+    """Shorten a full path to its part below ``folder``."""
     start = len(folder.rstrip("/")) + 2
-    return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(start))
+    return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(start)).alias("file_name")
+
+
+def _scan_whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_listed(paths))
 
 
 def _as_text_files(scan: DataFrame, folder: str) -> DataFrame:
-    return scan.select(
-        name_below(folder, F.col("path")).alias("file_name"), F.col("content").cast("string")
-    )
+    return scan.select(_name_below(folder, F.col("path")), F.col("content").cast("string"))
 
 
-def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read a folder with its subfolders, or a list of files and folders, one row per file.
 
     ``file_name`` is the path below the common folder. Spark's scan passes over files of zero
     bytes; they are added back, because an empty batch file is damage worth reporting.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    folder = common_folder(spark, paths)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    folder = _common_folder(spark, paths)
+    scan = _scan_whole_files(spark, paths)
     filled = _as_text_files(scan, folder)
     names = [posixpath.relpath(unquote(urlsplit(uri).path), folder) for uri in scan.inputFiles()]
     listing = local_table(spark, [(name, "") for name in names], "file_name string, content string")
     return filled.unionByName(listing.join(filled.select("file_name"), "file_name", "left_anti"))
 
 
+def read_files_up_to(spark: SparkSession, paths: Paths, size: int) -> DataFrame:
+    """Read the files of 1 to ``size`` bytes, one row per file."""
+    folder = _common_folder(spark, paths)
+    return _as_text_files(_scan_whole_files(spark, paths).where(f"length <= {size}"), folder)
+
+
+def read_lines_beyond(spark: SparkSession, paths: Paths, size: int) -> DataFrame:
+    """Read the files of more than ``size`` bytes in parallel blocks, one row per ``line``.
+
+    Within its ``file_name``, a line's place is given by ``block`` and then ``line_key``.
+    """
+    folder = _common_folder(spark, paths)
+    scan = spark.read.text(_listed(paths), lineSep="\n", recursiveFileLookup=True)
+    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    return scan.where(f"_metadata.file_size > {size}").select(
+        _name_below(folder, path),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_key"),
+        F.col("value").alias("line"),
+    )
+
+
 def watch_files(spark: SparkSession, folder: str, files_per_delivery: int = 100_000) -> DataFrame:
     """Stream the files that appear below a folder. Files of zero bytes give no row."""
     scan = (
@@ -72,7 +100,7 @@ def watch_files(spark: SparkSession, folder: str, files_per_delivery: int = 100_
         .option("maxFileAge", "36500d")
         .load(folder)
     )
-    return _as_text_files(scan, common_folder(spark, [folder]))
+    return _as_text_files(scan, _common_folder(spark, folder))
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:

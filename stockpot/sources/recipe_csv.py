@@ -5,14 +5,25 @@ rows of ``(file_name, header, record_no, record)``, where ``header`` maps names
 ``record`` is unparsed text and ``record_no`` counts from 1 past the header and empty lines.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import computed_once
-from stockpot.functions.csv_text import header_positions, split_cells, split_records
+from stockpot.functions.csv_text import (
+    ends_inside_quotes,
+    header_positions,
+    split_cells,
+    split_records,
+)
+from stockpot.runtime.storage import materialize
+from stockpot.sources.files import Paths, read_files_up_to, read_lines_beyond
 from stockpot.sources.records import KEY_OF_FIELD
 
 CSV_FIELDS = ("title", "directions", "link", "source", "site", "ner")
+# A larger file is not read by one task but in parallel blocks, at the price of shuffling it.
+MAX_WHOLE_FILE_BYTES = 64 << 20
+
+_BLOCK = ["file_name", "block"]
 
 
 def raw_records(files: DataFrame) -> DataFrame:
@@ -28,6 +39,75 @@ def raw_records(files: DataFrame) -> DataFrame:
     ).withColumn("record_no", F.col("record_no").cast("bigint") + 1)
 
 
+def read_raw_records(
+    spark: SparkSession, paths: Paths, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Read a folder, or a list, of UTF-8 CSV files of any size into raw records."""
+    small = raw_records(read_files_up_to(spark, paths, max_whole_file_bytes))
+    lines = read_lines_beyond(spark, paths, max_whole_file_bytes)
+    return small if lines.isEmpty() else small.unionByName(_records_of_lines(lines))
+
+
+def _chain_quoting(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn each step's own effect on being inside quotes into that of all steps up to it.
+
+    A step that starts outside quotes ends inside them if ``opens`` is 1. One that starts inside
+    ends the same way if it is ``decisive``, and the opposite way if not.
+    """
+    counted = steps.withColumn("total", F.sum("opens").over(order))
+    discounted = F.last(F.expr("if(decisive, total - opens, null)"), ignorenulls=True).over(order)
+    return counted.withColumn("discounted", discounted).withColumns({
+        "opens": F.expr("(total - coalesce(discounted, 0)) % 2"),
+        "decisive": F.isnotnull("discounted"),
+    })
+
+
+def _mark_record_ends(lines: DataFrame) -> DataFrame:
+    """Add ``ends_record`` to lines, chaining first within each block and then across blocks."""
+    opens = ends_inside_quotes(F.col("line"), starts_inside=False)
+    decisive = opens == ends_inside_quotes(F.col("line"), starts_inside=True)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_key")
+    steps = lines.withColumns({
+        "opens": opens.cast("int"),
+        "decisive": decisive,
+        "is_first": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+    })
+    chained = materialize(_chain_quoting(steps, in_block))
+    blocks = chained.groupBy(*_BLOCK).agg(
+        F.max_by("opens", "line_key").alias("opens"), F.max("decisive").alias("decisive")
+    )
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    entries = _chain_quoting(blocks, in_file).select(
+        *_BLOCK, F.lag("opens", default=0).over(in_file).alias("entered_inside")
+    )
+    return chained.join(entries, _BLOCK).withColumn(
+        "ends_record", F.expr("opens = if(decisive, 0, entered_inside)")
+    )
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """Put lines together into raw records. No window spans more than one block's lines."""
+    blank = F.col("ends_record") & F.col("line").isin("", "\r") & ~F.col("is_first")
+    marked = _mark_record_ends(lines).where(~blank).withColumn("ends", F.expr("int(ends_record)"))
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    starts = (
+        marked.groupBy(*_BLOCK)
+        .agg(F.sum("ends").alias("ends"))
+        .select(*_BLOCK, (F.sum("ends").over(in_file) - F.col("ends")).alias("start"))
+    )
+    ended = F.sum("ends").over(Window.partitionBy(*_BLOCK).orderBy("line_key"))
+    text = F.array_join(F.expr("sort_array(collect_list(struct(block, line_key, line))).line"), "\n")
+    records = materialize(
+        marked.join(starts, _BLOCK)
+        .withColumn("record_no", F.col("start") + ended - F.col("ends"))
+        .groupBy("file_name", "record_no")
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+    )
+    header = header_positions(split_cells(F.col("record"))).alias("header")
+    headers = records.where("record_no = 0").select("file_name", header)
+    return records.where("record_no > 0").join(headers, "file_name")
+
+
 def _with_cells(records: DataFrame) -> DataFrame:
     return records.withColumn("cells", computed_once(split_cells(F.col("record"))))
 
