@@ -14,9 +14,10 @@ from stockpot.functions.columns import all_finite, lookup
 from stockpot.models.featurizers import GivenVectors
 from stockpot.models.model import BISECTING, DEFAULT_CLUSTERS, ROWS_PER_CLUSTER, ClusterModel
 from stockpot.operators.agreement import adjusted_rand
+from stockpot.operators.cluster_sums import sum_clusters
 from stockpot.operators.clustering import Fit, fit_models
 from stockpot.operators.labelling import label
-from stockpot.operators.silhouette import Evaluation, cluster_sizes, evaluate, sum_clusters
+from stockpot.operators.silhouette import Evaluation, evaluate
 from stockpot.operators.slices import LAST_SLICE
 from stockpot.operators.tfidf import fit_tfidf
 from stockpot.runtime.execution import run_concurrently
@@ -56,7 +57,7 @@ def discover_clusters(
     rows = materialize(recipes.select(*keep, "terms"))
     models = _fit_on_tfidf(rows, [Fit("discovered", k=k)])
     sums = sum_clusters(rows, models)
-    sizes = cluster_sizes(models[0], sums[models[0].name]) if models else {}
+    sizes = sums[models[0].name].sizes(models[0].centres) if models else {}
     logger.info("Cluster sizes, largest first: %s", sizes)
     size = lookup(F.col("cluster"), sizes, "bigint").alias("cluster_rows")
     return label(rows, models, keep).select(*keep, _cluster(), size), sizes
@@ -145,15 +146,15 @@ def build_hierarchies(
     row_count = rows.count()
 
     def grow(model: ClusterModel) -> list[ClusterModel]:
-        fits = _feasible([Fit(model.name, BISECTING)], row_count)
-        return fit_models(rows, row_count, model.featurizer, fits)
+        fits = _feasible([Fit(model.name)], row_count)
+        return fit_models(rows, row_count, model.featurizer, fits, BISECTING)
 
     trees = [tree for grown in run_concurrently(rows.sparkSession, grow, models) for tree in grown]
     sums = sum_clusters(rows, trees)
     leaves = {
         f"{leaf}:{tree.name}": {"path": tree.centres.paths()[leaf], "leaf_rows": size}
         for tree in trees
-        for leaf, size in cluster_sizes(tree, sums[tree.name]).items()
+        for leaf, size in sums[tree.name].sizes(tree.centres).items()
     }
     key = F.concat_ws(":", "cluster", "model_name")
     leaf = lookup(key, leaves, "struct<path: string, leaf_rows: bigint>")

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stockpot.functions.columns import constant_array, lookup
-from stockpot.models.featurizers import TfIdf, WordTable
+from stockpot.models.featurizers import Featurizer, TfIdf, WordTable
 from stockpot.models.model import ClusterModel
 from stockpot.operators.tfidf import with_buckets
 from stockpot.operators.word_vectors import join_embeddings
@@ -24,19 +24,24 @@ Measure = Callable[[ClusterModel, pa.Array], Sequence[np.ndarray | pa.Array]]
 _NO_MODEL = -1
 
 
-def model_inputs(rows: DataFrame, models: Sequence[ClusterModel], *keep: str) -> DataFrame:
-    """Reduce rows to ``keep`` and the columns that the models read, adding those they lack."""
-    for model in models:
-        if model.featurizer.column in rows.columns:
+def feature_inputs(rows: DataFrame, featurizers: Sequence[Featurizer], *keep: str) -> DataFrame:
+    """Reduce rows to ``keep`` and the columns that the featurizers read, adding those they lack."""
+    for featurizer in featurizers:
+        if featurizer.column in rows.columns:
             continue
-        if isinstance(model.featurizer, TfIdf):
+        if isinstance(featurizer, TfIdf):
             rows = with_buckets(rows)
-        elif isinstance(model.featurizer, WordTable):
-            rows = join_embeddings(rows, model.featurizer)
-    wanted = dict.fromkeys([*keep, *[model.featurizer.column for model in models]])
+        elif isinstance(featurizer, WordTable):
+            rows = join_embeddings(rows, featurizer)
+    wanted = dict.fromkeys([*keep, *[featurizer.column for featurizer in featurizers]])
     return rows.select(*wanted) if wanted else rows.limit(0)
 
 
+def model_inputs(rows: DataFrame, models: Sequence[ClusterModel], *keep: str) -> DataFrame:
+    """Reduce rows to ``keep`` and the columns that the models read."""
+    return feature_inputs(rows, [model.featurizer for model in models], *keep)
+
+
 def model_name_at(index: Column | str, models: Sequence[ClusterModel]) -> Column:
     """Translate an index into ``models`` to that model's name."""
     return F.get(constant_array([model.name for model in models], "string"), index)

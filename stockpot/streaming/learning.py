@@ -14,9 +14,9 @@ from stockpot.jobs.training import REPORT_SCHEMA, train_specs, training_report
 from stockpot.models.folder import ModelFolder, read_models
 from stockpot.models.model import ClusterModel
 from stockpot.operators.cleaning import Cleaner
+from stockpot.operators.cluster_sums import sum_clusters
 from stockpot.operators.refinement import centre_shifts, flat_models, moved_towards
 from stockpot.operators.requests import ANSWER_SCHEMA, answer, each_once
-from stockpot.operators.silhouette import sum_clusters
 from stockpot.operators.slices import Slices
 from stockpot.runtime import storage
 from stockpot.runtime.execution import local_table

@@ -3,11 +3,16 @@
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import combinations
 
 PREFIX = "recipe_cluster_model_"
 # This time does not exist on the clocks of the time zone that the test session uses.
 SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30, 59, 999999)
 HOT_TEXT = "salt, sugar, butter, flour, eggs"
+PANTRY = [
+    HOT_TEXT, "olive oil, garlic", "baking powder, baking soda, vanilla", "soy sauce, sesame oil",
+    "dark chocolate, cocoa", "black pepper, bay leaves", "yeast, warm water, rye flour", "lime juice",
+]
 TEXTS = [
     None, "", " , ,", "[]", "all, any", "don't, Saffron", "tok86, tok147", "cheese (cheddar, swiss)",
     "aaa (bbb (ccc) ddd) eee", "sun-dried tomatoes\x1fbasil", "olive\xa0oil salt　",
@@ -48,7 +53,7 @@ def _batch_files() -> list[tuple]:
         "recipes_batch_20240310_235960_1.json": [{"title": "no ingredients"}],
         f"recipes_batch_20240310_120000_{'9' * 19}.json": [{"link": "hot", "NER": HOT_TEXT}] * 100,
         "recipes_batch_20240310_120000_1.JSON": [{"NER": "ignored"}],
-        "\U0001f336.json": [{"NER": "chili"}],
+        "\U0001f336.json": [{"NER": f"{a}, {b}"} for a, b in combinations(PANTRY, 2)],
         "Ａ.json": [{"NER": None}],
     }
     files = [(name, "\n " + json.dumps(value, ensure_ascii=False)) for name, value in sound.items()]

@@ -36,6 +36,11 @@ def silhouette_scores(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array(scores)
 
 
+def silhouette(points: np.ndarray, labels: np.ndarray) -> float | None:
+    """The mean silhouette, which needs two clusters."""
+    return silhouette_scores(points, labels).mean() if len(set(labels)) > 1 else None
+
+
 def share_nearest_own_mean(
     points: np.ndarray, labels: np.ndarray, means_from: np.ndarray | bool = True
 ) -> float:

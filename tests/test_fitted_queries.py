@@ -33,7 +33,7 @@ def assert_good_clusters(points, rows, k=10, nearest_share=0.9):
     if "cluster_rows" in rows[0]:
         assert list(column(rows, "cluster_rows")) == brute_force.group_sizes(labels)
     if "silhouette" in rows[0]:
-        wanted = brute_force.silhouette_scores(points, labels).mean()
+        wanted = brute_force.silhouette(points, labels)
         assert column(rows, "silhouette") == pytest.approx(wanted)
 
 
@@ -161,8 +161,9 @@ def test_slice_holdout_evaluation(spark, awkward_dir, slice_terms):
         points = brute_force.tfidf_matrix(list(slice_terms[2].values()), trained_on)
         labels = column(rows, "cluster")
         assert brute_force.share_nearest_own_mean(points, labels, trained_on) >= 0.9
-        wanted = brute_force.silhouette_scores(points[held_out], labels[held_out]).mean()
-        assert column(rows, "holdout_silhouette") == pytest.approx(wanted)
+        (found,) = set(column(rows, "holdout_silhouette"))
+        assert found == pytest.approx(brute_force.silhouette(points[held_out], labels[held_out]))
+    assert any(row["holdout_silhouette"] is not None for row in everything)
 
 
 def test_word_vectors_reflect_use(spark, awkward_dir, recipe_terms):

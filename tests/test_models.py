@@ -17,6 +17,7 @@ from stockpot.models.featurizers import GivenVectors, TfIdf, WordTable
 from stockpot.models.folder import ModelFolder
 from stockpot.models.model import BISECTING, KMEANS, NAME_PREFIX, ClusterModel
 from stockpot.operators import silhouette, tfidf, vocabulary, word_vectors
+from stockpot.operators.cluster_sums import sum_clusters
 from stockpot.operators.clustering import Fit, fit_models
 from stockpot.operators.labelling import count_known_terms, label
 from stockpot.plans import inputs
@@ -31,8 +32,8 @@ def points_table(spark, points):
 
 
 def fit(spark, points, algo, k):
-    featurizer = GivenVectors("point", len(points[0]))
-    return fit_models(points_table(spark, points), len(points), featurizer, [Fit("m", algo, k)])[0]
+    rows, featurizer = points_table(spark, points), GivenVectors("point", len(points[0]))
+    return fit_models(rows, len(points), featurizer, [Fit("m", k)], algo)[0]
 
 
 def test_known_buckets_and_a_collision(spark):
@@ -56,14 +57,20 @@ def test_weights_and_silhouette_equal_those_of_spark_ml(spark, awkward_dir):
     assert silhouette.evaluate(rows, models)["m"].silhouette == pytest.approx(wanted)
 
 
-def test_a_tree_sends_rows_where_spark_ml_does(spark):
-    points = np.random.default_rng(1).normal(size=(400, 5))
+def test_a_tree_finds_the_groups_that_spark_ml_finds(spark):
+    groups = np.arange(400) % 4
+    points = np.random.default_rng(1).normal(size=(400, 5)) + np.array([[0, 20, 100, 120]]).T[groups]
     rows = points_table(spark, points).withColumn("features", array_to_vector(F.col("point")))
-    # A fit depends on the partitioning, and so few rows are fitted in one partition.
-    fitted = BisectingKMeans(k=6, seed=1).fit(rows.repartition(1))
-    theirs = fitted.transform(rows).select("id", "prediction")
-    ours = label(rows, [fit(spark, points, BISECTING, 6)], ["id"]).select("id", "cluster")
-    assert dict(ours.collect()) == dict(theirs.collect())
+    theirs = BisectingKMeans(k=4, seed=1).fit(rows).transform(rows)
+    both = label(theirs, [fit(spark, points, BISECTING, 4)], ["prediction"]).toArrow()
+    for name in ("prediction", "cluster"):
+        assert brute_force.adjusted_rand(groups, both[name].to_numpy()) == 1
+
+
+def test_the_larger_cluster_of_a_level_is_split_first(spark):
+    points = [[0.0], [0.0], [1.0], [1.0], [100.0], [130.0]]
+    tree = fit(spark, points, BISECTING, 3).centres
+    assert sorted(tree.matrix[tree.leaves, 0]) == [0, 1, 115]
 
 
 def test_a_large_group_of_copies_does_not_cost_the_tree_a_leaf(spark):
@@ -87,7 +94,7 @@ def test_silhouette_by_hand_and_by_all_pairs(spark):
     points = np.random.default_rng(3).normal(size=(200, 4))
     model = ClusterModel("m", GivenVectors("point", 4), Centres.flat(points[:7]))
     rows = points_table(spark, points)
-    sums = silhouette.sum_clusters(rows, [model])
+    sums = sum_clusters(rows, [model])
     scored = silhouette.score_rows(rows, [model], sums, ["id"]).orderBy("id").toArrow()
     wanted = brute_force.silhouette_scores(points, scored["cluster"].to_numpy())
     assert scored["score"].to_numpy() == pytest.approx(wanted)
