@@ -72,8 +72,9 @@ def strip_noise_terms(text: Column, rules: CleaningRules = DEFAULT_RULES) -> Col
         return text
     initials = re.escape("".join(sorted({term[0] for term in rules.noise_terms})))
     terms = "|".join(re.escape(term) for term in rules.noise_terms)
+    cheap_test = f"(?=[{initials}])(?<![{string.ascii_lowercase}])"
     # Java looks behind in UTF-16 units, and a letter outside the basic plane takes two.
-    pattern = rf"(?=[{initials}])(?<!{_ADJOINING}{{1,2}})(?:{terms})(?!{_ADJOINING})"
+    pattern = rf"{cheap_test}(?<!{_ADJOINING}{{1,2}})(?:{terms})(?!{_ADJOINING})"
     return F.regexp_replace(text, pattern, "")
 
 

@@ -4,7 +4,6 @@ Every result is summed in a fixed order per row. Equal vectors therefore get equ
 for bit, whichever batch they are in.
 """
 
-import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,14 +85,3 @@ class SparseVectors:
 
 
 Vectors = DenseVectors | SparseVectors
-
-
-def pack(vectors: Vectors) -> bytes:
-    """Serialize a batch of vectors, to be cached as one value."""
-    return pickle.dumps(vars(vectors), pickle.HIGHEST_PROTOCOL)
-
-
-def unpack(block: pa.Buffer) -> Vectors:
-    """Restore a batch that ``pack`` serialized in the same job."""
-    parts = pickle.loads(block)
-    return DenseVectors(**parts) if "matrix" in parts else SparseVectors(**parts)

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpot.functions.columns import computed_once
+from stockpot.functions.columns import computed_once, to_micros
 from stockpot.functions.file_names import is_listed, parse_batch_file_name
 from stockpot.functions.json_text import describe_objects
+from stockpot.operators.batching import BatchLimits
 from stockpot.runtime.execution import local_table
 from stockpot.runtime.ordering import CHUNK_BITS, clock_before_chunks, with_chunk, with_rank
 from stockpot.runtime.storage import materialize
 from stockpot.sources.batch_files import listed_files, parse_files, read_records
 from stockpot.sources.records import REQUIRED_FIELDS, keys_of
-from stockpot.sources.topic import MESSAGE_KEY, decode
+from stockpot.sources.topic import MESSAGE_KEY, decode, is_good
 
 _PARTITION = ["topic", "partition_no"]
 
@@ -48,6 +49,45 @@ def offset_audit(messages: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame
     )
 
 
+def bad_messages(messages: DataFrame) -> DataFrame:
+    """List each unreadable message once, with the ``problem`` that it has and its size."""
+    problem = r"""CASE
+        WHEN coalesce(length(payload), 0) = 0 THEN 'empty'
+        WHEN NOT is_valid_utf8(string(payload)) THEN 'not_utf8'
+        WHEN string(payload) RLIKE r'^\s*\{' THEN 'damaged_object'
+        ELSE 'not_an_object'
+    END"""
+    bad = decode(messages, fields=[]).where(~is_good())
+    size = "coalesce(length(payload), 0) AS payload_bytes"
+    return bad.selectExpr(*MESSAGE_KEY, "sent_at", f"{problem} AS problem", size).distinct()
+
+
+def batch_waits(assigned: DataFrame, limits: BatchLimits = BatchLimits()) -> DataFrame:
+    """Measure per partition how long messages wait for their batch to close, by its clock.
+
+    Only an arriving message closes a batch, so after a pause the wait can far exceed the time limit.
+    ``overdue_batches`` counts the batches whose first message waited over twice that limit.
+    """
+    batches = (
+        assigned.withColumn("seconds", to_micros(F.col("clock")).cast("decimal(20)") / 1_000_000)
+        .groupBy("partition_no", "batch_index")
+        .agg(
+            F.expr("count(close_reason) = 1 AS closed"),
+            F.expr("count(*) AS records"),
+            F.expr("double(max(seconds) - min(seconds)) AS longest"),
+            F.expr("double(max(seconds) - avg(seconds)) AS mean"),
+        )
+    )
+    closed_records = "sum(records) FILTER (WHERE closed)"
+    return batches.groupBy("partition_no").agg(
+        F.expr("count_if(closed) AS closed_batches"),
+        F.expr(f"count_if(closed AND longest > {2 * limits.seconds}) AS overdue_batches"),
+        F.expr("sum(if(closed, 0, records)) AS pending_records"),
+        F.expr(f"sum(mean * records) FILTER (WHERE closed) / {closed_records} AS mean_wait_seconds"),
+        F.expr("max(longest) FILTER (WHERE closed) AS max_wait_seconds"),
+    )
+
+
 def reconcile(messages: DataFrame, files: DataFrame) -> DataFrame:
     """Find the links that were published and landed a different number of times.
 

@@ -4,23 +4,22 @@ Tasks add up their own rows, and Spark adds up the tasks cell by cell, so a larg
 hot key. What is collected is of the size of the centres, however many rows there are.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockpot.models.centres import Centres
 from stockpot.models.featurizers import Featurizer
 from stockpot.models.model import ClusterModel
-from stockpot.models.vectors import Vectors, pack, unpack
 from stockpot.operators.labelling import feature_inputs, model_inputs
+from stockpot.runtime.execution import cached
 
-# The sums of up to this many tasks are added up locally, which spares a shuffle.
-_MAX_UNMERGED_TASKS = 16
-_ROWS_PER_BLOCK = 2500
+_FEW_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -50,15 +49,14 @@ class ClusterSums:
         return {int(centres.numbers[slot]): int(self.counts[slot]) for slot in slots}
 
 
-def _sum_up(
-    inputs: DataFrame,
-    models: Sequence[ClusterModel],
-    read: Callable[[pa.RecordBatch, int], Iterable[Vectors]],
-    merge_in_spark: bool = True,
+def sum_clusters(
+    rows: DataFrame, models: Sequence[ClusterModel], few_tasks: bool = False
 ) -> dict[str, ClusterSums]:
-    """Sum up the vectors that ``read`` finds in each batch for the model of each index."""
-    all_centres = [model.centres for model in models]
-    shapes = [(len(centres.matrix), centres.matrix.shape[1] + 2) for centres in all_centres]
+    """Sum up the clusters of all the models in one pass over the rows.
+
+    If the rows are known to be in ``few_tasks``, their sums are added locally to spare a shuffle.
+    """
+    shapes = [(len(model.centres.matrix), model.featurizer.width + 2) for model in models]
     starts = np.cumsum([0, *[slots * width for slots, width in shapes]])
 
     def split(cells: np.ndarray) -> list[np.ndarray]:
@@ -67,18 +65,18 @@ def _sum_up(
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(starts[-1])
         for batch in batches:
-            for index, totals in enumerate(split(cells)):
-                for vectors in read(batch, index):
-                    slots, _ = all_centres[index].assign(vectors)
-                    totals[:, 0] += np.bincount(slots, minlength=len(totals))
-                    totals[:, 1] += np.bincount(slots, vectors.squared_norms(), len(totals))
-                    totals[:, 2:] += vectors.sum_by(slots, len(totals))
+            for model, totals in zip(models, split(cells)):
+                vectors = model.featurizer.vectors(batch[model.featurizer.column])
+                slots, _ = model.centres.assign(vectors)
+                totals[:, 0] += np.bincount(slots, minlength=len(totals))
+                totals[:, 1] += np.bincount(slots, vectors.squared_norms(), len(totals))
+                totals[:, 2:] += vectors.sum_by(slots, len(totals))
         used = np.flatnonzero(cells)
         yield pa.record_batch({"cell": used, "total": cells[used]})
 
-    sums = inputs.mapInArrow(add_up, "cell bigint, total double")
-    if merge_in_spark:
-        sums = sums.groupBy("cell").agg(F.sum("total"))
+    sums = model_inputs(rows, models).mapInArrow(add_up, "cell bigint, total double")
+    if not few_tasks:
+        sums = sums.groupBy("cell").sum("total")
     cell_numbers, totals = (column.to_numpy() for column in sums.toArrow().columns)
     return {
         model.name: ClusterSums(cells[:, 0], cells[:, 1], cells[:, 2:])
@@ -86,52 +84,10 @@ def _sum_up(
     }
 
 
-def sum_clusters(rows: DataFrame, models: Sequence[ClusterModel]) -> dict[str, ClusterSums]:
-    """Sum up the clusters of all the models in one pass over the rows."""
-    featurizers = [model.featurizer for model in models]
-
-    def read(batch: pa.RecordBatch, index: int) -> list[Vectors]:
-        return [featurizers[index].vectors(batch[featurizers[index].column])]
-
-    return _sum_up(model_inputs(rows, models), models, read)
-
-
-class CachedFeatures:
-    """Feature vectors that stay on the executors for the length of a ``with`` block.
-
-    They are cached in blocks of a few thousand rows, so that the many passes of an iterative fit
-    copy blocks instead of converting rows.
-    """
-
-    def __init__(self, rows: DataFrame, featurizers: Sequence[Featurizer]):
-        self._columns = {featurizer: f"block_{n}" for n, featurizer in enumerate(featurizers)}
-        columns = list(self._columns.items())
-
-        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _ROWS_PER_BLOCK):
-                    part = batch.slice(start, _ROWS_PER_BLOCK)
-                    yield pa.record_batch({
-                        name: [pack(featurizer.vectors(part[featurizer.column]))]
-                        for featurizer, name in columns
-                    })
-
-        schema = ", ".join(f"{name} binary" for _, name in columns)
-        self._blocks = feature_inputs(rows, featurizers).mapInArrow(to_blocks, schema)
-        self._many_tasks = rows.rdd.getNumPartitions() > _MAX_UNMERGED_TASKS
-
-    def __enter__(self) -> "CachedFeatures":
-        self._blocks.persist()
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._blocks.unpersist()
-
-    def sum_clusters(self, models: Sequence[ClusterModel]) -> dict[str, ClusterSums]:
-        """Sum up, in one pass, the clusters of models that use the cached featurizers."""
-        names = [self._columns[model.featurizer] for model in models]
-
-        def read(batch: pa.RecordBatch, index: int) -> Iterator[Vectors]:
-            return (unpack(block.as_buffer()) for block in batch[names[index]])
-
-        return _sum_up(self._blocks.selectExpr(*set(names)), models, read, self._many_tasks)
+@contextmanager
+def repeated_sums(
+    rows: DataFrame, featurizers: Sequence[Featurizer]
+) -> Iterator[Callable[[Sequence[ClusterModel]], dict[str, ClusterSums]]]:
+    """Cache what the featurizers read, and yield ``sum_clusters`` bound to that cache."""
+    with cached(feature_inputs(rows, featurizers)) as inputs:
+        yield partial(sum_clusters, inputs, few_tasks=inputs.rdd.getNumPartitions() <= _FEW_TASKS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.models.model import ClusterModel
-from stockpot.operators.cluster_sums import CachedFeatures, ClusterSums
+from stockpot.operators.cluster_sums import ClusterSums, repeated_sums
 from stockpot.operators.clustering import MAX_ITERATIONS, TOLERANCE
 from stockpot.operators.labelling import label
 from stockpot.runtime.execution import local_table
@@ -52,15 +52,13 @@ def centre_shifts(before: ClusterModel, after: ClusterModel) -> np.ndarray:
 
 def refine(inputs: DataFrame, models: Sequence[ClusterModel]) -> list[Refinement]:
     """Continue k-means from the models' centres. All unsettled models share each pass."""
-    if not models:
-        return []
     results = {model.name: Refinement(model, model, 0) for model in models}
     moving = list(models)
-    with CachedFeatures(inputs, [model.featurizer for model in models]) as features:
+    with repeated_sums(inputs, [model.featurizer for model in models]) as sum_clusters:
         for iteration in range(1, MAX_ITERATIONS + 1):
             if not moving:
                 break
-            sums = features.sum_clusters(moving)
+            sums = sum_clusters(moving)
             steps = [(model, moved_towards(model, sums[model.name])) for model in moving]
             for _, moved in steps:
                 results[moved.name] = Refinement(results[moved.name].saved, moved, iteration)

@@ -35,12 +35,23 @@ def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*MESSAGE_KEY, "sent_at", "status", *REQUIRED_FIELDS).distinct()
 
 
+def bad_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the messages that cannot be read and say why, to trace them back to their senders."""
+    return audits.bad_messages(recipe_messages(spark, data_dir))
+
+
 def count_or_time_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each good message to a batch that closes at 100 records or after 30 seconds."""
     good = decode(recipe_messages(spark, data_dir), fields=[]).where(is_good())
     return assign_batches(good).select(*MESSAGE_KEY, "batch_index", "close_reason")
 
 
+def batch_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per partition how long records wait for their batch file, and how many still do."""
+    good = decode(recipe_messages(spark, data_dir), fields=[]).where(is_good())
+    return audits.batch_waits(assign_batches(good))
+
+
 def export_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the recipes as batch files of 100 records, and describe each file as read back."""
     folder = scratch_folder(spark, "backfill")
@@ -55,10 +66,8 @@ def export_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all sound batch files as one table; ``broken_batch_files`` reports the others."""
-    files = read_spread(spark, data_dir, "batch_files")
-    batch_files.require_listed_files(files)
-    return batch_files.read_records(files)
+    """Read all sound batch files as one table of records, and warn of the broken ones."""
+    return batch_files.read_checked(read_spread(spark, data_dir, "batch_files"))
 
 
 def broken_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from stockpot.streaming.replay import replay_topic, replay_unordered
 
 
 def _feed_topic(job: StreamJob, data_dir: str) -> None:
-    for messages in replay_topic(inputs.recipe_messages(job.spark, data_dir)):
+    for messages in replay_topic(read_spread(job.spark, data_dir, "topic_messages")):
         job.catch_up(messages)
 
 

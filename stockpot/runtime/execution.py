@@ -8,6 +8,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 4
+MAX_BROADCAST_ROWS = 100_000
 
 
 @contextmanager
@@ -49,6 +51,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcast if it proves small. A larger one is joined by shuffle."""
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few local rows into a DataFrame that is read without starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -5,17 +5,23 @@ well-formed JSON array of objects, or a lone object. Otherwise it is *broken* an
 at all, not even those before the damage.
 """
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.errors import NoInputError
 from stockpot.functions.columns import computed_once
 from stockpot.functions.file_names import is_listed
 from stockpot.functions.json_text import describe_objects, parse_objects
+from stockpot.sources.files import Paths, read_files
 from stockpot.sources.records import KEY_OF_FIELD, REQUIRED_FIELDS, field_columns, keys_of
 
+logger = logging.getLogger(__name__)
+
+_NAMES_IN_A_WARNING = 20
+
 
 def listed_files(files: DataFrame) -> DataFrame:
     """Keep the files that count as batch files."""
@@ -59,6 +65,22 @@ def broken_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def read_checked(files: DataFrame) -> DataFrame:
+    """Read all records, after warning of broken files. Having no listed file is an error."""
+    require_listed_files(files)
+    broken = broken_files(parse_files(files, ["link"])).orderBy("file_name")
+    names = [row.file_name for row in broken.take(_NAMES_IN_A_WARNING)]
+    if names:
+        more = " and perhaps more" if len(names) == _NAMES_IN_A_WARNING else ""
+        logger.warning("Broken batch files give no records: %s%s", ", ".join(names), more)
+    return read_records(files)
+
+
+def read_folder(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read the records of a folder, or a list, of batch files as ``read_checked`` does."""
+    return read_checked(read_files(spark, paths))
+
+
 def has_ingredient_key() -> Column:
     """Tell for a parsed file whether a record has the key ``NER``, even with a null value.
 

@@ -22,12 +22,24 @@ from stockpot.sources.records import KEY_OF_FIELD
 CSV_FIELDS = ("title", "directions", "link", "source", "site", "ner")
 # A larger file is not read by one task but in parallel blocks, at the price of shuffling it.
 MAX_WHOLE_FILE_BYTES = 64 << 20
+MAX_UNSHARED_BYTES = 8 << 20
 
 _BLOCK = ["file_name", "block"]
 
 
-def raw_records(files: DataFrame) -> DataFrame:
-    """Split whole files, given as ``(file_name, content)``, into raw records."""
+def raw_records(files: DataFrame, max_unshared_bytes: int = MAX_UNSHARED_BYTES) -> DataFrame:
+    """Split whole files, given as ``(file_name, content)``, into raw records.
+
+    A file is one row and so is split by one task. Parsing the cells costs far more than that, and
+    the records of a large file are first dealt out to all tasks.
+    """
+    is_large = F.octet_length("content") > max_unshared_bytes
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    shared = _split_files(files.where(is_large)).repartition(cores, "file_name", "record_no")
+    return _split_files(files.where(~is_large)).union(shared)
+
+
+def _split_files(files: DataFrame) -> DataFrame:
     split = files.select("file_name", computed_once(split_records(F.col("content"))).alias("all"))
     headed = split.select(
         "file_name",
@@ -43,7 +55,7 @@ def read_raw_records(
     spark: SparkSession, paths: Paths, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Read a folder, or a list, of UTF-8 CSV files of any size into raw records."""
-    small = raw_records(read_files_up_to(spark, paths, max_whole_file_bytes))
+    small = _split_files(read_files_up_to(spark, paths, max_whole_file_bytes))
     lines = read_lines_beyond(spark, paths, max_whole_file_bytes)
     return small if lines.isEmpty() else small.unionByName(_records_of_lines(lines))
 
@@ -123,6 +135,11 @@ def recipe_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def read_recipes(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read a folder, or a list, of recipe CSV files into one all-text table."""
+    return recipe_rows(read_raw_records(spark, paths))
+
+
 def json_messages(records: DataFrame) -> DataFrame:
     """Encode each raw record as a UTF-8 JSON object with all of its header's names, in order."""
     values = F.transform_values("header", lambda _, index: F.get("cells", index))

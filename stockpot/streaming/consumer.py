@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockpot.functions.file_names import batch_file_name
 from stockpot.functions.json_text import unescape_non_ascii
 from stockpot.operators.batching import ASSIGNMENT_FIELDS, BatchLimits, assign_batches
+from stockpot.runtime.execution import broadcast_if_small
 from stockpot.sources.batch_files import json_array
 from stockpot.sources.files import write_files
 from stockpot.sources.topic import MESSAGE_KEY, decode, is_good
@@ -42,7 +43,7 @@ class TopicLander(StreamJob):
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Land the messages that lie past the stored offsets, then move the progress on."""
-        before = self.progress.read_before(delivery)
+        before = broadcast_if_small(self.progress.read_before(delivery))
         unseen = rows.join(before, "partition_no", "left").where(
             "last_offset IS NULL OR msg_offset > last_offset"
         )
@@ -82,7 +83,7 @@ class BatchFileConsumer(TopicLander):
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Land the messages, write the batches that they close, and hold back the rest."""
         super().process(rows, delivery)
-        open_batches = (
+        open_batches = broadcast_if_small(
             self.progress.read([delivery])
             .where("last_good.close_reason IS NULL")
             .select("partition_no", "last_good.batch_index")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import lookup
 from stockpot.functions.file_names import by_closing_time
-from stockpot.jobs.training import REPORT_SCHEMA, train_specs, training_report
+from stockpot.jobs.training import train_specs, training_report
 from stockpot.models.folder import ModelFolder, read_models
 from stockpot.models.model import ClusterModel
 from stockpot.operators.cleaning import Cleaner
@@ -111,9 +111,7 @@ class ModelReleases:
 
     def draft(self) -> ModelFolder:
         """Return a new model folder that no reader sees until it is published."""
-        folder = f"{self.folder}/_draft-{uuid.uuid4().hex}"
-        storage.make_folder(self.spark, folder)
-        return ModelFolder(self.spark, folder)
+        return ModelFolder(self.spark, f"{self.folder}/_draft-{uuid.uuid4().hex}")
 
     def publish(self, draft: ModelFolder, number: int) -> None:
         """Turn a draft into the release of the given number."""
@@ -135,7 +133,8 @@ class Retrainer(StreamJob):
     """Collects batch files, and retrains the specs whenever the files have grown by ``growth``.
 
     Each file is parsed and cleaned once. Retraining at a fixed rate of growth keeps the cost of
-    all retrainings together within a constant multiple of the last one.
+    all retrainings together within a constant multiple of the last one. A release holds its models
+    and, as the table ``report``, their silhouettes and cluster sizes.
     """
 
     def __init__(
@@ -151,7 +150,6 @@ class Retrainer(StreamJob):
         self.cleaner = cleaner
         self.growth = growth
         self.releases = ModelReleases(spark, f"{folder}/releases")
-        self.reports = AppendTable(spark, f"{folder}/reports", f"release int, {REPORT_SCHEMA}")
         self._files = AppendTable(spark, f"{folder}/files", "file_name string")
         self._records = AppendTable(spark, f"{folder}/terms", "file_name string, terms array<string>")
 
@@ -165,7 +163,7 @@ class Retrainer(StreamJob):
         records = self._records.read().withColumn("first_slice", slices.first_slice())
         draft = self.releases.draft()
         report = training_report(self.spark, train_specs(records, self.specs, draft))
-        self.reports.append(report.withColumn("release", F.lit(delivery)).coalesce(1), delivery)
+        storage.commit_table(report.coalesce(1), f"{draft.folder}/report")
         self.releases.publish(draft, delivery)
 
     def _is_due(self) -> bool:

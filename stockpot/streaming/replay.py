@@ -9,43 +9,46 @@ yields the same stream once per instalment, with that instalment newly arrived::
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.runtime import storage
+from stockpot.runtime.execution import broadcast_if_small
+from stockpot.sources.topic import RECIPE_TOPIC, FolderTopic
 
 
-def _replay(numbered: DataFrame, instalments: int) -> Iterator[DataFrame]:
-    """Write the rows out by ``instalment``, and move each in turn into a watched folder."""
+def _arrivals(numbered: DataFrame, instalments: int) -> Iterator[str]:
+    """Write the rows out by ``instalment``, and move each in turn into the folder that is yielded."""
     spark = numbered.sparkSession
     folder = storage.scratch_folder(spark, "replay")
     numbered.write.partitionBy("instalment").parquet(f"{folder}/waiting")
     storage.make_folder(spark, f"{folder}/arrived")
-    reader = spark.readStream.schema(numbered.drop("instalment").schema)
     for instalment in range(instalments):
         waiting = f"{folder}/waiting/instalment={instalment}"
         if storage.exists(spark, waiting):
             storage.move(spark, waiting, f"{folder}/arrived/{instalment}")
-        yield reader.option("recursiveFileLookup", True).parquet(f"{folder}/arrived")
+        yield f"{folder}/arrived"
 
 
-def _share_of_span(position: str, instalments: int) -> Column:
-    """Say in which equal share of the span from ``low`` to ``high`` a position lies."""
-    share = f"(double({position}) - low) / (double(high) - low + 1)"
-    return F.expr(f"least(int({share} * {instalments}), {instalments - 1})").alias("instalment")
-
-
-def replay_topic(log: DataFrame, instalments: int = 2) -> Iterator[DataFrame]:
-    """Replay one topic's stored messages, each partition in offset order."""
-    spans = log.groupBy("partition_no").agg(
+def replay_topic(
+    log: DataFrame, instalments: int = 2, name: str = RECIPE_TOPIC
+) -> Iterator[DataFrame]:
+    """Replay one topic of a stored log. Each instalment has the next offsets of every partition."""
+    messages = log.where(F.col("topic") == name)
+    spans = messages.groupBy("partition_no").agg(
         F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
     )
-    spanned = log.join(spans, "partition_no")
-    numbered = spanned.select(*log.columns, _share_of_span("msg_offset", instalments))
-    return _replay(numbered, instalments)
+    share = "(double(msg_offset) - low) / (double(high) - low + 1)"
+    numbered = messages.join(broadcast_if_small(spans), "partition_no").selectExpr(
+        *log.columns, f"least(int({share} * {instalments}), {instalments - 1}) AS instalment"
+    )
+    for folder in _arrivals(numbered, instalments):
+        yield FolderTopic(folder, name).subscribe(log.sparkSession)
 
 
 def replay_unordered(rows: DataFrame, key: str, instalments: int = 2) -> Iterator[DataFrame]:
     """Replay a table in no particular order, dealing the rows out by a hash of ``key``."""
-    instalment = F.pmod(F.xxhash64(key), F.lit(instalments))
-    return _replay(rows.withColumn("instalment", instalment), instalments)
+    numbered = rows.withColumn("instalment", F.pmod(F.xxhash64(key), F.lit(instalments)))
+    for folder in _arrivals(numbered, instalments):
+        reader = rows.sparkSession.readStream.schema(rows.schema)
+        yield reader.option("recursiveFileLookup", True).parquet(folder)

@@ -47,9 +47,10 @@ def random_files() -> dict[str, str]:
     return files
 
 
-def test_whole_files(spark, random_files):
+@pytest.mark.parametrize("max_unshared_bytes", [300, 10_000])
+def test_whole_files(spark, random_files, max_unshared_bytes):
     files = local_table(spark, random_files.items(), SCHEMAS["csv_files"])
-    messages = recipe_csv.json_messages(recipe_csv.raw_records(files))
+    messages = recipe_csv.json_messages(recipe_csv.raw_records(files, max_unshared_bytes))
     assert _spark_messages(rows_of(messages)) == _python_messages(random_files)
 
 
@@ -64,6 +65,12 @@ def test_files_on_disk_read_whole_or_in_blocks(spark, tmp_path, random_files, ma
     assert _spark_messages(messages) == _python_messages(random_files)
 
 
+def test_empty_and_missing_cells_differ(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("NER,title,site\nsalt,\n")
+    (row,) = recipe_csv.read_recipes(spark, str(tmp_path)).collect()
+    assert (row.file_name, row.ner, row.title, row.site, row.link) == ("a.csv", "salt", "", None, None)
+
+
 def test_the_sample_is_published_record_by_record(spark, sample_dir):
     files = dict(zip(*pq.read_table(f"{sample_dir}/csv_files.parquet").to_pydict().values()))
     rows = rows_of(publish_csv_to_topic(spark, sample_dir))

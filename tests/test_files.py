@@ -11,9 +11,9 @@ from stockpot.errors import ConfigurationError, NoInputError, TooLargeError
 from stockpot.jobs.transfer import export_batches
 from stockpot.operators.audits import file_manifest
 from stockpot.runtime import storage
-from stockpot.runtime.execution import collect_at_most, local_table
+from stockpot.runtime.execution import broadcast_if_small, collect_at_most, local_table
 from stockpot.runtime.ordering import with_rank
-from stockpot.sources.batch_files import read_records
+from stockpot.sources.batch_files import read_folder
 from stockpot.sources.files import read_files
 from stockpot.sources.records import KEY_OF_FIELD
 from stockpot.sources.tables import read_table
@@ -35,7 +35,7 @@ def test_exported_files_hold_every_value_unchanged(spark, awkward_dir, tmp_path)
     ]
 
 
-def test_a_folder_or_a_list_of_batch_files(spark, tmp_path):
+def test_a_folder_or_a_list_of_batch_files(spark, tmp_path, caplog):
     # The damaged files are made up for the test.
     contents = {
         "a b+%.json": b'[{"NER": "salt"}]',
@@ -51,8 +51,10 @@ def test_a_folder_or_a_list_of_batch_files(spark, tmp_path):
     assert dict(manifest.collect()) == dict(
         zip(contents, ["sound", "sound", "broken", "broken", "ignored"])
     )
-    chosen = read_records(read_files(spark, [str(tmp_path / "deep" / "c.json")]), ["ner"])
-    assert rows_of(chosen) == [{"file_name": "c.json", "record_no": 1, "ner": "rye"}]
+    assert read_folder(spark, str(tmp_path)).count() == 2
+    assert "empty one.json, latin.json" in caplog.text
+    (chosen,) = read_folder(spark, [str(tmp_path / "deep" / "c.json")]).collect()
+    assert (chosen.file_name, chosen.record_no, chosen.ner) == ("c.json", 1, "rye")
     with pytest.raises(NoInputError, match="No such file"):
         read_files(spark, str(tmp_path / "missing"))
 
@@ -86,6 +88,13 @@ def test_a_cluster_must_name_a_shared_folder():
         storage.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
 
 
+@pytest.mark.parametrize(("count", "hinted"), [(3, True), (4, False)])
+def test_only_a_small_table_is_broadcast(spark, count, hinted):
+    side = broadcast_if_small(spark.range(count), max_rows=3)
+    assert side.count() == count
+    assert ("broadcast" in side._jdf.queryExecution().analyzed().toString()) == hinted
+
+
 def test_a_table_that_should_be_small_is_never_cut_short(spark):
     assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
     with pytest.raises(TooLargeError):
