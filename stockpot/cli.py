@@ -18,7 +18,6 @@ from stockpot.operators.labelling import label
 from stockpot.operators.requests import answer, each_once
 from stockpot.plans.registry import named_queries
 from stockpot.runtime.execution import local_table
-from stockpot.runtime.storage import replace_table
 from stockpot.sources.recipe_csv import read_raw_records
 from stockpot.sources.tables import SCHEMAS
 from stockpot.sources.topic import RECIPE_TOPIC, FolderTopic, KafkaTopic, Topic
@@ -113,7 +112,7 @@ def _add_topic_options(command: ArgumentParser) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stockpot", description=__doc__)
-    parser.add_argument("--output", help="write the result to this Parquet table, not the screen")
+    parser.add_argument("--output", help="write the result as a new Parquet table at this path")
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, run: Callable, *positionals: str) -> ArgumentParser:
@@ -156,7 +155,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = args.run(spark, args)
         if result is not None and args.output:
-            replace_table(result, args.output)
+            result.write.parquet(args.output)
         elif result is not None:
             result.show(_SHOWN_ROWS, truncate=70)
     except StockpotError as error:

@@ -68,7 +68,7 @@ def compare_cluster_counts(
 ) -> DataFrame:
     """Cluster with each ``k``, and mark as ``chosen`` the one with the best ``silhouette``."""
     rows = materialize(recipes.select(*keep, "terms"))
-    models = _fit_on_tfidf(rows, [Fit(str(k), k=k) for k in sorted(counts)])
+    models = _fit_on_tfidf(rows, [Fit(f"k={k}", k) for k in sorted(counts)])
     evaluations = evaluate(rows, models)
 
     def merit(name: str) -> float:
@@ -76,7 +76,7 @@ def compare_cluster_counts(
         return float("-inf") if silhouette is None else silhouette
 
     return label(rows, models, keep).select(
-        F.col("model_name").cast("int").alias("k"),
+        _per_model({model.name: model.k for model in models}, "int").alias("k"),
         *keep,
         _cluster(),
         _silhouette(evaluations).alias("silhouette"),
@@ -90,11 +90,12 @@ def compare_seeds(
 ) -> DataFrame:
     """Cluster with each ``seed``, and give its ``adjusted_rand`` against the first seed."""
     rows = materialize(recipes.select(*keep, "terms"))
-    models = _fit_on_tfidf(rows, [Fit(str(seed), seed=seed) for seed in seeds])
+    fits = [Fit(f"seed={seed}", seed=seed) for seed in seeds]
+    models = _fit_on_tfidf(rows, fits)
     pairs = adjusted_rand(rows, models, [(0, index) for index in range(len(models))])
     agreement = dict(pairs.select("model_b", "adjusted_rand").collect())
     return label(rows, models, keep).select(
-        F.col("model_name").cast("int").alias("seed"),
+        _per_model({fit.name: fit.seed for fit in fits}, "int").alias("seed"),
         *keep,
         _cluster(),
         _per_model(agreement, "double").alias("adjusted_rand"),
@@ -103,20 +104,22 @@ def compare_seeds(
 
 def evaluate_on_holdout(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Fit on each smaller slice of the training records, and judge both on the last third."""
+    slice_of = {f"slice={index}": index for index in range(LAST_SLICE)}
 
-    def fit_slice(index: int) -> list[ClusterModel]:
-        return _fit_on_tfidf(records.where(f"first_slice <= {index}"), [Fit(str(index))])
+    def fit_slice(name: str) -> list[ClusterModel]:
+        return _fit_on_tfidf(records.where(f"first_slice <= {slice_of[name]}"), [Fit(name)])
 
-    fitted = run_concurrently(records.sparkSession, fit_slice, range(LAST_SLICE))
+    fitted = run_concurrently(records.sparkSession, fit_slice, slice_of)
     models = [model for of_slice in fitted for model in of_slice]
     evaluations = evaluate(records.where(f"first_slice = {LAST_SLICE}"), models)
     role = f"""CASE
-        WHEN first_slice <= int(model_name) THEN 'training'
+        WHEN first_slice <= slice_idx THEN 'training'
         WHEN first_slice = {LAST_SLICE} THEN 'holdout'
         ELSE 'unused'
     END"""
-    return label(records, models, [*keep, "first_slice"]).select(
-        F.col("model_name").cast("int").alias("slice_idx"),
+    labelled = label(records, models, [*keep, "first_slice"])
+    return labelled.withColumn("slice_idx", _per_model(slice_of, "int")).select(
+        "slice_idx",
         *keep,
         F.expr(role).alias("role"),
         _cluster(),

@@ -23,7 +23,9 @@ def publish_csv_files(spark: SparkSession, paths: Paths, topic: Topic) -> None:
     topic.publish(recipe_csv.json_messages(recipe_csv.read_raw_records(spark, paths)))
 
 
-def export_batches(recipes: DataFrame, folder: str, batch_size: int = BatchLimits.size) -> DataFrame:
+def export_batches(
+    recipes: DataFrame, folder: str, batch_size: int = BatchLimits.size
+) -> DataFrame:
     """Write recipes, in ``row_id`` order, as JSON array files of ``batch_size`` records.
 
     Returns ``batch_index``, ``file_name``, ``first_row_id`` and ``last_row_id`` for each file.

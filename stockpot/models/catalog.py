@@ -58,7 +58,11 @@ class ModelTables:
 
     def loadable_names(self, feature_method: str | None = None) -> list[str]:
         """Name the loadable models, or those with one kind of features, without loading them."""
-        return [m.model_name for m in self._loadable() if feature_method in (None, m.feature_method)]
+        return [
+            model.model_name
+            for model in self._loadable()
+            if feature_method in (None, model.feature_method)
+        ]
 
     def load(self, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> list[ClusterModel]:
         """Load every loadable model, in name order. Sizes are checked before anything is fetched.

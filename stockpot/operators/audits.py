@@ -35,7 +35,8 @@ def offset_audit(messages: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame
         .orderBy("msg_offset")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    clocked = distinct.join(clock_before_chunks(chunked, _PARTITION), chunk_key).withColumn(
+    earlier_chunks = clock_before_chunks(chunked, _PARTITION, "sent_at")
+    clocked = distinct.join(earlier_chunks, chunk_key).withColumn(
         "clock", F.greatest("clock_before", F.max("sent_at").over(earlier_in_chunk))
     )
     return clocked.groupBy(*_PARTITION).agg(
@@ -65,7 +66,7 @@ def bad_messages(messages: DataFrame) -> DataFrame:
 def batch_waits(assigned: DataFrame, limits: BatchLimits = BatchLimits()) -> DataFrame:
     """Measure per partition how long messages wait for their batch to close, by its clock.
 
-    Only an arriving message closes a batch, so after a pause the wait can far exceed the time limit.
+    Only an arriving message closes a batch, so a pause makes the wait exceed the time limit.
     ``overdue_batches`` counts the batches whose first message waited over twice that limit.
     """
     batches = (
@@ -78,12 +79,12 @@ def batch_waits(assigned: DataFrame, limits: BatchLimits = BatchLimits()) -> Dat
             F.expr("double(max(seconds) - avg(seconds)) AS mean"),
         )
     )
-    closed_records = "sum(records) FILTER (WHERE closed)"
+    mean_wait = "sum(mean * records) FILTER (WHERE closed) / sum(records) FILTER (WHERE closed)"
     return batches.groupBy("partition_no").agg(
         F.expr("count_if(closed) AS closed_batches"),
         F.expr(f"count_if(closed AND longest > {2 * limits.seconds}) AS overdue_batches"),
         F.expr("sum(if(closed, 0, records)) AS pending_records"),
-        F.expr(f"sum(mean * records) FILTER (WHERE closed) / {closed_records} AS mean_wait_seconds"),
+        F.expr(f"{mean_wait} AS mean_wait_seconds"),
         F.expr("max(longest) FILTER (WHERE closed) AS max_wait_seconds"),
     )
 

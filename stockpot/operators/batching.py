@@ -35,7 +35,16 @@ ASSIGNMENT_FIELDS = (
 )
 
 _CHUNK_KEY = ["partition_no", "chunk"]
-_STATE_FIELDS = "batch_index bigint, filled bigint, opened_at bigint"
+# Between the steps, times are microseconds since 1970.
+_OPEN_BATCH = "batch_index bigint, filled bigint, opened_at bigint"
+_SUMMARY_SCHEMA = (
+    "partition_no bigint, chunk bigint, early_clock array<bigint>, closes array<bigint>, "
+    "left_open array<bigint>, last_closed_at array<bigint>"
+)
+_ENTRY_SCHEMA = f"partition_no bigint, chunk bigint, clock_before bigint, {_OPEN_BATCH}"
+_ASSIGNED_SCHEMA = (
+    f"partition_no bigint, msg_offset bigint, {_OPEN_BATCH}, clock bigint, is_close boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -67,6 +76,17 @@ class _OpenBatch(NamedTuple):
         by_time = int(np.searchsorted(clock, self.opened_at + limits.micros))
         return min(limits.size - self.filled - 1, by_time)
 
+    def after(self, summary: dict, limits: BatchLimits) -> "_OpenBatch":
+        """Return the batch that is open once the summarized chunk has passed."""
+        close = self.first_close(summary["early_clock"], limits)
+        if close >= len(summary["early_clock"]):
+            return self._replace(filled=self.filled + len(summary["early_clock"]))
+        return _OpenBatch(
+            self.batch_index + int(summary["closes"][close]),
+            int(summary["left_open"][close]),
+            int(summary["last_closed_at"][close]),
+        )
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Yield each row as a dictionary, with lists as NumPy arrays."""
@@ -110,21 +130,14 @@ def _walk(limits: BatchLimits, summaries: Iterator[pa.RecordBatch]) -> Iterator[
     partition_no, state = None, None
     for batch in summaries:
         entries = []
-        for chunk in _rows([batch]):
-            if chunk["partition_no"] != partition_no:
-                partition_no, carried = chunk["partition_no"], chunk["carried"]
-                first = _OpenBatch(1, 0, int(chunk["early_clock"][0]))
-                state = _OpenBatch(**carried) if carried else first
-            entries.append({name: chunk[name] for name in _CHUNK_KEY} | state._asdict())
-            close = state.first_close(chunk["early_clock"], limits)
-            if close < len(chunk["early_clock"]):
-                state = _OpenBatch(
-                    state.batch_index + int(chunk["closes"][close]),
-                    int(chunk["left_open"][close]),
-                    int(chunk["last_closed_at"][close]),
-                )
-            else:
-                state = state._replace(filled=state.filled + len(chunk["early_clock"]))
+        for summary in _rows([batch]):
+            clock = int(summary["early_clock"][0])
+            if summary["partition_no"] != partition_no:
+                partition_no, carried = summary["partition_no"], summary["carried"]
+                state = _OpenBatch(**carried) if carried else _OpenBatch(1, 0, clock)
+            key = {name: summary[name] for name in _CHUNK_KEY}
+            entries.append({**key, "clock_before": clock, **state._asdict()})
+            state = state.after(summary, limits)
         yield pa.RecordBatch.from_pylist(entries)
 
 
@@ -191,28 +204,21 @@ def assign_batches(
         last_assigned = local_table(messages.sparkSession, [], schema)
     carried = _carried_over(last_assigned)
     packed = materialize(_pack_chunks(messages, chunk_bits))
-    clocks = clock_before_chunks(packed.withColumn("sent_at", F.array_max("times")), ["partition_no"])
-    chunks = packed.join(
-        clocks.join(carried, "partition_no", "left").selectExpr(
-            *_CHUNK_KEY, "greatest(clock_before, carried_clock) AS clock_before"
-        ),
-        _CHUNK_KEY,
-    )
-    key_fields = "partition_no bigint, chunk bigint"
-    summary_fields = ", ".join(
-        f"{name} array<bigint>" for name in ("early_clock", "closes", "left_open", "last_closed_at")
+    clocks = (
+        clock_before_chunks(packed, ["partition_no"], F.array_max("times"))
+        .join(carried, "partition_no", "left")
+        .selectExpr(*_CHUNK_KEY, "greatest(clock_before, carried_clock) AS clock_before")
     )
     entries = (
-        chunks.mapInArrow(partial(_summarize, limits), f"{key_fields}, {summary_fields}")
+        packed.join(clocks, _CHUNK_KEY)
+        .mapInArrow(partial(_summarize, limits), _SUMMARY_SCHEMA)
         .join(carried, "partition_no", "left")
         .repartition("partition_no")
         .sortWithinPartitions(*_CHUNK_KEY)
-        .mapInArrow(partial(_walk, limits), f"{key_fields}, {_STATE_FIELDS}")
-    )
-    assigned = chunks.join(entries, _CHUNK_KEY).mapInArrow(
-        partial(_assign, limits),
-        f"partition_no bigint, msg_offset bigint, {_STATE_FIELDS}, clock bigint, is_close boolean",
+        .mapInArrow(partial(_walk, limits), _ENTRY_SCHEMA)
     )
+    entered = packed.join(entries, _CHUNK_KEY)
+    assigned = entered.mapInArrow(partial(_assign, limits), _ASSIGNED_SCHEMA)
     reason = f"if(is_close, if(filled >= {limits.size}, 'count', 'time'), null)"
     return assigned.select(
         "partition_no",

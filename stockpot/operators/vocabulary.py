@@ -57,7 +57,7 @@ def estimate_distinct_terms(rows: DataFrame, key: str) -> DataFrame:
         F.expr("count_if(coalesce(index, 0) = 0) AS usable_rows"),
         F.hll_sketch_agg("term", _REGISTER_BITS).alias("sketch"),
     )
-    scopes = f"inline(array(struct('{key}' AS scope, {key}), struct('all' AS scope, null AS {key})))"
+    scopes = f"stack(2, '{key}', {key}, 'all', null) AS (scope, {key})"
     # Without any rows there must still be a line for the whole.
     nothing = rows.sparkSession.range(1, numPartitions=1).selectExpr("'all'", "null", "0", "null")
     merged = F.hll_union_agg("sketch")

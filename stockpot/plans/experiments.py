@@ -6,6 +6,7 @@ from stockpot.jobs import experiments
 from stockpot.jobs.training import training_records
 from stockpot.operators.slices import Slices
 from stockpot.plans import inputs
+from stockpot.sources.batch_files import RECORD_KEY
 from stockpot.sources.tables import read_spread
 
 
@@ -28,10 +29,9 @@ def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether more data helps: fit on one and on two thirds, and judge on the last third."""
-    record_key = ["file_name", "record_no"]
     slices = Slices.of(read_spread(spark, data_dir, "batch_files"))
-    records = training_records(slices, inputs.cleaner(spark, data_dir), keep=record_key)
-    return experiments.evaluate_on_holdout(records, record_key)
+    records = training_records(slices, inputs.cleaner(spark, data_dir), keep=RECORD_KEY)
+    return experiments.evaluate_on_holdout(records, RECORD_KEY)
 
 
 def kmeans_dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Queries that read, move and audit records on their way from CSV files to batch files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockpot.jobs.transfer import export_batches, publish_csv_table
 from stockpot.operators import audits

@@ -8,6 +8,8 @@ JOIN recipes ON ner = text
 LEFT JOIN (SELECT model_name, text, list(x ORDER BY pos) AS vector FROM features GROUP BY ALL)
     USING (model_name, text)
 LEFT JOIN (
-    SELECT model_name, text, count(*) AS known FROM text_terms JOIN words ON word = term GROUP BY ALL
+    SELECT model_name, text, count(*) AS known
+    FROM text_terms JOIN words ON word = term
+    GROUP BY ALL
 ) USING (model_name, text)
 WHERE feature_method = 'word2vec'

@@ -15,7 +15,8 @@ LEFT JOIN (
     GROUP BY text
 ) USING (text)
 LEFT JOIN (
-    SELECT model_name, text, list(pos::INT ORDER BY pos) AS positions, list(x ORDER BY pos) AS weights
+    SELECT model_name, text,
+        list(pos::INT ORDER BY pos) AS positions, list(x ORDER BY pos) AS weights
     FROM features
     WHERE x != 0
     GROUP BY ALL

@@ -2,7 +2,9 @@
 WITH members AS (
     SELECT slice_idx, text FROM records JOIN usable ON ner = text JOIN slices ON file_rank <= files
 ),
-by_term AS (SELECT slice_idx, term, count(*) AS n FROM members NATURAL JOIN text_terms GROUP BY ALL),
+by_term AS (
+    SELECT slice_idx, term, count(*) AS n FROM members NATURAL JOIN text_terms GROUP BY ALL
+),
 by_bucket AS (
     SELECT slice_idx, bucket, count(*) AS n FROM members NATURAL JOIN text_buckets GROUP BY ALL
 )

@@ -6,7 +6,7 @@ phrase_runs AS (
     FROM (SELECT DISTINCT phrase FROM phrases)
 ),
 phrase_without_noise AS (
-    SELECT phrase, without_parentheses, coalesce(array_to_string([run FOR run IN runs IF run NOT IN (
+    SELECT phrase, without_parentheses, coalesce(array_to_string([r FOR r IN runs IF r NOT IN (
         -- Units and preparation terms.
         'oz', 'ounce', 'g', 'gram', 'kg', 'lb', 'pound', 'cup', 'tbsp', 'tsp', 'ml', 'l',
         'to taste', 'as needed', 'chopped', 'sliced', 'diced', 'minced', 'peeled', 'fresh', 'dried',
@@ -16,7 +16,8 @@ phrase_without_noise AS (
 ),
 phrase_steps AS MATERIALIZED (
     SELECT *,
-        regexp_replace(without_noise, '[^a-z0-9\s\pZ\x0b\x1c-\x1f\x85-]', '', 'g') AS without_symbols,
+        regexp_replace(without_noise, '[^a-z0-9\s\pZ\x0b\x1c-\x1f\x85-]', '', 'g')
+            AS without_symbols,
         regexp_extract_all(without_symbols, '[a-z0-9-]+') AS words,
         [word FOR word IN words IF length(word) >= 3 AND word NOT IN (
             -- Filler words.

@@ -13,7 +13,9 @@ distances AS MATERIALIZED (
 ),
 nearest_siblings AS MATERIALIZED (
     SELECT * FROM distances
-    QUALIFY row_number() OVER (PARTITION BY model_name, text, parent_no ORDER BY distance, node_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY model_name, text, parent_no ORDER BY distance, node_no
+    ) = 1
 ),
 descent AS (
     SELECT * FROM nearest_siblings WHERE parent_no IS NULL

@@ -4,7 +4,9 @@ usable AS MATERIALIZED (
         coalesce(list(token ORDER BY token) FILTER (NOT is_stop_word), []) AS terms
     FROM (
         SELECT *, token IN (SELECT lower(word) FROM stop_words) AS is_stop_word
-        FROM (SELECT DISTINCT text, unnest(kept_words) AS token FROM phrases NATURAL JOIN phrase_steps)
+        FROM (
+            SELECT DISTINCT text, unnest(kept_words) AS token FROM phrases NATURAL JOIN phrase_steps
+        )
     )
     GROUP BY text
 ),

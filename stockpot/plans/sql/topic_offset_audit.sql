@@ -1,5 +1,6 @@
 -- uses: all_messages
-SELECT topic, partition_no, count(*) AS messages, sum(deliveries - 1)::BIGINT AS repeated_deliveries,
+SELECT topic, partition_no, count(*) AS messages,
+    sum(deliveries - 1)::BIGINT AS repeated_deliveries,
     min(msg_offset) AS first_offset, max(msg_offset) + 1 AS next_offset,
     next_offset - first_offset - messages AS missing_offsets,
     count(*) FILTER (sent_at < clock) AS late_messages, count(*) - count(record) AS bad_messages

@@ -59,8 +59,13 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn a few local rows into a DataFrame that is read without starting Python workers."""
+def local_table(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
+    """Turn a few local rows into a DataFrame that is read without starting Python workers.
+
+    A row is a sequence of all its values, or a dictionary of those that are not null.
+    """
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -36,10 +36,10 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return _rank(rows, order, name)[0]
 
 
-def values_at_ranks(
+def rows_at_ranks(
     rows: DataFrame, order: Sequence[Column | str], choose: Callable[[int], Sequence[int]]
 ) -> list[Row]:
-    """Fetch the rows, with their ``rank``, at the ranks that ``choose`` picks from the row count."""
+    """Fetch the rows whose ``rank`` is one of those that ``choose`` picks, given the row count."""
     ranked, count = _rank(rows, order, "rank")
     ranks = choose(count)
     found = {row.rank: row for row in ranked.where(F.col("rank").isin(*ranks)).collect()}
@@ -51,8 +51,10 @@ def with_chunk(messages: DataFrame, chunk_bits: int) -> DataFrame:
     return messages.withColumn("chunk", F.shiftright("msg_offset", chunk_bits))
 
 
-def clock_before_chunks(chunked: DataFrame, partition_key: Sequence[str]) -> DataFrame:
-    """Give each chunk ``clock_before``: the greatest ``sent_at`` of its partition's earlier chunks.
+def clock_before_chunks(
+    chunked: DataFrame, partition_key: Sequence[str], time: Column | str
+) -> DataFrame:
+    """Give each chunk ``clock_before``: the greatest ``time`` of its partition's earlier chunks.
 
     With it, a running maximum over a partition of any size is a running maximum per chunk.
     """
@@ -61,7 +63,7 @@ def clock_before_chunks(chunked: DataFrame, partition_key: Sequence[str]) -> Dat
         .orderBy("chunk")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    latest = chunked.groupBy(*partition_key, "chunk").agg(F.max("sent_at").alias("latest"))
+    latest = chunked.groupBy(*partition_key, "chunk").agg(F.max(time).alias("latest"))
     return latest.select(
         *partition_key, "chunk", F.max("latest").over(earlier).alias("clock_before")
     )

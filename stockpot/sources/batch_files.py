@@ -20,6 +20,7 @@ from stockpot.sources.records import KEY_OF_FIELD, REQUIRED_FIELDS, field_column
 
 logger = logging.getLogger(__name__)
 
+RECORD_KEY = ["file_name", "record_no"]
 _NAMES_IN_A_WARNING = 20
 
 
@@ -54,7 +55,7 @@ def explode_records(
 
 
 def read_records(files: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
-    """Return ``file_name``, ``record_no`` and the wanted fields of every record, without a shuffle."""
+    """Return ``file_name``, ``record_no`` and the wanted fields of every record."""
     return explode_records(parse_files(files, fields), fields)
 
 

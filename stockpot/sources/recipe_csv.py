@@ -108,7 +108,8 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         .select(*_BLOCK, (F.sum("ends").over(in_file) - F.col("ends")).alias("start"))
     )
     ended = F.sum("ends").over(Window.partitionBy(*_BLOCK).orderBy("line_key"))
-    text = F.array_join(F.expr("sort_array(collect_list(struct(block, line_key, line))).line"), "\n")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_key", "line")))
+    text = F.array_join(in_order["line"], "\n")
     records = materialize(
         marked.join(starts, _BLOCK)
         .withColumn("record_no", F.col("start") + ended - F.col("ends"))

@@ -44,21 +44,32 @@ class TopicLander(StreamJob):
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Land the messages that lie past the stored offsets, then move the progress on."""
         before = broadcast_if_small(self.progress.read_before(delivery))
+        self.landed.append(self._new_messages(rows, before), delivery)
+        self.progress.append(_progress_after(before, self.landed.read([delivery])), delivery)
+
+    def _new_messages(self, rows: DataFrame, before: DataFrame) -> DataFrame:
         unseen = rows.join(before, "partition_no", "left").where(
             "last_offset IS NULL OR msg_offset > last_offset"
         )
         last_good = before.where("last_good IS NOT NULL").select("partition_no", "last_good.*")
-        assigned = assign_batches(decode(unseen, fields=[]).where(is_good()), self.limits, last_good)
+        good = decode(unseen, fields=[]).where(is_good())
+        assigned = assign_batches(good, self.limits, last_good)
         decoded = decode(unseen.select(rows.columns).dropDuplicates(MESSAGE_KEY))
-        self.landed.append(decoded.join(assigned, MESSAGE_KEY, "left"), delivery)
+        return decoded.join(assigned, MESSAGE_KEY, "left")
 
-        assignment = F.when(is_good(), F.struct(*assigned.drop(*MESSAGE_KEY).columns))
-        reached = self.landed.read([delivery]).select("partition_no", "msg_offset", assignment)
-        after = before.union(reached).groupBy("partition_no").agg(
-            F.expr("max(last_offset) AS last_offset"),
-            F.expr("max_by(last_good, if(last_good IS NULL, null, last_offset)) AS last_good"),
-        )
-        self.progress.append(after, delivery)
+
+def _progress_after(before: DataFrame, landed: DataFrame) -> DataFrame:
+    """Find each partition's last offset and last good message, in this delivery or before it."""
+    assignment = ", ".join(before.schema["last_good"].dataType.names)
+    reached = landed.selectExpr(
+        "partition_no",
+        "msg_offset AS last_offset",
+        f"if(status = 'good', struct({assignment}), null) AS last_good",
+    )
+    return before.unionByName(reached).groupBy("partition_no").agg(
+        F.expr("max(last_offset) AS last_offset"),
+        F.expr("max_by(last_good, last_offset) FILTER (WHERE last_good IS NOT NULL) AS last_good"),
+    )
 
 
 class BatchFileConsumer(TopicLander):

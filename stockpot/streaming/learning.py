@@ -115,7 +115,7 @@ class ModelReleases:
 
     def publish(self, draft: ModelFolder, number: int) -> None:
         """Turn a draft into the release of the given number."""
-        storage.move(self.spark, draft.folder, delivery_path(self.folder, number))
+        storage.move(self.spark, draft.path, delivery_path(self.folder, number))
 
     def newest(self, numbers: Sequence[int]) -> dict[str, tuple[int, ClusterModel]]:
         """Load each model from the last of the given releases that has it."""
@@ -151,7 +151,9 @@ class Retrainer(StreamJob):
         self.growth = growth
         self.releases = ModelReleases(spark, f"{folder}/releases")
         self._files = AppendTable(spark, f"{folder}/files", "file_name string")
-        self._records = AppendTable(spark, f"{folder}/terms", "file_name string, terms array<string>")
+        self._records = AppendTable(
+            spark, f"{folder}/records", "file_name string, terms array<string>"
+        )
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Store the new records and, if it is due, publish a release with the delivery's number."""
@@ -163,7 +165,7 @@ class Retrainer(StreamJob):
         records = self._records.read().withColumn("first_slice", slices.first_slice())
         draft = self.releases.draft()
         report = training_report(self.spark, train_specs(records, self.specs, draft))
-        storage.commit_table(report.coalesce(1), f"{draft.folder}/report")
+        storage.commit_table(report.coalesce(1), f"{draft.path}/report")
         self.releases.publish(draft, delivery)
 
     def _is_due(self) -> bool:
@@ -191,7 +193,9 @@ class SwitchingAnswerer(StreamJob):
         super().__init__(spark, folder)
         self.releases = releases
         self.cleaner = cleaner
-        self.answers = AppendTable(spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, model_release int")
+        self.answers = AppendTable(
+            spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, model_release int"
+        )
         self._serving = {model.name: (None, model) for model in initial_models}
         self._last_seen = -1
 

@@ -18,7 +18,7 @@ from stockpot.sources.topic import RECIPE_TOPIC, FolderTopic
 
 
 def _arrivals(numbered: DataFrame, instalments: int) -> Iterator[str]:
-    """Write the rows out by ``instalment``, and move each in turn into the folder that is yielded."""
+    """Write the rows out by ``instalment``, and move each in turn into the yielded folder."""
     spark = numbered.sparkSession
     folder = storage.scratch_folder(spark, "replay")
     numbered.write.partitionBy("instalment").parquet(f"{folder}/waiting")

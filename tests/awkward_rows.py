@@ -11,32 +11,36 @@ SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30, 59, 999999)
 HOT_TEXT = "salt, sugar, butter, flour, eggs"
 PANTRY = [
     HOT_TEXT, "olive oil, garlic", "baking powder, baking soda, vanilla", "soy sauce, sesame oil",
-    "dark chocolate, cocoa", "black pepper, bay leaves", "yeast, warm water, rye flour", "lime juice",
+    "dark chocolate, cocoa", "black pepper, bay leaves", "yeast, warm water, rye flour",
+    "lime juice",
 ]
 TEXTS = [
-    None, "", " , ,", "[]", "all, any", "don't, Saffron", "tok86, tok147", "cheese (cheddar, swiss)",
-    "aaa (bbb (ccc) ddd) eee", "sun-dried tomatoes\x1fbasil", "olive\xa0oil salt　",
+    None, "", " , ,", "[]", "all, any", "don't, Saffron", "tok86, tok147",
+    "cheese (cheddar, swiss)",
+    "aaa (bbb (ccc) ddd) eee", "sun-dried tomatoes\x1fbasil", "olive\xa0oil\u2028salt\u3000",
     "légume, ½cup milk, \U0001d49ccup rice, 🌶cup tea", "salt to  taste, c.u.p, fresh_basil",
     "ÉCLAIR\ncream\r\n", "---, 100g, 250 g",
 ]
 BAD_JSON = [
-    "", "  ", "null", "7", '"text"', "{", '{"NER": "salt"} x', '{"NER": "salt"}{}', "{'NER': 'salt'}",
-    '{"NER": "a\tb"}', '{"NER": "a\\qb"}', '[{"NER": "salt"}, 1]', '[{"NER": "salt"}, null]', "{},{}",
+    "", "  ", "null", "7", '"text"', "{", '{"NER": "salt"} x', '{"NER": "salt"}{}',
+    "{'NER': 'salt'}", '{"NER": "a\tb"}', '{"NER": "a\\qb"}', '[{"NER": "salt"}, 1]',
+    '[{"NER": "salt"}, null]', "{},{}",
 ]
 
 
 def _records() -> list[dict]:
     values = [*TEXTS, ["chili 🌶", "jalapeño", 2], 250, True, {"first": "salt"}]
-    records = [{"title": n, "link": f"link-{n % 3}", "NER": value} for n, value in enumerate(values)]
+    records = [{"title": n, "link": f"link-{n % 3}", "NER": ner} for n, ner in enumerate(values)]
     return [*records, {}, {"ner": "salt", "link": ""}, {"": None, "link": None, "NER": "rice"}]
 
 
 def _messages() -> list[tuple]:
     payloads = [json.dumps(record).encode() for record in _records()]
     payloads += [None, b'{"title": "caf\xe9"}', b"[{}]", *[text.encode() for text in BAD_JSON]]
+    pause = timedelta(seconds=15)
     odd = [
-        ("recipe_topic", 90, 50_000 * n - 7, SKIPPED_HOUR + timedelta(seconds=n % 7 * 15), None, load)
-        for n, load in enumerate(payloads)
+        ("recipe_topic", 90, 50_000 * n - 7, SKIPPED_HOUR + n % 7 * pause, None, payload)
+        for n, payload in enumerate(payloads)
     ]
     hot_payload = json.dumps({"link": "hot", "NER": HOT_TEXT}).encode()
     burst = [("recipe_topic", 91, 65_400 + n, SKIPPED_HOUR, None, hot_payload) for n in range(250)]
@@ -54,7 +58,7 @@ def _batch_files() -> list[tuple]:
         f"recipes_batch_20240310_120000_{'9' * 19}.json": [{"link": "hot", "NER": HOT_TEXT}] * 100,
         "recipes_batch_20240310_120000_1.JSON": [{"NER": "ignored"}],
         "\U0001f336.json": [{"NER": f"{a}, {b}"} for a, b in combinations(PANTRY, 2)],
-        "Ａ.json": [{"NER": None}],
+        "\uff21.json": [{"NER": None}],
     }
     files = [(name, "\n " + json.dumps(value, ensure_ascii=False)) for name, value in sound.items()]
     return files + [(f"{'az'[n > 2]}_broken_{n}.json", text) for n, text in enumerate(BAD_JSON)]
@@ -118,7 +122,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
     entries, centres, words = _models()
     sites = [None, "", "Site", "site "]
     recipes = [(text, sites[n % 4]) for n, text in enumerate(TEXTS)] + [(HOT_TEXT, "hot")] * 260
-    lists = [None, [], [None, " \xa0"], ["salt,pepper", "Cheese (aged, grated)", "250", "12"], TEXTS]
+    with_commas = ["salt,pepper", "Cheese (aged, grated)", "250", "12"]
+    lists = [None, [], [None, " \xa0"], with_commas, TEXTS]
     vectors = [None, [], [1.0, 2.0], [float("inf")] * 64, [None] * 64, *[[0.5] * 64] * 250]
     return {
         "recipes": [

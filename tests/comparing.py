@@ -23,6 +23,12 @@ def expected_rows(query: str, data_dir: str) -> list[dict]:
     return run_sql(expected.statement(query), data_dir).to_pylist()
 
 
+def loadable_models(data_dir: str) -> set[str]:
+    """Name the models that the catalog's statement calls loadable."""
+    catalog = expected_rows("model_catalog", data_dir)
+    return {row["model_name"] for row in catalog if row["loadable"]}
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     """Collect a result as dictionaries."""
     return frame.toArrow().to_pylist()

@@ -25,7 +25,9 @@ def one_by_one(messages: list[tuple], limits: BatchLimits) -> dict:
         overdue = clock - opened_at >= timedelta(seconds=limits.seconds)
         reason = "count" if filled == limits.size else "time" if overdue else None
         assigned[partition, offset] = (index, reason)
-        states[partition] = (index + 1, 0, clock, clock) if reason else (index, filled, opened_at, clock)
+        if reason:
+            index, filled, opened_at = index + 1, 0, clock
+        states[partition] = (index, filled, opened_at, clock)
     return assigned
 
 
@@ -55,11 +57,14 @@ def test_worked_example(spark):
     messages = [(0, n, START + timedelta(seconds=second)) for n, second in enumerate(seconds)]
     found = assignments(assign_batches(local_table(spark, messages, SCHEMA), BatchLimits(3, 30)))
     assert [found[0, n] for n in range(8)] == [
-        (1, None), (1, None), (1, "count"), (2, None), (2, "time"), (3, "time"), (4, None), (4, None),
+        (1, None), (1, None), (1, "count"), (2, None), (2, "time"), (3, "time"),
+        (4, None), (4, None),
     ]
 
 
-@pytest.mark.parametrize(("size", "chunk_bits"), [(100, 16), (100, 4), (100, 10), (7, 6), (1, 3), (5, 0)])
+@pytest.mark.parametrize(
+    ("size", "chunk_bits"), [(100, 16), (100, 4), (100, 10), (7, 6), (1, 3), (5, 0)]
+)
 def test_any_chunk_size_gives_the_sequential_result(spark, size, chunk_bits):
     messages, limits = random_messages(size + chunk_bits, 3000), BatchLimits(size, 30)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):

@@ -12,31 +12,34 @@ MODEL_ID = "demo_kmeans_tfidf_k2"
 
 
 def test_from_csv_to_answers(spark, tmp_path, capsys):
-    def run(*words) -> int:
-        return main([str(word) for word in words])
+    def run(*words) -> None:
+        assert main([str(word) for word in words]) == 0
+
+    def result_of(command, *words) -> list:
+        run("--output", tmp_path / command, command, *words)
+        return spark.read.parquet(str(tmp_path / command)).collect()
 
     lines = [f'Dish {n},"{SOUP if n % 2 else CAKE}"' for n in range(45)]
     (tmp_path / "recipes.csv").write_text("\n".join(["title,NER", *lines]))
-    topic, batches, models = (tmp_path / name for name in ("topic", "batches", "models"))
-    assert run("publish", tmp_path / "recipes.csv", "--topic-folder", topic) == 0
-    assert run("consume", tmp_path / "job", batches, "--topic-folder", topic, "--batch-size", 10) == 0
+    topic = ["--topic-folder", tmp_path / "topic"]
+    batches, models = tmp_path / "batches", tmp_path / "models"
+    run("publish", tmp_path / "recipes.csv", *topic)
+    run("consume", tmp_path / "job", batches, *topic, "--batch-size", 10)
     assert len(list(batches.glob("partition_0/recipes_batch_*.json"))) == 4
-    assert run("train", batches, models, "--spec", "demo:kmeans:tfidf:2:2") == 0
-    assert run("models", models) == 0
+    run("train", batches, models, "--spec", "demo:kmeans:tfidf:2:2")
+    run("models", models)
     assert f"{MODEL_ID}|    true" in capsys.readouterr().out
 
-    output = tmp_path / "predicted"
-    assert run("--output", output, "predict", models, MODEL_ID, CAKE, "2 cups Sugar, eggs", SOUP) == 0
-    clusters = dict(spark.read.parquet(str(output)).select("ingredients", "cluster").collect())
+    predicted = result_of("predict", models, MODEL_ID, CAKE, "2 cups Sugar, eggs", SOUP)
+    clusters = {row.ingredients: row.cluster for row in predicted}
     assert clusters[CAKE] == clusters["2 cups Sugar, eggs"] != clusters[SOUP]
 
     requests = tmp_path / "requests"
     request = (1, datetime(2024, 3, 1), MODEL_ID, json.dumps({"ingredients": SOUP}))
     local_table(spark, [request] * 2, SCHEMAS["api_requests"]).write.parquet(str(requests))
-    for command in (["answer"], ["answer-stream", tmp_path / "answerer"]):
-        assert run("--output", output, command[0], models, requests, *command[1:]) == 0
-        answers = spark.read.parquet(str(output)).collect()
-        assert [row.predicted_cluster for row in answers] == [clusters[SOUP]]
+    answers = result_of("answer", models, requests)
+    assert [row.predicted_cluster for row in answers] == [clusters[SOUP]]
+    assert result_of("answer-stream", models, requests, tmp_path / "answerer") == answers
 
 
 def test_errors_are_reported_plainly(spark, tmp_path, capsys):

@@ -36,7 +36,8 @@ def _spark_messages(rows: list[dict]) -> dict[tuple[str, int], list]:
 @pytest.fixture(scope="module")
 def random_files() -> dict[str, str]:
     generator = random.Random(3)
-    cells = ["", " ", "é🌶", '9" dish', "a\\", '""', '""""', '"a,b"', '"x\n\ny"', '"\r\n"",\n"', '"\n"']
+    cells = ["", " ", "é🌶", '9" dish', "a\\", '""', '""""', '"a,b"']
+    cells += ['"x\n\ny"', '"\r\n"",\n"', '"\n"']
     files = {}
     for number in range(12):
         end = generator.choice(["\n", "\r\n"])
@@ -68,7 +69,8 @@ def test_files_on_disk_read_whole_or_in_blocks(spark, tmp_path, random_files, ma
 def test_empty_and_missing_cells_differ(spark, tmp_path):
     (tmp_path / "a.csv").write_text("NER,title,site\nsalt,\n")
     (row,) = recipe_csv.read_recipes(spark, str(tmp_path)).collect()
-    assert (row.file_name, row.ner, row.title, row.site, row.link) == ("a.csv", "salt", "", None, None)
+    assert row.file_name == "a.csv"
+    assert (row.ner, row.title, row.site, row.link) == ("salt", "", None, None)
 
 
 def test_the_sample_is_published_record_by_record(spark, sample_dir):
@@ -104,7 +106,9 @@ def test_the_columns_for_and_from_kafka(spark):
     assert rows_of(outgoing) == [{"value": b"1", "partition": 0}, {"value": b"2", "partition": 0}]
 
     sent = datetime(2024, 3, 10, 2, 30, 0, 5)
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     row = (None, b"{}", "recipe_topic", 1, 7, sent.replace(tzinfo=timezone.utc))
     incoming = topic.from_kafka_rows(local_table(spark, [row], schema))
     assert incoming.dtypes == local_table(spark, [], SCHEMAS["topic_messages"]).dtypes

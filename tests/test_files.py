@@ -61,8 +61,9 @@ def test_a_folder_or_a_list_of_batch_files(spark, tmp_path, caplog):
 
 def test_ranks_run_on_across_tasks(spark):
     keys = random.Random(2).sample(range(-(10**15), 10**15), 3000)
+    rows = local_table(spark, [(key,) for key in keys], "key long")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        ranked = with_rank(local_table(spark, [(key,) for key in keys], "key long"), ["key"], "rank")
+        ranked = with_rank(rows, ["key"], "rank")
     assert ranked.rdd.getNumPartitions() > 1
     assert dict(ranked.collect()) == {key: rank for rank, key in enumerate(sorted(keys), 1)}
 

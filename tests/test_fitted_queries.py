@@ -10,7 +10,7 @@ from stockpot.errors import NoInputError
 from stockpot.plans import experiments, features, training
 from stockpot.plans.registry import named_queries
 from tests import brute_force
-from tests.comparing import assert_same_rows, expected_rows, rows_of
+from tests.comparing import assert_same_rows, expected_rows, loadable_models, rows_of
 
 
 def column(rows: list[dict], name: str) -> np.ndarray:
@@ -189,7 +189,7 @@ def _saved_features(data_dir: str, model: dict, row_ids: list[int]) -> np.ndarra
 
 
 def test_refine_saved_centres(spark, awkward_dir, recipe_terms):
-    loadable = {r["model_name"] for r in expected_rows("model_catalog", awkward_dir) if r["loadable"]}
+    loadable = loadable_models(awkward_dir)
     all_nodes = pq.read_table(f"{awkward_dir}/model_centres.parquet").sort_by("node_no").to_pylist()
     wanted = []
     for model in pq.read_table(f"{awkward_dir}/saved_models.parquet").to_pylist():

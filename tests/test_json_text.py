@@ -86,6 +86,6 @@ def test_long_strings_with_many_escapes(spark):
 
 
 def test_unescaping_changes_only_escapes_of_whole_characters_beyond_ascii(spark):
-    text = r'{"a": "ñ🌶 \\u00f1 \\é "\n \ud83c", "a": 1.50}'
-    wanted = r'{"a": "ñ🌶 \\u00f1 \\é "\n \ud83c", "a": 1.50}'
+    text = r'{"a": "\u00F1\ud83c\udf36 \\u00f1 \\\u00e9 \u0022\n \ud83c", "a": 1.50}'
+    wanted = r'{"a": "ñ🌶 \\u00f1 \\é \u0022\n \ud83c", "a": 1.50}'
     assert _evaluate(spark, [text], json_text.unescape_non_ascii("text")) == [wanted]

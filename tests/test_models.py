@@ -59,7 +59,7 @@ def test_weights_and_silhouette_equal_those_of_spark_ml(spark, awkward_dir):
 
 def test_a_tree_finds_the_groups_that_spark_ml_finds(spark):
     groups = np.arange(400) % 4
-    points = np.random.default_rng(1).normal(size=(400, 5)) + np.array([[0, 20, 100, 120]]).T[groups]
+    points = np.random.default_rng(1).normal(np.array([0, 20, 100, 120])[groups, None], 1, (400, 5))
     rows = points_table(spark, points).withColumn("features", array_to_vector(F.col("point")))
     theirs = BisectingKMeans(k=4, seed=1).fit(rows).transform(rows)
     both = label(theirs, [fit(spark, points, BISECTING, 4)], ["prediction"]).toArrow()
@@ -106,14 +106,16 @@ def test_too_many_centres_are_refused_before_fitting(spark):
 
 
 def test_labels_do_not_depend_on_how_rows_are_batched(spark, awkward_dir):
-    rows, models = inputs.usable_recipes(spark, awkward_dir), inputs.saved_models(spark, awkward_dir)
+    rows = inputs.usable_recipes(spark, awkward_dir)
+    models = inputs.saved_models(spark, awkward_dir)
     whole = label(rows, models, ["row_id"]).collect()
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
         assert sorted(label(rows, models, ["row_id"]).collect()) == sorted(whole)
 
 
 def test_vocabularies_beyond_the_broadcast_limit_are_joined(spark, awkward_dir):
-    tables, rows = inputs.model_tables(spark, awkward_dir), inputs.usable_recipes(spark, awkward_dir)
+    rows = inputs.usable_recipes(spark, awkward_dir)
+    tables = inputs.model_tables(spark, awkward_dir)
     joined, fetched = tables.load(max_broadcast_words=100), tables.load()
     assert sum(isinstance(model.featurizer, WordTable) for model in joined) == 2
     for measure in (label, count_known_terms):

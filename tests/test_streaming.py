@@ -72,7 +72,7 @@ def test_the_consumer_across_restarts_repeats_and_crashes(spark, topic, tmp_path
     landed, wanted = consumer().landed.read().collect(), one_by_one(good, limits)
     assert len(landed) == len(log)
     assert {r[:2]: (r.batch_index, r.close_reason) for r in landed if r.status == "good"} == wanted
-    assert {(bytes(r.payload), r.batch_index) for r in landed if r.status == "bad"} == {(b"{", None)}
+    assert {(r.payload, r.batch_index) for r in landed if r.status == "bad"} == {(b"{", None)}
 
     batches, closed = defaultdict(list), {}
     for (partition, offset), (index, reason) in wanted.items():

@@ -31,7 +31,7 @@ TEXT_CASES = {
     "confectioner's sugar": "confectioners sugar",
     "légume": "lgume",
     "olive\xa0oil": "oil olive",
-    "sea​salt": "seasalt",
+    "sea\u200bsalt": "seasalt",
     "Salt, salt, SALT": "salt",
     "Kale": "kale",
     "c.u.p": "cup",
@@ -65,7 +65,7 @@ def test_lists_are_not_split_at_commas(spark):
 
 def test_white_space_is_exactly_unicode_white_space(spark):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-    lookalikes = ["\x00", "\x1b", "᠎", "​", "⁠", "﻿"]
+    lookalikes = ["\x00", "\x1b", "\u180e", "\u200b", "\u2060", "\ufeff"]
     found = tokens_of(spark, [f"ham{gap}rye" for gap in spaces + lookalikes])
     assert found == ["ham rye"] * len(spaces) + ["hamrye"] * len(lookalikes)
     padded = F.lit(f"{''.join(spaces)}a \n b{''.join(spaces)}")
