@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpot.errors import StockpotError
+from stockpot.errors import ConfigurationError, StockpotError
 from stockpot.jobs import training, transfer
 from stockpot.jobs.chain import run_chain
 from stockpot.models.folder import ModelFolder
+from stockpot.models.importing import import_model
 from stockpot.models.model import NAME_PREFIX, STANDARD_SPECS, ModelSpec
 from stockpot.operators.batching import BatchLimits
 from stockpot.operators.cleaning import Cleaner
@@ -63,6 +64,15 @@ def _models(spark: SparkSession, args: Namespace) -> DataFrame:
     return ModelFolder(spark, args.model_folder).tables().catalog()
 
 
+def _import_model(spark: SparkSession, args: Namespace) -> None:
+    """Add a model that was saved as a Spark ML pipeline to the model folder."""
+    model = import_model(spark, args.pipeline, NAME_PREFIX + args.model_id)
+    folder = ModelFolder(spark, args.model_folder)
+    if model.name in folder.paths():
+        raise ConfigurationError(f"{args.model_folder} has a model {model.name} already")
+    folder.save(model)
+
+
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the cluster of ingredient lists under one saved model."""
     model = ModelFolder(spark, args.model_folder).load(NAME_PREFIX + args.model_id)
@@ -134,6 +144,7 @@ def _parser() -> ArgumentParser:
         "--spec", type=model_spec, action="append", metavar="ID:ALGO:FEATURES:K:SLICE"
     )
     add("models", _models, "model_folder")
+    add("import-model", _import_model, "pipeline", "model_folder", "model_id")
     add("predict", _predict, "model_folder", "model_id").add_argument("ingredients", nargs="+")
     add("answer", _answer, "model_folder", "requests")
     answer_stream = add("answer-stream", _answer_stream, "model_folder", "requests", "job_folder")

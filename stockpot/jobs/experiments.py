@@ -70,18 +70,20 @@ def compare_cluster_counts(
     rows = materialize(recipes.select(*keep, "terms"))
     models = _fit_on_tfidf(rows, [Fit(f"k={k}", k) for k in sorted(counts)])
     evaluations = evaluate(rows, models)
-
-    def merit(name: str) -> float:
-        silhouette = evaluations[name].silhouette
-        return float("-inf") if silhouette is None else silhouette
-
+    # Equal groupings must tie, although their scores were added up in different orders.
+    silhouettes = {
+        name: round(found.silhouette, 12)
+        for name, found in evaluations.items()
+        if found.silhouette is not None
+    }
+    best = max(evaluations, key=lambda name: silhouettes.get(name, float("-inf")), default=None)
     return label(rows, models, keep).select(
         _per_model({model.name: model.k for model in models}, "int").alias("k"),
         *keep,
         _cluster(),
-        _silhouette(evaluations).alias("silhouette"),
+        _per_model(silhouettes, "double").alias("silhouette"),
         _per_model({name: e.cost for name, e in evaluations.items()}, "double").alias("cost"),
-        (F.col("model_name") == max(evaluations, key=merit, default="")).alias("chosen"),
+        (F.col("model_name") == best).alias("chosen"),
     )
 
 

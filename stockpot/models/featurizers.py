@@ -9,7 +9,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import Word2VecModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockpot.models.vectors import DenseVectors, SparseVectors, row_numbers
 
@@ -125,4 +128,10 @@ class GivenVectors:
         return DenseVectors(_matrix(lists, self.width).astype(np.float64, copy=False))
 
 
+def learned_vectors(learned: Word2VecModel) -> WordVectors:
+    """Copy the vectors of a fitted model, which Spark ML already holds in one process."""
+    embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
+    return WordVectors.from_arrow(learned.getVectors().select("word", embedding).toArrow())
+
+
 Featurizer = TfIdf | WordVectors | WordTable | GivenVectors

@@ -70,11 +70,24 @@ def top_terms(rows: DataFrame, models: Sequence[ClusterModel], count: int = 10)
 
 def exemplars(rows: DataFrame, models: Sequence[ClusterModel], count: int = 5) -> DataFrame:
     """List the recipes nearest to and farthest from each centre, to six decimals of distance."""
-    both_sides = label(rows, models, ["row_id", "title"]).selectExpr(
-        "*", "stack(2, 'nearest', 1, 'farthest', -1) AS (side, sign)"
+
+    def shortlist(model: ClusterModel, column: pa.Array):
+        """Mark the rows that are among the extremes of their own batch; only those get sorted."""
+        slots, distances = model.centres.assign(model.featurizer.vectors(column))
+        rounded, extreme = distances.round(6), np.zeros(len(slots), dtype=bool)
+        for slot in np.unique(slots):
+            own = rounded[slots == slot]
+            ranked = np.sort(own)
+            extreme[slots == slot] = (own <= ranked[:count][-1]) | (own >= ranked[-count:][0])
+        return model.centres.numbers[slots], distances, rounded, extreme
+
+    outputs = "cluster bigint, distance double, rounded double, extreme boolean"
+    both_sides = (
+        per_model(rows, models, shortlist, outputs, ["row_id", "title"])
+        .where("extreme")
+        .selectExpr("*", "stack(2, 'nearest', rounded, 'farthest', -rounded) AS (side, key)")
     )
-    millionths = F.expr("sign * floor(distance * 1e6 + 0.5)")
-    by_distance = Window.partitionBy("cluster", "side", "model_name").orderBy(millionths, "row_id")
+    by_distance = Window.partitionBy("cluster", "side", "model_name").orderBy("key", "row_id")
     return (
         both_sides.withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= count)

@@ -19,6 +19,7 @@ from stockpot.models.featurizers import (
     MIN_ROW_FREQUENCY,
     WordTable,
     WordVectors,
+    learned_vectors,
 )
 from stockpot.operators.vocabulary import (
     estimate_frequent_terms,
@@ -30,6 +31,8 @@ from stockpot.runtime.storage import materialize
 SKIP_GRAM = {"windowSize": 5, "maxIter": 1, "stepSize": 0.025, "seed": 42}
 # Tasks learn apart and their vectors are averaged, so each needs enough text of its own.
 _MIN_TERM_USES_PER_TASK = 50_000
+# Spark's Word2Vec counts each word in 32 bits, and would silently lose one that overflows.
+_MAX_TERM_FREQUENCY = 2**31 - 1
 _WORDS_PER_BLOCK = 2048
 
 
@@ -43,9 +46,12 @@ def fit_word_vectors(
     term is placed at the mean embedding of the rows that hold it.
     """
     frequencies = term_frequencies(rows)
-    words, term_uses = frequencies.agg(F.count("*"), F.sum("recipe_count")).first()
+    totals = frequencies.selectExpr("count(*)", "sum(recipe_count)", "max(recipe_count)")
+    words, term_uses, highest = totals.first()
     if words == 0:
         raise EmptyVocabularyError(f"No term occurs in {MIN_ROW_FREQUENCY} rows")
+    if highest > _MAX_TERM_FREQUENCY:
+        raise TooLargeError(f"Word2Vec cannot count a term that {highest} rows hold")
     if words <= max_trained_words:
         return _train(rows, MIN_ROW_FREQUENCY, term_uses)
     fitting = frequency_levels(frequencies).where(f"terms_above + terms <= {max_trained_words}")
@@ -76,18 +82,17 @@ def _train(rows: DataFrame, min_rows: int, term_uses: int) -> WordVectors:
     )
     # Terms come sorted; unshuffled, a word's context would be its neighbours in the alphabet.
     sentences = rows.select(F.shuffle("terms", SKIP_GRAM["seed"]).alias("sentence"))
-    learned = learner.fit(sentences).getVectors()
-    embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
-    return _centred(WordVectors.from_arrow(learned.select("word", embedding).toArrow()))
+    return _centred(learned_vectors(learner.fit(sentences)))
 
 
 def _centred(vectors: WordVectors) -> WordVectors:
     """Remove the offset that all vectors share (Mu and Viswanath, "All-but-the-Top", 2018).
 
     After a single pass, and more so if one recipe is repeated often, that offset outweighs what was
-    learned and makes any two rare words look alike.
+    learned and makes any two rare words look alike. One or two vectors are left as they are, since
+    centred they would add up to nothing.
     """
-    if len(vectors.words) == 1:
+    if len(vectors.words) <= 2:
         return vectors
     return WordVectors(vectors.words, vectors.embeddings - np.median(vectors.embeddings, axis=0))
 

@@ -16,10 +16,13 @@ REQUIRED_FIELDS = ("title", "link", "source", "site", "ner")
 
 
 def keys_of(fields: Sequence[str]) -> tuple[str, ...]:
-    """Return the keys under which files and messages hold the given fields."""
-    return tuple(KEY_OF_FIELD[field] for field in fields)
+    """Return the keys under which files and messages hold the given fields.
+
+    A field that is not a standard one, such as ``servings``, is its own key.
+    """
+    return tuple(KEY_OF_FIELD.get(field, field) for field in fields)
 
 
 def field_columns(record: Column, fields: Sequence[str]) -> list[Column]:
     """Turn a struct or map that is indexed by keys into one column per field."""
-    return [record[KEY_OF_FIELD[field]].alias(field) for field in fields]
+    return [record[key].alias(field) for field, key in zip(fields, keys_of(fields))]

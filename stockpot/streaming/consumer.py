@@ -21,7 +21,7 @@ _LANDED_SCHEMA = (
     f"link string, source string, site string, ner string, {ASSIGNMENT_FIELDS}, status string"
 )
 _PROGRESS_SCHEMA = f"partition_no bigint, last_offset bigint, last_good struct<{ASSIGNMENT_FIELDS}>"
-_PENDING_SCHEMA = "partition_no bigint, msg_offset bigint, batch_index bigint, payload binary"
+_PENDING_SCHEMA = f"partition_no bigint, msg_offset bigint, payload binary, {ASSIGNMENT_FIELDS}"
 _WRITTEN_SCHEMA = (
     "partition_no bigint, batch_index bigint, file_name string, records int, "
     "first_offset bigint, last_offset bigint, close_reason string"
@@ -106,10 +106,17 @@ class BatchFileConsumer(TopicLander):
         self.written.append(write_files(_batch_files(closed), self.batch_folder), delivery)
         self.pending.append(unwritten.join(open_batches, open_batches.columns), delivery)
 
+    def export_open_batches(self, folder: str) -> DataFrame:
+        """Write the pending records as batch files too, and list those files.
 
-def _batch_files(closed: DataFrame) -> DataFrame:
+        The batches stay open and will be written again when they close, so choose another folder.
+        """
+        return write_files(_batch_files(self.pending.read_latest()), folder)
+
+
+def _batch_files(messages: DataFrame) -> DataFrame:
     """Gather each batch, which is of bounded size, into the name and content of its file."""
-    batches = closed.groupBy("partition_no", "batch_index").agg(
+    batches = messages.groupBy("partition_no", "batch_index").agg(
         json_array("msg_offset", unescape_non_ascii("payload")).alias("content"),
         F.expr("int(count(*)) AS records"),
         F.expr("min(msg_offset) AS first_offset"),

@@ -80,7 +80,7 @@ class CentreUpdater(StreamJob):
 
     def centres(self) -> DataFrame:
         """Return each centre as it is now, with its recipes, weight and distance travelled."""
-        return self.history.read(stored_deliveries(self.spark, self.history.folder)[-1:])
+        return self.history.read_latest()
 
     def current_models(self) -> list[ClusterModel]:
         """Return the models with their centres as they are now, ready to score or to be saved."""

@@ -56,6 +56,10 @@ class AppendTable:
         rows = reader.parquet(*[delivery_path(self.folder, number) for number in deliveries])
         return rows.selectExpr(*self._columns)
 
+    def read_latest(self) -> DataFrame:
+        """Read the last delivery, if there is one."""
+        return self.read(stored_deliveries(self.spark, self.folder)[-1:])
+
     def read_before(self, delivery: int) -> DataFrame:
         """Read the delivery that precedes the given one; the first has none and gives no rows."""
         return self.read([delivery - 1] if delivery else [])

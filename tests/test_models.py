@@ -4,24 +4,28 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Word2Vec
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from stockpot.cli import main
 from stockpot.errors import ConfigurationError, ModelUnavailableError, TooLargeError
 from stockpot.models.centres import Centres
 from stockpot.models.featurizers import GivenVectors, TfIdf, WordTable
 from stockpot.models.folder import ModelFolder
+from stockpot.models.importing import import_model
 from stockpot.models.model import BISECTING, KMEANS, NAME_PREFIX, ClusterModel
 from stockpot.operators import silhouette, tfidf, vocabulary, word_vectors
+from stockpot.operators.cleaning import Cleaner
 from stockpot.operators.cluster_sums import sum_clusters
 from stockpot.operators.clustering import Fit, fit_models
 from stockpot.operators.labelling import count_known_terms, label
 from stockpot.plans import inputs
 from stockpot.runtime.execution import local_table
+from stockpot.sources.tables import read_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 from tests.settings import setting
@@ -57,6 +61,34 @@ def test_weights_and_silhouette_equal_those_of_spark_ml(spark, awkward_dir):
     assert silhouette.evaluate(rows, models)["m"].silhouette == pytest.approx(wanted)
 
 
+@pytest.mark.parametrize(
+    ("clusterer", "embedded"), [(KMeans, False), (BisectingKMeans, False), (KMeans, True)]
+)
+def test_an_imported_model_predicts_as_spark_ml(spark, awkward_dir, tmp_path, clusterer, embedded):
+    rows = Cleaner.english().clean(read_table(spark, awkward_dir, "recipes"))
+    hashing = [
+        HashingTF(inputCol="kept", outputCol="counts", numFeatures=8000),
+        IDF(inputCol="counts", outputCol="features", minDocFreq=5),
+    ]
+    features = [Word2Vec(inputCol="kept", outputCol="features")] if embedded else hashing
+    stages = [StopWordsRemover(inputCol="tokens", outputCol="kept"), *features, clusterer(k=6)]
+    theirs, path = Pipeline(stages=stages).fit(rows), str(tmp_path / "saved")
+    theirs.save(path)
+    assert main(["import-model", path, str(tmp_path / "models"), "old"]) == 0
+    ours = label(rows, ModelFolder(spark, str(tmp_path / "models")).tables().load(), ["row_id"])
+    wanted = dict(theirs.transform(rows).select("row_id", "prediction").collect())
+    assert dict(ours.select("row_id", "cluster").collect()) == wanted
+
+
+def test_other_models_cannot_be_imported(spark, tmp_path):
+    path = str(tmp_path / "saved")
+    with pytest.raises(ModelUnavailableError, match="no Spark ML model"):
+        import_model(spark, path, "m")
+    PipelineModel([HashingTF(), HashingTF()]).save(path)
+    with pytest.raises(ModelUnavailableError, match="Cannot import"):
+        import_model(spark, path, "m")
+
+
 def test_a_tree_finds_the_groups_that_spark_ml_finds(spark):
     groups = np.arange(400) % 4
     points = np.random.default_rng(1).normal(np.array([0, 20, 100, 120])[groups, None], 1, (400, 5))

@@ -84,6 +84,10 @@ def test_the_consumer_across_restarts_repeats_and_crashes(spark, topic, tmp_path
     assert {key: json.loads(path.read_bytes()) for key, path in paths.items()} == closed
     assert all("café" in path.read_text(encoding="utf-8") for path in paths.values())
 
+    exported = consumer().export_open_batches(str(tmp_path / "open")).collect()
+    pending = {r[:2]: json.loads((tmp_path / "open" / r.file_name).read_bytes()) for r in exported}
+    assert pending and pending == {key: batches[key] for key in batches.keys() - closed.keys()}
+
 
 def test_late_repeats_and_a_crash_count_nothing_twice(spark, awkward_dir, topic, tmp_path):
     log = inputs.recipe_messages(spark, awkward_dir)

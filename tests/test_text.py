@@ -1,13 +1,18 @@
 """The cleaner, on cases that were worked out by hand."""
 
+import random
 import sys
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stockpot.functions import text
 from stockpot.operators.cleaning import Cleaner
+from stockpot.plans import cleaning
 from stockpot.runtime.execution import local_table
-from stockpot.sources.tables import read_spread, read_table
+from stockpot.sources.tables import SCHEMAS, read_spread, read_table
+from tests.comparing import assert_same_rows, expected_rows, rows_of
 
 TEXT_CASES = {
     None: "",
@@ -33,7 +38,7 @@ TEXT_CASES = {
     "olive\xa0oil": "oil olive",
     "sea\u200bsalt": "seasalt",
     "Salt, salt, SALT": "salt",
-    "Kale": "kale",
+    "\u212aale": "kale",
     "c.u.p": "cup",
     "c(x)up": "",
     "½cup": "cup",
@@ -57,6 +62,20 @@ def test_text(spark):
     assert dict(zip(TEXT_CASES, tokens_of(spark, TEXT_CASES))) == TEXT_CASES
 
 
+def test_random_texts_against_the_sql_statement(spark, sample_dir, tmp_path):
+    generator = random.Random(8)
+    pieces = [*text.DEFAULT_RULES.noise_terms, *text.FILLER_WORDS, "Salt", "CUP", "to", "taste"]
+    pieces += [*"   ,,(())--_./7é½É米🌶\xa0\t\n\x1c\x85", "\U0001d49c"]
+    texts = ["".join(generator.choices(pieces, k=12)) for _ in range(5000)]
+    for name in SCHEMAS.keys() - {"recipes"}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sample_dir}/{name}.parquet")
+    recipes = pa.table({"row_id": range(len(texts)), "ner": texts})
+    pq.write_table(recipes, tmp_path / "recipes.parquet")
+    for query in (cleaning.clean_tokens, cleaning.phrase_cleaning_steps):
+        wanted = expected_rows(query.__name__, str(tmp_path))
+        assert_same_rows(rows_of(query(spark, str(tmp_path))), wanted)
+
+
 def test_lists_are_not_split_at_commas(spark):
     lists = [["cheese (cheddar, swiss)", None, " "], ["salt,pepper"], ["(ham", "rye)"], None]
     assert tokens_of(spark, lists, "array<string>") == ["cheese", "saltpepper", "ham rye", ""]
