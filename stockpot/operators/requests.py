@@ -20,6 +20,7 @@ from stockpot.operators.labelling import count_known_terms, label, per_model
 from stockpot.operators.profiles import cluster_shares
 from stockpot.operators.tfidf import with_buckets
 
+REQUEST_KEY = ["request_id"]
 INGREDIENTS_KEY = "ingredients"
 STATUSES = ("ok", "bad_request", "no_model")
 ANSWER_SCHEMA = (
@@ -32,7 +33,7 @@ _TEXT = "input_ingredients_string"
 
 def each_once(requests: DataFrame) -> DataFrame:
     """Drop the copies of requests that were logged more than once."""
-    return requests.dropDuplicates(["request_id"])
+    return requests.dropDuplicates(REQUEST_KEY)
 
 
 def validate(requests: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpot.models.featurizers import MIN_ROW_FREQUENCY
+from stockpot.runtime.execution import broadcast_if_small
 from stockpot.runtime.storage import materialize
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
@@ -42,7 +43,7 @@ def ranked_vocabulary(rows: DataFrame) -> DataFrame:
     counts = materialize(term_frequencies(rows.withColumn("terms", F.array_append("terms", ""))))
     all_rows = counts.select(F.max("recipe_count")).scalar()
     frequent = counts.where("term != ''")
-    return frequent.join(frequency_levels(frequent), "recipe_count").select(
+    return frequent.join(broadcast_if_small(frequency_levels(frequent)), "recipe_count").select(
         "term",
         "recipe_count",
         (F.col("recipe_count") / all_rows).alias("recipe_share"),

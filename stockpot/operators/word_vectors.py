@@ -26,6 +26,7 @@ from stockpot.operators.vocabulary import (
     frequency_levels,
     term_frequencies,
 )
+from stockpot.runtime.execution import broadcast_if_small
 from stockpot.runtime.storage import materialize
 
 SKIP_GRAM = {"windowSize": 5, "maxIter": 1, "stepSize": 0.025, "seed": 42}
@@ -184,7 +185,7 @@ def nearest_words(
     """Find each word's ``count`` most similar words within its model, exactly, by cosine.
 
     A vocabulary is hashed into blocks of bounded size. A task multiplies two blocks and emits only
-    each word's best candidates, so pairs of words never become rows and nothing is broadcast.
+    each word's best candidates, so pairs of words never become rows and no word is broadcast.
     Similarities that are equal to six decimals are ranked by the neighbour's spelling.
     """
     directed = words.where("exists(embedding, x -> x != 0)")
@@ -195,7 +196,7 @@ def nearest_words(
         struct(block AS word_block, other AS candidate_block),
         struct(other AS word_block, block AS candidate_block)))))"""
     candidates = (
-        directed.join(block_counts, "model_name")
+        directed.join(broadcast_if_small(block_counts), "model_name")
         .withColumn("block", F.pmod(F.xxhash64("word"), "blocks"))
         .selectExpr("model_name", "word", "embedding", "block", f"inline({tiles_of_block})")
         .groupBy("model_name", "word_block", "candidate_block")

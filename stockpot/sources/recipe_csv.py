@@ -15,6 +15,7 @@ from stockpot.functions.csv_text import (
     split_cells,
     split_records,
 )
+from stockpot.runtime.execution import broadcast_if_small
 from stockpot.runtime.storage import materialize
 from stockpot.sources.files import Paths, read_files_up_to, read_lines_beyond
 from stockpot.sources.records import KEY_OF_FIELD
@@ -92,7 +93,7 @@ def _mark_record_ends(lines: DataFrame) -> DataFrame:
     entries = _chain_quoting(blocks, in_file).select(
         *_BLOCK, F.lag("opens", default=0).over(in_file).alias("entered_inside")
     )
-    return chained.join(entries, _BLOCK).withColumn(
+    return chained.join(broadcast_if_small(entries), _BLOCK).withColumn(
         "ends_record", F.expr("opens = if(decisive, 0, entered_inside)")
     )
 
@@ -111,14 +112,14 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_key", "line")))
     text = F.array_join(in_order["line"], "\n")
     records = materialize(
-        marked.join(starts, _BLOCK)
+        marked.join(broadcast_if_small(starts), _BLOCK)
         .withColumn("record_no", F.col("start") + ended - F.col("ends"))
         .groupBy("file_name", "record_no")
         .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
     )
     header = header_positions(split_cells(F.col("record"))).alias("header")
     headers = records.where("record_no = 0").select("file_name", header)
-    return records.where("record_no > 0").join(headers, "file_name")
+    return records.where("record_no > 0").join(broadcast_if_small(headers), "file_name")
 
 
 def _with_cells(records: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ class TopicLander(StreamJob):
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Land the messages that lie past the stored offsets, then move the progress on."""
-        before = broadcast_if_small(self.progress.read_before(delivery))
-        self.landed.append(self._new_messages(rows, before), delivery)
+        before = self.progress.read_before(delivery)
+        self.landed.append(self._new_messages(rows, broadcast_if_small(before)), delivery)
         self.progress.append(_progress_after(before, self.landed.read([delivery])), delivery)
 
     def _new_messages(self, rows: DataFrame, before: DataFrame) -> DataFrame:

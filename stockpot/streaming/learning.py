@@ -16,13 +16,13 @@ from stockpot.models.model import ClusterModel
 from stockpot.operators.cleaning import Cleaner
 from stockpot.operators.cluster_sums import sum_clusters
 from stockpot.operators.refinement import centre_shifts, flat_models, moved_towards
-from stockpot.operators.requests import ANSWER_SCHEMA, answer, each_once
+from stockpot.operators.requests import ANSWER_SCHEMA, REQUEST_KEY, answer
 from stockpot.operators.slices import Slices
 from stockpot.runtime import storage
 from stockpot.runtime.execution import local_table
 from stockpot.sources.batch_files import listed_files, read_records
 from stockpot.streaming.job import StreamJob
-from stockpot.streaming.scoring import arriving_recipes
+from stockpot.streaming.repeats import arriving_recipes, drop_repeats
 from stockpot.streaming.tables import AppendTable, delivery_path, stored_deliveries
 
 _CENTRE_SCHEMA = (
@@ -201,7 +201,7 @@ class SwitchingAnswerer(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Drop repeated requests."""
-        return each_once(stream)
+        return drop_repeats(stream, REQUEST_KEY)
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Pick up any new releases, then append the answers."""

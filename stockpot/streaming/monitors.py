@@ -8,7 +8,7 @@ from stockpot.operators.cleaning import Cleaner
 from stockpot.operators.tfidf import bucket_frequencies, with_idf
 from stockpot.sources.topic import MESSAGE_KEY, decode
 from stockpot.streaming.job import StreamJob
-from stockpot.streaming.scoring import arriving_recipes
+from stockpot.streaming.repeats import arriving_recipes, drop_repeats
 from stockpot.streaming.tables import MergeTable, aggregated_by
 
 
@@ -33,14 +33,15 @@ class ThroughputMonitor(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Reduce each message to its own figures, and keep it once."""
         decoded = decode(stream, fields=[]).withColumn("minute", minute_start(F.col("sent_at")))
-        return decoded.selectExpr(
+        figures = decoded.selectExpr(
             *MESSAGE_KEY,
             "minute AS minute_start",
             "1L AS messages",
             "bigint(status = 'bad') AS bad_messages",
             "bigint(coalesce(length(payload), 0)) AS payload_bytes",
             "msg_offset AS last_offset",
-        ).dropDuplicates(MESSAGE_KEY)
+        )
+        return drop_repeats(figures, MESSAGE_KEY)
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Add the figures to those of their minutes."""

@@ -1,8 +1,4 @@
-"""Scoring requests and arriving recipes as streams, and keeping tables of the results.
-
-Rows may come in any order and may be repeated however much later. Repeats are therefore dropped
-by key without a watermark: the state store keeps one small key for each row ever seen.
-"""
+"""Scoring requests and arriving recipes as streams, and keeping tables of the results."""
 
 from collections.abc import Sequence
 
@@ -12,18 +8,13 @@ from pyspark.sql import functions as F
 from stockpot.models.model import ClusterModel
 from stockpot.operators.cleaning import Cleaner
 from stockpot.operators.labelling import label
-from stockpot.operators.requests import ANSWER_SCHEMA, answer, each_once
+from stockpot.operators.requests import ANSWER_SCHEMA, REQUEST_KEY, answer
 from stockpot.sources.topic import MESSAGE_KEY, decode, is_good
 from stockpot.streaming.job import StreamJob
+from stockpot.streaming.repeats import arriving_recipes, drop_repeats
 from stockpot.streaming.tables import AppendTable, MergeTable, aggregated_by
 
 
-def arriving_recipes(messages: DataFrame, cleaner: Cleaner, *keep: str) -> DataFrame:
-    """Reduce a topic stream to the key, ``terms`` and ``keep`` of each usable message, once."""
-    recipes = cleaner.usable(decode(messages, ["link", "ner"]))
-    return recipes.select(*MESSAGE_KEY, "terms", *keep).dropDuplicates(MESSAGE_KEY)
-
-
 class ScoringJob(StreamJob):
     """A job that applies models, which stay the same for as long as it runs."""
 
@@ -45,7 +36,7 @@ class RequestAnswerer(ScoringJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Drop repeated requests."""
-        return each_once(stream)
+        return drop_repeats(stream, REQUEST_KEY)
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Append the answers."""
@@ -74,7 +65,7 @@ class TopicLabeller(ScoringJob):
         """Decode and drop repeats. Only bad payloads are carried through that shuffle."""
         decoded = decode(stream, ["link", "ner"]).drop("topic", "msg_key")
         slim = decoded.withColumn("payload", F.when(~is_good(), F.col("payload")))
-        return slim.dropDuplicates(MESSAGE_KEY)
+        return drop_repeats(slim, MESSAGE_KEY)
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Append the labels and the bad messages."""

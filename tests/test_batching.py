@@ -1,7 +1,6 @@
 """Batches that close by count or time, against a loop over each partition."""
 
-import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 
@@ -10,41 +9,12 @@ from stockpot.operators.batching import BatchLimits, assign_batches
 from stockpot.runtime.execution import local_table
 from stockpot.sources.tables import read_table
 from tests.comparing import assert_same_rows, expected_rows, rows_of
+from tests.message_logs import START, one_by_one, random_messages
 from tests.settings import setting
 
-START = datetime(2024, 3, 10, 1, 50)
 SCHEMA = "partition_no bigint, msg_offset bigint, sent_at timestamp_ntz"
 
 
-def one_by_one(messages: list[tuple], limits: BatchLimits) -> dict:
-    """Map each message's partition and offset to its batch and its reason to close it."""
-    assigned, states = {}, {}
-    for partition, offset, sent_at in sorted(set(messages)):
-        index, filled, opened_at, clock = states.get(partition, (1, 0, sent_at, sent_at))
-        filled, clock = filled + 1, max(clock, sent_at)
-        overdue = clock - opened_at >= timedelta(seconds=limits.seconds)
-        reason = "count" if filled == limits.size else "time" if overdue else None
-        assigned[partition, offset] = (index, reason)
-        if reason:
-            index, filled, opened_at = index + 1, 0, clock
-        states[partition] = (index, filled, opened_at, clock)
-    return assigned
-
-
-def random_messages(seed: int, count: int) -> list[tuple]:
-    """Bursts, pauses, late messages, gaps and repeats, mostly in one partition."""
-    generator, messages = random.Random(seed), []
-    offset, now, pace = -40, START, 0
-    for _ in range(count):
-        if generator.random() < 0.02:
-            pace = generator.choice([0, 0.000001, 0.5, 5, 30])
-        offset += generator.choice([1] * 20 + [2, 70])
-        now += timedelta(seconds=pace * generator.randrange(3))
-        delay = timedelta(seconds=generator.choice([0] * 300 + [7200] * 5 + [-200]))
-        messages.append((generator.choice([0, 0, 0, 0, 1, 2]), offset, now - delay))
-    return generator.sample(messages + messages[::9], len(messages + messages[::9]))
-
-
 def assignments(frame) -> dict:
     rows = frame.collect()
     found = {(r.partition_no, r.msg_offset): (r.batch_index, r.close_reason) for r in rows}

@@ -21,7 +21,7 @@ from stockpot.streaming.monitors import ThroughputMonitor
 from stockpot.streaming.scoring import TopicLabeller
 from stockpot.streaming.tables import AppendTable, MergeTable, aggregated_by
 from tests.comparing import assert_same_rows, expected_rows, rows_of
-from tests.test_batching import one_by_one, random_messages
+from tests.message_logs import one_by_one, random_messages
 
 NOON = datetime(2024, 3, 1, 12)
 
