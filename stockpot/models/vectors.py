@@ -27,6 +27,11 @@ class DenseVectors:
 
     matrix: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """The number of values in each vector."""
+        return self.matrix.shape[1]
+
     def squared_norms(self) -> np.ndarray:
         """Return each vector's squared length."""
         return np.einsum("ij,ij->i", self.matrix, self.matrix)

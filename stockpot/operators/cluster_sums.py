@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stockpot.models.centres import Centres
-from stockpot.models.featurizers import Featurizer
 from stockpot.models.model import ClusterModel
-from stockpot.operators.labelling import feature_inputs, model_inputs
+from stockpot.models.vectors import Vectors
+from stockpot.operators.labelling import model_inputs
 from stockpot.runtime.execution import cached
 
 _FEW_TASKS = 16
@@ -49,6 +49,26 @@ class ClusterSums:
         return {int(centres.numbers[slot]): int(self.counts[slot]) for slot in slots}
 
 
+def _cells(centres: Centres, vectors: Vectors) -> np.ndarray:
+    """Return one line per slot: its count, its squared lengths, and then its summed vector."""
+    slots, count = centres.assign(vectors)[0], len(centres.matrix)
+    return np.column_stack([
+        np.bincount(slots, minlength=count),
+        np.bincount(slots, vectors.squared_norms(), count),
+        vectors.sum_by(slots, count),
+    ])
+
+
+def _from_cells(centres: Centres, cells: np.ndarray) -> ClusterSums:
+    lines = cells.reshape(len(centres.matrix), -1)
+    return ClusterSums(lines[:, 0], lines[:, 1], lines[:, 2:])
+
+
+def sum_batch(centres: Centres, vectors: Vectors) -> ClusterSums:
+    """Sum up the clusters of one batch of vectors."""
+    return _from_cells(centres, _cells(centres, vectors))
+
+
 def sum_clusters(
     rows: DataFrame, models: Sequence[ClusterModel], few_tasks: bool = False
 ) -> dict[str, ClusterSums]:
@@ -56,21 +76,15 @@ def sum_clusters(
 
     If the rows are known to be in ``few_tasks``, their sums are added locally to spare a shuffle.
     """
-    shapes = [(len(model.centres.matrix), model.featurizer.width + 2) for model in models]
-    starts = np.cumsum([0, *[slots * width for slots, width in shapes]])
-
-    def split(cells: np.ndarray) -> list[np.ndarray]:
-        return [part.reshape(shape) for part, shape in zip(np.split(cells, starts[1:]), shapes)]
+    sizes = [len(model.centres.matrix) * (model.featurizer.width + 2) for model in models]
+    ends = np.cumsum(sizes, dtype=int)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(starts[-1])
+        cells = np.zeros(sum(sizes))
         for batch in batches:
-            for model, totals in zip(models, split(cells)):
+            for model, own_cells in zip(models, np.split(cells, ends)):
                 vectors = model.featurizer.vectors(batch[model.featurizer.column])
-                slots, _ = model.centres.assign(vectors)
-                totals[:, 0] += np.bincount(slots, minlength=len(totals))
-                totals[:, 1] += np.bincount(slots, vectors.squared_norms(), len(totals))
-                totals[:, 2:] += vectors.sum_by(slots, len(totals))
+                own_cells += _cells(model.centres, vectors).ravel()
         used = np.flatnonzero(cells)
         yield pa.record_batch({"cell": used, "total": cells[used]})
 
@@ -78,16 +92,14 @@ def sum_clusters(
     if not few_tasks:
         sums = sums.groupBy("cell").sum("total")
     cell_numbers, totals = (column.to_numpy() for column in sums.toArrow().columns)
-    return {
-        model.name: ClusterSums(cells[:, 0], cells[:, 1], cells[:, 2:])
-        for model, cells in zip(models, split(np.bincount(cell_numbers, totals, starts[-1])))
-    }
+    by_model = np.split(np.bincount(cell_numbers, totals, sum(sizes)), ends)
+    return {model.name: _from_cells(model.centres, own) for model, own in zip(models, by_model)}
 
 
 @contextmanager
 def repeated_sums(
-    rows: DataFrame, featurizers: Sequence[Featurizer]
+    inputs: DataFrame,
 ) -> Iterator[Callable[[Sequence[ClusterModel]], dict[str, ClusterSums]]]:
-    """Cache what the featurizers read, and yield ``sum_clusters`` bound to that cache."""
-    with cached(feature_inputs(rows, featurizers)) as inputs:
+    """Cache the columns that some models read, and yield ``sum_clusters`` bound to that cache."""
+    with cached(inputs):
         yield partial(sum_clusters, inputs, few_tasks=inputs.rdd.getNumPartitions() <= _FEW_TASKS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockpot.models.model import ClusterModel
 from stockpot.operators.cluster_sums import ClusterSums, repeated_sums
 from stockpot.operators.clustering import MAX_ITERATIONS, TOLERANCE
-from stockpot.operators.labelling import label
+from stockpot.operators.labelling import label, model_inputs
 from stockpot.runtime.execution import local_table
 
 
@@ -50,11 +50,11 @@ def centre_shifts(before: ClusterModel, after: ClusterModel) -> np.ndarray:
     return np.linalg.norm(after.centres.matrix - before.centres.matrix, axis=1)
 
 
-def refine(inputs: DataFrame, models: Sequence[ClusterModel]) -> list[Refinement]:
+def refine(rows: DataFrame, models: Sequence[ClusterModel]) -> list[Refinement]:
     """Continue k-means from the models' centres. All unsettled models share each pass."""
     results = {model.name: Refinement(model, model, 0) for model in models}
     moving = list(models)
-    with repeated_sums(inputs, [model.featurizer for model in models]) as sum_clusters:
+    with repeated_sums(model_inputs(rows, models)) as sum_clusters:
         for iteration in range(1, MAX_ITERATIONS + 1):
             if not moving:
                 break
@@ -66,10 +66,10 @@ def refine(inputs: DataFrame, models: Sequence[ClusterModel]) -> list[Refinement
     return list(results.values())
 
 
-def refinement_report(inputs: DataFrame, refinements: Sequence[Refinement]) -> DataFrame:
+def refinement_report(rows: DataFrame, refinements: Sequence[Refinement]) -> DataFrame:
     """Give each refined centre its rows, their cost, and its distance from the saved centre."""
     centres = local_table(
-        inputs.sparkSession,
+        rows.sparkSession,
         [
             (done.saved.name, cluster, done.iterations, shift)
             for done in refinements
@@ -80,7 +80,7 @@ def refinement_report(inputs: DataFrame, refinements: Sequence[Refinement]) -> D
         "model_name string, cluster bigint, rounds int, centre_shift double",
     )
     members = (
-        label(inputs, [done.refined for done in refinements])
+        label(rows, [done.refined for done in refinements])
         .groupBy("model_name", "cluster")
         .agg(F.count("*").alias("recipe_count"), F.sum("distance").alias("cost"))
     )

@@ -19,10 +19,11 @@ from stockpot.models.folder import ModelFolder
 from stockpot.models.importing import import_model
 from stockpot.models.model import BISECTING, KMEANS, NAME_PREFIX, ClusterModel
 from stockpot.operators import silhouette, tfidf, vocabulary, word_vectors
+from stockpot.operators.bisecting import grow_tree
 from stockpot.operators.cleaning import Cleaner
-from stockpot.operators.cluster_sums import sum_clusters
+from stockpot.operators.cluster_sums import sum_batch, sum_clusters
 from stockpot.operators.clustering import Fit, fit_models
-from stockpot.operators.labelling import count_known_terms, label
+from stockpot.operators.labelling import count_known_terms, label, model_inputs
 from stockpot.plans import inputs
 from stockpot.runtime.execution import local_table
 from stockpot.sources.tables import read_table
@@ -117,6 +118,17 @@ def test_few_distinct_points_give_few_clusters(spark, algo, distinct):
     assert len(fit(spark, points, algo, 4).centres.leaves) == distinct
 
 
+@pytest.mark.parametrize("method", ["tfidf", "word2vec"])
+def test_a_tree_grows_without_any_seed_rows(spark, sample_dir, method):
+    model = next(m for m in inputs.saved_models(spark, sample_dir) if m.featurizer.method == method)
+    rows = model_inputs(inputs.usable_recipes(spark, sample_dir), [model])
+    everything, nothing = (
+        model.featurizer.vectors(part.toArrow()[0].combine_chunks())
+        for part in (rows, rows.sample(0.0))
+    )
+    assert len(grow_tree(lambda tree: sum_batch(tree, everything), nothing, 7, 1, 20).leaves) == 7
+
+
 def test_silhouette_by_hand_and_by_all_pairs(spark):
     model = ClusterModel("m", GivenVectors("point", 1), Centres.flat([[1], [10], [99]]))
     found = silhouette.evaluate(points_table(spark, [[0], [2], [10]]), [model])["m"]
