@@ -13,11 +13,13 @@ from stockpot.plans import inputs
 from stockpot.runtime.storage import scratch_folder
 from stockpot.sources.tables import read_spread, read_table
 from stockpot.sources.topic import MESSAGE_KEY
-from stockpot.streaming import learning, scoring
+from stockpot.streaming import scoring
+from stockpot.streaming.centres import CentreUpdater
 from stockpot.streaming.consumer import BatchFileConsumer, TopicLander
 from stockpot.streaming.job import StreamJob
 from stockpot.streaming.loader import TrainingTableLoader
 from stockpot.streaming.monitors import IdfTracker, ThroughputMonitor
+from stockpot.streaming.releases import Retrainer, SwitchingAnswerer
 from stockpot.streaming.replay import replay_topic, replay_unordered
 
 
@@ -99,7 +101,7 @@ def stream_upsert_recipe_clusters(spark: SparkSession, data_dir: str) -> DataFra
 def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the saved k-means centres along with the arriving recipes, and show where they end."""
     models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
-    job = learning.CentreUpdater(spark, scratch_folder(spark, "centres"), models, cleaner)
+    job = CentreUpdater(spark, scratch_folder(spark, "centres"), models, cleaner)
     _feed_topic(job, data_dir)
     return job.centres()
 
@@ -112,8 +114,8 @@ def stream_retrain_and_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
     specs = read_table(spark, data_dir, "model_specs")
-    retrainer = learning.Retrainer(spark, scratch_folder(spark, "retrainer"), specs, cleaner)
-    answerer = learning.SwitchingAnswerer(
+    retrainer = Retrainer(spark, scratch_folder(spark, "retrainer"), specs, cleaner)
+    answerer = SwitchingAnswerer(
         spark, scratch_folder(spark, "answerer"), retrainer.releases, cleaner, models
     )
     requests = replay_unordered(read_spread(spark, data_dir, "api_requests"), "request_id", 3)

@@ -1,8 +1,10 @@
 """Caching, concurrent jobs and the size-checked way in and out of local memory."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,15 +22,29 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 4
 MAX_BROADCAST_ROWS = 100_000
 
+_cache_users: Counter[int] = Counter()
+_cache_lock = Lock()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a ``with`` block."""
-    rows.persist()
+    """Keep ``rows`` on the executors for the length of a ``with`` block.
+
+    Spark has one cache for equal plans, so of concurrent users only the last may release it.
+    """
+    plan = rows.semanticHash()
+    with _cache_lock:
+        if not _cache_users[plan]:
+            rows.persist()
+        _cache_users[plan] += 1
     try:
         yield rows
     finally:
-        rows.unpersist()
+        with _cache_lock:
+            _cache_users[plan] -= 1
+            if not _cache_users[plan]:
+                del _cache_users[plan]
+                rows.unpersist()
 
 
 def run_concurrently(

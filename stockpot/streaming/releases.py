@@ -1,10 +1,8 @@
-"""Keeping models current while data arrives: small moves of centres, and full retrainings."""
+"""Retraining as batch files pile up, and switching live scoring to each new release of models."""
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,89 +12,14 @@ from stockpot.jobs.training import train_specs, training_report
 from stockpot.models.folder import ModelFolder, read_models
 from stockpot.models.model import ClusterModel
 from stockpot.operators.cleaning import Cleaner
-from stockpot.operators.cluster_sums import sum_clusters
-from stockpot.operators.refinement import centre_shifts, flat_models, moved_towards
 from stockpot.operators.requests import ANSWER_SCHEMA, REQUEST_KEY, answer
 from stockpot.operators.slices import Slices
 from stockpot.runtime import storage
-from stockpot.runtime.execution import local_table
 from stockpot.sources.batch_files import listed_files, read_records
 from stockpot.streaming.job import StreamJob
-from stockpot.streaming.repeats import arriving_recipes, drop_repeats
+from stockpot.streaming.repeats import drop_repeats
 from stockpot.streaming.tables import AppendTable, delivery_path, stored_deliveries
 
-_CENTRE_SCHEMA = (
-    "model_name string, cluster bigint, recipe_count bigint, weight double, centre_shift double, "
-    "centre array<double>"
-)
-
-
-class CentreUpdater(StreamJob):
-    """Streaming k-means: each delivery pulls the centres towards the recipes nearest to them.
-
-    A centre is the weighted mean of its saved position, which counts as ``saved_weight`` recipes,
-    and the recipes that it has taken. Before a delivery the weights are multiplied by ``decay``:
-    1 forgets nothing, and less lets the centres follow a change of taste. Trees are left out,
-    since their nodes cannot move one by one. ``history`` has the centres after every delivery.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        models: Sequence[ClusterModel],
-        cleaner: Cleaner,
-        saved_weight: float = 100.0,
-        decay: float = 1.0,
-    ):
-        super().__init__(spark, folder)
-        self.saved_models = flat_models(models)
-        self.cleaner = cleaner
-        self.saved_weight = saved_weight
-        self.decay = decay
-        self.history = AppendTable(spark, f"{folder}/centres", _CENTRE_SCHEMA)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Keep each usable message once."""
-        return arriving_recipes(stream, self.cleaner)
-
-    def process(self, rows: DataFrame, delivery: int) -> None:
-        """Take one step from the centres that the previous delivery left."""
-        states = self._restore(self.history.read_before(delivery))
-        sums = sum_clusters(rows, [model for model, _, _ in states])
-        centres = []
-        for saved, (model, counts, weights) in zip(self.saved_models, states):
-            taken, kept_weights = sums[model.name], weights * self.decay
-            moved = moved_towards(model, taken, kept_weights)
-            columns = zip(
-                moved.centres.numbers,
-                counts + taken.counts.astype(np.int64),
-                kept_weights + taken.counts,
-                centre_shifts(saved, moved),
-                moved.centres.matrix,
-            )
-            centres += [(model.name, *values) for values in columns]
-        self.history.append(local_table(self.spark, centres, _CENTRE_SCHEMA).coalesce(1), delivery)
-
-    def centres(self) -> DataFrame:
-        """Return each centre as it is now, with its recipes, weight and distance travelled."""
-        return self.history.read_latest()
-
-    def current_models(self) -> list[ClusterModel]:
-        """Return the models with their centres as they are now, ready to score or to be saved."""
-        return [model for model, _, _ in self._restore(self.centres())]
-
-    def _restore(self, stored: DataFrame) -> list[tuple[ClusterModel, np.ndarray, np.ndarray]]:
-        """Return each model with its stored centres, recipe counts and weights."""
-        rows = sorted(stored.collect(), key=lambda row: row.cluster)
-        states = []
-        for saved in self.saved_models:
-            own = [(r.centre, r.recipe_count, r.weight) for r in rows if r.model_name == saved.name]
-            own = own or [(centre, 0, self.saved_weight) for centre in saved.centres.matrix]
-            matrix, counts, weights = map(np.array, zip(*own))
-            states.append((replace(saved, centres=saved.centres.moved_to(matrix)), counts, weights))
-        return states
-
 
 class ModelReleases:
     """Numbered releases of models. A release appears all at once and is never changed."""

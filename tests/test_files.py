@@ -1,24 +1,17 @@
-"""Batch files on disk, and the care that is taken with storage."""
+"""Writing batch files to disk and reading them from there."""
 
 import json
-import random
-from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
-from stockpot.errors import ConfigurationError, NoInputError, TooLargeError
+from stockpot.errors import NoInputError
 from stockpot.jobs.transfer import export_batches
 from stockpot.operators.audits import file_manifest
-from stockpot.runtime import storage
-from stockpot.runtime.execution import broadcast_if_small, collect_at_most, local_table
-from stockpot.runtime.ordering import with_rank
 from stockpot.sources.batch_files import read_folder
 from stockpot.sources.files import read_files
 from stockpot.sources.records import KEY_OF_FIELD
 from stockpot.sources.tables import read_table
 from tests.comparing import rows_of
-from tests.settings import setting
 
 
 def test_exported_files_hold_every_value_unchanged(spark, awkward_dir, tmp_path):
@@ -57,46 +50,3 @@ def test_a_folder_or_a_list_of_batch_files(spark, tmp_path, caplog):
     assert (chosen.file_name, chosen.record_no, chosen.ner) == ("c.json", 1, "rye")
     with pytest.raises(NoInputError, match="No such file"):
         read_files(spark, str(tmp_path / "missing"))
-
-
-def test_ranks_run_on_across_tasks(spark):
-    keys = random.Random(2).sample(range(-(10**15), 10**15), 3000)
-    rows = local_table(spark, [(key,) for key in keys], "key long")
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-        ranked = with_rank(rows, ["key"], "rank")
-    assert ranked.rdd.getNumPartitions() > 1
-    assert dict(ranked.collect()) == {key: rank for rank, key in enumerate(sorted(keys), 1)}
-
-
-def test_only_a_table_is_replaced(spark, tmp_path):
-    path = str(tmp_path / "table")
-    storage.replace_table(spark.range(5), path)
-    storage.replace_table(spark.range(2), path)
-    assert spark.read.parquet(path).count() == 2
-    with pytest.raises(ConfigurationError, match="Refusing"):
-        storage.replace_table(spark.range(1), str(tmp_path))
-    assert Path(path).exists()
-
-
-def test_scratch_space_is_below_the_configured_folder(spark):
-    configured = storage.qualified(spark, spark.conf.get("spark.checkpoint.dir"))
-    assert storage.scratch_folder(spark, "test").startswith(configured)
-
-
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
-        storage.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
-
-
-@pytest.mark.parametrize(("count", "hinted"), [(3, True), (4, False)])
-def test_only_a_small_table_is_broadcast(spark, count, hinted):
-    side = broadcast_if_small(spark.range(count), max_rows=3)
-    assert side.count() == count
-    assert ("broadcast" in side._jdf.queryExecution().analyzed().toString()) == hinted
-
-
-def test_a_table_that_should_be_small_is_never_cut_short(spark):
-    assert len(collect_at_most(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(TooLargeError):
-        collect_at_most(spark.range(4), 3, "rows")

@@ -14,8 +14,8 @@ from stockpot.plans import inputs, streams
 from stockpot.runtime.execution import local_table
 from stockpot.sources.files import watch_files
 from stockpot.sources.topic import MESSAGE_SCHEMA, FolderTopic
+from stockpot.streaming.centres import CentreUpdater
 from stockpot.streaming.consumer import BatchFileConsumer
-from stockpot.streaming.learning import CentreUpdater
 from stockpot.streaming.loader import TrainingTableLoader
 from stockpot.streaming.monitors import ThroughputMonitor
 from stockpot.streaming.scoring import TopicLabeller
