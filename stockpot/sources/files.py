@@ -109,11 +109,15 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``content`` as UTF-8 to its ``file_name`` below ``folder``.
+    """Write each row's ``content`` to its ``file_name`` below ``folder`` and drop it."""
+    return storage.materialize(written_on_read(files, folder))
+
+
+def written_on_read(files: DataFrame, folder: str) -> DataFrame:
+    """Like ``write_files``, but the files are written only when the result is computed.
 
     Spark's own writers choose the file names, so the tasks write through PyArrow. A file gets its
-    name only once it is complete, and a task that runs twice writes the same file twice. Returns
-    the written rows without their content.
+    name only once it is complete, and a task that is retried writes the same UTF-8 bytes again.
     """
     spark = files.sparkSession
     storage.make_folder(spark, folder)

@@ -11,7 +11,7 @@ from stockpot.functions.json_text import unescape_non_ascii
 from stockpot.operators.batching import ASSIGNMENT_FIELDS, BatchLimits, assign_batches
 from stockpot.runtime.execution import broadcast_if_small
 from stockpot.sources.batch_files import json_array
-from stockpot.sources.files import write_files
+from stockpot.sources.files import write_files, written_on_read
 from stockpot.sources.topic import MESSAGE_KEY, decode, is_good
 from stockpot.streaming.job import StreamJob
 from stockpot.streaming.tables import AppendTable
@@ -41,6 +41,10 @@ class TopicLander(StreamJob):
         self.landed = AppendTable(spark, f"{folder}/landed", _LANDED_SCHEMA, ["status"])
         self.progress = AppendTable(spark, f"{folder}/progress", _PROGRESS_SCHEMA)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Decode the messages."""
+        return decode(stream)
+
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Land the messages that lie past the stored offsets, then move the progress on."""
         before = self.progress.read_before(delivery)
@@ -52,10 +56,8 @@ class TopicLander(StreamJob):
             "last_offset IS NULL OR msg_offset > last_offset"
         )
         last_good = before.where("last_good IS NOT NULL").select("partition_no", "last_good.*")
-        good = decode(unseen, fields=[]).where(is_good())
-        assigned = assign_batches(good, self.limits, last_good)
-        decoded = decode(unseen.select(rows.columns).dropDuplicates(MESSAGE_KEY))
-        return decoded.join(assigned, MESSAGE_KEY, "left")
+        assigned = assign_batches(unseen.where(is_good()), self.limits, last_good)
+        return unseen.dropDuplicates(MESSAGE_KEY).join(assigned, MESSAGE_KEY, "left")
 
 
 def _progress_after(before: DataFrame, landed: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ class BatchFileConsumer(TopicLander):
             self.pending.read_before(delivery), allowMissingColumns=True
         )
         closed = unwritten.join(open_batches, open_batches.columns, "left_anti")
-        self.written.append(write_files(_batch_files(closed), self.batch_folder), delivery)
+        self.written.append(written_on_read(_batch_files(closed), self.batch_folder), delivery)
         self.pending.append(unwritten.join(open_batches, open_batches.columns), delivery)
 
     def export_open_batches(self, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.shuffle.partitions", 4)
         # The sample's times span a change to daylight saving time in this zone.
         .config("spark.sql.session.timeZone", "America/New_York")
