@@ -42,6 +42,19 @@ def test_from_csv_to_answers(spark, tmp_path, capsys):
     assert result_of("answer-stream", models, requests, tmp_path / "answerer") == answers
 
 
+def test_export(spark, sample_dir, tmp_path):
+    assert main(["export", f"{sample_dir}/recipes.parquet", str(tmp_path)]) == 0
+    records = [record for path in tmp_path.iterdir() for record in json.loads(path.read_bytes())]
+    assert len(records) == spark.read.parquet(f"{sample_dir}/recipes.parquet").count()
+
+
+def test_a_chain_without_a_full_batch_has_no_model(spark, sample_dir, tmp_path):
+    (tmp_path / "recipes.csv").write_text("NER\n" + "salt\n" * 99)
+    csv, work, output = (str(tmp_path / name) for name in ("recipes.csv", "work", "answers"))
+    assert main(["--output", output, "chain", csv, f"{sample_dir}/api_requests.parquet", work]) == 0
+    assert {row.status for row in spark.read.parquet(output).collect()} == {"no_model"}
+
+
 def test_errors_are_reported_plainly(spark, tmp_path, capsys):
     assert main(["predict", str(tmp_path), "v9", "salt"]) == 1
     assert "There is no model recipe_cluster_model_v9" in capsys.readouterr().err

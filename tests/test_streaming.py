@@ -1,6 +1,7 @@
 """Streams give the same result however they are divided, stopped or interrupted."""
 
 import json
+import time
 from collections import defaultdict
 from datetime import datetime
 
@@ -140,6 +141,22 @@ def test_the_loader_watches_a_real_folder(spark, tmp_path):
     assert [row.file_name for row in job.broken.read().collect()] == ["c.json"]
 
 
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
+    folder, job = tmp_path / "batches", TrainingTableLoader(spark, str(tmp_path / "job"))
+    folder.mkdir()
+    query = job.start(watch_files(spark, str(folder)), "100 milliseconds")
+    try:
+        for count in (1, 2):
+            (tmp_path / "unfinished").write_text('[{"NER": "salt"}]')
+            (tmp_path / "unfinished").rename(folder / f"{count}.json")
+            deadline = time.monotonic() + 60
+            while job.records.read().count() < count and time.monotonic() < deadline:
+                query.processAllAvailable()
+            assert job.records.read().count() == count
+    finally:
+        query.stop()
+
+
 def test_a_centre_moves_to_the_decayed_mean(spark, sample_dir, topic, tmp_path):
     model = inputs.saved_models(spark, sample_dir)[-1]
     salt = model.featurizer.embeddings[model.featurizer.words.to_pylist().index("salt")]
