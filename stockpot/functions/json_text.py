@@ -14,15 +14,7 @@ from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from stockpot.functions.columns import let
 
@@ -32,8 +24,12 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_LITERAL = f'"({_STRING_BODY})"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+(?!\s*+:)"
 _STRING_TAG = "'"
+# A key whose value is a number, an array or an object.
+_NOT_ONLY_STRINGS = r'"\s*+:\s*+[-\d\[{]'
 # The escape of a character beyond ASCII: a pair of surrogates, or one unit that is no surrogate.
 _WIDE_ESCAPE = r"(?i:\\ud[89ab]..\\ud[c-f]..|\\u(?!00[0-7]|d[89a-f])....)"
 
@@ -43,7 +39,7 @@ def _read_array(array_text: Column, item_type: DataType, seal_key: str) -> Colum
     schema = StructType().add(_SEAL, ArrayType(ArrayType(item_type))).add("damage", StringType())
     envelope = F.concat(
         F.lit(f'{{"{_SEAL}":['),
-        F.try_validate_utf8(array_text),
+        array_text,
         F.lit(f',[{{"{seal_key}":"{_SEAL}"}}]]}}'),
     )
 
@@ -58,30 +54,33 @@ def _read_array(array_text: Column, item_type: DataType, seal_key: str) -> Colum
 def _read_keys(array_text: Column, keys: Sequence[str]) -> Column:
     """Parse an array of objects into structs that hold the given keys' values as text.
 
-    When Spark turns a nested value into text it writes emoji as escaped surrogates, which the
-    cleaner would take for words. The rare texts that show such escapes are read a second time
-    as variants, whose text form keeps the characters.
+    When Spark turns a value into text it respells numbers and escapes emoji. So in a text with
+    values other than strings, every literal is first put into a string: ``"x"`` becomes ``"':x"``
+    and ``1.50`` becomes ``"'1.50:"``. That is undone in the values that are kept.
     """
 
-    def read_as(value_type: DataType) -> Column:
-        item_type = StructType([StructField(key, value_type) for key in keys])
-        return _read_array(array_text, item_type, keys[0])
+    def read(text: Column, prefix: str) -> Column:
+        item_type = StructType([StructField(prefix + key, StringType()) for key in keys])
+        return _read_array(text, item_type, prefix + keys[0])
 
-    def escaped(value: Column) -> Column:
-        return value.contains("\\uD")
+    def unwrapped(value: Column) -> Column:
+        literals = f'(")\':({_STRING_BODY}")|"\'([^:]++):"'
+        return (
+            F.when(value.startswith("':"), F.substr(value, F.lit(3)))
+            .when(value.startswith("'"), F.btrim(value, F.lit("':")))
+            .otherwise(_unescaped(F.regexp_replace(value, literals, "$1$2$3")))
+        )
 
-    def restore(item: Column, twin: Column) -> Column:
-        return F.struct(*[
-            F.coalesce(F.when(escaped(item[key]), twin[key].cast("string")), item[key]).alias(key)
-            for key in keys
-        ])
+    def restore(item: Column) -> Column:
+        values = F.transform(F.array(*[item[f"':{key}"] for key in keys]), unwrapped)
+        return let(values, lambda own: F.struct(*[own[n].alias(k) for n, k in enumerate(keys)]))
 
-    def with_characters_restored(items: Column) -> Column:
-        affected = F.exists(items, lambda item: escaped(F.concat_ws("", *[item[k] for k in keys])))
-        twins = F.coalesce(read_as(VariantType()), F.array())
-        return F.when(affected, F.zip_with(items, twins, restore)).otherwise(items)
+    def read_any(text: Column) -> Column:
+        wrapped = F.regexp_replace(text, rf"(?<!\\)(?:{_STRING_LITERAL}|({_NUMBER}))", '"\'$2:$1"')
+        as_written = F.transform(read(wrapped, "':"), restore)
+        return F.when(text.rlike(_NOT_ONLY_STRINGS), as_written).otherwise(read(text, ""))
 
-    return let(read_as(StringType()), with_characters_restored)
+    return let(F.try_validate_utf8(array_text), read_any)
 
 
 def _bracketed(text: Column) -> Column:
@@ -101,7 +100,8 @@ def parse_object(column: str, keys: tuple[str, ...]) -> Column:
     """Decode exactly one JSON object into a struct of the given keys. Anything else gives null.
 
     A string is unescaped, an absent key or JSON null gives null, and any other value gives its
-    compact JSON text. Keys are matched exactly, and of a repeated key the last one counts.
+    compact JSON text, with numbers and key order as written. Keys are matched exactly, and of a
+    repeated key the last one counts.
     """
     items = _read_keys(_bracketed(F.col(column)), keys)
     return let(items, lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
@@ -150,8 +150,10 @@ def describe_objects(column: str) -> Column:
 @cache
 def unescape_non_ascii(column: str) -> Column:
     """Write out the characters beyond ASCII that a JSON text holds as escapes; keep all else."""
-    text = F.col(column).cast("string")
+    return _unescaped(F.col(column).cast("string"))
 
+
+def _unescaped(text: Column) -> Column:
     def written_out(piece: Column) -> Column:
         units = F.unhex(F.replace(piece, F.lit("\\u")))
         return F.when(piece.rlike(f"^{_WIDE_ESCAPE}"), F.decode(units, "UTF-16BE")).otherwise(piece)

@@ -89,3 +89,20 @@ def test_unescaping_changes_only_escapes_of_whole_characters_beyond_ascii(spark)
     text = r'{"a": "\u00F1\ud83c\udf36 \\u00f1 \\\u00e9 \u0022\n \ud83c", "a": 1.50}'
     wanted = r'{"a": "ñ🌶 \\u00f1 \\é \u0022\n \ud83c", "a": 1.50}'
     assert _evaluate(spark, [text], json_text.unescape_non_ascii("text")) == [wanted]
+
+
+def test_values_other_than_strings_stay_as_written(spark):
+    numbers = ["0.0001", "12345678.5", "0.12345678901234567890123", "1e400", "-0", "1.50E+2"]
+    wanted = {number: number for number in numbers} | {
+        '{"z": "🌶", "b": 1}': '{"z":"🌶","b":1}',
+        '[ "🌶" ,\n 2.0 ]': '["🌶",2.0]',
+        '[{"1": [0.0001]}, "\'1:", "a \\" 2.0", "", true]': (
+            '[{"1":[0.0001]},"\'1:","a \\" 2.0","",true]'
+        ),
+        '"\'1:"': "'1:",
+    }
+    texts = [f'{{"b": 7, "a": {value}}}' for value in wanted]
+    found = _evaluate(spark, texts, json_text.parse_object("text", KEYS))
+    assert [record["a"] for record in found] == list(wanted.values())
+    damaged = ['{"b": 7, 1: 2}', '{"b": 07}', '{"b": 7.}', '{"b": 7, "a": "x\\1}', '{"b": 7 8}']
+    assert _evaluate(spark, damaged, json_text.parse_object("text", KEYS)) == [None] * len(damaged)
