@@ -3,8 +3,11 @@
 import atexit
 import shutil
 import tempfile
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stockpot.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+REPLACED_FOLDER = "_replaced"
+
+_own_checkpoints: ContextVar[list[str] | None] = ContextVar("own_checkpoints", default=None)
 
 
 class Entry(NamedTuple):
@@ -74,6 +80,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def _discard(spark: SparkSession, own_path: str) -> None:
+    """Delete a checkpoint or staging folder that this module has named and filled in this run."""
+    system, location = _locate(spark, own_path)
+    system.delete(location, True)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """Return this application's folder below ``spark.checkpoint.dir``.
 
@@ -103,7 +115,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them on shared storage, where they outlive any executor."""
     _checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _own_checkpoints.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Release, at the end of a ``with`` block, what ``materialize`` has stored within it."""
+    made: list[str] = []
+    outer = _own_checkpoints.set(made)
+    try:
+        yield
+    finally:
+        _own_checkpoints.reset(outer)
+        for checkpoint in made:
+            _discard(spark, checkpoint)
+
+
+@contextmanager
+def staging_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """Name a new folder next to ``path`` that readers pass over. Unless it is moved, it goes."""
+    staging = f"{qualified(spark, path).rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield staging
+    finally:
+        _discard(spark, staging)
 
 
 def commit_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -114,14 +152,49 @@ def commit_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     spark = rows.sparkSession
     if exists(spark, path):
         return
-    staging = f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(staging)
-    move(spark, staging, path)
+    with staging_beside(spark, path) as staging:
+        rows.write.partitionBy(*partition_by).parquet(staging)
+        move(spark, staging, path)
+
+
+def write_in_parts(rows: DataFrame, folder: str) -> dict[int, str]:
+    """Write one Parquet file for each number in ``part``, and map the numbers to their subfolders.
+
+    A file stream takes files by age, so they are dated in the order of their numbers.
+    """
+    spark, started = rows.sparkSession, time.time_ns() // 1_000_000
+    writer = rows.repartition("part").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("part").parquet(folder)
+    names = [entry.name for entry in list_entries(spark, folder) if entry.is_folder]
+    parts = dict(sorted((int(name.removeprefix("part=")), f"{folder}/{name}") for name in names))
+    for moment, part in enumerate(parts.values(), started):
+        for entry in list_entries(spark, part):
+            system, location = _locate(spark, f"{part}/{entry.name}")
+            system.setTimes(location, moment, -1)
+    return parts
 
 
 def replace_table(rows: DataFrame, path: str) -> None:
-    """Write a Parquet table in place of an earlier one, but never in place of anything else."""
-    for entry in list_entries(rows.sparkSession, path):
+    """Write a Parquet table in place of an earlier one, but never in place of anything else.
+
+    The earlier table gives way only once the new one is complete. It is not deleted but kept in
+    the folder ``_replaced`` next to it, from where it can be restored.
+    """
+    spark = rows.sparkSession
+    for entry in list_entries(spark, path):
         if not entry.name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
             raise ConfigurationError(f"Refusing to replace {path}: it holds {entry.name}")
-    rows.write.mode("overwrite").parquet(path)
+    if not exists(spark, path):
+        commit_table(rows, path)
+        return
+    parent, _, name = qualified(spark, path).rpartition("/")
+    earlier = f"{parent}/{REPLACED_FOLDER}/{name}-{time.time_ns()}"
+    with staging_beside(spark, path) as staging:
+        rows.write.parquet(staging)
+        make_folder(spark, f"{parent}/{REPLACED_FOLDER}")
+        move(spark, path, earlier)
+        try:
+            move(spark, staging, path)
+        except BaseException:
+            move(spark, earlier, path)
+            raise

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from stockpot.errors import ConfigurationError, TooLargeError
 from stockpot.runtime import storage
@@ -26,7 +27,12 @@ def test_only_a_table_is_replaced(spark, tmp_path):
     path = str(tmp_path / "table")
     storage.replace_table(spark.range(5), path)
     storage.replace_table(spark.range(2), path)
+    # The failure is made up for the test.
+    with pytest.raises(PySparkException, match="disk full"):
+        storage.replace_table(spark.range(1).where("raise_error('disk full') IS NULL"), path)
     assert spark.read.parquet(path).count() == 2
+    (earlier,) = (tmp_path / storage.REPLACED_FOLDER).iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 5
     with pytest.raises(ConfigurationError, match="Refusing"):
         storage.replace_table(spark.range(1), str(tmp_path))
     assert Path(path).exists()
