@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stockpot.functions.file_names import backfill_file_name
 from stockpot.operators.batching import BatchLimits
 from stockpot.runtime.ordering import with_rank
+from stockpot.runtime.storage import materialize
 from stockpot.sources import recipe_csv
 from stockpot.sources.batch_files import json_array
-from stockpot.sources.files import Paths, write_files
+from stockpot.sources.files import Paths, write_on_read
 from stockpot.sources.records import KEY_OF_FIELD
 from stockpot.sources.topic import Topic
 
@@ -42,4 +43,4 @@ def export_batches(
         )
         .withColumn("file_name", backfill_file_name(F.col("batch_index")))
     )
-    return write_files(files, folder)
+    return materialize(write_on_read(files, folder))

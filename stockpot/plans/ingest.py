@@ -66,7 +66,7 @@ def export_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all sound batch files as one table of records, and warn of the broken ones."""
-    return batch_files.read_checked(read_spread(spark, data_dir, "batch_files"))
+    return batch_files.read_checked(read_spread(spark, data_dir, "batch_files")).records
 
 
 def broken_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:

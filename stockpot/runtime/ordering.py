@@ -36,6 +36,19 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return _rank(rows, order, name)[0]
 
 
+def with_total_before(
+    rows: DataFrame, order: Sequence[Column | str], amount: str, name: str
+) -> tuple[DataFrame, int]:
+    """Add the sum of ``amount`` over the rows before each in a strict order; give the total too."""
+    ranges = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    ranges = materialize(ranges)
+    sums = dict(ranges.groupBy("range_no").sum(amount).collect())
+    in_order = [sums.get(number, 0) for number in range(max(sums, default=0))]
+    start = F.get(constant_array(accumulate(in_order, initial=0), "bigint"), "range_no")
+    within = F.sum(amount).over(Window.partitionBy("range_no").orderBy(*order)) - F.col(amount)
+    return ranges.withColumn(name, start + within).drop("range_no"), sum(sums.values())
+
+
 def rows_at_ranks(
     rows: DataFrame, order: Sequence[Column | str], choose: Callable[[int], Sequence[int]]
 ) -> list[Row]:

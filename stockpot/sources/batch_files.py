@@ -7,6 +7,7 @@ at all, not even those before the damage.
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from stockpot.errors import NoInputError
 from stockpot.functions.columns import computed_once
 from stockpot.functions.file_names import is_listed
 from stockpot.functions.json_text import describe_objects, parse_objects
+from stockpot.runtime.storage import materialize
 from stockpot.sources.files import Paths, read_files
 from stockpot.sources.records import KEY_OF_FIELD, REQUIRED_FIELDS, field_columns, keys_of
 
@@ -36,9 +38,10 @@ def require_listed_files(files: DataFrame) -> None:
 
 
 def parse_files(files: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
-    """Give each listed file an array ``records`` of the wanted fields, or null if it is broken."""
+    """Give each listed file its ``file_bytes`` and its ``records``: null if it is broken."""
     records = parse_objects("content", keys_of(fields))
-    return listed_files(files).withColumn("records", computed_once(records))
+    sized = listed_files(files).withColumn("file_bytes", F.octet_length("content").cast("bigint"))
+    return sized.withColumn("records", computed_once(records))
 
 
 def explode_records(
@@ -61,24 +64,30 @@ def read_records(files: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> D
 
 def broken_files(parsed: DataFrame) -> DataFrame:
     """Name the broken ones among parsed files, with their size in bytes."""
-    return parsed.where(F.col("records").isNull()).select(
-        "file_name", F.octet_length("content").cast("bigint").alias("file_bytes")
-    )
+    return parsed.where(F.col("records").isNull()).select("file_name", "file_bytes")
+
+
+class Reading(NamedTuple):
+    """The ``records`` of the sound files, and the name and size of every ``broken`` one."""
+
+    records: DataFrame
+    broken: DataFrame
 
 
-def read_checked(files: DataFrame) -> DataFrame:
-    """Read all records, after warning of broken files. Having no listed file is an error."""
-    require_listed_files(files)
-    broken = broken_files(parse_files(files, ["link"])).orderBy("file_name")
-    names = [row.file_name for row in broken.take(_NAMES_IN_A_WARNING)]
-    if names:
-        more = " and perhaps more" if len(names) == _NAMES_IN_A_WARNING else ""
-        logger.warning("Broken batch files give no records: %s%s", ", ".join(names), more)
-    return read_records(files)
+def read_checked(files: DataFrame) -> Reading:
+    """Parse each file once, and warn of the broken ones. Having no listed file is an error."""
+    parsed = materialize(parse_files(files).select("file_name", "file_bytes", "records"))
+    require_listed_files(parsed)
+    broken = broken_files(parsed)
+    if count := broken.count():
+        first = broken.orderBy("file_name").take(_NAMES_IN_A_WARNING)
+        names = ", ".join(row.file_name for row in first) + (", ..." if count > len(first) else "")
+        logger.warning("%d broken batch files give no records: %s", count, names)
+    return Reading(explode_records(parsed), broken)
 
 
-def read_folder(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read the records of a folder, or a list, of batch files as ``read_checked`` does."""
+def read_folder(spark: SparkSession, paths: Paths) -> Reading:
+    """Read a folder, or a list, of batch files as ``read_checked`` does."""
     return read_checked(read_files(spark, paths))
 
 
@@ -94,7 +103,7 @@ def has_ingredient_key() -> Column:
 
 
 def json_array(position: Column | str, record_json: Column | str) -> Column:
-    """Aggregate the JSON records of one batch into the content of its file, in order."""
-    records = F.collect_list(F.named_struct(F.lit("at"), position, F.lit("json"), record_json))
+    """Aggregate a batch's JSON records into its file's content: each position once, in order."""
+    records = F.collect_set(F.named_struct(F.lit("at"), position, F.lit("json"), record_json))
     lines = F.array_join(F.sort_array(records)["json"], ",\n")
     return F.concat(F.lit("[\n"), lines, F.lit("\n]\n"))

@@ -1,13 +1,20 @@
-"""Whole text files as rows of ``(file_name, content)``, read and written on the executors."""
+"""Whole text files as rows of ``(file_name, content)``: listed, read and written in tasks.
 
+Spark's own file sources list on one machine, take a path for a pattern, pass over empty files and
+names that start with '_', and choose the names of what they write. None of that suits a folder of
+millions of small batch files, so the tasks reach the file system through PyArrow instead.
+"""
+
+import math
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote, unquote, urlsplit
+from functools import reduce
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,107 +24,136 @@ from stockpot.runtime.execution import local_table
 
 Paths = str | Sequence[str]
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_SCHEMA = "file_name string, file_bytes bigint"
 _SCHEME_AND_HOST = r"^([^:/]+):(?://([^/]*))?"
+_FILES_PER_TASK = 2000
+_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_BATCH = 16 << 20
 
 
 def _local_part(spark: SparkSession, path: str) -> str:
     return re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, path))
 
 
-def _listed(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
-
-
-def _common_folder(spark: SparkSession, paths: Paths) -> str:
-    """Return the deepest folder that holds all the paths, without scheme and host."""
-    missing = [path for path in _listed(paths) if not storage.exists(spark, path)]
-    if missing or not paths:
-        raise NoInputError(f"No such file or folder: {', '.join(missing) or 'none was given'}")
-    return posixpath.commonpath([
-        _local_part(spark, path if storage.is_folder(spark, path) else f"{path}/..")
-        for path in _listed(paths)
-    ])
-
-
-def _name_below(folder: str, path: Column) -> Column:
-    """Shorten a full path to its part below ``folder``."""
-    start = len(folder.rstrip("/")) + 2
-    return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(start)).alias("file_name")
-
-
-def _scan_whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_listed(paths))
-
-
-def _as_text_files(scan: DataFrame, folder: str) -> DataFrame:
-    return scan.select(_name_below(folder, F.col("path")), F.col("content").cast("string"))
-
+def _arrow_uri(spark: SparkSession, path: str, local_part: str | None = None) -> str:
+    """Spell ``path``, or another place on its file system, as PyArrow wants it."""
+    scheme, host = re.match(_SCHEME_AND_HOST, storage.qualified(spark, path)).groups("")
+    place = quote(local_part or _local_part(spark, path))
+    return f"{'s3' if scheme == 's3a' else scheme}://{host}{place}"
 
-def read_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read a folder with its subfolders, or a list of files and folders, one row per file.
-
-    ``file_name`` is the path below the common folder. Spark's scan passes over files of zero
-    bytes; they are added back, because an empty batch file is damage worth reporting.
-    """
-    folder = _common_folder(spark, paths)
-    scan = _scan_whole_files(spark, paths)
-    filled = _as_text_files(scan, folder)
-    names = [posixpath.relpath(unquote(urlsplit(uri).path), folder) for uri in scan.inputFiles()]
-    listing = local_table(spark, [(name, "") for name in names], "file_name string, content string")
-    return filled.unionByName(listing.join(filled.select("file_name"), "file_name", "left_anti"))
-
-
-def read_files_up_to(spark: SparkSession, paths: Paths, size: int) -> DataFrame:
-    """Read the files of 1 to ``size`` bytes, one row per file."""
-    folder = _common_folder(spark, paths)
-    return _as_text_files(_scan_whole_files(spark, paths).where(f"length <= {size}"), folder)
 
+class FileSet:
+    """A folder with its subfolders, or a list of files and folders. Paths are taken literally.
 
-def read_lines_beyond(spark: SparkSession, paths: Paths, size: int) -> DataFrame:
-    """Read the files of more than ``size`` bytes in parallel blocks, one row per ``line``.
-
-    Within its ``file_name``, a line's place is given by ``block`` and then ``line_key``.
+    A ``file_name`` is the path below the deepest folder that holds them all.
     """
-    folder = _common_folder(spark, paths)
-    scan = spark.read.text(_listed(paths), lineSep="\n", recursiveFileLookup=True)
-    path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-    return scan.where(f"_metadata.file_size > {size}").select(
-        _name_below(folder, path),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_key"),
-        F.col("value").alias("line"),
-    )
-
-
-def watch_files(spark: SparkSession, folder: str, files_per_delivery: int = 100_000) -> DataFrame:
-    """Stream the files that appear below a folder. Files of zero bytes give no row."""
-    scan = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_delivery)
-        # Without this, Spark skips files that were last changed a week before the newest one.
-        .option("maxFileAge", "36500d")
-        .load(folder)
-    )
-    return _as_text_files(scan, _common_folder(spark, folder))
 
+    def __init__(self, spark: SparkSession, paths: Paths):
+        self.spark = spark
+        self.paths = [paths] if isinstance(paths, str) else list(paths)
+        missing = [path for path in self.paths if not storage.exists(spark, path)]
+        if missing or not self.paths:
+            raise NoInputError(f"No such file or folder: {', '.join(missing) or 'none was given'}")
+        self.folder = posixpath.commonpath([
+            _local_part(spark, path if storage.is_folder(spark, path) else f"{path}/..")
+            for path in self.paths
+        ])
+        self._uri = _arrow_uri(spark, self.paths[0], self.folder)
+
+    def listing(self) -> DataFrame:
+        """List each file's ``file_name`` and ``file_bytes``, by one job per level of subfolders."""
+        uri = self._uri
+
+        def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+                found = [system.get_file_info(posixpath.normpath(f"{root}/{name}"))]
+                if found[0].type == FileType.Directory:
+                    found = system.get_file_info(FileSelector(found[0].path))
+                found = [info for info in found if info.type in (FileType.File, FileType.Directory)]
+                names = [posixpath.relpath(info.path, root) for info in found]
+                sizes = [info.size if info.is_file else None for info in found]
+                columns = [pa.array(names, pa.string()), pa.array(sizes, pa.int64())]
+                yield pa.record_batch(columns, ["file_name", "file_bytes"])
+
+        given = {posixpath.relpath(_local_part(self.spark, p), self.folder) for p in self.paths}
+        unopened = local_table(self.spark, [(name,) for name in given], "file_name string")
+        levels, count = [], len(given)
+        while count:
+            spread = unopened.repartition(min(count, self.spark.sparkContext.defaultParallelism))
+            levels.append(storage.materialize(spread.mapInArrow(children, LISTING_SCHEMA)))
+            unopened = levels[-1].where("file_bytes IS NULL")
+            count = unopened.count()
+        return reduce(DataFrame.union, levels).where("file_bytes IS NOT NULL")
+
+    def contents(self, listed: DataFrame) -> DataFrame:
+        """Read the files that a table or stream names, each in the task that holds its name.
+
+        As ``content`` is a column, a query that needs only names, or some files, opens no others.
+        """
+        uri = self._uri
+
+        @F.arrow_udf("binary")
+        def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            system, root = FileSystem.from_uri(uri)
+            for names in batches:
+                contents, size = [], 0
+                for name in names.to_pylist():
+                    if size >= _BYTES_PER_BATCH:
+                        yield pa.array(contents, pa.binary())
+                        contents, size = [], 0
+                    with system.open_input_stream(f"{root}/{name}", compression=None) as source:
+                        contents.append(source.read())
+                    size += len(contents[-1])
+                yield pa.array(contents, pa.binary())
+
+        return listed.select("file_name", read("file_name").cast("string").alias("content"))
+
+    def files_up_to(self, size: int) -> DataFrame:
+        """Scan, with Spark's own source, the files of 1 to ``size`` bytes: one row per file."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        small = reader.load(self._patterns()).where(f"length <= {size}")
+        return small.select(self._name_of(F.col("path")), F.col("content").cast("string"))
+
+    def lines_beyond(self, size: int) -> DataFrame:
+        """Scan the files of more than ``size`` bytes in parallel blocks: one row per ``line``.
+
+        Within its ``file_name``, a line's place is given by ``block`` and then ``line_key``.
+        """
+        scan = self.spark.read.text(self._patterns(), lineSep="\n", recursiveFileLookup=True)
+        return scan.where(f"_metadata.file_size > {size}").select(
+            self._name_of(F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_key"),
+            F.col("value").alias("line"),
+        )
+
+    def _patterns(self) -> list[str]:
+        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in self.paths]
+
+    def _name_of(self, path: Column) -> Column:
+        start = F.lit(len(self.folder.rstrip("/")) + 2)
+        return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), start).alias("file_name")
+
+
+def dealt_out(listed: DataFrame) -> DataFrame:
+    """Spread a listing over so many tasks that none has too many files or bytes to read."""
+    files, size = listed.selectExpr("count(*)", "coalesce(sum(file_bytes), 0)").first()
+    busy_cores = min(listed.sparkSession.sparkContext.defaultParallelism, files)
+    needed = math.ceil(max(files / _FILES_PER_TASK, size / _BYTES_PER_TASK))
+    return listed.repartition(max(busy_cores, needed, 1), "file_name")
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    scheme, host = re.match(_SCHEME_AND_HOST, storage.qualified(spark, folder)).groups("")
-    return f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(_local_part(spark, folder))}"
 
-
-def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``content`` to its ``file_name`` below ``folder`` and drop it."""
-    return storage.materialize(written_on_read(files, folder))
+def read_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read every file of a ``FileSet``, empty ones included, as one row each."""
+    files = FileSet(spark, paths)
+    return files.contents(dealt_out(files.listing()).select("file_name").distinct())
 
 
-def written_on_read(files: DataFrame, folder: str) -> DataFrame:
-    """Like ``write_files``, but the files are written only when the result is computed.
+def write_on_read(files: DataFrame, folder: str) -> DataFrame:
+    """Drop each row's ``content``, writing it to its ``file_name`` when the result is computed.
 
-    Spark's own writers choose the file names, so the tasks write through PyArrow. A file gets its
-    name only once it is complete, and a task that is retried writes the same UTF-8 bytes again.
+    A file gets its name only once it is complete, and a retried task writes the same bytes again.
     """
     spark = files.sparkSession
     storage.make_folder(spark, folder)
@@ -138,4 +174,4 @@ def written_on_read(files: DataFrame, folder: str) -> DataFrame:
                 system.move(unfinished, f"{root}/{file_name}")
             yield batch.drop_columns("content")
 
-    return storage.materialize(files.mapInArrow(write, files.drop("content").schema))
+    return files.mapInArrow(write, files.drop("content").schema)

@@ -17,30 +17,21 @@ from stockpot.functions.csv_text import (
 )
 from stockpot.runtime.execution import broadcast_if_small
 from stockpot.runtime.storage import materialize
-from stockpot.sources.files import Paths, read_files_up_to, read_lines_beyond
+from stockpot.sources.files import FileSet, Paths
 from stockpot.sources.records import KEY_OF_FIELD
 
 CSV_FIELDS = ("title", "directions", "link", "source", "site", "ner")
 # A larger file is not read by one task but in parallel blocks, at the price of shuffling it.
 MAX_WHOLE_FILE_BYTES = 64 << 20
-MAX_UNSHARED_BYTES = 8 << 20
 
 _BLOCK = ["file_name", "block"]
 
 
-def raw_records(files: DataFrame, max_unshared_bytes: int = MAX_UNSHARED_BYTES) -> DataFrame:
-    """Split whole files, given as ``(file_name, content)``, into raw records.
+def raw_records(files: DataFrame) -> DataFrame:
+    """Split whole files, given as ``(file_name, content)``, into raw records, in one scan.
 
-    A file is one row and so is split by one task. Parsing the cells costs far more than that, and
-    the records of a large file are first dealt out to all tasks.
+    A file is one row and so one task's work. Leave large ones on disk, for ``read_raw_records``.
     """
-    is_large = F.octet_length("content") > max_unshared_bytes
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    shared = _split_files(files.where(is_large)).repartition(cores, "file_name", "record_no")
-    return _split_files(files.where(~is_large)).union(shared)
-
-
-def _split_files(files: DataFrame) -> DataFrame:
     split = files.select("file_name", computed_once(split_records(F.col("content"))).alias("all"))
     headed = split.select(
         "file_name",
@@ -55,9 +46,15 @@ def _split_files(files: DataFrame) -> DataFrame:
 def read_raw_records(
     spark: SparkSession, paths: Paths, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Read a folder, or a list, of UTF-8 CSV files of any size into raw records."""
-    small = _split_files(read_files_up_to(spark, paths, max_whole_file_bytes))
-    lines = read_lines_beyond(spark, paths, max_whole_file_bytes)
+    """Read a folder, or a list, of UTF-8 CSV files of any size into raw records.
+
+    A byte-order mark at the start of a file is no part of its header.
+    """
+    files = FileSet(spark, paths)
+    # The line reader drops the mark by itself.
+    unmarked = F.regexp_replace("content", r"\A\x{FEFF}", "")
+    small = raw_records(files.files_up_to(max_whole_file_bytes).withColumn("content", unmarked))
+    lines = files.lines_beyond(max_whole_file_bytes)
     return small if lines.isEmpty() else small.unionByName(_records_of_lines(lines))
 
 

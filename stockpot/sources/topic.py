@@ -3,6 +3,7 @@
 Subscribers of either kind get ``topic, partition_no, msg_offset, sent_at, msg_key, payload``.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from stockpot.functions.columns import computed_once, from_micros
 from stockpot.functions.json_text import parse_object
 from stockpot.runtime import storage
-from stockpot.runtime.ordering import with_rank
+from stockpot.runtime.execution import broadcast_if_small
+from stockpot.runtime.ordering import with_total_before
 from stockpot.sources.records import REQUIRED_FIELDS, field_columns, keys_of
 from stockpot.sources.tables import SCHEMAS
 
@@ -21,6 +23,9 @@ RECIPE_TOPIC = "recipe_topic"
 MESSAGE_KEY = ["partition_no", "msg_offset"]
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
 
+_MIN_MESSAGES_PER_PART = 1000
+_MAX_MESSAGES_PER_PART = 250_000
+
 
 class Topic(Protocol):
     """A log of keyless messages that is ordered by offset within each of its partitions."""
@@ -41,13 +46,24 @@ def _partition_of_file(partitions: int) -> Column:
     return F.pmod(F.xxhash64("file_name"), F.lit(partitions))
 
 
+def part_count(spark: SparkSession, messages: int) -> int:
+    """Choose how many files to store messages in: enough for all cores, and none too large."""
+    few = min(spark.sparkContext.defaultParallelism, messages // _MIN_MESSAGES_PER_PART)
+    return max(1, few, math.ceil(messages / _MAX_MESSAGES_PER_PART))
+
+
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet segments in a shared folder, for one publisher at a time."""
+    """A topic kept as Parquet segments in a shared folder, for one publisher at a time.
+
+    Each file of a segment holds a run of offsets and is dated after those with smaller ones. So a
+    backlog can be handed over a few files at a time, and still in offset order.
+    """
 
     folder: str
     name: str = RECIPE_TOPIC
     partitions: int = 1
+    bytes_per_delivery: int = 8 << 30
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages as one segment, ordered by ``file_name`` and ``record_no``.
@@ -58,24 +74,36 @@ class FolderTopic:
         storage.make_folder(spark, self.folder)
         last_offset = self._scan(spark.read).agg(F.max("msg_offset")).first()[0]
         first_offset = 0 if last_offset is None else last_offset + 1
-        placed = messages.withColumn("partition_no", _partition_of_file(self.partitions))
-        segment = with_rank(placed, ["partition_no", "file_name", "record_no"], "rank").select(
+        segment_no = len(storage.list_entries(spark, self.folder))
+        path = f"{self.folder}/segment-{first_offset:020d}-{segment_no}"
+        with storage.temporary_checkpoints(spark), storage.staging_beside(spark, path) as staging:
+            storage.write_in_parts(self._segment(messages, first_offset), staging)
+            storage.move(spark, staging, path)
+
+    def _segment(self, messages: DataFrame, first_offset: int) -> DataFrame:
+        """Take offsets from running totals of the files' record counts, so no payload is sorted."""
+        messages = storage.materialize(messages)
+        files = messages.groupBy("file_name").agg(F.max("record_no").alias("records"))
+        placed = files.withColumn("partition_no", _partition_of_file(self.partitions))
+        starts, total = with_total_before(placed, ["partition_no", "file_name"], "records", "start")
+        part_size = max(math.ceil(total / part_count(messages.sparkSession, total)), 1)
+        return messages.join(broadcast_if_small(starts), "file_name").select(
             F.lit(self.name).alias("topic"),
             "partition_no",
-            (F.col("rank") + (first_offset - 1)).alias("msg_offset"),
+            (F.col("start") + F.col("record_no") + (first_offset - 1)).alias("msg_offset"),
             _in_utc(F.current_timestamp()).alias("sent_at"),
             F.lit(None).cast("binary").alias("msg_key"),
             "payload",
             "file_name",
             "record_no",
+            F.expr(f"(start + record_no - 1) div {part_size} AS part"),
         )
-        segment_no = len(storage.list_entries(spark, self.folder))
-        storage.commit_table(segment, f"{self.folder}/segment-{first_offset:020d}-{segment_no}")
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """Stream the segments as they appear."""
+        """Stream the segments as they appear, in deliveries of bounded size."""
         storage.make_folder(spark, self.folder)
-        messages = self._scan(spark.readStream).where(F.col("topic") == self.name)
+        reader = spark.readStream.option("maxBytesPerTrigger", self.bytes_per_delivery)
+        messages = self._scan(reader).where(F.col("topic") == self.name)
         return messages.drop("file_name", "record_no")
 
     def stored_messages(self, spark: SparkSession) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Consuming the topic into a landed table and into JSON batch files.
+"""Consuming the topic into a landed table or into JSON batch files.
 
 Both jobs rely on the topic's promise that each partition is delivered in offset order.
 """
@@ -10,22 +10,27 @@ from stockpot.functions.file_names import batch_file_name
 from stockpot.functions.json_text import unescape_non_ascii
 from stockpot.operators.batching import ASSIGNMENT_FIELDS, BatchLimits, assign_batches
 from stockpot.runtime.execution import broadcast_if_small
+from stockpot.runtime.storage import materialize
 from stockpot.sources.batch_files import json_array
-from stockpot.sources.files import write_files, written_on_read
+from stockpot.sources.files import write_on_read
+from stockpot.sources.records import REQUIRED_FIELDS
 from stockpot.sources.topic import MESSAGE_KEY, decode, is_good
 from stockpot.streaming.job import StreamJob
 from stockpot.streaming.tables import AppendTable
 
-_LANDED_SCHEMA = (
-    "partition_no bigint, msg_offset bigint, sent_at timestamp_ntz, payload binary, title string, "
-    f"link string, source string, site string, ner string, {ASSIGNMENT_FIELDS}, status string"
-)
+_MESSAGE_FIELDS = "partition_no bigint, msg_offset bigint, sent_at timestamp_ntz, payload binary"
 _PROGRESS_SCHEMA = f"partition_no bigint, last_offset bigint, last_good struct<{ASSIGNMENT_FIELDS}>"
-_PENDING_SCHEMA = f"partition_no bigint, msg_offset bigint, payload binary, {ASSIGNMENT_FIELDS}"
+_PENDING_SCHEMA = (
+    "partition_no bigint, msg_offset bigint, payload binary, batch_index bigint, "
+    "close_reason string, clock timestamp_ntz"
+)
 _WRITTEN_SCHEMA = (
     "partition_no bigint, batch_index bigint, file_name string, records int, "
     "first_offset bigint, last_offset bigint, close_reason string"
 )
+# A message looks for its batch among those that reach into its cell of 2 ** _CELL_BITS offsets.
+_CELL_BITS = 9
+_MAX_BROADCAST_SPANS = 1_000_000
 
 
 class TopicLander(StreamJob):
@@ -35,15 +40,19 @@ class TopicLander(StreamJob):
     between deliveries is one row per partition: its last offset and its last good message's batch.
     """
 
+    fields: tuple[str, ...] = REQUIRED_FIELDS
+
     def __init__(self, spark: SparkSession, folder: str, limits: BatchLimits = BatchLimits()):
         super().__init__(spark, folder)
         self.limits = limits
-        self.landed = AppendTable(spark, f"{folder}/landed", _LANDED_SCHEMA, ["status"])
+        decoded = [f"{field} string" for field in self.fields]
+        schema = ", ".join([_MESSAGE_FIELDS, *decoded, ASSIGNMENT_FIELDS, "status string"])
+        self.landed = AppendTable(spark, f"{folder}/landed", schema, ["status"])
         self.progress = AppendTable(spark, f"{folder}/progress", _PROGRESS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Decode the messages."""
-        return decode(stream)
+        return decode(stream, self.fields)
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Land the messages that lie past the stored offsets, then move the progress on."""
@@ -75,12 +84,15 @@ def _progress_after(before: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 class BatchFileConsumer(TopicLander):
-    """Also writes each closed batch as a JSON array file into ``batch_folder``.
+    """Writes each closed batch as a JSON array file into ``batch_folder``.
 
     Each partition has a subfolder of its own, and ``written`` lists the files. A partition's open
-    batch waits in ``pending`` until a later message closes it.
+    batch waits in ``pending`` until a later message closes it. Batches are worked out from offsets
+    and times alone, so a good payload is shuffled once, to its file, and is not kept in ``landed``.
     """
 
+    fields = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -95,32 +107,48 @@ class BatchFileConsumer(TopicLander):
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Land the messages, write the batches that they close, and hold back the rest."""
-        super().process(rows, delivery)
+        super().process(rows.withColumn("payload", F.when(~is_good(), F.col("payload"))), delivery)
         open_batches = broadcast_if_small(
             self.progress.read([delivery])
             .where("last_good.close_reason IS NULL")
             .select("partition_no", "last_good.batch_index")
         )
-        unwritten = self.landed.read([delivery]).where(is_good()).unionByName(
-            self.pending.read_before(delivery), allowMissingColumns=True
-        )
+        waiting = self.pending.read_before(delivery)
+        placed = _with_batches(rows.where(is_good()), self.landed.read([delivery]).where(is_good()))
+        unwritten = placed.select(waiting.columns).union(waiting)
         closed = unwritten.join(open_batches, open_batches.columns, "left_anti")
-        self.written.append(written_on_read(_batch_files(closed), self.batch_folder), delivery)
-        self.pending.append(unwritten.join(open_batches, open_batches.columns), delivery)
+        self.written.append(write_on_read(_batch_files(closed), self.batch_folder), delivery)
+        still_open = unwritten.join(open_batches, open_batches.columns)
+        self.pending.append(still_open.dropDuplicates(MESSAGE_KEY), delivery)
 
     def export_open_batches(self, folder: str) -> DataFrame:
         """Write the pending records as batch files too, and list those files.
 
         The batches stay open and will be written again when they close, so choose another folder.
         """
-        return write_files(_batch_files(self.pending.read_latest()), folder)
+        return materialize(write_on_read(_batch_files(self.pending.read_latest()), folder))
+
+
+def _with_batches(messages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Give messages the batch whose span of newly landed offsets holds them. Old ones find none."""
+    cell = F.shiftright("msg_offset", _CELL_BITS).alias("cell")
+    spans = landed.groupBy("partition_no", cell, "batch_index").agg(
+        F.expr("min(msg_offset) AS low"),
+        F.expr("max(msg_offset) AS high"),
+        F.expr("max(close_reason) AS close_reason"),
+        F.expr("max(clock) AS clock"),
+    )
+    nearby = messages.select("*", cell).join(
+        broadcast_if_small(spans, _MAX_BROADCAST_SPANS), ["partition_no", "cell"]
+    )
+    return nearby.where("msg_offset BETWEEN low AND high")
 
 
 def _batch_files(messages: DataFrame) -> DataFrame:
-    """Gather each batch, which is of bounded size, into the name and content of its file."""
+    """Gather each batch's distinct messages, which are few, into its file's name and content."""
     batches = messages.groupBy("partition_no", "batch_index").agg(
         json_array("msg_offset", unescape_non_ascii("payload")).alias("content"),
-        F.expr("int(count(*)) AS records"),
+        F.expr("size(collect_set(msg_offset)) AS records"),
         F.expr("min(msg_offset) AS first_offset"),
         F.expr("max(msg_offset) AS last_offset"),
         F.expr("max(close_reason) AS close_reason"),

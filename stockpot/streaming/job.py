@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stockpot.runtime.execution import cached
+from stockpot.runtime.storage import temporary_checkpoints
 
 
 @contextmanager
@@ -15,7 +16,8 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open, while a starting query takes its copy.
 
     Remembering every key ever seen needs state on disk rather than on the heap. And a stream's
-    shuffles are not resized at run time, so they follow the size of the cluster.
+    shuffles are not resized at run time, so they follow the size of the cluster. A job's state
+    keeps the partitions of its first start: set ``spark.sql.shuffle.partitions`` if it will grow.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
@@ -51,7 +53,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, rows: DataFrame, delivery: int) -> None:
-        """Store the results of one delivery. ``rows`` is cached and may be read several times."""
+        """Store the results of one delivery.
+
+        ``rows`` is cached and may be read several times. Checkpoints last until the delivery ends.
+        """
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the stored progress.
@@ -69,7 +74,7 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _deliver(self, rows: DataFrame, delivery: int) -> None:
-        with cached(rows):
+        with temporary_checkpoints(self.spark), cached(rows):
             # Spark commits its own state only if all rows are read, which a repeat would skip.
             rows.count()
             self.process(rows, delivery)

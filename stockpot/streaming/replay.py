@@ -7,48 +7,63 @@ yields the same stream once per instalment, with that instalment newly arrived::
         job.catch_up(messages)
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.runtime import storage
 from stockpot.runtime.execution import broadcast_if_small
-from stockpot.sources.topic import RECIPE_TOPIC, FolderTopic
+from stockpot.sources.topic import RECIPE_TOPIC, FolderTopic, part_count
 
 
-def _arrivals(numbered: DataFrame, instalments: int) -> Iterator[str]:
-    """Write the rows out by ``instalment``, and move each in turn into the yielded folder."""
-    spark = numbered.sparkSession
+def replay_topic(
+    log: DataFrame, instalments: int = 2, name: str = RECIPE_TOPIC
+) -> Iterator[DataFrame]:
+    """Replay one topic of a stored log. Each instalment has the next offsets of every partition."""
+    spark, messages = log.sparkSession, log.where(F.col("topic") == name)
+    extent = map(F.expr, ["min(msg_offset) AS low", "max(msg_offset) AS high", "count(*) AS n"])
+    spans = broadcast_if_small(messages.groupBy("partition_no").agg(*extent))
+    parts_each = part_count(spark, (spans.agg(F.sum("n")).first()[0] or 0) // instalments)
+    parts = parts_each * instalments
+    share = "(double(msg_offset) - low) / (double(high) - low + 1)"
+    numbered = messages.join(spans, "partition_no").selectExpr(
+        *log.columns, f"least(bigint({share} * {parts}), {parts - 1}) AS part"
+    )
     folder = storage.scratch_folder(spark, "replay")
+    waiting = storage.write_in_parts(numbered, f"{folder}/waiting")
+    storage.make_folder(spark, f"{folder}/arrived")
+    for instalment in range(instalments):
+        for part in (part for part in waiting if part // parts_each == instalment):
+            storage.move(spark, waiting[part], f"{folder}/arrived/{part}")
+        yield FolderTopic(f"{folder}/arrived", name).subscribe(spark)
+
+
+def _replay(rows: DataFrame, instalment_of_row: Column, instalments: int) -> Iterator[DataFrame]:
+    """Write the rows out by instalment, and let each in turn arrive, in bounded deliveries."""
+    spark = rows.sparkSession
+    folder = storage.scratch_folder(spark, "replay")
+    numbered = rows.withColumn("instalment", instalment_of_row)
     numbered.write.partitionBy("instalment").parquet(f"{folder}/waiting")
     storage.make_folder(spark, f"{folder}/arrived")
+    reader = spark.readStream.schema(rows.schema).options(
+        recursiveFileLookup=True, maxBytesPerTrigger=FolderTopic.bytes_per_delivery
+    )
     for instalment in range(instalments):
         waiting = f"{folder}/waiting/instalment={instalment}"
         if storage.exists(spark, waiting):
             storage.move(spark, waiting, f"{folder}/arrived/{instalment}")
-        yield f"{folder}/arrived"
-
-
-def replay_topic(
-    log: DataFrame, instalments: int = 2, name: str = RECIPE_TOPIC
-) -> Iterator[DataFrame]:
-    """Replay one topic of a stored log. Each instalment has the next offsets of every partition."""
-    messages = log.where(F.col("topic") == name)
-    spans = messages.groupBy("partition_no").agg(
-        F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")
-    )
-    share = "(double(msg_offset) - low) / (double(high) - low + 1)"
-    numbered = messages.join(broadcast_if_small(spans), "partition_no").selectExpr(
-        *log.columns, f"least(int({share} * {instalments}), {instalments - 1}) AS instalment"
-    )
-    for folder in _arrivals(numbered, instalments):
-        yield FolderTopic(folder, name).subscribe(log.sparkSession)
+        yield reader.parquet(f"{folder}/arrived")
 
 
 def replay_unordered(rows: DataFrame, key: str, instalments: int = 2) -> Iterator[DataFrame]:
     """Replay a table in no particular order, dealing the rows out by a hash of ``key``."""
-    numbered = rows.withColumn("instalment", F.pmod(F.xxhash64(key), F.lit(instalments)))
-    for folder in _arrivals(numbered, instalments):
-        reader = rows.sparkSession.readStream.schema(rows.schema)
-        yield reader.option("recursiveFileLookup", True).parquet(folder)
+    return _replay(rows, F.pmod(F.xxhash64(key), F.lit(instalments)), instalments)
+
+
+def replay_by_time(rows: DataFrame, time: Column, stops: Sequence[datetime]) -> Iterator[DataFrame]:
+    """Replay a table up to and including each stop, and then the rest. Undated rows come last."""
+    moments = (F.lit(stop.isoformat()).cast("timestamp_ntz") for stop in stops)
+    passed = (F.coalesce(time > moment, F.lit(True)).cast("int") for moment in moments)
+    return _replay(rows, sum(passed, F.lit(0)), len(stops) + 1)

@@ -48,11 +48,20 @@ def random_files() -> dict[str, str]:
     return files
 
 
-@pytest.mark.parametrize("max_unshared_bytes", [300, 10_000])
-def test_whole_files(spark, random_files, max_unshared_bytes):
+def test_whole_files_are_scanned_once(spark, random_files):
     files = local_table(spark, random_files.items(), SCHEMAS["csv_files"])
-    messages = recipe_csv.json_messages(recipe_csv.raw_records(files, max_unshared_bytes))
+    messages = recipe_csv.json_messages(recipe_csv.raw_records(files))
     assert _spark_messages(rows_of(messages)) == _python_messages(random_files)
+    assert messages._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
+@pytest.mark.parametrize("max_whole_file_bytes", [0, 10_000])
+def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path, max_whole_file_bytes):
+    path = tmp_path / "marked [1].csv"
+    path.write_text('"title",NER\nsoup,\ufeffleeks\n', encoding="utf-8-sig")
+    records = recipe_csv.read_raw_records(spark, str(path), max_whole_file_bytes)
+    (row,) = recipe_csv.recipe_rows(records).collect()
+    assert (row.file_name, row.title, row.ner) == (path.name, "soup", "\ufeffleeks")
 
 
 @pytest.mark.parametrize("max_whole_file_bytes", [0, 300, 10_000])

@@ -36,17 +36,31 @@ def test_a_folder_or_a_list_of_batch_files(spark, tmp_path, caplog):
         "empty one.json": b"",
         "latin.json": b'[{"NER": "caf\xe9"}]',
         "z.json.tmp": b"[",
+        "_copy.json": b'{"NER": "oats"}',
+        "deep/b[1].json": b'{"NER": "figs"}',
     }
     (tmp_path / "deep").mkdir()
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     manifest = file_manifest(read_files(spark, str(tmp_path))).select("file_name", "status")
     assert dict(manifest.collect()) == dict(
-        zip(contents, ["sound", "sound", "broken", "broken", "ignored"])
+        zip(contents, ["sound", "sound", "broken", "broken", "ignored", "sound", "sound"])
     )
-    assert read_folder(spark, str(tmp_path)).count() == 2
-    assert "empty one.json, latin.json" in caplog.text
-    (chosen,) = read_folder(spark, [str(tmp_path / "deep" / "c.json")]).collect()
+    assert read_folder(spark, str(tmp_path)).records.count() == 4
+    assert "2 broken batch files give no records: empty one.json, latin.json" in caplog.text
+    listed = [str(tmp_path / name) for name in ("deep/b[1].json", "_copy.json", "deep")]
+    records = read_folder(spark, listed).records.collect()
+    assert sorted(record.ner for record in records) == ["figs", "oats", "rye"]
+    (chosen,) = read_folder(spark, [str(tmp_path / "deep" / "c.json")]).records.collect()
     assert (chosen.file_name, chosen.record_no, chosen.ner) == ("c.json", 1, "rye")
     with pytest.raises(NoInputError, match="No such file"):
         read_files(spark, str(tmp_path / "missing"))
+
+
+def test_every_broken_file_is_reported(spark, tmp_path, caplog):
+    # The cut-off files are made up for the test.
+    sizes = {f"{number}.json": number for number in range(35)}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("[" * size)
+    assert dict(read_folder(spark, str(tmp_path)).broken.collect()) == sizes
+    assert "35 broken batch files" in caplog.text
