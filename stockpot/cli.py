@@ -4,17 +4,21 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpot.errors import ConfigurationError, StockpotError
+from stockpot.errors import StockpotError
+from stockpot.functions.text import DEFAULT_RULES
 from stockpot.jobs import training, transfer
+from stockpot.jobs.adoption import adopt
 from stockpot.jobs.chain import run_chain
+from stockpot.models.cleaner import Cleaner
 from stockpot.models.folder import ModelFolder
 from stockpot.models.importing import import_model
-from stockpot.models.model import NAME_PREFIX, STANDARD_SPECS, ModelSpec
+from stockpot.models.model import NAME_PREFIX, STANDARD_SPECS, FitSettings, ModelSpec
 from stockpot.operators.batching import BatchLimits
-from stockpot.operators.cleaning import Cleaner
 from stockpot.operators.labelling import label
 from stockpot.operators.requests import answer, each_once
 from stockpot.plans.registry import named_queries
@@ -51,11 +55,20 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return transfer.export_batches(spark.read.parquet(args.recipes), args.batch_folder)
 
 
+def _cleaner(args: Namespace) -> Cleaner:
+    noise_terms = (*DEFAULT_RULES.noise_terms, *(term.lower() for term in args.noise_term if term))
+    rules = replace(DEFAULT_RULES, noise_terms=noise_terms)
+    if args.stop_words is None:
+        return replace(Cleaner.english(), rules=rules)
+    return Cleaner(frozenset(args.stop_words.read_text(encoding="utf-8").split()), rules)
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train models on the batch folder and save them."""
     specs = training.spec_table(spark, args.spec or STANDARD_SPECS)
+    settings = FitSettings(args.buckets, args.dimensions, args.min_rows, args.tasks)
     return training.train_from_folder(
-        spark, args.batch_folder, specs, args.model_folder, Cleaner.english()
+        spark, args.batch_folder, specs, args.model_folder, _cleaner(args), settings
     )
 
 
@@ -67,29 +80,26 @@ def _models(spark: SparkSession, args: Namespace) -> DataFrame:
 def _import_model(spark: SparkSession, args: Namespace) -> None:
     """Add a model that was saved as a Spark ML pipeline to the model folder."""
     model = import_model(spark, args.pipeline, NAME_PREFIX + args.model_id)
-    folder = ModelFolder(spark, args.model_folder)
-    if model.name in folder.paths():
-        raise ConfigurationError(f"{args.model_folder} has a model {model.name} already")
-    folder.save(model)
+    adopt([model], ModelFolder(spark, args.model_folder))
 
 
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the cluster of ingredient lists under one saved model."""
     model = ModelFolder(spark, args.model_folder).load(NAME_PREFIX + args.model_id)
     texts = local_table(spark, [(text,) for text in args.ingredients], "ingredients string")
-    return label(Cleaner.english().clean(texts, "ingredients"), [model], ["ingredients", "terms"])
+    return label(model.cleaner.clean(texts, "ingredients"), [model], ["ingredients", "terms"])
 
 
 def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a Parquet table of scoring requests."""
     models = ModelFolder(spark, args.model_folder).tables().load()
-    return each_once(answer(spark.read.parquet(args.requests), models, Cleaner.english()))
+    return each_once(answer(spark.read.parquet(args.requests), models))
 
 
 def _answer_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer scoring requests as their Parquet files appear in a folder."""
     models = ModelFolder(spark, args.model_folder).tables().load()
-    answerer = RequestAnswerer(spark, args.job_folder, models, Cleaner.english())
+    answerer = RequestAnswerer(spark, args.job_folder, models)
     requests = spark.readStream.schema(SCHEMAS["api_requests"]).parquet(args.requests)
     answerer.start(requests, args.every).awaitTermination()
     return answerer.answers.read()
@@ -120,6 +130,18 @@ def _add_topic_options(command: ArgumentParser) -> None:
     command.add_argument("--partitions", type=int, default=1, help="partitions to publish to")
 
 
+def _add_training_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--spec", type=model_spec, action="append", metavar="ID:ALGO:FEATURES:K:SLICE"
+    )
+    command.add_argument("--stop-words", type=Path, help="a file in place of the English list")
+    command.add_argument("--noise-term", action="append", default=[], help="a further term to drop")
+    command.add_argument("--buckets", type=int, default=FitSettings.buckets)
+    command.add_argument("--dimensions", type=int, default=FitSettings.dimensions)
+    command.add_argument("--min-rows", type=int, default=FitSettings.min_rows)
+    command.add_argument("--tasks", type=int, help="tasks per fit; by default, by its rows")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stockpot", description=__doc__)
     parser.add_argument("--output", help="write the result as a new Parquet table at this path")
@@ -140,9 +162,7 @@ def _parser() -> ArgumentParser:
     consume.add_argument("--batch-seconds", type=float, default=BatchLimits.seconds)
     _add_topic_options(consume)
     add("export", _export, "recipes", "batch_folder")
-    add("train", _train, "batch_folder", "model_folder").add_argument(
-        "--spec", type=model_spec, action="append", metavar="ID:ALGO:FEATURES:K:SLICE"
-    )
+    _add_training_options(add("train", _train, "batch_folder", "model_folder"))
     add("models", _models, "model_folder")
     add("import-model", _import_model, "pipeline", "model_folder", "model_id")
     add("predict", _predict, "model_folder", "model_id").add_argument("ingredients", nargs="+")

@@ -1,6 +1,7 @@
 """Saved models as tables: which of them are usable, and loading those."""
 
-import uuid
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,12 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stockpot.errors import TooLargeError
-from stockpot.models.centres import MAX_CENTRE_VALUES, Centres, Node
+from stockpot.models.centres import MAX_MODEL_VALUES, Centres, Node, bounded_groups
+from stockpot.models.cleaner import Cleaner
 from stockpot.models.featurizers import (
     EMBEDDING_WIDTH,
     HASH_BUCKETS,
-    MAX_BROADCAST_WORDS,
+    MAX_BROADCAST_VALUES,
     TFIDF,
     WORD2VEC,
     Featurizer,
@@ -25,7 +26,17 @@ from stockpot.models.featurizers import (
 from stockpot.models.model import NAME_PREFIX, ClusterModel
 from stockpot.runtime.execution import collect_at_most
 
+logger = logging.getLogger(__name__)
+
 MAX_MODELS = 1000
+# What an entry may say about its model besides the method.
+OPTIONAL_SETTINGS = {
+    "feature_width": "int",
+    "min_rows": "int",
+    "cleaner": "string",
+    "saved_nodes": "bigint",
+    "saved_words": "bigint",
+}
 
 
 def _sound_width(column: str) -> str:
@@ -41,9 +52,12 @@ def _stack(*tables: DataFrame) -> DataFrame:
 class ModelTables:
     """Saved models in three tables.
 
-    ``entries``: model_name, is_folder, algo, feature_method, k, idf.
+    ``entries``: model_name, is_folder, algo, feature_method, k, idf, and ``OPTIONAL_SETTINGS``.
     ``centres``: model_name, node_no, parent_no, centre.
     ``words``: model_name, word, embedding.
+
+    A model that states no ``feature_width`` must have the standard one. One that states how many
+    nodes and words were saved is broken unless it has exactly those.
     """
 
     entries: DataFrame
@@ -64,42 +78,44 @@ class ModelTables:
             if feature_method in (None, model.feature_method)
         ]
 
-    def load(self, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> list[ClusterModel]:
+    def load(
+        self, cleaner: Cleaner | None = None, max_broadcast_values: int = MAX_BROADCAST_VALUES
+    ) -> list[ClusterModel]:
         """Load every loadable model, in name order. Sizes are checked before anything is fetched.
 
-        Vocabularies are fetched as long as they stay within ``max_broadcast_words`` together.
+        A model that was saved without a cleaner gets ``cleaner``, or else the English one.
+        Vocabularies are fetched as long as they stay within ``max_broadcast_values`` together.
         The others remain tables, and scoring joins them.
         """
-        found = self._loadable()
-        centre_values = sum(model.nodes * model.centre_width for model in found)
-        if centre_values > MAX_CENTRE_VALUES:
-            raise TooLargeError(f"{centre_values} centre values are too many to load at once")
-        fetched_words, room = [], max_broadcast_words
-        for model in found:
-            if model.feature_method == WORD2VEC and model.words <= room:
+        found, fetched_words, room = [], [], max_broadcast_values
+        for model in self._loadable():
+            if model.nodes * model.centre_width > MAX_MODEL_VALUES:
+                logger.error("The centres of %s are too large to send to a task", model.model_name)
+                continue
+            found.append(model)
+            if model.feature_method == WORD2VEC and model.words * model.word_width <= room:
                 fetched_words.append(model.model_name)
-                room -= model.words
-        is_found = F.col("model_name").isin([model.model_name for model in found])
-        parts = _stack(
-            self.entries.where(is_found).select("model_name", "idf"),
-            self.centres.where(is_found),
-            self.words.where(F.col("model_name").isin(fetched_words)),
-        ).toArrow()
-        return [
-            self._assemble(model, parts.filter(pc.field("model_name") == model.model_name))
-            for model in found
-        ]
+                room -= model.words * model.word_width
+        if cleaner is None and not all(model.cleaner for model in found):
+            cleaner = Cleaner.english()
+        groups = bounded_groups(found, lambda model: model.nodes * model.centre_width)
+        return [model for group in groups for model in self._fetch(group, fetched_words, cleaner)]
 
     def _inspect(self) -> DataFrame:
         """Measure every model folder in one aggregation over all three tables."""
+        described = ["is_folder", "algo", "feature_method", "k"]
+        settings = [
+            name if name in self.entries.columns else f"cast(null AS {kind}) AS {name}"
+            for name, kind in OPTIONAL_SETTINGS.items()
+        ]
+        idf_width = f"{_sound_width('idf')} AS idf_width"
         parts = _stack(
-            self.entries.selectExpr("* EXCEPT (idf)", f"{_sound_width('idf')} AS idf_width"),
+            self.entries.selectExpr("model_name", *described, *settings, idf_width),
             self.centres.selectExpr("* EXCEPT (centre)", f"{_sound_width('centre')} AS width"),
             self.words.selectExpr("model_name", f"{_sound_width('embedding')} AS word_width"),
         )
         measures = [
-            *[f"max({name}) AS {name}" for name in ("is_folder", "algo", "feature_method", "k")],
-            "max(idf_width) AS idf_width",
+            *[f"max({name}) AS {name}" for name in (*described, *OPTIONAL_SETTINGS, "idf_width")],
             "count(node_no) AS nodes",
             "count(node_no) > count(parent_no) AS has_top",
             "size(array_except(collect_set(node_no), collect_set(parent_no))) AS leaves",
@@ -108,9 +124,11 @@ class ModelTables:
             "if(min(word_width) = max(word_width), min(word_width), -1) AS word_width",
         ]
         complete = f"""CASE feature_method
-            WHEN '{TFIDF}' THEN centre_width = {HASH_BUCKETS} AND idf_width = centre_width
-            WHEN '{WORD2VEC}' THEN centre_width = {EMBEDDING_WIDTH} AND word_width = centre_width
-        END"""
+            WHEN '{TFIDF}' THEN idf_width = centre_width
+                AND centre_width = coalesce(feature_width, {HASH_BUCKETS})
+            WHEN '{WORD2VEC}' THEN word_width = centre_width
+                AND centre_width = coalesce(feature_width, {EMBEDDING_WIDTH})
+        END AND nodes = coalesce(saved_nodes, nodes) AND words = coalesce(saved_words, words)"""
         return (
             parts.groupBy("model_name")
             .agg(*map(F.expr, measures))
@@ -123,14 +141,31 @@ class ModelTables:
         found = collect_at_most(self._inspect().where("loadable"), MAX_MODELS, "saved models")
         return sorted(found, key=lambda model: model.model_name)
 
-    def _assemble(self, model: Row, parts: pa.Table) -> ClusterModel:
+    def _fetch(
+        self, found: Sequence[Row], fetched_words: list[str], cleaner: Cleaner
+    ) -> list[ClusterModel]:
+        is_found = F.col("model_name").isin([model.model_name for model in found])
+        parts = _stack(
+            self.entries.select("model_name", "idf"),
+            self.centres,
+            self.words.where(F.col("model_name").isin(fetched_words)),
+        ).where(is_found).toArrow()
+        return [
+            self._assemble(model, parts.filter(pc.field("model_name") == model.model_name), cleaner)
+            for model in found
+        ]
+
+    def _assemble(self, model: Row, parts: pa.Table, cleaner: Cleaner) -> ClusterModel:
         nodes = parts.filter(pc.field("node_no").is_valid())
         centres = Centres(
             Node(number.as_py(), parent.as_py(), centre.values.to_numpy())
             for number, parent, centre in zip(nodes["node_no"], nodes["parent_no"], nodes["centre"])
         )
         featurizer = self._featurizer(model, parts)
-        return ClusterModel(model.model_name, featurizer, centres, model.algo, model.k)
+        own_cleaner = Cleaner.from_json(model.cleaner) if model.cleaner else cleaner
+        return ClusterModel(
+            model.model_name, featurizer, centres, model.algo, model.k, own_cleaner, model.min_rows
+        )
 
     def _featurizer(self, model: Row, parts: pa.Table) -> Featurizer:
         if model.feature_method == TFIDF:
@@ -138,5 +173,8 @@ class ModelTables:
         words = parts.filter(pc.field("word").is_valid())
         if words.num_rows:
             return WordVectors.from_arrow(words)
-        table = self.words.where(F.col("model_name") == model.model_name).drop("model_name")
-        return WordTable(f"embedded_{uuid.uuid4().hex}", table)
+        return WordTable.of(self.words_of(model.model_name), model.word_width)
+
+    def words_of(self, name: str) -> DataFrame:
+        """Return ``word`` and ``embedding`` of one model, for scoring to join."""
+        return self.words.where(F.col("model_name") == name).drop("model_name")

@@ -2,15 +2,31 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
 from stockpot.models.vectors import Vectors
 
-# At most this many centre values (256 MB) are held locally and sent to the tasks.
-MAX_CENTRE_VALUES = 32_000_000
+Model = TypeVar("Model")
+
+# Models are fetched, and sent to the tasks, in groups of at most this many centre values (256 MB).
+MAX_GROUP_VALUES = 32_000_000
+# One model's centres travel in one piece, and a piece holds at most 2 GB.
+MAX_MODEL_VALUES = 250_000_000
+
+
+def bounded_groups(models: Iterable[Model], values: Callable[[Model], int]) -> list[list[Model]]:
+    """Cut models into groups, at least one, of bounded size. A larger model is its own group."""
+    groups, room = [[]], MAX_GROUP_VALUES
+    for model in models:
+        if groups[-1] and values(model) > room:
+            groups.append([])
+            room = MAX_GROUP_VALUES
+        groups[-1].append(model)
+        room -= values(model)
+    return groups
 
 
 class Node(NamedTuple):

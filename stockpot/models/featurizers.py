@@ -1,18 +1,15 @@
 """The fitted state that turns a row's terms into its feature vector.
 
 A featurizer names the ``column`` that it reads, and converts one Arrow batch of that column
-inside a task. ``operators.features.with_model_inputs`` adds those columns to a table.
+inside a task. ``operators.labelling.feature_inputs`` adds those columns to a table.
 """
 
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.feature import Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockpot.models.vectors import DenseVectors, SparseVectors, row_numbers
 
@@ -22,8 +19,13 @@ HASH_BUCKETS = 8000
 EMBEDDING_WIDTH = 100
 # A bucket or term that fewer rows hold is not learned from.
 MIN_ROW_FREQUENCY = 5
-# At most this many word vectors (200 MB) are sent to the tasks; beyond that they are joined.
-MAX_BROADCAST_WORDS = 500_000
+# At most this many values of word vectors (200 MB) are sent to the tasks; more are joined.
+MAX_BROADCAST_VALUES = 50_000_000
+
+
+def bucket_column(buckets: int) -> str:
+    """Name the column of hashed term counts, of which each width needs its own."""
+    return "buckets" if buckets == HASH_BUCKETS else f"buckets_{buckets}"
 
 
 def _matrix(lists: pa.ListArray, width: int) -> np.ndarray:
@@ -36,8 +38,16 @@ class TfIdf:
 
     idf: np.ndarray
     method = TFIDF
-    width = HASH_BUCKETS
-    column = "buckets"
+
+    @property
+    def width(self) -> int:
+        """The number of hash buckets."""
+        return len(self.idf)
+
+    @property
+    def column(self) -> str:
+        """The column that holds the counts of these buckets."""
+        return bucket_column(self.width)
 
     def vectors(self, buckets: pa.StructArray) -> SparseVectors:
         """Weigh a batch of hashed term counts."""
@@ -58,19 +68,29 @@ class WordVectors:
 
     words: pa.Array
     embeddings: np.ndarray
+    # Filled on first use, which is once in each task.
+    _numbers: dict[str, int] = field(default_factory=dict, init=False, repr=False)
     method = WORD2VEC
-    width = EMBEDDING_WIDTH
     column = "terms"
 
     @classmethod
     def from_arrow(cls, words: pa.Table) -> "WordVectors":
         """Build the featurizer from a table of ``word`` and ``embedding``."""
-        embeddings = _matrix(words["embedding"].combine_chunks(), EMBEDDING_WIDTH)
-        return cls(words["word"].combine_chunks(), embeddings)
+        lists = words["embedding"].combine_chunks()
+        return cls(words["word"].combine_chunks(), _matrix(lists, len(lists[0])))
+
+    @property
+    def width(self) -> int:
+        """The number of values in each embedding."""
+        return self.embeddings.shape[1]
 
     def _look_up(self, terms: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """Return each row's number of known terms, and those terms' word numbers row by row."""
-        found = pc.index_in(terms.flatten(), value_set=self.words).fill_null(-1).to_numpy()
+        if not self._numbers:
+            self._numbers.update(zip(self.words.to_pylist(), range(len(self.words))))
+        coded = terms.flatten().dictionary_encode()
+        numbers = [self._numbers.get(term, -1) for term in coded.dictionary.to_pylist()]
+        found = np.array(numbers, np.intp)[coded.indices.to_numpy()]
         known = found >= 0
         return np.bincount(row_numbers(terms)[known], minlength=len(terms)), found[known]
 
@@ -98,17 +118,22 @@ class WordTable:
     """
 
     column: str
+    width: int
     words: DataFrame | None = field(default=None, repr=False)
     method = WORD2VEC
-    width = EMBEDDING_WIDTH
+
+    @classmethod
+    def of(cls, words: DataFrame, width: int) -> "WordTable":
+        """Wrap a table of ``word`` and ``embedding``, with a column that no other model reads."""
+        return cls(f"embedded_{uuid.uuid4().hex}", width, words)
 
     def __reduce__(self):
         """Leave the table behind when the featurizer is sent to a task."""
-        return type(self), (self.column,)
+        return type(self), (self.column, self.width)
 
     def vectors(self, joined: pa.StructArray) -> DenseVectors:
         """Unpack a batch of joined embeddings."""
-        return DenseVectors(_matrix(joined.field("features"), EMBEDDING_WIDTH))
+        return DenseVectors(_matrix(joined.field("features"), self.width))
 
     def known_terms(self, joined: pa.StructArray) -> np.ndarray:
         """Count each row's terms that have an embedding."""
@@ -128,10 +153,4 @@ class GivenVectors:
         return DenseVectors(_matrix(lists, self.width).astype(np.float64, copy=False))
 
 
-def learned_vectors(learned: Word2VecModel) -> WordVectors:
-    """Copy the vectors of a fitted model, which Spark ML already holds in one process."""
-    embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
-    return WordVectors.from_arrow(learned.getVectors().select("word", embedding).toArrow())
-
-
 Featurizer = TfIdf | WordVectors | WordTable | GivenVectors

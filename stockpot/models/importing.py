@@ -1,51 +1,93 @@
-"""Taking over models that were saved as Spark ML pipelines, so that they need no retraining."""
+"""Taking over models that were fitted elsewhere, so that they need no retraining.
+
+An imported model keeps its cluster numbers, its feature width and its own stop list.
+"""
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import BisectingKMeansModel, KMeansModel
 from pyspark.ml.feature import HashingTF, IDFModel, StopWordsRemover, Word2VecModel
-from pyspark.sql import SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockpot.errors import ModelUnavailableError
+from stockpot.models.catalog import MAX_MODELS, ModelTables
 from stockpot.models.centres import Centres, Node
-from stockpot.models.featurizers import (
-    EMBEDDING_WIDTH,
-    HASH_BUCKETS,
-    Featurizer,
-    TfIdf,
-    learned_vectors,
-)
-from stockpot.models.model import BISECTING, KMEANS, ClusterModel
+from stockpot.models.cleaner import Cleaner
+from stockpot.models.featurizers import Featurizer, TfIdf, WordVectors
+from stockpot.models.model import BISECTING, KMEANS, NAME_PREFIX, ClusterModel
 from stockpot.runtime import storage
+from stockpot.runtime.execution import collect_at_most
 
 
 def import_model(spark: SparkSession, path: str, name: str) -> ClusterModel:
-    """Convert a saved ``PipelineModel`` that goes from tokens to clusters, keeping its numbers.
+    """Convert a saved ``PipelineModel`` that goes from tokens to clusters.
 
-    It may start with a stop-word remover, whose list the ``Cleaner`` must then have. TF-IDF or
-    Word2Vec follows, and last comes Euclidean k-means or bisecting k-means.
+    It may start with stop-word removers. TF-IDF or Word2Vec of any width follows, and last comes
+    Euclidean k-means or bisecting k-means. Anything else raises ``ModelUnavailableError``.
     """
     if not storage.exists(spark, f"{path}/metadata"):
         raise ModelUnavailableError(f"There is no Spark ML model at {path}")
-    *feature_stages, clusterer = PipelineModel.load(path).stages
-    featurizer = _featurizer([s for s in feature_stages if not isinstance(s, StopWordsRemover)])
-    match clusterer:
+    stages, stop_words = list(PipelineModel.load(path).stages), set()
+    while stages and isinstance(stages[0], StopWordsRemover):
+        stop_words |= _stop_words(stages.pop(0))
+    featurizer = _featurizer(stages[:-1])
+    match clusterer := stages[-1]:
         case KMeansModel() if clusterer.getDistanceMeasure() == "euclidean":
             algo, centres = KMEANS, Centres.flat(clusterer.clusterCenters())
         case BisectingKMeansModel() if clusterer.getDistanceMeasure() == "euclidean":
             algo, centres = BISECTING, _saved_tree(spark, f"{path}/stages/*_{clusterer.uid}")
         case _:
             raise ModelUnavailableError(f"Cannot import the clustering stage {clusterer}")
-    return ClusterModel(name, featurizer, centres, algo, clusterer.getK())
+    if centres.matrix.shape[1] != featurizer.width:
+        raise ModelUnavailableError(
+            f"Cannot import {path}: its features are {featurizer.width} wide, "
+            f"but its centres {centres.matrix.shape[1]}"
+        )
+    cleaner = Cleaner(frozenset(stop_words))
+    return ClusterModel(name, featurizer, centres, algo, clusterer.getK(), cleaner)
+
+
+def import_tables(entries: DataFrame, centres: DataFrame, words: DataFrame) -> list[ClusterModel]:
+    """Convert models that another tool has exported as tables, each with its own ``stop_words``.
+
+    The tables are those of ``ModelTables``, with an array ``stop_words`` in ``entries`` and no need
+    for ``is_folder``. A model's width is that of its centres. One with an unknown feature method,
+    or with parts that are missing or of another width, raises ``ModelUnavailableError``.
+    """
+    widths = centres.groupBy("model_name").agg(F.max(F.array_size("centre")).alias("feature_width"))
+    cleaner = F.to_json(F.struct(F.array_compact("stop_words").alias("stop_words")))
+    described = entries.join(widths, "model_name", "left").withColumns(
+        {"is_folder": F.lit(True), "cleaner": cleaner}
+    )
+    models = ModelTables(described, centres, words).load()
+    offered = collect_at_most(entries.select("model_name"), MAX_MODELS, "models to import")
+    refused = {row.model_name for row in offered} - {model.name for model in models}
+    if refused:
+        raise ModelUnavailableError(
+            f"Cannot import {', '.join(sorted(refused))}: a model needs a name that starts with "
+            f"{NAME_PREFIX}, a known feature method, and finite parts of one width"
+        )
+    return models
+
+
+def _stop_words(remover: StopWordsRemover) -> set[str]:
+    """List what a stage removes from tokens, which are in lower case."""
+    exact = remover.getCaseSensitive()
+    return {word for word in remover.getStopWords() if not exact or word == word.lower()}
 
 
 def _featurizer(stages: list[Transformer]) -> Featurizer:
     match stages:
-        case [HashingTF() as hashing, IDFModel() as weights] if (
-            hashing.getNumFeatures() == HASH_BUCKETS and not hashing.getBinary()
-        ):
-            return TfIdf(weights.idf.toArray())
-        case [Word2VecModel() as learned] if learned.getVectorSize() == EMBEDDING_WIDTH:
-            return learned_vectors(learned)
+        case [HashingTF() as hashing, IDFModel() as weights] if not hashing.getBinary():
+            idf, width = weights.idf.toArray(), hashing.getNumFeatures()
+            if len(idf) != width:
+                raise ModelUnavailableError(f"Cannot import {len(idf)} weights for {width} buckets")
+            return TfIdf(idf)
+        case [Word2VecModel() as learned]:
+            # Spark ML has already loaded these vectors into one process.
+            embedding = vector_to_array(F.col("vector"), "float32").alias("embedding")
+            return WordVectors.from_arrow(learned.getVectors().select("word", embedding).toArrow())
     raise ModelUnavailableError(f"Cannot import the feature stages {stages}")
 
 

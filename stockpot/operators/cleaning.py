@@ -1,59 +1,11 @@
-"""From rows of ingredient text to rows of tokens and terms, and reports on what gets lost.
+"""Reports on what cleaning does to ingredient text, and on the rows that get lost in it."""
 
-*Tokens* are a text's distinct cleaned words, and a row with a token is *usable*. *Terms* are the
-tokens less the stop words; a usable row may have none.
-"""
-
-import re
-from dataclasses import dataclass
-
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stockpot.functions import text
-from stockpot.functions.columns import computed_once, spaced
-from stockpot.runtime.execution import collect_at_most
-
-MAX_STOP_WORDS = 50_000
-
-
-@dataclass(frozen=True)
-class Cleaner:
-    """The cleaning rules and stop list that training and scoring must share."""
-
-    stop_words: frozenset[str] = frozenset()
-    rules: text.CleaningRules = text.DEFAULT_RULES
-
-    @classmethod
-    def english(cls) -> "Cleaner":
-        """Use Spark's default English stop list."""
-        return cls(frozenset(StopWordsRemover.loadDefaultStopWords("english")))
-
-    @classmethod
-    def from_table(cls, stop_words: DataFrame) -> "Cleaner":
-        """Take the stop list from a table's ``word`` column."""
-        rows = collect_at_most(stop_words.select("word"), MAX_STOP_WORDS, "stop words")
-        return cls(frozenset(row.word for row in rows if row.word))
-
-    def clean(self, rows: DataFrame, column: str = "ner") -> DataFrame:
-        """Add the sorted arrays ``tokens`` and ``terms`` for a column of text or of phrases."""
-        is_list = isinstance(rows.schema[column].dataType, ArrayType)
-        tokens = (text.list_tokens if is_list else text.text_tokens)(F.col(column), self.rules)
-        return rows.withColumn("tokens", computed_once(tokens)).withColumn("terms", self._terms())
-
-    def usable(self, rows: DataFrame, column: str = "ner") -> DataFrame:
-        """Clean the rows and keep those that have a token."""
-        return self.clean(rows.where(F.isnotnull(column)), column).where("size(tokens) > 0")
-
-    def _terms(self) -> Column:
-        # Only stop words that could be tokens matter, and those are safe to quote as they are.
-        lowered = {word.lower() for word in self.stop_words}
-        quoted = sorted(f"'{word}'" for word in lowered if re.fullmatch("[a-z0-9-]+", word))
-        if not quoted:
-            return F.col("tokens")
-        return F.expr(f"filter(tokens, token -> token NOT IN ({', '.join(quoted)}))")
+from stockpot.functions.columns import spaced
+from stockpot.models.cleaner import Cleaner
 
 
 def phrases(rows: DataFrame, *keep: str) -> DataFrame:

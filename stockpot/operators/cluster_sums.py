@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from stockpot.models.centres import Centres
 from stockpot.models.model import ClusterModel
 from stockpot.models.vectors import Vectors
-from stockpot.operators.labelling import model_inputs
+from stockpot.operators.labelling import bounded_batches, model_groups, model_inputs
 from stockpot.runtime.execution import cached
 
 _FEW_TASKS = 16
@@ -64,24 +64,26 @@ def _from_cells(centres: Centres, cells: np.ndarray) -> ClusterSums:
     return ClusterSums(lines[:, 0], lines[:, 1], lines[:, 2:])
 
 
-def sum_batch(centres: Centres, vectors: Vectors) -> ClusterSums:
-    """Sum up the clusters of one batch of vectors."""
-    return _from_cells(centres, _cells(centres, vectors))
-
-
 def sum_clusters(
     rows: DataFrame, models: Sequence[ClusterModel], few_tasks: bool = False
 ) -> dict[str, ClusterSums]:
-    """Sum up the clusters of all the models in one pass over the rows.
+    """Sum up the clusters of all the models, in one pass over the rows per group of models.
 
     If the rows are known to be in ``few_tasks``, their sums are added locally to spare a shuffle.
     """
+    by_group = (_sum_group(rows, group, few_tasks) for group in model_groups(models))
+    return {name: sums for group in by_group for name, sums in group.items()}
+
+
+def _sum_group(
+    rows: DataFrame, models: Sequence[ClusterModel], few_tasks: bool
+) -> dict[str, ClusterSums]:
     sizes = [len(model.centres.matrix) * (model.featurizer.width + 2) for model in models]
     ends = np.cumsum(sizes, dtype=int)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(sum(sizes))
-        for batch in batches:
+        for batch in bounded_batches(batches, models):
             for model, own_cells in zip(models, np.split(cells, ends)):
                 vectors = model.featurizer.vectors(batch[model.featurizer.column])
                 own_cells += _cells(model.centres, vectors).ravel()

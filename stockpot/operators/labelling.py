@@ -1,9 +1,12 @@
-"""Applying models to rows: one pass for any number of models, and no shuffle.
+"""Applying models to rows: one pass for a whole group of models, and no shuffle.
 
-Models reach the tasks with the job. Their size was checked when they were loaded or fitted.
+Models reach the tasks with the job, in groups of bounded size. Most functions take rows that have
+``terms`` already; ``per_cleaner`` and ``clean_as_chosen`` get those from each model's own cleaner.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from stockpot.functions.columns import constant_array, lookup
+from stockpot.functions.columns import computed_once, constant_array, lookup
+from stockpot.models.centres import bounded_groups
+from stockpot.models.cleaner import Cleaner
 from stockpot.models.featurizers import Featurizer, TfIdf, WordTable
 from stockpot.models.model import ClusterModel
+from stockpot.models.vectors import list_array
 from stockpot.operators.tfidf import with_buckets
 from stockpot.operators.word_vectors import join_embeddings
 
@@ -22,6 +28,54 @@ from stockpot.operators.word_vectors import join_embeddings
 Measure = Callable[[ClusterModel, pa.Array], Sequence[np.ndarray | pa.Array]]
 
 _NO_MODEL = -1
+# A task holds at most this many distances from rows to centres (32 MB) at a time.
+_MAX_DISTANCES = 4_000_000
+
+
+def model_groups(models: Sequence[ClusterModel]) -> list[list[ClusterModel]]:
+    """Cut models into groups that are small enough to share a pass; as a rule there is one."""
+    return bounded_groups(models, lambda model: model.centres.matrix.size)
+
+
+def bounded_batches(
+    batches: Iterator[pa.RecordBatch], models: Sequence[ClusterModel]
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that their distances to the centres of any of the models fit in memory."""
+    nodes = max((len(model.centres.matrix) for model in models), default=1)
+    rows = max(_MAX_DISTANCES // nodes, 1)
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
+def by_cleaner(models: Sequence[ClusterModel]) -> dict[Cleaner, list[ClusterModel]]:
+    """Group the models that clean text alike. No models are one empty group."""
+    groups = defaultdict(list)
+    for model in models:
+        groups[model.cleaner].append(model)
+    return dict(groups) or {Cleaner(): []}
+
+
+def per_cleaner(
+    rows: DataFrame,
+    models: Sequence[ClusterModel],
+    apply: Callable[[DataFrame, Sequence[ClusterModel]], DataFrame],
+    column: str = "ner",
+) -> DataFrame:
+    """Apply models to raw text: each to the rows that are usable under its own cleaner."""
+    applied = (apply(own.usable(rows, column), group) for own, group in by_cleaner(models).items())
+    return reduce(DataFrame.union, applied)
+
+
+def clean_as_chosen(
+    rows: DataFrame, models: Sequence[ClusterModel], column: str, chosen_by: str
+) -> DataFrame:
+    """Add ``tokens`` and ``terms``, from the cleaner of the model that each row names."""
+    *special, (last, _) = by_cleaner(models).items()
+    tokens, terms = last.tokens(rows, column), last.terms()
+    for cleaner, group in special:
+        chosen = F.col(chosen_by).isin([model.name for model in group])
+        tokens = F.when(chosen, cleaner.tokens(rows, column)).otherwise(tokens)
+        terms = F.when(chosen, cleaner.terms()).otherwise(terms)
+    return rows.withColumn("tokens", computed_once(tokens)).withColumn("terms", terms)
 
 
 def feature_inputs(rows: DataFrame, featurizers: Sequence[Featurizer], *keep: str) -> DataFrame:
@@ -30,7 +84,7 @@ def feature_inputs(rows: DataFrame, featurizers: Sequence[Featurizer], *keep: st
         if featurizer.column in rows.columns:
             continue
         if isinstance(featurizer, TfIdf):
-            rows = with_buckets(rows)
+            rows = with_buckets(rows, featurizer.width)
         elif isinstance(featurizer, WordTable):
             rows = join_embeddings(rows, featurizer)
     wanted = dict.fromkeys([*keep, *[featurizer.column for featurizer in featurizers]])
@@ -60,6 +114,24 @@ def per_model(
     Each row is measured under every model, unless the column ``chosen_by`` names one model per
     row. A row that names none of them then passes through with nulls.
     """
+    first, *later = model_groups(models)
+    passes = [(rows, group) for group in (first, *later)]
+    if chosen_by and later:
+        group_of = {model.name: no for no, group in enumerate(later, 1) for model in group}
+        group_no = F.coalesce(lookup(F.col(chosen_by), group_of, "int"), F.lit(0))
+        passes = [(rows.where(group_no == no), group) for no, (_, group) in enumerate(passes)]
+    measured = (_one_pass(own, group, measure, outputs, keep, chosen_by) for own, group in passes)
+    return reduce(DataFrame.union, measured)
+
+
+def _one_pass(
+    rows: DataFrame,
+    models: Sequence[ClusterModel],
+    measure: Measure,
+    outputs: str,
+    keep: Sequence[str],
+    chosen_by: str | None,
+) -> DataFrame:
     routing = [] if chosen_by is None else ["model_index"]
     if routing:
         index_of = {model.name: index for index, model in enumerate(models)}
@@ -80,7 +152,7 @@ def per_model(
         return pa.record_batch([indexes, *[batch[name] for name in keep], *results], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_batches(batches, models):
             if routing:
                 indexes = batch["model_index"].to_numpy()
                 for index in np.unique(indexes):
@@ -108,11 +180,18 @@ def label(
     return per_model(rows, models, nearest, "cluster bigint, distance double", keep, chosen_by)
 
 
+def label_text(
+    rows: DataFrame, models: Sequence[ClusterModel], keep: Sequence[str] = (), column: str = "ner"
+) -> DataFrame:
+    """Label raw text under every model, with nothing but the model's own settings."""
+    return per_cleaner(rows, models, lambda usable, group: label(usable, group, keep), column)
+
+
 def label_side_by_side(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     """Give each row ``clusters``, its cluster under each model in turn, so none need be joined."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_batches(batches, models):
             clusters = np.empty((batch.num_rows, len(models)), dtype=np.int64)
             for index, model in enumerate(models):
                 vectors = model.featurizer.vectors(batch[model.featurizer.column])
@@ -148,3 +227,34 @@ def embed(rows: DataFrame, models: Sequence[ClusterModel], keep: Sequence[str] =
 
     outputs = "known_terms int, features array<double>, norm double, cluster bigint"
     return per_model(rows, models, embedding, outputs, keep)
+
+
+def explain(
+    rows: DataFrame,
+    models: Sequence[ClusterModel],
+    keep: Sequence[str] = (),
+    chosen_by: str | None = None,
+) -> DataFrame:
+    """Give rows ``known_terms``, the positions and values of non-zero features, and ``cluster``."""
+
+    def stages(model: ClusterModel, column: pa.Array):
+        vectors = model.featurizer.vectors(column)
+        row_of_value, positions, values = vectors.nonzero()
+        return (
+            model.featurizer.known_terms(column),
+            list_array(row_of_value, positions.astype("int32"), len(column)),
+            list_array(row_of_value, values, len(column)),
+            model.centres.numbers[model.centres.assign(vectors)[0]],
+        )
+
+    outputs = (
+        "known_terms int, feature_positions array<int>, feature_values array<double>, "
+        "cluster bigint"
+    )
+    return per_model(rows, models, stages, outputs, keep, chosen_by)
+
+
+def feature_width(models: Sequence[ClusterModel]) -> Column:
+    """The length of the feature vectors of the model that ``model_name`` names."""
+    widths = {model.name: model.featurizer.width for model in models}
+    return lookup(F.col("model_name"), widths, "int").alias("feature_width")

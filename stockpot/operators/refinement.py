@@ -14,6 +14,7 @@ from stockpot.models.model import ClusterModel
 from stockpot.operators.cluster_sums import ClusterSums, repeated_sums
 from stockpot.operators.clustering import MAX_ITERATIONS, TOLERANCE
 from stockpot.operators.labelling import label, model_inputs
+from stockpot.operators.word_vectors import embedded_once
 from stockpot.runtime.execution import local_table
 
 
@@ -53,15 +54,20 @@ def centre_shifts(before: ClusterModel, after: ClusterModel) -> np.ndarray:
 def refine(rows: DataFrame, models: Sequence[ClusterModel]) -> list[Refinement]:
     """Continue k-means from the models' centres. All unsettled models share each pass."""
     results = {model.name: Refinement(model, model, 0) for model in models}
-    moving = list(models)
-    with repeated_sums(model_inputs(rows, models)) as sum_clusters:
+    moving = []
+    for number, model in enumerate(models):
+        rows, given = embedded_once(rows, model.featurizer, f"embedding_{number}")
+        moving.append(replace(model, featurizer=given))
+    with repeated_sums(model_inputs(rows, moving)) as sum_clusters:
         for iteration in range(1, MAX_ITERATIONS + 1):
             if not moving:
                 break
             sums = sum_clusters(moving)
             steps = [(model, moved_towards(model, sums[model.name])) for model in moving]
             for _, moved in steps:
-                results[moved.name] = Refinement(results[moved.name].saved, moved, iteration)
+                saved = results[moved.name].saved
+                refined = replace(saved, centres=moved.centres)
+                results[moved.name] = Refinement(saved, refined, iteration)
             moving = [new for old, new in steps if centre_shifts(old, new).max() > TOLERANCE]
     return list(results.values())
 

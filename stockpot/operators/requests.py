@@ -6,17 +6,14 @@ Requests have ``request_id``, ``received_at``, ``model_id`` and a JSON ``body``.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import computed_once, spaced
 from stockpot.functions.json_text import parse_object
 from stockpot.models.featurizers import TFIDF
 from stockpot.models.model import NAME_PREFIX, ClusterModel
-from stockpot.models.vectors import list_array
-from stockpot.operators.cleaning import Cleaner
-from stockpot.operators.labelling import count_known_terms, label, per_model
+from stockpot.operators.labelling import clean_as_chosen, count_known_terms, explain, label
 from stockpot.operators.profiles import cluster_shares
 from stockpot.operators.tfidf import with_buckets
 
@@ -68,46 +65,43 @@ def _with_status(requests: DataFrame, model_names: Sequence[str]) -> DataFrame:
     )
 
 
-def _cleaned(requests: DataFrame, models: Sequence[ClusterModel], cleaner: Cleaner) -> DataFrame:
-    return cleaner.clean(_with_status(requests, [model.name for model in models]), _TEXT)
+def _cleaned(requests: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
+    checked = _with_status(requests, [model.name for model in models])
+    return clean_as_chosen(checked, models, _TEXT, "model_used")
 
 
-def answer(requests: DataFrame, models: Sequence[ClusterModel], cleaner: Cleaner) -> DataFrame:
+def answer(requests: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     """Answer every row with the model that it names, in the columns of ``ANSWER_SCHEMA``.
 
-    A bad body or a missing model fails only its own request. Text without a word is answered too,
-    as a zero vector.
+    Each text is cleaned as its model cleans. A bad body or a missing model fails only its own
+    request. Text without a word is answered too, as a zero vector.
     """
     keep = ["request_id", "received_at", "status", _TEXT]
-    labelled = label(_cleaned(requests, models, cleaner), models, keep, chosen_by="model_used")
+    labelled = label(_cleaned(requests, models), models, keep, chosen_by="model_used")
     return labelled.selectExpr(
         *keep[:3], "model_name AS model_used", _TEXT, "cluster AS predicted_cluster"
     )
 
 
-def trace(requests: DataFrame, models: Sequence[ClusterModel], cleaner: Cleaner) -> DataFrame:
+def trace(requests: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     """Show every stage from text to cluster, for each request that can be answered."""
 
-    def explain(model: ClusterModel, column: pa.Array):
-        vectors = model.featurizer.vectors(column)
-        rows, positions, values = vectors.nonzero()
-        return (
-            list_array(rows, positions.astype("int32"), len(column)),
-            list_array(rows, values, len(column)),
-            model.centres.numbers[model.centres.assign(vectors)[0]],
-        )
+    def term_counts(model: ClusterModel) -> Column:
+        hashed = model.featurizer.column
+        pairs = f"zip_with({hashed}.indices, {hashed}.values, (at, n) -> at || ':' || int(n))"
+        return F.when(F.col("model_used") == model.name, spaced(F.expr(pairs)))
 
-    accepted = each_once(_cleaned(requests, models, cleaner).where("status = 'ok'"))
-    hashing_models = [model.name for model in models if model.featurizer.method == TFIDF]
-    counts = F.expr("zip_with(buckets.indices, buckets.values, (at, n) -> at || ':' || int(n))")
-    shown = with_buckets(accepted).withColumns({
+    accepted = each_once(_cleaned(requests, models).where("status = 'ok'"))
+    hashing_models = [model for model in models if model.featurizer.method == TFIDF]
+    for model in hashing_models:
+        accepted = with_buckets(accepted, model.featurizer.width)
+    shown = accepted.withColumns({
         "token_text": spaced("tokens"),
         "term_text": spaced("terms"),
-        "count_text": F.when(F.col("model_used").isin(hashing_models), spaced(counts)),
+        "count_text": F.coalesce(*map(term_counts, hashing_models), F.lit(None).cast("string")),
     })
     keep = ["request_id", _TEXT, "token_text", "term_text", "count_text"]
-    outputs = "feature_positions array<int>, feature_values array<double>, predicted_cluster bigint"
-    return per_model(shown, models, explain, outputs, keep, chosen_by="model_used").selectExpr(
+    return explain(shown, models, keep, chosen_by="model_used").selectExpr(
         "request_id",
         "model_name AS model_used",
         _TEXT,
@@ -116,7 +110,7 @@ def trace(requests: DataFrame, models: Sequence[ClusterModel], cleaner: Cleaner)
         "count_text AS term_counts",
         "feature_positions",
         "feature_values",
-        "predicted_cluster",
+        "cluster AS predicted_cluster",
     )
 
 
@@ -134,11 +128,9 @@ def outcomes_by_day(requests: DataFrame, model_names: Sequence[str]) -> DataFram
     )
 
 
-def unknown_terms(
-    requests: DataFrame, models: Sequence[ClusterModel], cleaner: Cleaner
-) -> DataFrame:
+def unknown_terms(requests: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     """List the terms that were sent to a model that does not know them."""
-    accepted = each_once(_cleaned(requests, models, cleaner).where("status = 'ok'"))
+    accepted = each_once(_cleaned(requests, models).where("status = 'ok'"))
     sent = (
         accepted.select("model_used", "received_at", F.explode("terms").alias("term"))
         .groupBy("model_used", "term")
@@ -155,10 +147,10 @@ def unknown_terms(
 
 
 def weekly_drift(
-    requests: DataFrame, recipes: DataFrame, models: Sequence[ClusterModel], cleaner: Cleaner
+    requests: DataFrame, recipes: DataFrame, models: Sequence[ClusterModel]
 ) -> DataFrame:
     """Measure per week the total variation distance from requested to collected cluster shares."""
-    answered = answer(requests, models, cleaner).where("status = 'ok'").selectExpr(
+    answered = answer(requests, models).where("status = 'ok'").selectExpr(
         "request_id",
         "model_used AS model_name",
         "trunc(date(received_at), 'week') AS week",

@@ -6,47 +6,49 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.models.featurizers import HASH_BUCKETS, MIN_ROW_FREQUENCY, TfIdf
+from stockpot.models.featurizers import HASH_BUCKETS, MIN_ROW_FREQUENCY, TfIdf, bucket_column
 from stockpot.runtime.storage import materialize
 
 # A bucket that every row falls in, so that one aggregation also counts the rows.
 ALL_ROWS = -1
 
 
-def _with_term_counts(rows: DataFrame) -> DataFrame:
+def _with_term_counts(rows: DataFrame, buckets: int) -> DataFrame:
     if "term_counts" in rows.columns:
         return rows
-    hashing = HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=HASH_BUCKETS)
+    hashing = HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=buckets)
     return hashing.transform(rows)
 
 
-def with_buckets(rows: DataFrame) -> DataFrame:
-    """Add ``buckets``, a struct of the occupied ``indices`` and the term counts, ``values``."""
-    counted = _with_term_counts(rows)
-    return counted.withColumn(TfIdf.column, F.unwrap_udt("term_counts")).drop("term_counts")
+def with_buckets(rows: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Add, if it is missing, a struct of the occupied ``indices`` and their counts, ``values``."""
+    column = bucket_column(buckets)
+    if column in rows.columns:
+        return rows
+    counted = _with_term_counts(rows, buckets)
+    return counted.withColumn(column, F.unwrap_udt("term_counts")).drop("term_counts")
 
 
 def bucket_counts(rows: DataFrame, *keep: str) -> DataFrame:
     """Give one row per input row and occupied ``bucket``, with its ``term_count``."""
-    hashed = rows if TfIdf.column in rows.columns else with_buckets(rows)
     pairs = "inline(arrays_zip(buckets.indices, cast(buckets.values AS array<int>)))"
-    return hashed.selectExpr(*keep, f"{pairs} AS (bucket, term_count)")
+    return with_buckets(rows).selectExpr(*keep, f"{pairs} AS (bucket, term_count)")
 
 
-def bucket_frequencies(rows: DataFrame) -> DataFrame:
+def bucket_frequencies(rows: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     """Count the rows, ``doc_freq``, of each occupied ``bucket`` and of ``ALL_ROWS``."""
-    hashed = rows if TfIdf.column in rows.columns else with_buckets(rows)
-    buckets = hashed.select(F.explode(F.array_append("buckets.indices", ALL_ROWS)).alias("bucket"))
-    return buckets.groupBy("bucket").agg(F.count("*").alias("doc_freq"))
+    occupied = F.array_append(f"{bucket_column(buckets)}.indices", ALL_ROWS)
+    uses = with_buckets(rows, buckets).select(F.explode(occupied).alias("bucket"))
+    return uses.groupBy("bucket").agg(F.count("*").alias("doc_freq"))
 
 
-def with_idf(frequencies: DataFrame) -> DataFrame:
+def with_idf(frequencies: DataFrame, min_rows: int = MIN_ROW_FREQUENCY) -> DataFrame:
     """Add ``idf`` to bucket frequencies: ln((rows + 1) / (doc_freq + 1)), or 0 if too rare."""
     # There is at most one row per hash bucket, so the rows fit into one array.
     together = frequencies.selectExpr(
         "max(doc_freq) AS all_rows", "collect_list(struct(bucket, doc_freq)) AS buckets"
     )
-    idf = f"if(doc_freq >= {MIN_ROW_FREQUENCY}, ln((all_rows + 1) / (doc_freq + 1)), 0D) AS idf"
+    idf = f"if(doc_freq >= {min_rows}, ln((all_rows + 1) / (doc_freq + 1)), 0D) AS idf"
     return (
         together.selectExpr("all_rows", "inline(buckets)")
         .where(f"bucket != {ALL_ROWS}")
@@ -63,10 +65,12 @@ def idf_table(rows: DataFrame) -> DataFrame:
     return with_idf(every_bucket.agg(F.sum("doc_freq").alias("doc_freq")))
 
 
-def fit_tfidf(rows: DataFrame) -> TfIdf:
+def fit_tfidf(
+    rows: DataFrame, buckets: int = HASH_BUCKETS, min_rows: int = MIN_ROW_FREQUENCY
+) -> TfIdf:
     """Fit the bucket weights. Only one value per bucket is collected."""
-    fitted = with_idf(bucket_frequencies(rows)).toArrow()
-    idf = np.zeros(HASH_BUCKETS)
+    fitted = with_idf(bucket_frequencies(rows, buckets), min_rows).toArrow()
+    idf = np.zeros(buckets)
     idf[fitted["bucket"].to_numpy()] = fitted["idf"].to_numpy()
     return TfIdf(idf)
 
@@ -76,12 +80,12 @@ def with_tfidf_vectors(rows: DataFrame, weights: TfIdf) -> DataFrame:
     scaling = ElementwiseProduct(
         scalingVec=DenseVector(weights.idf), inputCol="term_counts", outputCol="features"
     )
-    return scaling.transform(_with_term_counts(rows)).drop("term_counts")
+    return scaling.transform(_with_term_counts(rows, weights.width)).drop("term_counts")
 
 
 def tfidf_weights(rows: DataFrame, *keep: str) -> DataFrame:
     """Fit on the rows and give one row per ``bucket`` whose ``weight`` is not zero."""
-    hashed = materialize(with_buckets(rows).select(*keep, TfIdf.column))
+    hashed = materialize(with_buckets(rows).select(*keep, "buckets"))
     weights = with_idf(bucket_frequencies(hashed)).where("idf != 0")
     # The broadcast side has at most one row per hash bucket.
     weighted = bucket_counts(hashed, *keep).join(F.broadcast(weights), "bucket")

@@ -1,130 +1,79 @@
 """Learning word vectors, embedding rows by a join, and finding each word's nearest words."""
 
-import math
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockpot.errors import EmptyVocabularyError, TooLargeError
+from stockpot.errors import EmptyVocabularyError
 from stockpot.models.featurizers import (
-    EMBEDDING_WIDTH,
-    MAX_BROADCAST_WORDS,
+    MAX_BROADCAST_VALUES,
     MIN_ROW_FREQUENCY,
+    WORD2VEC,
+    Featurizer,
+    GivenVectors,
     WordTable,
     WordVectors,
-    learned_vectors,
-)
-from stockpot.operators.vocabulary import (
-    estimate_frequent_terms,
-    frequency_levels,
-    term_frequencies,
 )
+from stockpot.operators.skip_gram import SkipGram, train_skip_gram
+from stockpot.operators.vocabulary import estimate_frequent_terms, term_frequencies
 from stockpot.runtime.execution import broadcast_if_small
 from stockpot.runtime.storage import materialize
 
-SKIP_GRAM = {"windowSize": 5, "maxIter": 1, "stepSize": 0.025, "seed": 42}
-# Tasks learn apart and their vectors are averaged, so each needs enough text of its own.
-_MIN_TERM_USES_PER_TASK = 50_000
-# Spark's Word2Vec counts each word in 32 bits, and would silently lose one that overflows.
-_MAX_TERM_FREQUENCY = 2**31 - 1
-_WORDS_PER_BLOCK = 2048
+_WORDS_PER_BLOCK = 32_768
+_WORDS_PER_PRODUCT = 256
 
 
-def fit_word_vectors(
-    rows: DataFrame, max_trained_words: int = MAX_BROADCAST_WORDS
-) -> WordVectors | WordTable:
-    """Learn a skip-gram vector for each frequent term. ``rows`` is read several times.
+def learn_word_table(
+    rows: DataFrame, min_rows: int = MIN_ROW_FREQUENCY, settings: SkipGram = SkipGram()
+) -> DataFrame:
+    """Give every ``word`` that ``min_rows`` rows hold its ``recipe_count`` and a learned vector.
 
-    Spark's Word2Vec sends its whole vocabulary to every task, so the vocabulary is counted first.
-    Of a larger one than ``max_trained_words`` the most frequent terms are trained, and each other
-    term is placed at the mean embedding of the rows that hold it.
+    ``rows`` is read twice.
     """
-    frequencies = term_frequencies(rows)
-    totals = frequencies.selectExpr("count(*)", "sum(recipe_count)", "max(recipe_count)")
-    words, term_uses, highest = totals.first()
-    if words == 0:
-        raise EmptyVocabularyError(f"No term occurs in {MIN_ROW_FREQUENCY} rows")
-    if highest > _MAX_TERM_FREQUENCY:
-        raise TooLargeError(f"Word2Vec cannot count a term that {highest} rows hold")
-    if words <= max_trained_words:
-        return _train(rows, MIN_ROW_FREQUENCY, term_uses)
-    fitting = frequency_levels(frequencies).where(f"terms_above + terms <= {max_trained_words}")
-    min_rows = fitting.agg(F.min("recipe_count")).first()[0]
-    if min_rows is None:
-        raise TooLargeError(f"More than {max_trained_words} terms share the highest frequency")
-    return _with_rare_terms(rows, _train(rows, min_rows, term_uses))
-
-
-def word_table(rows: DataFrame, vectors: WordVectors | WordTable) -> DataFrame:
-    """Return ``(word, embedding)`` as a DataFrame in the session of ``rows``."""
-    if isinstance(vectors, WordTable):
-        return vectors.words
-    embeddings = pa.array(list(vectors.embeddings), pa.list_(pa.float32()))
-    return rows.sparkSession.createDataFrame(
-        pa.table({"word": vectors.words, "embedding": embeddings})
-    )
+    frequent = materialize(term_frequencies(rows, min_rows).withColumnRenamed("term", "word"))
+    word_uses = frequent.agg(F.sum("recipe_count")).first()[0] or 0
+    return train_skip_gram(rows, frequent, word_uses, settings)
 
 
-def _train(rows: DataFrame, min_rows: int, term_uses: int) -> WordVectors:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    learner = Word2Vec(
-        inputCol="sentence",
-        vectorSize=EMBEDDING_WIDTH,
-        minCount=min_rows,
-        numPartitions=min(cores, math.ceil(term_uses / _MIN_TERM_USES_PER_TASK)),
-        **SKIP_GRAM,
-    )
-    # Terms come sorted; unshuffled, a word's context would be its neighbours in the alphabet.
-    sentences = rows.select(F.shuffle("terms", SKIP_GRAM["seed"]).alias("sentence"))
-    return _centred(learned_vectors(learner.fit(sentences)))
+def fit_word_vectors(
+    rows: DataFrame,
+    min_rows: int = MIN_ROW_FREQUENCY,
+    settings: SkipGram = SkipGram(),
+    max_broadcast_values: int = MAX_BROADCAST_VALUES,
+) -> WordVectors | WordTable:
+    """Learn the featurizer. Its size decides only whether tasks are sent it or join it."""
+    table = learn_word_table(rows, min_rows, settings).select("word", "embedding")
+    words = table.count()
+    if words == 0:
+        raise EmptyVocabularyError(f"No term occurs in {min_rows} rows")
+    if words * settings.width > max_broadcast_values:
+        return WordTable.of(table, settings.width)
+    return WordVectors.from_arrow(table.toArrow())
 
 
-def _centred(vectors: WordVectors) -> WordVectors:
-    """Remove the offset that all vectors share (Mu and Viswanath, "All-but-the-Top", 2018).
+def embedded_once(
+    rows: DataFrame, featurizer: Featurizer, column: str = "embedding"
+) -> tuple[DataFrame, Featurizer]:
+    """Add each row's embedding as ``column``, and give a featurizer that only reads it from there.
 
-    After a single pass, and more so if one recipe is repeated often, that offset outweighs what was
-    learned and makes any two rare words look alike. One or two vectors are left as they are, since
-    centred they would add up to nothing.
+    Passes over a cache of the result neither embed again nor send the vocabulary to the tasks.
+    Other features than word vectors are cheap, and come back unchanged.
     """
-    if len(vectors.words) <= 2:
-        return vectors
-    return WordVectors(vectors.words, vectors.embeddings - np.median(vectors.embeddings, axis=0))
-
-
-def _with_rare_terms(rows: DataFrame, trained: WordVectors) -> WordTable:
-    trained_words = word_table(rows, trained)
-    uses = with_embeddings(rows, trained).select(F.explode("terms").alias("word"), "features")
-    # The trained words are within the broadcast limit, and they include every hot term.
-    rare_uses = uses.join(F.broadcast(trained_words.select("word")), "word", "left_anti")
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("features"))), "float32")
-    rare_words = (
-        rare_uses.groupBy("word")
-        .agg(mean.alias("embedding"), F.count("*").alias("uses"))
-        .where(F.col("uses") >= MIN_ROW_FREQUENCY)
-        .drop("uses")
-    )
-    return WordTable(f"embedded_{uuid.uuid4().hex}", materialize(trained_words.union(rare_words)))
-
-
-def with_embeddings(rows: DataFrame, vectors: WordVectors | WordTable) -> DataFrame:
-    """Add ``features``, each row's embedding as an array of doubles."""
-    if isinstance(vectors, WordTable):
-        return join_embeddings(rows, vectors).withColumn(
-            "features", F.col(vectors.column)["features"]
-        )
+    if featurizer.method != WORD2VEC:
+        return rows, featurizer
+    given = GivenVectors(column, featurizer.width)
+    if isinstance(featurizer, WordTable):
+        joined = rows if featurizer.column in rows.columns else join_embeddings(rows, featurizer)
+        return joined.withColumn(column, F.col(featurizer.column)["features"]), given
 
     @F.arrow_udf("array<double>")
     def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (vectors.vectors(terms).to_arrow() for terms in batches)
+        return (featurizer.vectors(terms).to_arrow() for terms in batches)
 
-    return rows.withColumn("features", embed("terms"))
+    return rows.withColumn(column, embed("terms")), given
 
 
 def join_embeddings(rows: DataFrame, vectors: WordTable) -> DataFrame:
@@ -146,7 +95,7 @@ def join_embeddings(rows: DataFrame, vectors: WordTable) -> DataFrame:
     embedded = F.expr(f"""struct(
         aggregate(
             coalesce(embeddings, array()),
-            array_repeat(0D, {EMBEDDING_WIDTH}),
+            array_repeat(0D, {vectors.width}),
             (sums, embedding) -> zip_with(sums, embedding, (a, b) -> a + b),
             sums -> transform(sums, total -> total / greatest(size(terms), 1))
         ) AS features,
@@ -156,26 +105,38 @@ def join_embeddings(rows: DataFrame, vectors: WordTable) -> DataFrame:
     return joined.select(*rows.columns, embedded.alias(vectors.column))
 
 
+def _best_of_each_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Select, without sorting, each row's highest finite scores; of equal ones, the leftmost."""
+    place = max(scores.shape[1] - count, 0)
+    bar = np.partition(scores, place, axis=1)[:, place, None]
+    above, level = scores > bar, scores == bar
+    room = count - above.sum(axis=1, keepdims=True)
+    return np.nonzero((above | (level & (level.cumsum(axis=1) <= room))) & np.isfinite(scores))
+
+
 def _nearest_in_tile(tile: pa.Table, count: int) -> pa.Table:
-    """Compare one block of words with one block of candidates and keep each word's best."""
+    """Compare two blocks of words, and keep for each word its best ones in the opposite block."""
     tile = tile.sort_by("word")
     words = tile["word"].combine_chunks()
     matrix = np.stack(tile["embedding"].to_numpy()).astype(np.float64)
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    block = tile["block"].to_numpy()
-    asking = np.flatnonzero(block == tile["word_block"].to_numpy())
-    offered = np.flatnonzero(block == tile["candidate_block"].to_numpy())
-    similarity = units[asking] @ units[offered].T
-    rounded = np.where(asking[:, None] == offered, -np.inf, similarity.round(6))
-    best = np.argsort(-rounded, axis=1, kind="stable")[:, :count]
-    rows, places = np.nonzero(np.isfinite(np.take_along_axis(rounded, best, axis=1)))
-    columns = best[rows, places]
+    block, opposite = tile["block"].to_numpy(), tile["opposite"].to_numpy()
+    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+    for side in np.intersect1d(block, opposite):
+        offered, askers = np.flatnonzero(block == side), np.flatnonzero(opposite == side)
+        candidates = units[offered].T
+        for asking in np.split(askers, range(_WORDS_PER_PRODUCT, len(askers), _WORDS_PER_PRODUCT)):
+            similarity = units[asking] @ candidates
+            rounded = np.where(asking[:, None] == offered, -np.inf, similarity.round(6))
+            rows, columns = _best_of_each_row(rounded, count)
+            found.append((asking[rows], offered[columns], similarity[rows, columns]))
+    asking, offered, similarity = map(np.concatenate, zip(*found))
     return pa.table({
-        "model_name": tile["model_name"].take(rows),
-        "word": words.take(asking[rows]),
-        "neighbour": words.take(offered[columns]),
-        "similarity": similarity[rows, columns],
-        "rounded": rounded[rows, columns],
+        "model_name": tile["model_name"].take(asking),
+        "word": words.take(asking),
+        "neighbour": words.take(offered),
+        "similarity": similarity,
+        "rounded": similarity.round(6),
     })
 
 
@@ -184,22 +145,20 @@ def nearest_words(
 ) -> DataFrame:
     """Find each word's ``count`` most similar words within its model, exactly, by cosine.
 
-    A vocabulary is hashed into blocks of bounded size. A task multiplies two blocks and emits only
-    each word's best candidates, so pairs of words never become rows and no word is broadcast.
+    A vocabulary is hashed into blocks of bounded size. Each unordered pair of blocks meets in one
+    task, which emits only each word's best candidates, so pairs of words never become rows.
     Similarities that are equal to six decimals are ranked by the neighbour's spelling.
     """
     directed = words.where("exists(embedding, x -> x != 0)")
     block_counts = directed.groupBy("model_name").agg(
         F.ceil(F.count("*") / words_per_block).alias("blocks")
     )
-    tiles_of_block = """array_distinct(flatten(transform(sequence(0, blocks - 1), other -> array(
-        struct(block AS word_block, other AS candidate_block),
-        struct(other AS word_block, block AS candidate_block)))))"""
     candidates = (
         directed.join(broadcast_if_small(block_counts), "model_name")
         .withColumn("block", F.pmod(F.xxhash64("word"), "blocks"))
-        .selectExpr("model_name", "word", "embedding", "block", f"inline({tiles_of_block})")
-        .groupBy("model_name", "word_block", "candidate_block")
+        .selectExpr("* EXCEPT (blocks)", "explode(sequence(0, blocks - 1)) AS opposite")
+        .withColumn("tile", F.sort_array(F.array("block", "opposite")))
+        .groupBy("model_name", "tile")
         .applyInArrow(
             lambda tile: _nearest_in_tile(tile, count),
             "model_name string, word string, neighbour string, similarity double, rounded double",

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import spaced
 from stockpot.functions.text import normalize_phrases
+from stockpot.models.cleaner import Cleaner
 from stockpot.operators import cleaning
-from stockpot.operators.cleaning import Cleaner
 from stockpot.plans import inputs
 from stockpot.sources.batch_files import parse_files, read_records
 from stockpot.sources.tables import read_spread

@@ -4,66 +4,61 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpot.models.model import ClusterModel
 from stockpot.operators import agreement, profiles, silhouette
 from stockpot.plans import inputs
 
 
-def _recipes_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[ClusterModel]]:
-    return inputs.usable_recipes(spark, data_dir), inputs.saved_models(spark, data_dir)
-
-
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many recipes each cluster holds, largest first."""
-    return profiles.ranked_sizes(*_recipes_and_models(spark, data_dir))
+    return profiles.ranked_sizes(*inputs.recipes_and_models(spark, data_dir))
 
 
 def silhouette_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each model by its mean silhouette under squared Euclidean distance."""
-    return silhouette.model_silhouettes(*_recipes_and_models(spark, data_dir))
+    return silhouette.model_silhouettes(*inputs.recipes_and_models(spark, data_dir))
 
 
 def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which clusters are tight, loose or out of date."""
-    return silhouette.cluster_quality(*_recipes_and_models(spark, data_dir))
+    return silhouette.cluster_quality(*inputs.recipes_and_models(spark, data_dir))
 
 
 def cluster_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the recipes with a negative silhouette, and the cluster that would suit each better."""
-    return silhouette.misfits(*_recipes_and_models(spark, data_dir), "row_id")
+    return silhouette.misfits(*inputs.recipes_and_models(spark, data_dir), "row_id")
 
 
 def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each cluster by its ten most common terms and how typical they are of it."""
-    return profiles.top_terms(*_recipes_and_models(spark, data_dir))
+    return profiles.top_terms(*inputs.recipes_and_models(spark, data_dir))
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each cluster's five most typical and five most outlying recipes."""
-    return profiles.exemplars(*_recipes_and_models(spark, data_dir))
+    return profiles.exemplars(*inputs.recipes_and_models(spark, data_dir))
 
 
 def site_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which kinds of recipe each site publishes, and where it differs from the whole."""
-    return profiles.site_mix(*_recipes_and_models(spark, data_dir))
+    return profiles.site_mix(*inputs.recipes_and_models(spark, data_dir))
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how far recipes lie from their centres, to set thresholds for doubtful answers."""
-    return profiles.distance_quantiles(*_recipes_and_models(spark, data_dir))
+    return profiles.distance_quantiles(*inputs.recipes_and_models(spark, data_dir))
 
 
 def tree_versus_nearest_leaf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the recipes that a bisecting tree sends elsewhere than to the nearest leaf."""
-    return profiles.tree_detours(*_recipes_and_models(spark, data_dir))
+    return profiles.tree_detours(*inputs.recipes_and_models(spark, data_dir))
 
 
 def cluster_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each model's clusters onto the other models', to carry labels over in a switch."""
-    return agreement.overlap(*_recipes_and_models(spark, data_dir))
+    return agreement.overlap(*inputs.recipes_and_models(spark, data_dir))
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by the adjusted Rand index how far each two models agree on grouping the recipes."""
-    recipes, models = _recipes_and_models(spark, data_dir)
+    recipes, models = inputs.recipes_and_models(spark, data_dir)
     return agreement.adjusted_rand(recipes, models, list(combinations(range(len(models)), 2)))

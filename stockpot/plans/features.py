@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.errors import EmptyVocabularyError
 from stockpot.models.featurizers import WORD2VEC
 from stockpot.operators import labelling, profiles, tfidf, vocabulary, word_vectors
 from stockpot.operators.slices import Slices
@@ -50,13 +49,7 @@ def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a 100-wide vector for each term that at least five recipes hold."""
     sentences = materialize(inputs.usable_recipes(spark, data_dir).select("terms"))
-    frequent = vocabulary.term_frequencies(sentences)
-    try:
-        learned = word_vectors.fit_word_vectors(sentences)
-    except EmptyVocabularyError:
-        return frequent.withColumn("embedding", F.lit(None).cast("array<float>"))
-    embeddings = word_vectors.word_table(sentences, learned).withColumnRenamed("word", "term")
-    return frequent.join(embeddings, "term")
+    return word_vectors.learn_word_table(sentences).withColumnRenamed("word", "term")
 
 
 def recipe_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +74,4 @@ def slice_vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_coverage_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per saved model and site how much ingredient text the model cannot see."""
-    recipes = inputs.usable_recipes(spark, data_dir)
-    return profiles.coverage_by_site(recipes, inputs.saved_models(spark, data_dir))
+    return profiles.coverage_by_site(*inputs.recipes_and_models(spark, data_dir))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpot.models.catalog import ModelTables
+from stockpot.models.cleaner import Cleaner
 from stockpot.models.featurizers import WORD2VEC
 from stockpot.models.model import ClusterModel
-from stockpot.operators.cleaning import Cleaner
 from stockpot.sources.tables import read_spread, read_table
 from stockpot.sources.topic import RECIPE_TOPIC
 
@@ -32,8 +32,15 @@ def model_tables(spark: SparkSession, data_dir: str) -> ModelTables:
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> list[ClusterModel]:
-    """The saved models that can be loaded, in name order."""
-    return model_tables(spark, data_dir).load()
+    """The saved models that can be loaded, in name order, with the ``stop_words`` table's list."""
+    return model_tables(spark, data_dir).load(cleaner(spark, data_dir))
+
+
+def recipes_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[ClusterModel]]:
+    """The usable recipes and the saved models, which share one cleaner."""
+    shared = cleaner(spark, data_dir)
+    recipes = shared.usable(read_spread(spark, data_dir, "recipes"))
+    return recipes, model_tables(spark, data_dir).load(shared)
 
 
 def word2vec_models(spark: SparkSession, data_dir: str) -> list[ClusterModel]:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockpot.models.cleaner import Cleaner
 from stockpot.operators import requests
-from stockpot.operators.cleaning import Cleaner
 from stockpot.operators.labelling import label
 from stockpot.plans import inputs
 from stockpot.sources.tables import read_spread
@@ -20,8 +20,7 @@ def model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each usable recipe its cluster and squared distance under every saved model."""
-    recipes = inputs.usable_recipes(spark, data_dir)
-    return label(recipes, inputs.saved_models(spark, data_dir), ["row_id"])
+    return label(*inputs.recipes_and_models(spark, data_dir), ["row_id"])
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +40,15 @@ def clean_request_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with the saved model that it names, or say why that is not possible."""
-    models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
-    answers = requests.answer(_request_log(spark, data_dir), models, cleaner)
+    models = inputs.saved_models(spark, data_dir)
+    answers = requests.answer(_request_log(spark, data_dir), models)
     return answers.drop("received_at").distinct()
 
 
 def score_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each prediction by every stage from the request's text to its cluster."""
-    models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
-    return requests.trace(_request_log(spark, data_dir), models, cleaner)
+    models = inputs.saved_models(spark, data_dir)
+    return requests.trace(_request_log(spark, data_dir), models)
 
 
 def request_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +59,11 @@ def request_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the terms that callers send but the model does not know: a sign to retrain."""
-    models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
-    return requests.unknown_terms(_request_log(spark, data_dir), models, cleaner)
+    models = inputs.saved_models(spark, data_dir)
+    return requests.unknown_terms(_request_log(spark, data_dir), models)
 
 
 def request_cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by week how far the clusters that callers ask about are from the collection's mix."""
-    models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
-    recipes = cleaner.usable(read_spread(spark, data_dir, "recipes"))
-    return requests.weekly_drift(_request_log(spark, data_dir), recipes, models, cleaner)
+    recipes, models = inputs.recipes_and_models(spark, data_dir)
+    return requests.weekly_drift(_request_log(spark, data_dir), recipes, models)

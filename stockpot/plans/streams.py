@@ -4,11 +4,13 @@ Each table is replayed in instalments. The job stops after every instalment and
 stored progress for the next, as it would when a scheduler runs it.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import spaced
-from stockpot.functions.file_names import base_name
+from stockpot.functions.file_names import base_name, parse_batch_file_name
 from stockpot.plans import inputs
 from stockpot.runtime.storage import scratch_folder
 from stockpot.sources.tables import read_spread, read_table
@@ -20,7 +22,7 @@ from stockpot.streaming.job import StreamJob
 from stockpot.streaming.loader import TrainingTableLoader
 from stockpot.streaming.monitors import IdfTracker, ThroughputMonitor
 from stockpot.streaming.releases import Retrainer, SwitchingAnswerer
-from stockpot.streaming.replay import replay_topic, replay_unordered
+from stockpot.streaming.replay import replay_by_time, replay_topic, replay_unordered
 
 
 def _feed_topic(job: StreamJob, data_dir: str) -> None:
@@ -67,8 +69,8 @@ def stream_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer scoring requests as they arrive, each exactly once."""
-    models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
-    job = scoring.RequestAnswerer(spark, scratch_folder(spark, "answerer"), models, cleaner)
+    models = inputs.saved_models(spark, data_dir)
+    job = scoring.RequestAnswerer(spark, scratch_folder(spark, "answerer"), models)
     for requests in replay_unordered(read_spread(spark, data_dir, "api_requests"), "request_id"):
         job.catch_up(requests)
     return job.answers.read()
@@ -76,32 +78,32 @@ def stream_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label recipes under every saved model as they arrive, without waiting for batch files."""
-    models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
-    job = scoring.TopicLabeller(spark, scratch_folder(spark, "labeller"), models, cleaner)
+    models = inputs.saved_models(spark, data_dir)
+    job = scoring.TopicLabeller(spark, scratch_folder(spark, "labeller"), models)
     _feed_topic(job, data_dir)
     return job.labels.read()
 
 
 def stream_cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts of the arriving recipes per saved model and cluster."""
-    models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
-    job = scoring.ClusterCounter(spark, scratch_folder(spark, "counter"), models, cleaner)
+    models = inputs.saved_models(spark, data_dir)
+    job = scoring.ClusterCounter(spark, scratch_folder(spark, "counter"), models)
     _feed_topic(job, data_dir)
     return job.counts.read()
 
 
 def stream_upsert_recipe_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current cluster per saved model and link while recipes are resent or revised."""
-    models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
-    job = scoring.LinkClusterKeeper(spark, scratch_folder(spark, "links"), models, cleaner)
+    models = inputs.saved_models(spark, data_dir)
+    job = scoring.LinkClusterKeeper(spark, scratch_folder(spark, "links"), models)
     _feed_topic(job, data_dir)
     return job.current.read()
 
 
 def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the saved k-means centres along with the arriving recipes, and show where they end."""
-    models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
-    job = CentreUpdater(spark, scratch_folder(spark, "centres"), models, cleaner)
+    models = inputs.saved_models(spark, data_dir)
+    job = CentreUpdater(spark, scratch_folder(spark, "centres"), models)
     _feed_topic(job, data_dir)
     return job.centres()
 
@@ -109,18 +111,23 @@ def stream_update_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retrain_and_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain as batch files pile up, and answer each request with the newest model at its time.
 
-    Requests arrive before, between and after the two instalments of files. The first are answered
-    by the saved models, the later ones by each retraining in turn, as ``model_release`` shows.
+    Both tables are replayed by time. Retraining is considered once half of the files have closed,
+    and again after the last. Earlier requests are answered by the saved models and later ones by
+    each ``model_release`` in turn, so no answer comes from a file that closed after its request.
     """
-    models, cleaner = inputs.saved_models(spark, data_dir), inputs.cleaner(spark, data_dir)
+    files, cleaner = read_spread(spark, data_dir, "batch_files"), inputs.cleaner(spark, data_dir)
     specs = read_table(spark, data_dir, "model_specs")
     retrainer = Retrainer(spark, scratch_folder(spark, "retrainer"), specs, cleaner)
-    answerer = SwitchingAnswerer(
-        spark, scratch_folder(spark, "answerer"), retrainer.releases, cleaner, models
-    )
-    requests = replay_unordered(read_spread(spark, data_dir, "api_requests"), "request_id", 3)
+    models = inputs.model_tables(spark, data_dir).load(cleaner)
+    answerer = SwitchingAnswerer(spark, scratch_folder(spark, "switch"), retrainer.releases, models)
+
+    closed_at = parse_batch_file_name(F.col("file_name"))["closed_at"]
+    found = files.agg(F.percentile_approx(closed_at, 0.5), F.max(closed_at)).first()
+    stops = [stop or datetime.max for stop in found]
+    log = read_spread(spark, data_dir, "api_requests")
+    requests = replay_by_time(log, F.col("received_at"), stops)
     answerer.catch_up(next(requests))
-    for files in replay_unordered(read_spread(spark, data_dir, "batch_files"), "file_name", 2):
-        retrainer.catch_up(files)
+    for arrived in replay_by_time(files, closed_at, stops[:1]):
+        retrainer.catch_up(arrived)
         answerer.catch_up(next(requests))
     return answerer.answers.read()

@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from stockpot.models.model import ClusterModel
-from stockpot.operators.cleaning import Cleaner
 from stockpot.operators.cluster_sums import ClusterSums, sum_clusters
+from stockpot.operators.labelling import by_cleaner
 from stockpot.operators.refinement import centre_shifts, flat_models, moved_towards
 from stockpot.runtime.execution import local_table
 from stockpot.streaming.job import StreamJob
-from stockpot.streaming.repeats import arriving_recipes
+from stockpot.streaming.repeats import arriving_texts
 from stockpot.streaming.tables import AppendTable
 
 _CENTRE_SCHEMA = (
@@ -68,25 +68,25 @@ class CentreUpdater(StreamJob):
         spark: SparkSession,
         folder: str,
         models: Sequence[ClusterModel],
-        cleaner: Cleaner,
         saved_weight: float = 100.0,
         decay: float = 1.0,
     ):
         super().__init__(spark, folder)
         self.saved_models = flat_models(models)
-        self.cleaner = cleaner
         self.saved_weight = saved_weight
         self.decay = decay
         self.history = AppendTable(spark, f"{folder}/centres", _CENTRE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Keep each usable message once."""
-        return arriving_recipes(stream, self.cleaner)
+        """Keep each message with ingredient text once."""
+        return arriving_texts(stream)
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Take one step from the centres that the previous delivery left."""
         before = self._restore(self.history.read_before(delivery))
-        sums = sum_clusters(rows, [model.current for model in before])
+        sums = {}
+        for cleaner, models in by_cleaner([model.current for model in before]).items():
+            sums |= sum_clusters(cleaner.usable(rows), models)
         after = [model.after(sums[model.saved.name], self.decay) for model in before]
         centres = [row for model in after for row in model.rows()]
         self.history.append(local_table(self.spark, centres, _CENTRE_SCHEMA).coalesce(1), delivery)

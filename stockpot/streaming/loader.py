@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpot.operators.cleaning import Cleaner
+from stockpot.models.cleaner import Cleaner
 from stockpot.sources.batch_files import broken_files, explode_records, parse_files
 from stockpot.streaming.job import StreamJob
 from stockpot.streaming.tables import AppendTable
@@ -13,7 +13,7 @@ _FIELDS = ("title", "ner")
 class TrainingTableLoader(StreamJob):
     """Appends the usable records of each new file to ``records``, and names the ``broken`` files.
 
-    The stream has one row of ``(file_name, content)`` per file, as from ``files.watch_files``.
+    The stream has one row of ``(file_name, content)`` per file, as from a ``FolderWatch``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cleaner: Cleaner = Cleaner()):

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import minute_start
-from stockpot.operators.cleaning import Cleaner
+from stockpot.models.cleaner import Cleaner
 from stockpot.operators.tfidf import bucket_frequencies, with_idf
 from stockpot.sources.topic import MESSAGE_KEY, decode
 from stockpot.streaming.job import StreamJob
-from stockpot.streaming.repeats import arriving_recipes, drop_repeats
+from stockpot.streaming.repeats import arriving_texts, drop_repeats
 from stockpot.streaming.tables import MergeTable, aggregated_by
 
 
@@ -62,12 +62,12 @@ class IdfTracker(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Keep each usable message once."""
-        return arriving_recipes(stream, self.cleaner)
+        """Keep each message with ingredient text once."""
+        return arriving_texts(stream)
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Add the delivery's counts to the stored ones."""
-        self.frequencies.merge(bucket_frequencies(rows), delivery)
+        self.frequencies.merge(bucket_frequencies(self.cleaner.usable(rows)), delivery)
 
     def weights(self) -> DataFrame:
         """Return ``bucket``, ``doc_freq`` and ``idf`` as of the last delivery."""

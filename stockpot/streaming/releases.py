@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from stockpot.functions.columns import lookup
 from stockpot.functions.file_names import by_closing_time
 from stockpot.jobs.training import train_specs, training_report
+from stockpot.models.cleaner import Cleaner
 from stockpot.models.folder import ModelFolder, read_models
 from stockpot.models.model import ClusterModel
-from stockpot.operators.cleaning import Cleaner
 from stockpot.operators.requests import ANSWER_SCHEMA, REQUEST_KEY, answer
 from stockpot.operators.slices import Slices
 from stockpot.runtime import storage
@@ -87,7 +87,7 @@ class Retrainer(StreamJob):
         slices = Slices.of(self._files.read(), by_closing_time(F.col("file_name")))
         records = self._records.read().withColumn("first_slice", slices.first_slice())
         draft = self.releases.draft()
-        report = training_report(self.spark, train_specs(records, self.specs, draft))
+        report = training_report(self.spark, train_specs(records, self.specs, draft, self.cleaner))
         storage.commit_table(report.coalesce(1), f"{draft.path}/report")
         self.releases.publish(draft, delivery)
 
@@ -110,12 +110,10 @@ class SwitchingAnswerer(StreamJob):
         spark: SparkSession,
         folder: str,
         releases: ModelReleases,
-        cleaner: Cleaner,
         initial_models: Sequence[ClusterModel] = (),
     ):
         super().__init__(spark, folder)
         self.releases = releases
-        self.cleaner = cleaner
         self.answers = AppendTable(
             spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, model_release int"
         )
@@ -131,7 +129,7 @@ class SwitchingAnswerer(StreamJob):
         unseen = [number for number in self.releases.numbers() if number > self._last_seen]
         self._serving |= self.releases.newest(unseen)
         self._last_seen = max(unseen, default=self._last_seen)
-        answers = answer(rows, [model for _, model in self._serving.values()], self.cleaner)
+        answers = answer(rows, [model for _, model in self._serving.values()])
         release_of = {name: number for name, (number, _) in self._serving.items()}
         release = lookup(F.col("model_used"), release_of, "int")
         self.answers.append(answers.withColumn("model_release", release), delivery)

@@ -6,7 +6,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.operators.cleaning import Cleaner
 from stockpot.sources.topic import MESSAGE_KEY, decode
 
 
@@ -25,7 +24,7 @@ def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return thinned.dropDuplicates(list(key))
 
 
-def arriving_recipes(messages: DataFrame, cleaner: Cleaner, *keep: str) -> DataFrame:
-    """Reduce a topic stream to the key, ``terms`` and ``keep`` of each usable message, once."""
-    recipes = cleaner.usable(decode(messages, ["ner"]))
-    return drop_repeats(recipes.select(*MESSAGE_KEY, "terms", *keep), MESSAGE_KEY)
+def arriving_texts(messages: DataFrame, *keep: str) -> DataFrame:
+    """Reduce a topic stream to the key, ``ner`` and ``keep`` of each message with a text, once."""
+    recipes = decode(messages, ["ner"]).where("ner IS NOT NULL")
+    return drop_repeats(recipes.select(*MESSAGE_KEY, "ner", *keep), MESSAGE_KEY)

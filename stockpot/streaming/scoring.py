@@ -6,24 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.models.model import ClusterModel
-from stockpot.operators.cleaning import Cleaner
-from stockpot.operators.labelling import label
+from stockpot.operators.labelling import label_text
 from stockpot.operators.requests import ANSWER_SCHEMA, REQUEST_KEY, answer
 from stockpot.sources.topic import MESSAGE_KEY, decode, is_good
 from stockpot.streaming.job import StreamJob
-from stockpot.streaming.repeats import arriving_recipes, drop_repeats
+from stockpot.streaming.repeats import arriving_texts, drop_repeats
 from stockpot.streaming.tables import AppendTable, MergeTable, aggregated_by
 
 
 class ScoringJob(StreamJob):
-    """A job that applies models, which stay the same for as long as it runs."""
+    """A job that applies models, each with its own cleaner. They stay the same while it runs."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, models: Sequence[ClusterModel], cleaner: Cleaner
-    ):
+    def __init__(self, spark: SparkSession, folder: str, models: Sequence[ClusterModel]):
         super().__init__(spark, folder)
         self.models = models
-        self.cleaner = cleaner
 
 
 class RequestAnswerer(ScoringJob):
@@ -40,7 +36,7 @@ class RequestAnswerer(ScoringJob):
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Append the answers."""
-        self.answers.append(answer(rows, self.models, self.cleaner), delivery)
+        self.answers.append(answer(rows, self.models), delivery)
 
 
 class TopicLabeller(ScoringJob):
@@ -69,7 +65,7 @@ class TopicLabeller(ScoringJob):
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Append the labels and the bad messages."""
-        labels = label(self.cleaner.usable(rows), self.models, [*MESSAGE_KEY, "link"])
+        labels = label_text(rows, self.models, [*MESSAGE_KEY, "link"])
         self.labels.append(labels, delivery)
         self.rejected.append(rows.where(~is_good()), delivery)
 
@@ -85,12 +81,12 @@ class ClusterCounter(ScoringJob):
         return MergeTable(self.spark, f"{self.folder}/counts", schema, add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Keep each usable message once."""
-        return arriving_recipes(stream, self.cleaner, "sent_at")
+        """Keep each message with ingredient text once."""
+        return arriving_texts(stream, "sent_at")
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Add each message to the day on which it was sent, however late it comes."""
-        labels = label(rows, self.models, ["sent_at"])
+        labels = label_text(rows, self.models, ["sent_at"])
         ones = labels.selectExpr("*", "date(sent_at) AS day", "1L AS recipe_count")
         self.counts.merge(ones, delivery)
 
@@ -108,13 +104,14 @@ class LinkClusterKeeper(ScoringJob):
         return MergeTable(self.spark, f"{self.folder}/current", schema, _latest_per_link)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Keep the usable messages with a link. A repeat cannot win twice, so no state is kept."""
+        """Keep the messages with a link. A repeat cannot win twice, so no state is kept."""
         linked = decode(stream, ["link", "ner"]).where("link != ''")
-        return self.cleaner.usable(linked).select(*MESSAGE_KEY, "sent_at", "link", "terms")
+        return linked.select(*MESSAGE_KEY, "sent_at", "link", "ner")
 
     def process(self, rows: DataFrame, delivery: int) -> None:
         """Insert new links and update known ones."""
-        self.current.merge(label(rows, self.models, [*MESSAGE_KEY, "sent_at", "link"]), delivery)
+        labels = label_text(rows, self.models, [*MESSAGE_KEY, "sent_at", "link"])
+        self.current.merge(labels, delivery)
 
 
 def _latest_per_link(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,14 @@ import numpy as np
 from pyspark.ml.feature import HashingTF
 
 
-def tfidf_matrix(term_lists: list[list[str]], fitted_on: np.ndarray | None = None) -> np.ndarray:
+def tfidf_matrix(
+    term_lists: list[list[str]],
+    fitted_on: np.ndarray | None = None,
+    buckets: int = 8000,
+    min_rows: int = 5,
+) -> np.ndarray:
     """TF-IDF vectors over the buckets in use, weighted by all rows or by the masked ones."""
-    hashing = HashingTF(numFeatures=8000)
+    hashing = HashingTF(numFeatures=buckets)
     bucket_of = {term: hashing.indexOf(term) for term in set().union(*term_lists)}
     column_of = {bucket: n for n, bucket in enumerate(set(bucket_of.values()))}
     counts = np.zeros((len(term_lists), len(column_of)))
@@ -17,7 +22,7 @@ def tfidf_matrix(term_lists: list[list[str]], fitted_on: np.ndarray | None = Non
             counts[row, column_of[bucket_of[term]]] += 1
     training = counts if fitted_on is None else counts[fitted_on]
     holders = (training > 0).sum(axis=0)
-    return counts * np.where(holders >= 5, np.log((len(training) + 1) / (holders + 1)), 0)
+    return counts * np.where(holders >= min_rows, np.log((len(training) + 1) / (holders + 1)), 0)
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:

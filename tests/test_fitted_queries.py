@@ -1,5 +1,6 @@
 """Queries whose clusters depend on a random start, checked against NumPy by their properties."""
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from stockpot.errors import NoInputError
 from stockpot.plans import experiments, features, training
 from stockpot.plans.registry import named_queries
+from stockpot.sources.batch_files import RECORD_KEY
 from tests import brute_force
 from tests.comparing import assert_same_rows, expected_rows, loadable_models, rows_of
 
@@ -173,9 +175,36 @@ def test_word_vectors_reflect_use(spark, awkward_dir, recipe_terms):
     vectors = column(rows, "embedding")
     assert vectors.shape[1] == 100 and np.isfinite(vectors).all() and vectors.any(axis=1).all()
     holds = np.array([np.isin(column(rows, "term"), own) for own in recipe_terms.values()], float)
-    units, pairs = vectors / np.linalg.norm(vectors, axis=1)[:, None], np.triu_indices(len(rows), 1)
-    cosines, together = (units @ units.T)[pairs], (holds.T @ holds)[pairs] >= 5
-    assert cosines[together].mean() > cosines[~together].mean()
+    pairs = np.triu_indices(len(rows), 1)
+    for points in (vectors, vectors - vectors.mean(axis=0)):
+        units = points / np.linalg.norm(points, axis=1)[:, None]
+        cosines, together = (units @ units.T)[pairs], (holds.T @ holds)[pairs] >= 5
+        assert cosines[together].mean() > cosines[~together].mean()
+
+
+def test_self_contained_models(spark, awkward_dir, slice_terms):
+    result, key = rows_of(training.train_self_contained_models(spark, awkward_dir)), RECORD_KEY
+    hashed, embedded = (
+        [row for row in result if row["feature_method"] == kind] for kind in ("tfidf", "word2vec")
+    )
+    terms = [sorted(set(own) - {"salt", "water"}) for own in slice_terms[2].values()]
+    hashed = aligned(hashed, slice_terms[2], *key)
+    assert [row["terms"].split() for row in hashed] == terms
+    weights = brute_force.tfidf_matrix(terms, buckets=4096, min_rows=3)
+    for row, own in zip(hashed, weights):
+        assert sorted(row["feature_values"]) == pytest.approx(sorted(own[own != 0]))
+
+    holders = Counter(term for row in embedded for term in row["terms"].split())
+    assert not holders.keys() & {"sugar", "oil", "cups"} and {"salt", "any"} <= holders.keys()
+    for row in embedded:
+        assert row["known_terms"] == sum(holders[term] >= 2 for term in row["terms"].split())
+        assert bool(row["feature_values"]) == bool(row["known_terms"])
+    for rows, width in ((hashed, 4096), (embedded, 64)):
+        points = np.zeros((len(rows), width))
+        for point, row in zip(points, rows):
+            point[row["feature_positions"]] = row["feature_values"]
+        assert set(column(rows, "feature_width")) == {width}
+        assert_good_clusters(points, rows)
 
 
 def _saved_features(data_dir: str, model: dict, row_ids: list[int]) -> np.ndarray:

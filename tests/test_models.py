@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -13,18 +14,22 @@ from pyspark.sql import functions as F
 
 from stockpot.cli import main
 from stockpot.errors import ConfigurationError, ModelUnavailableError, TooLargeError
+from stockpot.models import centres
 from stockpot.models.centres import Centres
+from stockpot.models.cleaner import Cleaner
 from stockpot.models.featurizers import GivenVectors, TfIdf, WordTable
 from stockpot.models.folder import ModelFolder
-from stockpot.models.importing import import_model
+from stockpot.models.importing import import_model, import_tables
 from stockpot.models.model import BISECTING, KMEANS, NAME_PREFIX, ClusterModel
 from stockpot.operators import silhouette, tfidf, vocabulary, word_vectors
 from stockpot.operators.bisecting import grow_tree
-from stockpot.operators.cleaning import Cleaner
-from stockpot.operators.cluster_sums import sum_batch, sum_clusters
-from stockpot.operators.clustering import Fit, fit_models
-from stockpot.operators.labelling import count_known_terms, label, model_inputs
+from stockpot.operators.cluster_sums import sum_clusters
+from stockpot.operators.clustering import Fit, evened_out, fit_models
+from stockpot.operators.labelling import count_known_terms, label, label_text
+from stockpot.operators.requests import answer
+from stockpot.operators.skip_gram import SkipGram
 from stockpot.plans import inputs
+from stockpot.runtime import storage
 from stockpot.runtime.execution import local_table
 from stockpot.sources.tables import read_table
 from tests import brute_force
@@ -62,23 +67,50 @@ def test_weights_and_silhouette_equal_those_of_spark_ml(spark, awkward_dir):
     assert silhouette.evaluate(rows, models)["m"].silhouette == pytest.approx(wanted)
 
 
-@pytest.mark.parametrize(
-    ("clusterer", "embedded"), [(KMeans, False), (BisectingKMeans, False), (KMeans, True)]
-)
-def test_an_imported_model_predicts_as_spark_ml(spark, awkward_dir, tmp_path, clusterer, embedded):
-    rows = Cleaner.english().clean(read_table(spark, awkward_dir, "recipes"))
+@pytest.mark.parametrize(("clusterer", "embedded", "width", "stop_list"), [
+    (KMeans, False, 8000, {}),
+    (BisectingKMeans, False, 512, {"stopWords": ["Salt", "sugar"]}),
+    (KMeans, True, 24, {"stopWords": ["Salt", "sugar"], "caseSensitive": True}),
+])
+def test_an_imported_model_predicts_as_spark_ml(
+    spark, awkward_dir, tmp_path, clusterer, embedded, width, stop_list
+):
+    recipes = read_table(spark, awkward_dir, "recipes")
+    rows = Cleaner().usable(recipes)
     hashing = [
-        HashingTF(inputCol="kept", outputCol="counts", numFeatures=8000),
+        HashingTF(inputCol="kept", outputCol="counts", numFeatures=width),
         IDF(inputCol="counts", outputCol="features", minDocFreq=5),
     ]
-    features = [Word2Vec(inputCol="kept", outputCol="features")] if embedded else hashing
-    stages = [StopWordsRemover(inputCol="tokens", outputCol="kept"), *features, clusterer(k=6)]
+    embedding = [Word2Vec(inputCol="kept", outputCol="features", vectorSize=width)]
+    remover = StopWordsRemover(inputCol="tokens", outputCol="kept", **stop_list)
+    stages = [remover, *(embedding if embedded else hashing), clusterer(k=6)]
     theirs, path = Pipeline(stages=stages).fit(rows), str(tmp_path / "saved")
     theirs.save(path)
     assert main(["import-model", path, str(tmp_path / "models"), "old"]) == 0
-    ours = label(rows, ModelFolder(spark, str(tmp_path / "models")).tables().load(), ["row_id"])
-    wanted = dict(theirs.transform(rows).select("row_id", "prediction").collect())
-    assert dict(ours.select("row_id", "cluster").collect()) == wanted
+    (model,) = ModelFolder(spark, str(tmp_path / "models")).tables().load()
+    ours = label_text(recipes, [model], ["row_id", "terms"]).select("row_id", "terms", "cluster")
+    wanted = theirs.transform(rows).select("row_id", "kept", "prediction")
+    assert sorted(ours.collect()) == sorted(wanted.collect())
+    wordless = Cleaner().clean(recipes).where("size(tokens) = 0")
+    assert label(wordless, [model]).first().cluster == theirs.transform(wordless).first().prediction
+
+
+def test_models_of_unequal_widths_cannot_be_imported(spark, sample_dir, tmp_path):
+    rows = local_table(spark, [(["salt"],), (["rye"],)], "terms array<string>")
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=16)
+    stages = [hashing, IDF(inputCol="counts", outputCol="features"), KMeans()]
+    _, weights, clusterer = Pipeline(stages=stages).fit(rows).stages
+    PipelineModel([hashing.setNumFeatures(32), weights, clusterer]).save(str(tmp_path / "saved"))
+    with pytest.raises(ModelUnavailableError, match="16 weights for 32 buckets"):
+        import_model(spark, str(tmp_path / "saved"), "m")
+
+    saved = inputs.model_tables(spark, sample_dir)
+    name = saved.loadable_names("tfidf")[0]
+    entry = saved.entries.where(f"model_name = '{name}'").withColumn("stop_words", F.lit(["Oil"]))
+    (model,) = import_tables(entry, saved.centres, saved.words)
+    assert model.cleaner == Cleaner(frozenset({"Oil"}))
+    with pytest.raises(ModelUnavailableError, match=name):
+        import_tables(entry.withColumn("idf", F.slice("idf", 1, 99)), saved.centres, saved.words)
 
 
 def test_other_models_cannot_be_imported(spark, tmp_path):
@@ -119,14 +151,36 @@ def test_few_distinct_points_give_few_clusters(spark, algo, distinct):
 
 
 @pytest.mark.parametrize("method", ["tfidf", "word2vec"])
-def test_a_tree_grows_without_any_seed_rows(spark, sample_dir, method):
-    model = next(m for m in inputs.saved_models(spark, sample_dir) if m.featurizer.method == method)
-    rows = model_inputs(inputs.usable_recipes(spark, sample_dir), [model])
-    everything, nothing = (
-        model.featurizer.vectors(part.toArrow()[0].combine_chunks())
-        for part in (rows, rows.sample(0.0))
-    )
-    assert len(grow_tree(lambda tree: sum_batch(tree, everything), nothing, 7, 1, 20).leaves) == 7
+def test_a_tree_grows_on_either_kind_of_features(spark, sample_dir, method):
+    rows, models = inputs.recipes_and_models(spark, sample_dir)
+    featurizer = next(model.featurizer for model in models if model.featurizer.method == method)
+    (tree,) = fit_models(rows, rows.count(), featurizer, [Fit("m", 7)], BISECTING)
+    assert len(tree.centres.leaves) == 7
+
+
+@pytest.mark.parametrize(("spread", "settles"), [(0.5, True), (0.97, False)])
+def test_a_split_runs_on_all_rows_until_still_or_for_twenty_passes(spark, spread, settles):
+    points = np.random.default_rng(4).normal(0, [1, spread], (3000, 2))
+    rows, passes = points_table(spark, points).coalesce(1), []
+
+    def sum_up(tree):
+        model = ClusterModel("m", GivenVectors("point", 2), tree)
+        passes.append(sum_clusters(rows, [model], few_tasks=True)["m"])
+        return passes[-1]
+
+    tree = grow_tree(sum_up, 2, 2, 1, 20)
+    assert {sums.counts.sum() for sums in passes} == {3000}
+    # The first pass only measures the root.
+    assert len(passes) < 21 if settles else len(passes) == 21
+    last_moves = (passes[-1].means() - tree.matrix)[tree.leaves]
+    assert (np.abs(last_moves).max() < 1e-9) == settles
+
+
+def test_the_tasks_of_a_fit_follow_the_rows_or_the_setting(spark):
+    def tasks(*arguments) -> int:
+        return evened_out(spark.range(1), *arguments).rdd.getNumPartitions()
+
+    assert [tasks(10), tasks(100_000), tasks(10**7), tasks(10**7, 3)] == [1, 8, 20, 3]
 
 
 def test_silhouette_by_hand_and_by_all_pairs(spark):
@@ -160,16 +214,39 @@ def test_labels_do_not_depend_on_how_rows_are_batched(spark, awkward_dir):
 def test_vocabularies_beyond_the_broadcast_limit_are_joined(spark, awkward_dir):
     rows = inputs.usable_recipes(spark, awkward_dir)
     tables = inputs.model_tables(spark, awkward_dir)
-    joined, fetched = tables.load(max_broadcast_words=100), tables.load()
+    joined, fetched = tables.load(max_broadcast_values=10_000), tables.load()
     assert sum(isinstance(model.featurizer, WordTable) for model in joined) == 2
     for measure in (label, count_known_terms):
         found, wanted = (rows_of(measure(rows, models, ["row_id"])) for models in (joined, fetched))
         assert_same_rows(found, wanted)
 
 
-def test_a_vocabulary_beyond_the_training_limit_is_still_whole(spark, sample_dir, tmp_path):
+def test_every_frequent_term_is_learned_alike_whatever_the_broadcast_limit(spark):
+    sentences = [(["aaa", "bbb", "ccc"],)] * 30 + [(["xxx", "yyy"],)] * 6 + [(["rare", "xxx"],)] * 4
+    rows = local_table(spark, sentences, "terms array<string>")
+    joined = dict(word_vectors.fit_word_vectors(rows, max_broadcast_values=300).words.collect())
+    sent = word_vectors.fit_word_vectors(rows.repartition(3))
+    assert joined == dict(zip(sent.words.to_pylist(), sent.embeddings.tolist()))
+    unmoved = word_vectors.learn_word_table(rows, settings=SkipGram(step=0.0))
+    start = dict(unmoved.select("word", "embedding").collect())
+    assert sorted(joined) == ["aaa", "bbb", "ccc", "xxx", "yyy"]
+    assert np.dot(joined["xxx"], joined["yyy"]) > np.dot(start["xxx"], start["yyy"]) + 0.01
+
+
+@pytest.mark.parametrize("uses_per_shard", [10**6, 1500])
+def test_terms_that_share_recipes_end_up_closest(spark, uses_per_shard):
+    generator = np.random.default_rng(5)
+    kitchens = [[f"{kitchen}{n}" for n in range(12)] for kitchen in "abcd"]
+    sentences = [(sorted(generator.choice(kitchens[n % 4], 5, False)),) for n in range(4000)]
+    rows = local_table(spark, sentences + sentences[:1] * 2000, "terms array<string>")
+    learned = word_vectors.learn_word_table(rows, settings=SkipGram(uses_per_shard=uses_per_shard))
+    nearest = word_vectors.nearest_words(learned.withColumn("model_name", F.lit("m")), 1).collect()
+    assert len(nearest) == 48 and all(row.word[0] == row.neighbour[0] for row in nearest)
+
+
+def test_a_vocabulary_beyond_the_broadcast_limit_is_still_whole(spark, sample_dir, tmp_path):
     rows = inputs.usable_recipes(spark, sample_dir).select("row_id", "terms")
-    vectors = word_vectors.fit_word_vectors(rows, max_trained_words=100)
+    vectors = word_vectors.fit_word_vectors(rows, max_broadcast_values=10_000)
     embeddings = dict(vectors.words.collect())
     assert sorted(embeddings) == sorted(r.term for r in vocabulary.term_frequencies(rows).collect())
     assert all(len(embedding) == 100 and any(embedding) for embedding in embeddings.values())
@@ -223,3 +300,51 @@ def test_missing_and_broken_models(spark, sample_dir, tmp_path):
     for model_id, problem in [("garbled", "is broken"), ("empty", "is broken"), ("x", "no model")]:
         with pytest.raises(ModelUnavailableError, match=problem):
             folder.load(NAME_PREFIX + model_id)
+
+
+def test_models_that_are_too_large_for_one_pass_take_several(spark, sample_dir, monkeypatch):
+    requests = read_table(spark, sample_dir, "api_requests")
+
+    def results() -> list[list[dict]]:
+        rows, models = inputs.recipes_and_models(spark, sample_dir)
+        scores = silhouette.model_silhouettes(rows, models)
+        return [*map(rows_of, (label(rows, models, ["row_id"]), answer(requests, models), scores))]
+
+    together = results()
+    monkeypatch.setattr(centres, "MAX_GROUP_VALUES", 100_000)
+    assert centres.bounded_groups([1, 200_000, 5, 6], int) == [[1], [200_000], [5, 6]]
+    for found, wanted in zip(results(), together):
+        assert_same_rows(found, wanted)
+
+
+def test_a_failed_save_leaves_the_earlier_model(spark, sample_dir, tmp_path, monkeypatch):
+    folder, model = ModelFolder(spark, str(tmp_path)), inputs.saved_models(spark, sample_dir)[0]
+    folder.save(model)
+    # Both failures are made up for the test.
+    failing = "cast(raise_error('disk full') AS array<float>) AS embedding"
+    words = spark.range(1).selectExpr("'salt' AS word", failing)
+    with pytest.raises(PySparkException, match="disk full"):
+        folder.save(replace(model, k=99, featurizer=WordTable.of(words, 100)))
+    move = storage.move
+
+    def refuse_new_tables(session, source, target):
+        if "_staging" in source:
+            raise OSError("no rename")
+        move(session, source, target)
+
+    monkeypatch.setattr(storage, "move", refuse_new_tables)
+    with pytest.raises(OSError, match="no rename"):
+        folder.save(replace(model, k=99))
+    assert folder.load(model.name).k == model.k
+    assert not list(tmp_path.glob("_staging*"))
+
+
+def test_a_model_with_one_damaged_part_does_not_load(spark, sample_dir, tmp_path):
+    model = inputs.model_tables(spark, sample_dir).load(max_broadcast_values=0)[0]
+    folder, words = ModelFolder(spark, str(tmp_path)), model.featurizer.words.repartition(3)
+    folder.save(replace(model, featurizer=WordTable.of(words, 100)))
+    assert len(folder.load(model.name).featurizer.words) == words.count()
+    # The damage is made up for the test.
+    max((tmp_path / model.name).glob("part-*")).write_text("not Parquet at all")
+    with pytest.raises(ModelUnavailableError, match="is broken"):
+        folder.load(model.name)

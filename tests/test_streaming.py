@@ -4,23 +4,25 @@ import json
 import time
 from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stockpot.jobs.transfer import publish_csv_table
 from stockpot.operators.batching import BatchLimits
-from stockpot.operators.cleaning import Cleaner
 from stockpot.plans import inputs, streams
 from stockpot.runtime.execution import local_table
-from stockpot.sources.files import watch_files
+from stockpot.sources.tables import SCHEMAS
 from stockpot.sources.topic import MESSAGE_SCHEMA, FolderTopic
 from stockpot.streaming.centres import CentreUpdater
 from stockpot.streaming.consumer import BatchFileConsumer
 from stockpot.streaming.loader import TrainingTableLoader
 from stockpot.streaming.monitors import ThroughputMonitor
-from stockpot.streaming.scoring import TopicLabeller
+from stockpot.streaming.scoring import RequestAnswerer, TopicLabeller
 from stockpot.streaming.tables import AppendTable, MergeTable, aggregated_by
+from stockpot.streaming.watching import FolderWatch
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 from tests.message_logs import one_by_one, random_messages
 
@@ -119,7 +121,7 @@ def test_a_merge_table_is_right_after_every_delivery(spark, tmp_path):
 
 def test_bad_messages_are_set_aside_once(spark, sample_dir, topic, tmp_path):
     models = inputs.saved_models(spark, sample_dir)
-    job = TopicLabeller(spark, str(tmp_path / "job"), models, Cleaner())
+    job = TopicLabeller(spark, str(tmp_path / "job"), models)
     # The first payload is damaged on purpose.
     deliver(spark, topic, [(0, 1, NOON, b"\xff"), (0, 2, NOON, b'{"NER": "salt"}')] * 2)
     job.catch_up(topic.subscribe(spark))
@@ -130,21 +132,30 @@ def test_bad_messages_are_set_aside_once(spark, sample_dir, topic, tmp_path):
 def test_the_loader_watches_a_real_folder(spark, tmp_path):
     folder, job = tmp_path / "batches", TrainingTableLoader(spark, str(tmp_path / "job"))
     folder.mkdir()
-    # The cut-off file is made up for the test.
-    arrivals = [{"b.json": '[{"NER": "salt"}]', "c.json": "[{"}, {"a.json": '{"NER": "rye"}'}, {}]
+    # The cut-off and the empty file are made up for the test.
+    arrivals = [
+        {"b.json": '[{"NER": "salt"}]', "c.json": "[{"},
+        {"a.json": '{"NER": "rye"}', "_b[1].json": '{"NER": "figs"}'},
+        {"empty.json": ""},
+        {},
+    ]
     for files in arrivals:
         for name, content in files.items():
             (folder / name).write_text(content)
-        job.catch_up(watch_files(spark, str(folder)))
+        job.catch_up(FolderWatch(spark, str(folder), str(tmp_path / "ledger")).stream())
     loaded = job.records.read().select("file_name", "tokens").collect()
-    assert sorted(map(tuple, loaded)) == [("a.json", ["rye"]), ("b.json", ["salt"])]
-    assert [row.file_name for row in job.broken.read().collect()] == ["c.json"]
+    assert sorted(map(tuple, loaded)) == [
+        ("_b[1].json", ["figs"]), ("a.json", ["rye"]), ("b.json", ["salt"]),
+    ]
+    assert sorted(map(tuple, job.broken.read().collect())) == [("c.json", 2), ("empty.json", 0)]
 
 
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     folder, job = tmp_path / "batches", TrainingTableLoader(spark, str(tmp_path / "job"))
     folder.mkdir()
-    query = job.start(watch_files(spark, str(folder)), "100 milliseconds")
+    watch = FolderWatch(spark, str(folder), str(tmp_path / "ledger"))
+    query = job.start(watch.stream(), "100 milliseconds")
+    polling = watch.keep_polling("100 milliseconds")
     try:
         for count in (1, 2):
             (tmp_path / "unfinished").write_text('[{"NER": "salt"}]')
@@ -154,6 +165,7 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
                 query.processAllAvailable()
             assert job.records.read().count() == count
     finally:
+        polling.stop()
         query.stop()
 
 
@@ -164,7 +176,7 @@ def test_a_centre_moves_to_the_decayed_mean(spark, sample_dir, topic, tmp_path):
     nearest = np.linalg.norm(wanted - salt, axis=1).argmin()
     for offsets in (range(3), range(6)):
         deliver(spark, topic, [(0, offset, NOON, b'{"NER": "salt"}') for offset in offsets])
-        job = CentreUpdater(spark, str(tmp_path / "job"), [model], Cleaner(), 10.0, decay=0.5)
+        job = CentreUpdater(spark, str(tmp_path / "job"), [model], 10.0, decay=0.5)
         job.catch_up(topic.subscribe(spark))
         weight = weight * 0.5 + 3
         wanted[nearest] += (salt - wanted[nearest]) * 3 / weight
@@ -184,9 +196,42 @@ def test_scoring_switches_to_new_releases_and_loses_no_request(spark, sample_dir
     saved = {row["request_id"]: row for row in expected_rows("predict_requests", sample_dir)}
     assert sorted(row["request_id"] for row in answers) == sorted(saved)
     assert {row["model_release"] for row in answers if row["status"] == "ok"} == {None, 0, 1}
+    files = expected_rows("batch_file_manifest", sample_dir)
+    closings = sorted(file["closed_at"] for file in files if file["closed_at"])
+    released_at = [closings[(len(closings) - 1) // 2], closings[-1]]
     for row in answers:
+        if row["model_used"] == "recipe_cluster_model_v1_kmeans_tfidf_k10":
+            earlier = [no for no, moment in enumerate(released_at) if moment < row["received_at"]]
+            assert row["model_release"] == max(earlier, default=None)
         assert row["status"] == saved[row["request_id"]]["status"]
         if row["model_release"] is None:
             assert row["predicted_cluster"] == saved[row["request_id"]]["predicted_cluster"]
         else:
             assert row["predicted_cluster"] in range(10)
+
+
+def test_a_request_that_comes_again_after_restarts_is_answered_once(spark, sample_dir, tmp_path):
+    models, log = inputs.saved_models(spark, sample_dir), str(tmp_path / "requests")
+    for request_ids in ([1, 2], [3], [1, 4, 3]):
+        rows = [(no, NOON, "v1_kmeans_tfidf_k10", '{"ingredients": "salt"}') for no in request_ids]
+        local_table(spark, rows, SCHEMAS["api_requests"]).write.mode("append").parquet(log)
+        job = RequestAnswerer(spark, str(tmp_path / "job"), models)
+        job.catch_up(spark.readStream.schema(SCHEMAS["api_requests"]).parquet(log))
+    assert sorted(row.request_id for row in job.answers.read().collect()) == [1, 2, 3, 4]
+
+
+def test_a_backlog_comes_in_bounded_deliveries_that_leave_no_checkpoints(spark, tmp_path):
+    def checkpoints() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+    before, topic = checkpoints(), FolderTopic(str(tmp_path / "topic"), bytes_per_delivery=1)
+    titles = [str(number) for number in range(3100)]
+    files = local_table(spark, [("all.csv", "\n".join(["title", *titles]))], SCHEMAS["csv_files"])
+    publish_csv_table(files, topic)
+    job = BatchFileConsumer(spark, str(tmp_path / "job"), str(tmp_path / "files"))
+    job.catch_up(topic.subscribe(spark))
+    assert [job.landed.read([delivery]).count() for delivery in range(3)] == [1034, 1034, 1032]
+    written = job.written.read().orderBy("batch_index").collect()
+    batches = [json.loads((tmp_path / "files" / row.file_name).read_bytes()) for row in written]
+    assert [record["title"] for batch in batches for record in batch] == titles
+    assert checkpoints() == before

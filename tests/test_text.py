@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stockpot.functions import text
-from stockpot.operators.cleaning import Cleaner
+from stockpot.models.cleaner import Cleaner
 from stockpot.plans import cleaning
 from stockpot.runtime.execution import local_table
 from stockpot.sources.tables import SCHEMAS, read_spread, read_table
