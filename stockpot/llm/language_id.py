@@ -4,8 +4,10 @@ Both steps are one-versus-one linear support vector machines on the hashed byte
 whole text. Those of the second step see only close relatives, and learn what tells them apart.
 """
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,8 @@ from stockpot.runtime.execution import collect_at_most
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 6000
-MAX_LANGUAGES = 2000
+# This bounds the machines that tasks are sent to about 1,500, or 100 MB.
+MAX_LANGUAGES = 200
 BUCKET_BITS = 14
 
 # ISO 639-1 codes by language family.
@@ -111,11 +114,12 @@ def _training_sample(documents: DataFrame, max_rows: int, seed: int) -> pa.Table
         columns = [pa.array(positions, pa.list_(pa.int32())), pa.array(values)]
         return pa.StructArray.from_arrays(columns, ["positions", "values"])
 
-    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    labelled = documents.where(F.col("lang").isNotNull())
     counts = dict(collect_at_most(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
     lot = random_fraction(seed, row_key()) * lookup(F.col("lang"), counts, "bigint")
     return (
-        labelled.select("lang", lot.alias("lot"), text_bytes().alias("text"))
+        labelled.where(F.col("text").rlike(_LETTER))
+        .select("lang", lot.alias("lot"), text_bytes().alias("text"))
         .where(F.col("lot") < _even_quota(counts.values(), max_rows))
         .select("lang", "lot", sparse_features("text").alias("features"))
         .select("lang", "lot", "features.*")
@@ -125,6 +129,23 @@ def _training_sample(documents: DataFrame, max_rows: int, seed: int) -> pa.Table
     )
 
 
+def _guess_families(
+    rows: Sequence[SparseRow], languages: Sequence[str], unlisted: set[str]
+) -> dict[str, str]:
+    """Join n languages, the most alike first, into families of at most the square root of n."""
+    profiles = {language: np.zeros(_WIDTH) for language in sorted(unlisted)}
+    for row, language in zip(rows, languages):
+        if language in profiles:
+            profiles[language][row.positions] += row.values
+    units = {language: profile / np.linalg.norm(profile) for language, profile in profiles.items()}
+    kin = {language: {language} for language in units}
+    for one, other in sorted(combinations(units, 2), key=lambda p: -units[p[0]] @ units[p[1]]):
+        joined = kin[one] | kin[other]
+        if len(joined) <= math.ceil(math.sqrt(len(units))):
+            kin |= dict.fromkeys(joined, joined)
+    return {language: f"like {min(members)}" for language, members in kin.items()}
+
+
 def fit_language_identifier(
     documents: DataFrame,
     families: Mapping[str, Iterable[str]] = FAMILIES,
@@ -134,7 +155,7 @@ def fit_language_identifier(
     """Learn the values of ``lang`` from the texts that have a label and a letter.
 
     The fit reads a sample of at most ``max_training_rows`` whole texts, which does not depend on
-    partitioning. Languages that ``families`` does not list form one further family.
+    partitioning. Languages that ``families`` does not list are grouped by how alike they look.
     """
     sample = _training_sample(documents, max_training_rows, seed)
     languages = sample["lang"].to_pylist()
@@ -143,7 +164,8 @@ def fit_language_identifier(
         for positions, values in zip(sample["positions"], sample["values"])
     ]
     family_of = {code: family for family, codes in families.items() for code in codes}
-    row_families = [family_of.get(language, "other") for language in languages]
+    family_of |= _guess_families(rows, languages, set(languages) - family_of.keys())
+    row_families = [family_of[language] for language in languages]
     within = {}
     for family in set(row_families):
         members = [no for no, name in enumerate(row_families) if name == family]

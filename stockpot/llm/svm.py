@@ -74,7 +74,7 @@ class OneVersusOne:
 
         Equal votes go to the label with the better closest duel, and then to the first by name.
         """
-        margins = features @ self.weights.T.astype(np.float64)
+        margins = features @ self.weights.T
         votes = np.zeros((len(features), len(self.labels)))
         closest = np.ones_like(votes)
         for margin, pair in zip(margins.T, combinations(range(len(self.labels)), 2)):
