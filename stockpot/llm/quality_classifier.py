@@ -34,7 +34,7 @@ def _pooling(spark: SparkSession, vectors: np.ndarray) -> Callable[[pa.Array], n
 def _training_sample(
     documents: DataFrame, labels: DataFrame, vectors: np.ndarray, max_rows: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Fetch the pooled vectors and labels of at most ``max_rows`` documents; no text is shuffled."""
+    """Fetch the pooled vectors and labels of at most ``max_rows`` documents."""
     pool_all = _pooling(documents.sparkSession, vectors)
 
     @F.arrow_udf("array<float>")

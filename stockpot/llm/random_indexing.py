@@ -21,11 +21,12 @@ MAX_TABLE_VALUES = 1 << 24
 _BLOCKS = 1024
 _SLICE_BYTES = 2 << 20
 _POOLED_WORDS = 1 << 14
+_POOLED_MOMENTS = 3
 
 
 @dataclass(frozen=True)
 class RandomIndexing:
-    """The table's ``rows`` and ``width``, the neighbours per side, and the signs per index vector."""
+    """The table's ``rows`` and ``width``, the neighbours per side and the signs per word."""
 
     rows: int = 1 << 15
     width: int = 64
@@ -34,7 +35,7 @@ class RandomIndexing:
 
     def __post_init__(self) -> None:
         if self.rows % _BLOCKS or not 0 < self.rows * self.width <= MAX_TABLE_VALUES:
-            raise ValueError(f"Need a multiple of {_BLOCKS} rows and {MAX_TABLE_VALUES} values at most")
+            raise ValueError(f"Need rows in blocks of {_BLOCKS}, up to {MAX_TABLE_VALUES} values")
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -106,23 +107,22 @@ def fit_word_vectors(documents: DataFrame, settings: RandomIndexing) -> np.ndarr
 
 def pooled_width(vectors: np.ndarray) -> int:
     """The length of the vectors that ``pool`` gives."""
-    return 2 * vectors.shape[1] + 2
+    return _POOLED_MOMENTS * vectors.shape[1]
 
 
 def pool(text: bytes, vectors: np.ndarray) -> np.ndarray:
     """Pool the vectors of all words of a text. A text without words gives zeros.
 
-    The result holds their mean and their mean square per dimension, the length of that mean, and
-    the mean cosine of adjacent words. The last two are high in a monotonous text.
+    Per dimension, the result holds their mean, their mean square, and the mean squared step from
+    one word to the next, which is small in a monotonous text.
     """
     rows = word_hashes(text) % len(vectors)
-    total, squares, adjacent = np.zeros(vectors.shape[1]), np.zeros(vectors.shape[1]), 0.0
+    total, squares, steps = np.zeros((_POOLED_MOMENTS, vectors.shape[1]))
     for start in range(0, len(rows), _POOLED_WORDS):
         with_next = vectors.take(rows[start:start + _POOLED_WORDS + 1], axis=0)
-        own = with_next[:_POOLED_WORDS]
+        own, moves = with_next[:_POOLED_WORDS], np.diff(with_next, axis=0)
         total += own.sum(axis=0)
         squares += np.einsum("wd,wd->d", own, own)
-        adjacent += np.einsum("wd,wd->", with_next[1:], with_next[:-1])
-    mean, mean_square = total / max(len(rows), 1), squares / max(len(rows), 1)
-    monotony = [np.linalg.norm(mean), adjacent / max(len(rows) - 1, 1)]
-    return np.concatenate([mean, mean_square, monotony])
+        steps += np.einsum("wd,wd->d", moves, moves)
+    n_words, n_steps = max(len(rows), 1), max(len(rows) - 1, 1)
+    return np.concatenate([total / n_words, squares / n_words, steps / n_steps])
