@@ -66,10 +66,17 @@ class Shape:
         return Weights(*map(np.reshape, parts, self.layout()))
 
     def initial(self, seed: int) -> np.ndarray:
-        """Draw small random parameters whose attention fades with distance."""
+        """Draw small random parameters whose attention fades with distance.
+
+        The attended embeddings reach the output from the start; otherwise a short fit would settle
+        for what the previous subword alone can tell.
+        """
         size = sum(np.prod(part) for part in self.layout())
         flat = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        self.weights(flat).distance_bias[:] = -0.5 * np.log1p(np.arange(self.window))
+        weights = self.weights(flat)
+        weights.embedding[:] *= 3
+        weights.value_output[:] += 2 * np.eye(self.width)
+        weights.distance_bias[:] = -0.5 * np.log1p(np.arange(self.window))
         return flat
 
 

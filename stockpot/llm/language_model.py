@@ -116,7 +116,8 @@ def _untrained(counts: np.ndarray, subwords: list[bytes], shape: Shape, seed: in
     """Start from the corpus shares. Classes are alphabetical runs of subwords of equal mass."""
     shares = (counts + _PSEUDO_COUNT) / (counts + _PSEUDO_COUNT).sum()
     ranks = np.argsort(np.argsort(-shares, kind="stable"))
-    alphabetical = np.array([len(subwords), *sorted(range(len(subwords)), key=subwords.__getitem__)])
+    spellings = [*subwords, b""]
+    alphabetical = sorted(range(len(spellings)), key=spellings.__getitem__)
     class_of = np.empty(len(shares), np.intp)
     class_of[alphabetical] = shape.classes * (
         np.cumsum(shares[alphabetical]) - shares[alphabetical] / 2
@@ -143,7 +144,7 @@ def _train_pass(encoded: DataFrame, model: LanguageModel, rate: float, seed: int
             weight = np.full(len(change), read)
             yield pa.record_batch({"no": np.arange(len(change)), "change": change, "read": weight})
 
-    changes = encoded.select("subwords").mapInArrow(descend, "no bigint, change double, read bigint")
+    changes = encoded.select("subwords").mapInArrow(descend, "no long, change double, read long")
     mean = F.sum(F.col("change") * F.col("read")) / F.sum("read")
     found = changes.groupBy("no").agg(mean.alias("change")).toArrow()
     parameters = model.parameters.copy()
