@@ -165,9 +165,9 @@ class Contamination:
         )
 
     def report(self) -> DataFrame:
-        """Give each row ``doc_id``, ``n_words``, ``n_hit``, ``item_ids``, ``spans``, ``contaminated``.
+        """Give each row ``doc_id``, ``n_words``, ``n_hit``, ``contaminated`` and what was found.
 
-        The ids are sorted as text. A row without a hit has empty lists.
+        That is its ``item_ids``, sorted as text, and its ``spans``; without a hit, both are empty.
         """
         rows = self._candidates.where("head").select("key", "n_words")
         return rows.join(self._hits, ["key", "n_words"], "left").select(

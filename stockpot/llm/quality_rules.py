@@ -188,7 +188,8 @@ def judge_quality(
     ``base_failed`` marks a text under 50 words, an empty one included, or with over half of its
     words in repeated three-word windows. ``outliers`` names the signals beyond their fences; a
     value on a fence passes. A text is ``kept`` if it has neither fault. A null language or source
-    is a value like any other, and every repeated row counts towards the quartiles.
+    is a value like any other, and every repeated row counts towards the quartiles. Sketches of
+    large groups are randomized, so a text right at a fence may fare differently in another run.
     """
     measures = materialize(measure(documents))
     sketches = sketch_signals(measures, signals)

@@ -51,7 +51,7 @@ def url_tokens() -> Column:
 
 
 def apply_site_rules(pages: DataFrame, site_rules: Sequence[SiteRule]) -> DataFrame:
-    """Give each page ``page_id``, ``url``, ``host``, ``path``, its ``rule`` and that one's ``label``.
+    """Give each page ``page_id``, ``url``, ``host``, ``path``, ``rule`` and ``label``.
 
     The longest rule that fits wins, and of equally long ones the first listed. Without one, both
     are null. A null URL, or one without '://', has an empty host and path.
