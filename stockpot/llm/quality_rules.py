@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import computed_once, let
 from stockpot.llm.columns import row_key, text_or_empty, words
-from stockpot.llm.relational import SALTS, join_groups
+from stockpot.llm.relational import join_groups
 from stockpot.runtime.storage import materialize
 
 MIN_WORDS = 50
@@ -24,6 +24,7 @@ MIN_GROUP_SIZE = 30
 # Sketches are exact up to this many values, and beyond it within about 0.3% of rank.
 SKETCH_SIZE = 1024
 _WINDOW_WORDS = 3
+_MERGE_GROUPS = 256
 
 
 class Signal(NamedTuple):
@@ -121,7 +122,7 @@ def sketch_signals(measures: DataFrame, signals: Sequence[Signal] = SIGNALS) ->
     The tasks' sketches are merged in two steps, so that a source found in every task is no hot key.
     """
     sketches = (F.kll_sketch_agg_double(s.value(), SKETCH_SIZE).alias(s.name) for s in signals)
-    salted = measures.withColumn("salt", F.spark_partition_id() % SALTS)
+    salted = measures.withColumn("salt", F.spark_partition_id() % _MERGE_GROUPS)
     partial = salted.groupBy("peers", "salt").agg(
         F.count_if(F.col("n_words") > 0).alias("texts"), *sketches
     )

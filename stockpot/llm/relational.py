@@ -9,7 +9,8 @@ from stockpot.llm.columns import unused_name
 from stockpot.runtime.storage import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 64
+# A shuffled join gives no key more than one part in this many of its rows.
+SALT_SHARES = 4096
 _RANGES_PER_TASK = 16
 
 
@@ -34,15 +35,20 @@ def join_groups(
 ) -> DataFrame:
     """Inner-join rows to a table with one row per ``key``, however uneven the groups are.
 
-    A table that proves small is broadcast. A larger one is repeated under ``SALTS`` salts, and the
-    rows of a group pick theirs by ``spread_by``.
+    A table that proves small is broadcast. In a larger one, the hot groups are repeated under a
+    number of salts in proportion to their rows, and each row picks its salt by ``spread_by``.
     """
     groups = materialize(groups)
     if fits_broadcast(groups, max_bytes):
         return rows.join(F.broadcast(groups), key)
-    salt = unused_name(rows, "salt")
-    repeated = groups.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    salt = unused_name(rows.join(groups, key), "salt")
+    sizes = materialize(rows.groupBy(key).agg(F.count("*").alias(salt)))
+    salts = F.ceil(F.col(salt) * SALT_SHARES / sizes.agg(F.sum(salt)).scalar())
+    hot = join_side(sizes.withColumn(salt, salts).where(F.col(salt) > 1))
+    count = F.coalesce(salt, F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+    repeated = groups.join(hot, key, "left").withColumn(salt, every_salt)
+    salted = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), count))
     return salted.join(repeated, [key, salt]).drop(salt)
 
 
