@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.columns import clock_fields
 
+FILES_PER_FOLDER = 100_000
+
 _BATCH_NAME = (
     r"\Arecipes_batch_(?!0000)(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)([0-5]\d)_(\d{1,18})\.json\z"
 )
@@ -41,6 +43,12 @@ def backfill_file_name(batch_index: Column) -> Column:
     return F.format_string("recipes_backfill_%012d.json", batch_index)
 
 
+def in_bounded_folder(file_name: Column, batch_index: Column) -> Column:
+    """Put each further ``FILES_PER_FOLDER`` batches into a subfolder: one task lists a folder."""
+    block = F.call_function("div", batch_index - 1, F.lit(FILES_PER_FOLDER))
+    return F.when(block > 0, F.format_string("block_%d/%s", block, file_name)).otherwise(file_name)
+
+
 def parse_batch_file_name(file_name: Column) -> Column:
     """Read ``(closed_at, batch_index)`` from a name; null unless it fits and its time is real."""
     *fields, index = [

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.file_names import backfill_file_name
+from stockpot.functions.file_names import backfill_file_name, in_bounded_folder
 from stockpot.operators.batching import BatchLimits
 from stockpot.runtime.ordering import with_rank
 from stockpot.runtime.storage import materialize
@@ -33,6 +33,7 @@ def export_batches(
     """
     record = F.struct(*[F.col(field).alias(key) for field, key in KEY_OF_FIELD.items()])
     record_json = F.to_json(record, {"ignoreNullFields": "false"})
+    index = F.col("batch_index")
     files = (
         with_rank(recipes, ["row_id"], "rank")
         .groupBy(F.expr(f"(rank - 1) div {batch_size} + 1 AS batch_index"))
@@ -41,6 +42,6 @@ def export_batches(
             F.max("row_id").alias("last_row_id"),
             json_array("row_id", record_json).alias("content"),
         )
-        .withColumn("file_name", backfill_file_name(F.col("batch_index")))
+        .withColumn("file_name", in_bounded_folder(backfill_file_name(index), index))
     )
     return materialize(write_on_read(files, folder))

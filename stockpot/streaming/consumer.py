@@ -6,7 +6,7 @@ Both jobs rely on the topic's promise that each partition is delivered in offset
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.file_names import batch_file_name
+from stockpot.functions.file_names import batch_file_name, in_bounded_folder
 from stockpot.functions.json_text import unescape_non_ascii
 from stockpot.operators.batching import ASSIGNMENT_FIELDS, BatchLimits, assign_batches
 from stockpot.runtime.execution import broadcast_if_small
@@ -154,5 +154,6 @@ def _batch_files(messages: DataFrame) -> DataFrame:
         F.expr("max(close_reason) AS close_reason"),
         F.expr("max(clock) AS closed_at"),
     )
-    name = batch_file_name(F.col("closed_at"), F.col("batch_index"))
+    index = F.col("batch_index")
+    name = in_bounded_folder(batch_file_name(F.col("closed_at"), index), index)
     return batches.withColumn("file_name", F.format_string("partition_%d/%s", "partition_no", name))

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from stockpot.errors import NoInputError
+from stockpot.functions import file_names
 from stockpot.jobs.transfer import export_batches
 from stockpot.operators.audits import file_manifest
 from stockpot.sources.batch_files import read_folder
@@ -64,3 +65,12 @@ def test_every_broken_file_is_reported(spark, tmp_path, caplog):
         (tmp_path / name).write_text("[" * size)
     assert dict(read_folder(spark, str(tmp_path)).broken.collect()) == sizes
     assert "35 broken batch files" in caplog.text
+
+
+def test_no_folder_grows_without_bound(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_names, "FILES_PER_FOLDER", 2)
+    recipes = read_table(spark, sample_dir, "recipes")
+    export_batches(recipes, str(tmp_path))
+    folders = [str(path.parent.relative_to(tmp_path)) for path in tmp_path.rglob("*.json")]
+    assert sorted(folders) == [".", ".", "block_1", "block_1", "block_2"]
+    assert read_folder(spark, str(tmp_path)).records.count() == recipes.count()
