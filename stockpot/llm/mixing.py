@@ -96,24 +96,26 @@ def _source_targets(sized: DataFrame, weigh: Weighing, share: float, epochs: int
         .withColumn("place", F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1)
         .withColumn("weight", F.greatest(weigh(source, F.col("place")).cast("double"), F.lit(0.0)))
         .withColumn("level", F.try_divide(left_to_give, F.sum(weight).over(latest_first)))
-        .withColumn("target", F.least(supply, weight * F.zeroifnull(F.max("level").over(everything))))
+        .withColumn("level", F.zeroifnull(F.max("level").over(everything)))
+        .withColumn("target", F.least(supply, weight * F.col("level")))
+        .withColumn("source_start", F.sum(size).over(Window.orderBy("place")) - size)
         .drop("level")
     )
 
 
 def _queue_entries(documents: DataFrame, total_size: int, epochs: int, seed: int) -> DataFrame:
     """Shuffle each source's documents, and give each of their epochs its ``finish_time``."""
-    # A source is cut into ranges in proportion to its size, so that a large one is no hot key.
+    # With the sources laid end to end, ranges of equal words cut across them: none is a hot key.
     range_words = max(total_size, 1) / range_count(documents.sparkSession)
-    waiting = documents.where((F.col("size") > 0) & (F.col("target") > 0))
+    start = F.col("source_start")
     queued = with_running_total(
-        waiting.withColumn("lot", random_fraction(seed, "key")),
+        documents.where(F.col("size") > 0).withColumn("lot", random_fraction(seed, "key")),
         "queued",
         F.col("size"),
-        groups=["place"],
-        ranges=F.floor(F.col("lot") * F.ceil(F.col("source_size") / range_words)),
-        order=["lot", "key"],
+        ranges=F.floor((start + F.col("lot") * F.col("source_size")) / range_words),
+        order=["place", "lot", "key"],
     )
+    queued = queued.where(F.col("target") > 0).withColumn("queued", F.col("queued") - start)
     sent = F.col("epoch") * F.col("source_size") + F.col("queued")
     return (
         materialize(queued.select("key", "size", "place", "source_size", "target", "queued"))

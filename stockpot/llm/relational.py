@@ -64,35 +64,33 @@ def with_running_total(
     *,
     ranges: Column,
     order: Sequence[Column | str],
-    groups: Sequence[str] = (),
     ties_together: bool = True,
     until: int | None = None,
 ) -> DataFrame:
-    """Add the sum of ``amount`` over a row and all that precede it in its group, by a range sort.
+    """Add the sum of ``amount`` over a row and all that precede it, by a range sort.
 
     ``ranges`` numbers consecutive stretches of the order. Each range is sorted on its own, and
     starts from the total of the ranges before it. As a range is a function of the row, nothing is
-    sampled, and a task that is run again gives the same totals. ``groups`` must not be null.
+    sampled, and a task that is run again gives the same totals.
 
     Rows that tie in ``order`` all get the total after the last of them, unless ``ties_together``
     is false. With ``until``, rows whose total would exceed it are left out.
     """
     range_no, before = unused_name(rows, "range_no"), unused_name(rows, "total_before")
-    key = [*groups, range_no]
     marked = rows.withColumn(range_no, ranges)
-    so_far = Window.partitionBy(*groups).orderBy(range_no)
+    so_far = Window.orderBy(range_no)
     starts = (
-        marked.groupBy(*key)
+        marked.groupBy(range_no)
         .agg(F.sum(amount).alias(before))
         .withColumn(before, F.sum(before).over(so_far) - F.col(before))
     )
     if until is not None:
         starts = starts.where(F.col(before) <= until)
-    in_range = Window.partitionBy(*key).orderBy(*order)
+    in_range = Window.partitionBy(range_no).orderBy(*order)
     if not ties_together:
         in_range = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totalled = (
-        marked.join(join_side(starts), key)
+        marked.join(join_side(starts), range_no)
         .withColumn(name, F.col(before) + F.sum(amount).over(in_range))
         .drop(range_no, before)
     )
