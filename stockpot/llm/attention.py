@@ -8,6 +8,8 @@ The output layer is factored by class (Goodman, 2001): the network shifts probab
 classes of subwords, and within a class the subwords keep their shares of the corpus.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +20,11 @@ MAX_WEIGHT = 2.5
 MAX_SCORE = 30.0
 MAX_WIDTH = 32
 
+# Powers of two are much cheaper than powers of e, so logits are scaled by this on the way.
+_LOG2_E = math.log2(math.e)
+# The output layer is the widest, and takes so many positions at a time that it stays in cache.
+_OUTPUT_BLOCK = 768
+
 
 class Weights(NamedTuple):
     """Views of one flat parameter vector."""
@@ -46,8 +53,8 @@ class Shape:
     def __post_init__(self) -> None:
         if min(self.overlap, self.stride, self.classes, self.embeddings) < 1:
             raise ValueError("All sizes of the network must be positive")
-        if not 1 <= self.width <= MAX_WIDTH:
-            raise ValueError(f"The width must lie between 1 and {MAX_WIDTH}")
+        if self.width not in range(2, MAX_WIDTH + 1, 2):
+            raise ValueError(f"The width must be even, and from 2 to {MAX_WIDTH}")
 
     @property
     def window(self) -> int:
@@ -82,13 +89,12 @@ class Shape:
 
 class _Activations(NamedTuple):
     seen: np.ndarray
+    keys: np.ndarray
     own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
     hidden: np.ndarray
-    boosts: np.ndarray
-    normalizer: np.ndarray
 
 
 class Network:
@@ -106,64 +112,95 @@ class Network:
         self._slopes = shape.weights(self._gradient)
         self._shares = class_shares.astype(parameters.dtype)
         distance = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
-        self._visible = distance >= 0
+        self._visible = (distance >= 0).astype(parameters.dtype)
         self._distance = np.maximum(distance, 0)
         self._ones = np.ones(shape.window, parameters.dtype)
+        self._row_starts = np.arange(_OUTPUT_BLOCK) * shape.classes
+        self._pairs = np.arange(shape.embeddings * shape.width // 2).reshape(shape.embeddings, -1)
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
-        shape, weights = self.shape, self._weights
+    def _attend(self, inputs: np.ndarray) -> _Activations:
+        """Multiply window by window, with contiguous factors: that is what BLAS does fastest."""
+        shape, weights, limit = self.shape, self._weights, MAX_SCORE * _LOG2_E
         seen = weights.embedding.take(inputs, axis=0)
-        own = weights.embedding.take(inputs[:, shape.overlap:].ravel(), axis=0)
-        queries = (own @ weights.query_key).reshape(len(inputs), shape.stride, -1)
-        attention = queries @ seen.transpose(0, 2, 1)
-        np.exp(attention.clip(-MAX_SCORE, MAX_SCORE, out=attention), out=attention)
-        attention *= np.exp(weights.distance_bias)[self._distance] * self._visible
-        by_position = attention.reshape(-1, shape.window)
+        keys, own = seen.swapaxes(1, 2).copy(), seen[:, shape.overlap:].copy()
+        queries = own @ (weights.query_key * _LOG2_E)
+        attention = queries @ keys
+        np.exp2(attention.clip(-limit, limit, out=attention), out=attention)
+        attention *= np.exp(weights.distance_bias).take(self._distance) * self._visible
+        by_position = _flat(attention)
         by_position *= (1 / (by_position @ self._ones))[:, None]
-        context = (attention @ seen).reshape(-1, shape.width)
+        context = attention @ seen
         hidden = context @ weights.value_output
         hidden += own
         np.tanh(hidden, out=hidden)
-        boosts = hidden @ weights.class_output
-        np.exp(boosts, out=boosts)
-        normalizer = boosts @ self._shares
-        return _Activations(seen, own, queries, attention, context, hidden, boosts, normalizer)
+        return _Activations(seen, keys, own, queries, attention, context, hidden)
+
+    def _outputs(self, hidden: np.ndarray, classes: np.ndarray) -> Iterator[tuple]:
+        """Yield per block: its slice, all boosts, where the true ones lie, and their mean."""
+        matrix = self._weights.class_output * _LOG2_E
+        for start in range(0, len(hidden), _OUTPUT_BLOCK):
+            block = slice(start, start + _OUTPUT_BLOCK)
+            boosts = hidden[block] @ matrix
+            np.exp2(boosts, out=boosts)
+            true_cells = self._row_starts[: len(boosts)] + classes[block]
+            yield block, boosts, true_cells, boosts @ self._shares
 
     def log_boosts(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Give per position ln(P(class | context) / corpus share of the class)."""
-        state = self._forward(inputs)
-        chosen = state.boosts[np.arange(classes.size), classes.ravel()]
-        return (np.log(chosen) - np.log(state.normalizer)).reshape(classes.shape)
+        outputs = self._outputs(_flat(self._attend(inputs).hidden), classes.ravel())
+        logs = [np.log(boosts.take(cells)) - np.log(mean) for _, boosts, cells, mean in outputs]
+        return np.concatenate(logs).reshape(classes.shape)
+
+    def _output_errors(self, hidden: np.ndarray, classes: np.ndarray, real: np.ndarray) -> None:
+        """Find the slope of the output layer, and overwrite ``hidden`` with its input's errors."""
+        slope, true_shares = self._slopes.class_output, self._shares.take(classes)
+        weight = real.astype(hidden.dtype) / int(np.count_nonzero(real))
+        # The error of the logits is errors * scale * shares; the two factors go on smaller arrays.
+        backwards = (self._weights.class_output * self._shares).T.copy()
+        slope[:] = 0
+        for block, errors, cells, mean in self._outputs(hidden, classes):
+            errors.ravel()[cells] -= mean / true_shares[block]
+            own = hidden[block]
+            scale = (weight[block] / mean).repeat(self.shape.width).reshape(own.shape)
+            scaled = own * scale
+            slope += scaled.T @ errors
+            scaled *= own
+            scale -= scaled
+            np.matmul(errors, backwards, out=own)
+            own *= scale
+        slope *= self._shares
 
     def gradient(self, inputs: np.ndarray, classes: np.ndarray, real: np.ndarray) -> np.ndarray:
-        """Differentiate the mean negative log likelihood of the positions that are ``real``."""
-        shape, weights, slopes = self.shape, self._weights, self._slopes
-        state = self._forward(inputs)
+        """Differentiate the mean negative log likelihood of the positions that are ``real``.
 
-        # The error of the logits is errors * scale * shares; the two factors go on smaller arrays.
-        classes, errors = classes.ravel(), state.boosts
-        errors[np.arange(classes.size), classes] -= state.normalizer / self._shares[classes]
-        scale = (real.ravel() / (state.normalizer * int(real.sum())))[:, None]
-        slopes.class_output[:] = (state.hidden * scale).T @ errors * self._shares
-        d_hidden = errors @ (weights.class_output * self._shares).T
-        d_hidden *= scale
-        d_hidden *= 1 - state.hidden * state.hidden
-
-        slopes.value_output[:] = state.context.T @ d_hidden
-        d_context = (d_hidden @ weights.value_output.T).reshape(state.queries.shape)
-        d_scores = d_context @ state.seen.transpose(0, 2, 1)
-        expected = np.einsum("pw,pw->p", d_context.reshape(-1, shape.width), state.context)
-        d_scores -= expected.reshape(len(inputs), shape.stride, 1)
-        d_scores *= state.attention
-        slopes.distance_bias[:] = np.bincount(self._distance.ravel(), d_scores.sum(axis=0).ravel())
-        d_queries = (d_scores @ state.seen).reshape(-1, shape.width)
-        slopes.query_key[:] = state.own.T @ d_queries
-
-        d_seen = state.attention.transpose(0, 2, 1) @ d_context
-        d_seen += d_scores.transpose(0, 2, 1) @ state.queries
-        d_hidden += d_queries @ weights.query_key.T
-        d_seen[:, shape.overlap:] += d_hidden.reshape(state.queries.shape)
-        rows = inputs.ravel()
-        for column, values in enumerate(d_seen.reshape(-1, shape.width).T):
-            slopes.embedding[:, column] = np.bincount(rows, values, shape.embeddings)
+        Each error takes over the memory of an activation that has served, which is still in cache.
+        """
+        weights, slopes = self._weights, self._slopes
+        seen, keys, own, queries, attention, context, d_hidden = self._attend(inputs)
+        self._output_errors(_flat(d_hidden), classes.ravel(), real.ravel())
+
+        slopes.value_output[:] = _flat(context).T @ _flat(d_hidden)
+        d_context = d_hidden @ weights.value_output.T.copy()
+        d_scores = d_context @ keys
+        d_scores -= np.einsum("bpw,bpw->bp", d_context, context)[..., None]
+        d_scores *= attention
+        over_windows = np.ones(len(inputs), d_scores.dtype) @ d_scores.reshape(len(inputs), -1)
+        slopes.distance_bias[:] = np.bincount(self._distance.ravel(), over_windows)
+        d_queries = np.matmul(d_scores, seen, out=context)
+        slopes.query_key[:] = _flat(own).T @ _flat(d_queries)
+        d_hidden += np.matmul(d_queries, weights.query_key.T.copy(), out=own)
+
+        queries *= 1 / _LOG2_E
+        d_seen = np.matmul(d_scores.swapaxes(1, 2), queries, out=seen)
+        d_seen += np.matmul(attention.swapaxes(1, 2), d_context, out=keys.reshape(seen.shape))
+        d_seen[:, self.shape.overlap:] += d_hidden
+        # Scattering costs per element, so neighbouring values go as one complex number.
+        pair, places = np.result_type(d_seen, np.complex64), self._pairs.take(inputs, axis=0)
+        slopes.embedding[:] = 0
+        np.add.at(slopes.embedding.view(pair).ravel(), places.ravel(), d_seen.view(pair).ravel())
         return self._gradient
+
+
+def _flat(values: np.ndarray) -> np.ndarray:
+    """View the positions of all windows as the rows of one matrix."""
+    return values.reshape(-1, values.shape[-1])

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 _TEMPERATURES = np.geomspace(0.02, 50, 400)
 
 
@@ -10,19 +11,31 @@ class Adam:
 
     def __init__(self, parameters: np.ndarray) -> None:
         self._parameters = parameters
-        self._mean = np.zeros_like(parameters)
-        self._square = np.zeros_like(parameters)
+        self._sum = np.zeros_like(parameters)
+        self._squares = np.zeros_like(parameters)
         self.steps = 0
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         """Move the parameters against ``gradient``."""
         self.steps += 1
         # The tiny offset keeps the moments of unused parameters out of the slow subnormal range.
-        gradient = gradient + 1e-15
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate *= (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        self._parameters -= rate * self._mean / (np.sqrt(self._square) + 1e-7)
+        work = gradient + 1e-15
+        self._sum *= _MEAN_DECAY
+        self._sum += work
+        self._squares *= _SQUARE_DECAY
+        self._squares += np.square(work, out=work)
+        # Dividing a decayed sum by its total weight gives the unbiased moment.
+        rate *= _total_weight(_SQUARE_DECAY, self.steps) ** 0.5
+        rate /= _total_weight(_MEAN_DECAY, self.steps)
+        np.sqrt(self._squares, out=work)
+        work += 1e-6
+        np.divide(self._sum, work, out=work)
+        work *= rate
+        self._parameters -= work
+
+
+def _total_weight(decay: float, steps: int) -> float:
+    return (1 - decay**steps) / (1 - decay)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -21,9 +21,8 @@ from stockpot.llm.attention import MAX_WEIGHT, Network, Shape
 from stockpot.llm.batches import bounded_slices, concatenated_ranges, offsets_of
 from stockpot.llm.columns import random_fraction, row_key, text_or_empty
 from stockpot.llm.fitting import Adam
-from stockpot.llm.subwords import DEFAULT_RANKS, ID_TYPE, read_subwords, unpack, with_subwords
-from stockpot.llm.unigrams import count_words, unigram_scores
-from stockpot.runtime.storage import materialize
+from stockpot.llm.subwords import DEFAULT_RANKS, ID_TYPE, encode_texts, read_subwords, unpack
+from stockpot.llm.unigrams import count_words, with_unigram_scores
 
 
 class Pass(NamedTuple):
@@ -203,20 +202,23 @@ def score_corpus(
 ) -> DataFrame:
     """Train on all documents that are not ``held_out`` (null: not), and score every document.
 
-    Each row gets ``doc_id``, ``held_out``, the word unigram figures of ``unigram_scores``, the
+    Each row gets ``doc_id``, ``held_out``, the figures of ``with_unigram_scores``, the attention
     model's log10 probability ``score``, ``n_subwords`` and the ``perplexity`` per subword. An
     empty text scores the chance that a text ends at once. Repeated rows are all learned from.
     """
     subwords = read_subwords(ranks_path)
     rows = documents.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
+    unigrams = count_words(rows.where(~F.col("held_out")))
     texts = rows.select(row_key().alias("key"), "held_out", text_or_empty().alias("text"))
-    encoded = materialize(with_subwords(texts, subwords))
+    encoded = encode_texts(texts, subwords, unigrams.common)
     model = train(encoded.where(~F.col("held_out")), subwords, shape, seed=seed)
-    baseline = unigram_scores(rows, count_words(rows.where(~F.col("held_out"))))
-    return score(encoded, model).join(baseline.dropDuplicates(["key"]), "key").select(
+    return with_unigram_scores(score(encoded.drop("rare_words"), model), encoded, unigrams).select(
         F.col("key.id").alias("doc_id"),
         "held_out",
-        *baseline.drop("key").columns,
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
         "score",
         "n_subwords",
         F.pow(10.0, -F.col("score") / F.col("n_subwords")).alias("perplexity"),

@@ -8,16 +8,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockpot.errors import ConfigurationError
-from stockpot.llm.batches import bounded_slices, concatenated_ranges, lowered_words, offsets_of
+from stockpot.llm.batches import bounded_slices, lowered_words, offsets_of
 from stockpot.llm.vocabularies import read_vocabulary
+from stockpot.runtime.storage import materialize
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 ID_TYPE = np.dtype("<u2")
 # Each word is merged on its own with a space before it; a very long one in stretches.
 _PIECE = r" ?[^ ]{1,64}"
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 16 << 20
+_ENCODED_FIELDS = (
+    "subwords binary, n_words long, n_common long, common_gain double, rare_words array<string>"
+)
 
 
 def read_subwords(path: str = DEFAULT_RANKS) -> list[bytes]:
@@ -29,40 +35,68 @@ def read_subwords(path: str = DEFAULT_RANKS) -> list[bytes]:
     return subwords
 
 
-def _encode(texts: pa.Array, encoding: tiktoken.Encoding, opens_word: np.ndarray) -> pa.Array:
-    """Encode each distinct word once, and assemble the packed ids of every text from those."""
+class Speller:
+    """Turns single words into their ids."""
+
+    def __init__(self, subwords: list[bytes]) -> None:
+        ranks = {subword: rank for rank, subword in enumerate(subwords)}
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._opens_word = np.array([subword.startswith(b" ") for subword in subwords])
+
+    def spell(self, words: pa.Array) -> pa.Array:
+        """Give each word its ids, packed into a binary value. All are encoded in one call."""
+        joined = b" ".join([b"", *words.cast(pa.binary()).to_numpy(zero_copy_only=False)])
+        ids = self._encoding.encode_to_numpy(joined.decode(errors="replace"), disallowed_special=())
+        ends = np.append(np.flatnonzero(self._opens_word[ids]), len(ids)) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids.astype(ID_TYPE))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+
+def _encode(texts: pa.Array, common: pa.RecordBatch, speller: Speller) -> list:
+    """Look the common words up, spell the others, and give the ``_ENCODED_FIELDS``."""
     words, n_words = lowered_words(texts)
-    coded = words.dictionary_encode()
-    distinct = b" ".join([b"", *coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)])
-    pool = encoding.encode_to_numpy(distinct.decode(errors="replace"), disallowed_special=())
-    starts = np.flatnonzero(opens_word[pool])
-    codes = coded.indices.to_numpy()
-    lengths = np.diff(starts, append=len(pool))[codes]
-    ids = pool.astype(ID_TYPE)[concatenated_ranges(starts[codes], lengths)]
-    text_ends = offsets_of(lengths)[np.cumsum(n_words)]
-    return pa.array([part.tobytes() for part in np.split(ids, text_ends[:-1])], pa.binary())
+    found = pc.index_in(words, common["word"]).fill_null(-1).to_numpy().copy()
+    is_rare, text_no = found < 0, np.repeat(np.arange(len(texts)), n_words)
+    gains = np.append(common["gain"].to_numpy(), 0.0)[found]
+    rare, n_rare = words.filter(is_rare), np.bincount(text_no[is_rare], minlength=len(texts))
+
+    distinct = rare.dictionary_encode()
+    found[is_rare] = len(common) + distinct.indices.to_numpy()
+    spelled = pa.concat_arrays([common["ids"], speller.spell(distinct.dictionary)]).take(found)
+    return [
+        pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_words), spelled), b""),
+        n_words,
+        n_words - n_rare,
+        np.bincount(text_no, gains, len(texts)).astype(np.float64),
+        pa.ListArray.from_arrays(offsets_of(n_rare), rare),
+    ]
 
 
-def with_subwords(rows: DataFrame, subwords: list[bytes]) -> DataFrame:
-    """Replace a ``text`` without nulls by ``subwords``: its ids, packed into a binary value.
+def encode_texts(rows: DataFrame, subwords: list[bytes], common_counts: pa.Table) -> DataFrame:
+    """Read a ``text`` without nulls once, and store what both models need of it, with a ``row_no``.
 
-    What is encoded is the text's words, with A to Z lower-cased and one space before each.
+    ``subwords`` holds the packed ids of its words, with A to Z lower-cased and one space before
+    each. ``n_common`` of its ``n_words`` are in ``common_counts``, and ``common_gain`` is their sum
+    of log10(count + 1); the others are its ``rare_words``. Common words are spelled only once.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(subwords)
+    words = common_counts["word"].combine_chunks()
+    gains = np.log10(common_counts["count"].to_numpy() + 1.0)
+    table = pa.record_batch({"word": words, "gain": gains, "ids": Speller(subwords).spell(words)})
+    shared = rows.sparkSession.sparkContext.broadcast((subwords, table))
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_ENCODED_FIELDS)])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = opens_word = None
+        speller = None
         for batch in bounded_slices(batches, "text", _SLICE_BYTES):
-            if encoding is None:
-                ranks = {subword: rank for rank, subword in enumerate(shared.value)}
-                encoding = tiktoken.Encoding(
-                    "words", pat_str=_PIECE, mergeable_ranks=ranks, special_tokens={}
-                )
-                opens_word = np.array([subword.startswith(b" ") for subword in shared.value])
-            ids = _encode(batch["text"], encoding, opens_word)
-            yield batch.drop_columns("text").append_column("subwords", ids)
-
-    return rows.mapInArrow(encode, rows.drop("text").schema.add("subwords", "binary"))
+            vocabulary, common = shared.value
+            speller = speller or Speller(vocabulary)
+            encoded = _encode(batch["text"], common, speller)
+            yield pa.record_batch([*batch.drop_columns("text").columns, *encoded], schema.names)
+
+    numbered = rows.mapInArrow(encode, schema).withColumn("row_no", F.monotonically_increasing_id())
+    return materialize(numbered)
 
 
 def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:

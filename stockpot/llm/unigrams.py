@@ -7,14 +7,13 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.llm.batches import bounded_slices, lowered_words, offsets_of
-from stockpot.llm.columns import row_key, text_or_empty
+from stockpot.llm.batches import bounded_slices, lowered_words
+from stockpot.llm.columns import text_or_empty
 from stockpot.runtime.storage import materialize
 
 MAX_COMMON_WORDS = 1 << 19
@@ -24,14 +23,24 @@ _SLICE_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The ``count`` of every ``word`` of a corpus, and the number of its texts."""
+    """The ``count`` of every ``word`` of a corpus, and its numbers of texts, words and kinds.
+
+    ``common`` is a local copy, of bounded size, of the counts of the most frequent words.
+    """
 
     counts: DataFrame
+    common: pa.Table
     texts: int
+    words: int
+    kinds: int
 
 
-def count_words(documents: DataFrame) -> Unigrams:
-    """Count all words. Tasks count their own texts first, so no frequent word is a hot key."""
+def count_words(documents: DataFrame, max_common_words: int = MAX_COMMON_WORDS) -> Unigrams:
+    """Count all words. Tasks count their own texts first, so no frequent word is a hot key.
+
+    Common words are later broadcast and looked up in place, and all others are joined to the
+    counts. So ``max_common_words`` changes the plan but never a result.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "text", _SLICE_BYTES):
@@ -40,85 +49,42 @@ def count_words(documents: DataFrame) -> Unigrams:
 
     texts = documents.select(text_or_empty().alias("text"))
     partial = texts.mapInArrow(count, "word string, count bigint")
-    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    return Unigrams(materialize(counts), documents.count())
+    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
 
-
-def _summarize(counts: DataFrame, max_common_words: int) -> tuple[int, int, float]:
-    """Give the number of words, of distinct words, and a count that few enough of them reach."""
+    # A histogram of at most 512 bands finds a count that few enough words reach, without a sort.
     bands = (
         counts.groupBy(F.floor(8 * F.log2("count")))
         .agg(F.min("count").alias("least"), F.count("*").alias("kinds"), F.sum("count").alias("n"))
         .collect()
     )
-    distinct, threshold = 0, math.inf
+    kinds, threshold = 0, math.inf
     for band in sorted(bands, key=lambda band: -band.least):
-        distinct += band.kinds
-        if distinct <= max_common_words:
+        kinds += band.kinds
+        if kinds <= max_common_words:
             threshold = band.least
-    return sum(band.n for band in bands), distinct, threshold
-
-
-def _look_up_common(documents: DataFrame, common: pa.Table) -> DataFrame:
-    """Per text: ``n_words``, the ``gain`` sum of log10(count + 1) of common words, and the rest."""
-    table = documents.sparkSession.sparkContext.broadcast(common.combine_chunks())
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gains = np.append(np.log10(table.value["count"].to_numpy() + 1.0), 0.0)
-        for batch in bounded_slices(batches, "text", _SLICE_BYTES):
-            words, n_words = lowered_words(batch["text"])
-            found = pc.index_in(words, table.value["word"]).fill_null(-1).to_numpy()
-            row = np.repeat(np.arange(len(batch)), n_words)
-            gain = np.bincount(row, gains[found], len(batch)).astype(np.float64)
-            n_rare = np.bincount(row[found < 0], minlength=len(batch))
-            rare = pa.ListArray.from_arrays(offsets_of(n_rare), words.filter(found < 0))
-            yield pa.record_batch(
-                {"key": batch["key"], "n_words": n_words, "gain": gain, "rare": rare}
-            )
-
-    texts = documents.select(row_key().alias("key"), text_or_empty().alias("text"))
-    key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(
-        look_up, f"key {key_type}, n_words bigint, gain double, rare array<string>"
-    )
+    is_common = (F.col("count") >= threshold) & (F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
+    common = counts.where(is_common).toArrow().sort_by([("count", "descending")])
+    return Unigrams(counts, common, documents.count(), sum(band.n for band in bands), kinds)
 
 
-def unigram_scores(
-    documents: DataFrame, model: Unigrams, max_common_words: int = MAX_COMMON_WORDS
-) -> DataFrame:
-    """Give each row ``key``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+def with_unigram_scores(rows: DataFrame, encoded: DataFrame, model: Unigrams) -> DataFrame:
+    """Add ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` to rows of ``encoded``.
 
     The score sums log10((c + 1) / (N + V + 1)) over the text's tokens: c is the token's count, N
     the number of training tokens and V that of distinct ones. An empty text has the end token.
-
-    Up to ``max_common_words`` of the most frequent words are broadcast and looked up in place.
-    All other words are joined to the counts, so the limit changes the plan but never the result.
     """
-    n_words, distinct, threshold = _summarize(model.counts, max_common_words)
-    is_common = (F.col("count") >= threshold) & (F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-    looked_up = _look_up_common(documents, model.counts.where(is_common).toArrow())
-    texts = materialize(looked_up.withColumn("row_no", F.monotonically_increasing_id()))
     rare = (
-        texts.select("row_no", F.explode("rare").alias("word"))
+        encoded.select("row_no", F.explode("rare_words").alias("word"))
         .join(model.counts, "word")
         .groupBy("row_no")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_gain"))
     )
-
-    end_known = int(model.texts > 0)
-    train_tokens = n_words + model.texts
+    end_known, train_tokens = int(model.texts > 0), model.words + model.texts
     n_tokens = F.col("n_words") + 1
-    gain = F.col("gain") + F.zeroifnull("rare_gain") + math.log10(model.texts + 1)
-    return (
-        texts.withColumn("n_common", F.col("n_words") - F.size("rare"))
-        .join(rare, "row_no", "left")
-        .select(
-            "key",
-            n_tokens.alias("n_tokens"),
-            (F.col("n_common") + F.zeroifnull("n_rare") + end_known).alias("n_known"),
-            F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-            (gain - n_tokens * math.log10(train_tokens + distinct + end_known + 1)).alias(
-                "base_score"
-            ),
-        )
-    )
+    gain = F.col("common_gain") + F.zeroifnull("rare_gain") + math.log10(model.texts + 1)
+    return rows.join(rare, "row_no", "left").withColumns({
+        "n_tokens": n_tokens,
+        "n_known": F.col("n_common") + F.zeroifnull("n_rare") + end_known,
+        "train_tokens": F.lit(train_tokens).cast("bigint"),
+        "base_score": gain - n_tokens * math.log10(train_tokens + model.kinds + end_known + 1),
+    })

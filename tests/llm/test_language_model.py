@@ -24,9 +24,10 @@ def vocabulary():
     return subwords.read_subwords()
 
 
-def encoded(documents, vocabulary):
+def encoded(documents, vocabulary, counted=None):
     texts = documents.select(row_key().alias("key"), text_or_empty().alias("text"))
-    return subwords.with_subwords(texts, vocabulary)
+    counted = counted or unigrams.count_words(documents.where("doc_id % 2 = 0"))
+    return subwords.encode_texts(texts, vocabulary, counted.common)
 
 
 @pytest.fixture(scope="module")
@@ -107,11 +108,15 @@ def test_the_whole_corpus_is_scored(documents):
     assert np.median(scores.filter(scores["held_out"])["perplexity"]) < 150
 
 
-def test_the_broadcast_limit_does_not_change_unigram_scores(documents):
-    counted = unigrams.count_words(documents.where("doc_id % 2 = 0"))
-    whole, *others = (
-        rows_of(unigrams.unigram_scores(documents, counted, limit)) for limit in (10**6, 50, 0)
-    )
+def test_the_broadcast_limit_changes_neither_ids_nor_unigram_scores(documents, vocabulary):
+    def results(limit: int) -> list[dict]:
+        counted = unigrams.count_words(documents.where("doc_id % 2 = 0"), limit)
+        assert len(counted.common) <= limit
+        rows = encoded(documents, vocabulary, counted)
+        scored = unigrams.with_unigram_scores(rows, rows, counted)
+        return rows_of(scored.select("key", "subwords", "n_tokens", "n_known", "base_score"))
+
+    whole, *others = map(results, (10**6, 50, 0))
     for rows in others:
         assert_same_rows(rows, whole)
 
