@@ -18,13 +18,6 @@ def bounded_slices(
         yield from map(batch.slice, starts, lengths)
 
 
-def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Join ``arange(start, start + length)`` of every pair into one array."""
-    positions = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    positions += np.arange(len(positions))
-    return positions
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Give the start of each of consecutive runs, and the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

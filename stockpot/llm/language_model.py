@@ -13,12 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.llm.attention import MAX_WEIGHT, Network, Shape
-from stockpot.llm.batches import bounded_slices, concatenated_ranges, offsets_of
+from stockpot.llm.batches import bounded_slices, offsets_of
 from stockpot.llm.columns import random_fraction, row_key, text_or_empty
 from stockpot.llm.fitting import Adam
 from stockpot.llm.subwords import DEFAULT_RANKS, ID_TYPE, encode_texts, read_subwords, unpack
@@ -71,29 +72,29 @@ class Windows:
     """
 
     def __init__(self, model: LanguageModel, packed: pa.Array) -> None:
-        ids, lengths = unpack(packed)
         self._model = model
         lead, stride = model.shape.overlap + 1, model.shape.stride
-        counts = lengths // stride + 1
-        text_starts = offsets_of(lead + counts * stride)
-        padded = np.full(text_starts[-1], model.boundary, ID_TYPE)
-        padded[concatenated_ranges(text_starts[:-1] + lead, lengths)] = ids
+        # One run of boundaries fills the last window of a text and leads into the next text.
+        gap = np.full(max(lead, stride), model.boundary, ID_TYPE)
+        padded, self.lengths = unpack(packed, gap.tobytes())
         self._view = sliding_window_view(padded, lead + stride)
-        self.text_no = np.repeat(np.arange(len(lengths)), counts)
-        skipped = concatenated_ranges(np.zeros_like(counts), counts) * stride
-        self._starts = text_starts[self.text_no] + skipped
-        self._remaining = lengths[self.text_no] + 1 - skipped
+        counts = self.lengths // stride + 1
+        self.text_no = np.repeat(np.arange(len(counts)), counts)
+        skipped = (np.arange(len(self.text_no)) - offsets_of(counts)[self.text_no]) * stride
+        text_starts = offsets_of(self.lengths + len(gap)) + len(gap)
+        self._starts = text_starts[self.text_no] + skipped - lead
+        self._predicted = np.minimum(self.lengths[self.text_no] + 1 - skipped, stride)
 
     def __len__(self) -> int:
         return len(self.text_no)
 
     def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield embedding numbers, the ids to predict, and which of those are not padding."""
-        shape = self._model.shape
-        for chosen in np.array_split(order, math.ceil(len(order) / BATCH_WINDOWS)):
-            ids = self._view[self._starts[chosen]]
-            real = np.arange(shape.stride) < self._remaining[chosen, None]
-            yield self._model.embedding_of.take(ids[:, :-1]), ids[:, shape.overlap + 1:], real
+        shape, ids = self._model.shape, self._view[self._starts[order]]
+        real = np.tri(shape.stride, dtype=bool).take(self._predicted[order] - 1, axis=0)
+        count = math.ceil(len(order) / BATCH_WINDOWS)
+        for own, mask in zip(np.array_split(ids, count), np.array_split(real, count)):
+            yield self._model.embedding_of.take(own[:, :-1]), own[:, shape.overlap + 1:], mask
 
 
 def _count_subwords(encoded: DataFrame, boundary: int) -> np.ndarray:
@@ -173,21 +174,24 @@ def train(
 def score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace ``subwords`` by their log10 probability ``score`` and their count ``n_subwords``.
 
-    Both include the end of the text. A text's score does not depend on the rows around it.
+    Both include the end of the text. A text's score does not depend on the rows around it, so
+    equal texts that meet in a task are scored once.
     """
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, log_shares = model.network(), np.log(model.shares)
+        network, log_shares = model.network(), np.log(model.shares).astype(np.float32)
+        ones = np.ones(model.shape.stride, np.float32)
         for batch in bounded_slices(batches, "subwords", _SLICE_BYTES):
-            windows, sums, counts = Windows(model, batch["subwords"]), [], []
+            distinct = batch["subwords"].dictionary_encode()
+            windows, sums = Windows(model, distinct.dictionary), []
             for inputs, targets, real in windows.batches(np.arange(len(windows))):
-                boosts = network.log_boosts(inputs, model.class_of.take(targets))
-                sums.append(((log_shares.take(targets) + boosts) * real).sum(axis=1))
-                counts.append(real.sum(axis=1))
+                logs = network.log_boosts(inputs, model.class_of.take(targets))
+                logs += log_shares.take(targets)
+                logs *= real
+                sums.append(logs @ ones)
             scores = np.bincount(windows.text_no, np.concatenate(sums)) / math.log(10)
-            predicted = np.bincount(windows.text_no, np.concatenate(counts)).astype(np.int64)
-            kept = batch.append_column("score", pa.array(scores)).drop_columns("subwords")
-            yield kept.append_column("n_subwords", pa.array(predicted))
+            results = [pc.take(own, distinct.indices) for own in (scores, windows.lengths + 1)]
+            yield pa.record_batch([*batch.drop_columns("subwords").columns, *results], schema.names)
 
     schema = encoded.drop("subwords").schema.add("score", "double").add("n_subwords", "long")
     return encoded.mapInArrow(evaluate, schema)

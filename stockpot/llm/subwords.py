@@ -99,7 +99,7 @@ def encode_texts(rows: DataFrame, subwords: list[bytes], common_counts: pa.Table
     return materialize(numbered)
 
 
-def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Give the ids of a ``subwords`` column, end to end, and the number that each row has."""
+def unpack(packed: pa.Array, padding: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+    """Give the ids of a ``subwords`` column with ``padding`` around each row, and their counts."""
     lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // ID_TYPE.itemsize
-    return np.frombuffer(b"".join(packed.to_pylist()), ID_TYPE), lengths
+    return np.frombuffer(padding.join([b"", *packed.to_pylist(), b""]), ID_TYPE), lengths
