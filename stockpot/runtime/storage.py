@@ -175,15 +175,19 @@ def write_in_parts(rows: DataFrame, folder: str) -> dict[int, str]:
 
 
 def replace_table(rows: DataFrame, path: str) -> None:
-    """Write a Parquet table in place of an earlier one, but never in place of anything else.
+    """Do what ``swap_in_table`` does, but never in place of anything other than a table."""
+    for entry in list_entries(rows.sparkSession, path):
+        if not entry.name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
+            raise ConfigurationError(f"Refusing to replace {path}: it holds {entry.name}")
+    swap_in_table(rows, path)
+
 
-    The earlier table gives way only once the new one is complete. It is not deleted but kept in
-    the folder ``_replaced`` next to it, from where it can be restored.
+def swap_in_table(rows: DataFrame, path: str) -> None:
+    """Write a Parquet table at ``path``. What is there gives way only once the table is complete.
+
+    It is not deleted but kept in the folder ``_replaced`` next to it, to be restored if need be.
     """
     spark = rows.sparkSession
-    for entry in list_entries(spark, path):
-        if not entry.name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
-            raise ConfigurationError(f"Refusing to replace {path}: it holds {entry.name}")
     if not exists(spark, path):
         commit_table(rows, path)
         return

@@ -300,6 +300,10 @@ def test_missing_and_broken_models(spark, sample_dir, tmp_path):
     for model_id, problem in [("garbled", "is broken"), ("empty", "is broken"), ("x", "no model")]:
         with pytest.raises(ModelUnavailableError, match=problem):
             folder.load(NAME_PREFIX + model_id)
+    (tmp_path / f"{NAME_PREFIX}garbled" / "stages").mkdir()
+    folder.save(replace(sound, name=f"{NAME_PREFIX}garbled"))
+    assert folder.load(f"{NAME_PREFIX}garbled").k == sound.k
+    assert not (tmp_path / f"{NAME_PREFIX}garbled" / "stages").exists()
 
 
 def test_models_that_are_too_large_for_one_pass_take_several(spark, sample_dir, monkeypatch):
