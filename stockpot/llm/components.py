@@ -1,12 +1,13 @@
 """Connected components by alternating large and small stars (Kiveris and others, 2014).
 
 Each step is a partial aggregate and an equi-join. A node's neighbours are never gathered in a list
-or a window, so adaptive execution can split the edges of a hub. The number of edges never grows.
+or a window, and the edges of a hub are salted. The number of edges never grows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockpot.llm.relational import MAX_BROADCAST_BYTES, join_groups
 from stockpot.runtime.storage import materialize
 
 
@@ -14,17 +15,18 @@ def _smallest_parents(edges: DataFrame, as_key: str) -> DataFrame:
     return edges.groupBy(F.col("node").alias(as_key)).agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, max_bytes: int) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    return edges.join(_smallest_parents(edges, "parent"), "parent", "left").select(
+    smallest = _smallest_parents(edges, "parent")
+    return join_groups(edges, smallest, "parent", "node", max_bytes, "left").select(
         "node", F.coalesce("smallest", "parent").alias("parent")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, max_bytes: int) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_smallest_parents(edges, "node"), "node").select(
+    return join_groups(edges, _smallest_parents(edges, "node"), "node", "parent", max_bytes).select(
         moved.alias("node"), F.col("smallest").alias("parent")
     )
 
@@ -36,14 +38,16 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_child") == 1) & (F.col("n") > 1)).count() == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Turn links, as two columns, into rows of ``node`` and its component's smallest, ``root``.
 
     Roots themselves get no row. The steps needed grow with the logarithm of a component's size.
+    ``max_bytes`` bounds what a step may broadcast, and never changes the result.
     """
     ends = links.toDF("one", "other").where(F.col("one") != F.col("other"))
     edges = ends.select(F.greatest(*ends.columns), F.least(*ends.columns)).toDF("node", "parent")
     edges = materialize(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))).distinct())
+        handed_on = materialize(_large_star(edges, max_bytes))
+        edges = materialize(_small_star(handed_on, max_bytes).distinct())
     return edges.withColumnRenamed("parent", "root")

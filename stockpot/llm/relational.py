@@ -1,6 +1,7 @@
 """Joins and running totals that stay parallel when one group holds much of the table."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,15 +33,16 @@ def join_groups(
     key: str,
     spread_by: Column | str,
     max_bytes: int = MAX_BROADCAST_BYTES,
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """Inner-join rows to a table with one row per ``key``, however uneven the groups are.
+    """Join rows to a table with one row per ``key``, however uneven the groups are.
 
     A table that proves small is broadcast. In a larger one, the hot groups are repeated under a
     number of salts in proportion to their rows, and each row picks its salt by ``spread_by``.
     """
     groups = materialize(groups)
     if fits_broadcast(groups, max_bytes):
-        return rows.join(F.broadcast(groups), key)
+        return rows.join(F.broadcast(groups), key, how)
     salt = unused_name(rows.join(groups, key), "salt")
     sizes = materialize(rows.groupBy(key).agg(F.count("*").alias(salt)))
     salts = F.ceil(F.col(salt) * SALT_SHARES / sizes.agg(F.sum(salt)).scalar())
@@ -49,7 +51,7 @@ def join_groups(
     every_salt = F.explode(F.sequence(F.lit(0), count - 1))
     repeated = groups.join(hot, key, "left").withColumn(salt, every_salt)
     salted = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), count))
-    return salted.join(repeated, [key, salt]).drop(salt)
+    return salted.join(repeated, [key, salt], how).drop(salt)
 
 
 def range_count(spark: SparkSession) -> int:

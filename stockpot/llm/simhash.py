@@ -1,7 +1,8 @@
 """Near-duplicate groups from 64-bit SimHash fingerprints (Charikar, 2002).
 
 Texts are read once. Equal fingerprints are folded into one before the search, so a group of exact
-copies costs one node however large it is.
+copies costs one node however large it is. The joins that hand a group's id back to its members
+are broadcast or salted, so no group ever meets in one task.
 """
 
 from itertools import islice, repeat
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from stockpot.llm.columns import row_key, text_bytes, tie_breaker, unused_name
 from stockpot.llm.components import connected_components
 from stockpot.llm.hamming import BITS, close_pairs
+from stockpot.llm.relational import join_groups
 from stockpot.runtime.storage import materialize
 
 SHINGLE_WORDS = 3
@@ -69,7 +71,8 @@ def near_duplicate_groups(
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
     firsts = rooted.groupBy("root").agg(F.min("first").key.alias("first"))
-    return rows.join(rooted.drop("first").join(firsts, "root"), "fingerprint").select(
+    labels = join_groups(rooted.drop("first"), firsts, "root", "fingerprint").drop("root")
+    return join_groups(rows, labels, "fingerprint", "key").select(
         "key",
         F.col("key.id").alias("doc_id"),
         "fingerprint",

@@ -28,6 +28,14 @@ def test_a_hot_group_is_salted_when_its_table_is_too_large_to_broadcast(spark):
     assert sorted(salted.collect()) == sorted(join_groups(rows, teams, "team", "id").collect())
 
 
+@pytest.mark.parametrize("max_bytes", [0, 1000])
+def test_a_left_join_keeps_each_row_without_a_group_once(spark, max_bytes):
+    rows = spark.range(300).selectExpr("id", "id % 3 AS team")
+    teams = spark.range(2).selectExpr("id AS team", "id + 10 AS code")
+    joined = join_groups(rows, teams, "team", "id", max_bytes, "left").select("id", "code")
+    assert sorted(map(tuple, joined.collect())) == [(n, (10, 11, None)[n % 3]) for n in range(300)]
+
+
 def test_running_totals_cross_ranges_and_stop_at_the_limit(spark):
     totalled = with_running_total(
         spark.range(100).repartition(5),

@@ -76,6 +76,12 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     assert sorted(map(tuple, found)) == sorted(item for item in roots.items() if item[0] != item[1])
 
 
+def test_components_are_the_same_when_nothing_may_be_broadcast(spark):
+    links = [*((50, no) for no in range(100)), (200, 201), (202, 201)]
+    found = connected_components(local_table(spark, links, "a bigint, b bigint"), max_bytes=0)
+    assert dict(found.collect()) == dict.fromkeys(range(1, 100), 0) | {201: 200, 202: 200}
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     long, nameless = prose(1, 20_000), prose(2)
     assert distance(fingerprint(long), fingerprint(long + " more")) <= 2
