@@ -3,18 +3,24 @@
 FP-growth mines the combinations of URL tokens that go with a label. The rules that survive
 pruning are filed in an inverted index, each under its rarest token, so a URL is tested only
 against rules that share that token with it.
+
+FP-growth lists every subset of a frequent basket, so one popular long URL would never finish. Long
+URLs therefore shed the tokens that provably cannot be in a combined rule, and those that stay long
+have their short combinations listed directly. Support and confidence are counted on whole URLs.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpot.functions.columns import computed_once
 from stockpot.llm.columns import lower_ascii
-from stockpot.llm.relational import join_groups, join_side
+from stockpot.llm.relational import join_groups
 from stockpot.runtime.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -86,58 +92,147 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     return rules.join(redundant, ["tokens", "verdict"], "left_anti")
 
 
+def _with_anchor(combinations: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the rarest of each row's ``tokens``, under which the index files it."""
+    uses = combinations.withColumn("token", F.explode("tokens"))
+    return (
+        join_groups(uses, vocabulary.select("token", "freq"), "token", "tokens")
+        .groupBy(*combinations.columns)
+        .agg(F.min_by("token", F.struct("freq", "token")).alias("anchor"))
+    )
+
+
+def _look_up(urls: DataFrame, anchored: DataFrame, posting: Column) -> DataFrame:
+    """Repeat each URL for every ``match``: a posting whose tokens are all among those ``held``."""
+    index = anchored.groupBy("anchor").agg(F.collect_list(posting).alias("postings"))
+    held = F.col("held")
+    fitting = F.filter(
+        "postings", lambda entry: F.forall(entry.tokens, lambda t: F.array_contains(held, t))
+    )
+    probes = urls.withColumn("anchor", F.explode(held))
+    return join_groups(probes, index, "anchor", "key").withColumn("match", F.explode(fitting))
+
+
+def _supported_rules(holdings: DataFrame, needed: int) -> DataFrame:
+    """Count rows of a URL's ``key``, its ``label`` and some of its ``tokens`` into rules.
+
+    ``freq`` counts the URLs with these tokens under any label, and ``holders`` is their digest.
+    """
+    all_labels = Window.partitionBy("tokens")
+    return (
+        holdings.groupBy("tokens", F.col("label").alias("verdict"))
+        .agg(F.count("*").alias("urls"), F.bit_xor(F.xxhash64("key")).alias("holders"))
+        .withColumn("freq", F.sum("urls").over(all_labels))
+        .withColumn("holders", F.bit_xor("holders").over(all_labels))
+        .where(F.col("urls") >= needed)
+        .withColumn("confidence", F.col("urls") / F.col("freq"))
+    )
+
+
+def _combinable_tokens(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Reduce URLs to their frequent tokens that leave some doubt, in groups of ``twins``.
+
+    Twins are held by exactly the same URLs. A rule with two of them, or with a token that settles
+    the label alone, would be redundant.
+    """
+    uses = urls.select("key", "label", F.explode("held").alias("token"))
+    return (
+        join_groups(uses, vocabulary.where("doubtful"), "token", "key")
+        .groupBy("key", "label", "holders")
+        .agg(F.sort_array(F.collect_list("token")).alias("twins"))
+        .groupBy("key", "label")
+        .agg(F.sort_array(F.collect_list("twins")).alias("twins"))
+    )
+
+
+def _grown_combinations(urls: DataFrame, needed: int, max_tokens: int) -> DataFrame:
+    """Find by FP-growth the ``tokens`` that ``needed`` URLs of one label hold together."""
+    label = F.concat(F.lit(_LABEL), "label")
+    baskets = urls.select(F.array_append("held", label).alias("items"))
+    model = FPGrowth(
+        minSupport=min((needed - 0.5) / max(baskets.count(), 1), 1.0),
+        numPartitions=int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    ).fit(baskets)
+    tokens = F.sort_array(F.filter("items", lambda item: ~item.startswith(_LABEL)))
+    return (
+        model.freqItemsets.withColumn("tokens", tokens)
+        .where((F.size("tokens") < F.size("items")) & F.size("tokens").between(2, max_tokens))
+        .select("tokens")
+    )
+
+
+def _listed_combinations(urls: DataFrame, needed: int, max_tokens: int) -> DataFrame:
+    """Find the same among long URLs, by taking at most one token from each group of twins."""
+    distinct = urls.groupBy("label", "twins").agg(F.count("*").alias("copies"))
+    levels = [distinct.withColumn("tokens", F.array().cast("array<string>"))]
+    later = F.slice("twins", F.col("no") + 2, F.size("twins"))
+    extended = F.sort_array(F.array_append("tokens", F.col("token")))
+    for _ in range(max_tokens):
+        levels.append(
+            levels[-1]
+            .select("*", F.posexplode("twins").alias("no", "chosen"))
+            .withColumn("token", F.explode("chosen"))
+            .select("label", later.alias("twins"), "copies", extended.alias("tokens"))
+        )
+    return (
+        reduce(DataFrame.unionByName, levels)
+        .where(F.size("tokens") >= 2)
+        .groupBy("tokens", "label")
+        .agg(F.sum("copies").alias("urls"))
+        .where(F.col("urls") >= needed)
+        .select("tokens")
+    )
+
+
+def _candidates(
+    urls: DataFrame, vocabulary: DataFrame, needed: int, max_tokens: int, basket_tokens: int
+) -> DataFrame:
+    """List combinations of two or more ``tokens``, among them that of every rule worth keeping."""
+    fits = F.size("held") <= basket_tokens
+    reduced = materialize(_combinable_tokens(urls.where(~fits), vocabulary))
+    reduced = reduced.withColumn("held", F.flatten("twins"))
+    short, long = urls.unionByName(reduced.drop("twins")).where(fits), reduced.where(~fits)
+    # A supported rule has more than this many long URLs, or else all the rest among the short ones.
+    slack = min(long.count(), needed // 2)
+    grown = _grown_combinations(short, needed - slack, max_tokens)
+    return materialize(grown.union(_listed_combinations(long, slack + 1, max_tokens)).distinct())
+
+
 def mine_url_rules(
     labelled: DataFrame,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     max_rule_tokens: int = MAX_RULE_TOKENS,
+    basket_tokens: int = BASKET_TOKENS,
 ) -> DataFrame:
     """Mine rules from all rows of ``url`` and ``label``; rows without a label are passed over.
 
     A rule has ``tokens``, their ``verdict``, its ``confidence``, the number of ``urls`` behind it
     and its rarest token as ``anchor``. It needs ``min_support`` of the labelled rows, and at least
-    ``MIN_URLS``. A URL's tokens go into baskets of ``BASKET_TOKENS``, and combinations form within
-    a basket: FP-growth lists every subset of a frequent basket, so one popular long URL would
-    otherwise never finish.
+    ``MIN_URLS``. Repeated rows all count, and a null URL has no tokens. A URL is long beyond
+    ``basket_tokens``, which changes the plan but never the rules.
     """
-    rows = labelled.where(F.col("label").isNotNull())
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(BASKET_TOKENS))
-    label = F.concat(F.lit(_LABEL), "label")
-    baskets = materialize(
-        rows.select("label", computed_once(url_tokens()).alias("tokens"))
-        .withColumn("start", F.explode(starts))
-        .select("start", F.array_append(F.slice("tokens", "start", BASKET_TOKENS), label))
-        .toDF("start", "items")
-    )
-    n_baskets, n_urls = baskets.agg(F.count("*"), F.count_if(F.col("start") == 1)).first()
-    needed = max(min_support * n_urls, MIN_URLS - 0.5)
-    model = FPGrowth(
-        minSupport=min(needed / max(n_baskets, 1), 1.0),
-        minConfidence=min_confidence,
-        numPartitions=int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    ).fit(baskets)
-
-    outcome = F.col("consequent")[0]
+    rows = labelled.where(F.col("label").isNotNull()).select("label", url_tokens().alias("held"))
+    urls = materialize(rows.withColumn("key", F.monotonically_increasing_id()))
+    needed = max(math.ceil(min_support * urls.count()), MIN_URLS)
+    alone = urls.withColumn("token", F.explode("held")).withColumn("tokens", F.array("token"))
+    single = materialize(_supported_rules(alone, needed))
+    vocabulary = single.select(
+        F.col("tokens")[0].alias("token"),
+        "freq",
+        "holders",
+        (F.col("confidence") < 1).alias("doubtful"),
+    ).distinct()
+
+    candidates = _candidates(urls, vocabulary, needed, max_rule_tokens, basket_tokens)
+    together = _look_up(urls, _with_anchor(candidates, vocabulary), F.struct("tokens"))
+    combined = _supported_rules(together.select("key", "label", "match.tokens"), needed)
     confident = materialize(
-        model.associationRules.where(outcome.startswith(_LABEL))
-        .select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.substr(outcome, F.lit(len(_LABEL) + 1)).alias("verdict"),
-            "confidence",
-            F.round(F.col("support") * n_baskets).cast("bigint").alias("urls"),
-        )
-        .where((F.size("tokens") <= max_rule_tokens) & (F.col("urls") >= needed))
-    )
-    frequencies = model.freqItemsets.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("token"), "freq"
-    )
-    return materialize(
-        _without_redundant(confident)
-        .withColumn("token", F.explode("tokens"))
-        .join(join_side(frequencies), "token")
-        .groupBy(*confident.columns)
-        .agg(F.min_by("token", F.struct("freq", "token")).alias("anchor"))
+        single.unionByName(combined)
+        .where(F.col("confidence") >= min_confidence)
+        .select("tokens", "verdict", "confidence", "urls")
     )
+    return materialize(_with_anchor(_without_redundant(confident), vocabulary))
 
 
 def match_url_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -145,19 +240,9 @@ def match_url_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     The most confident rule is best, then the one with more URLs, then 'block' before 'allow'.
     """
-    rule = F.struct("confidence", "urls", "verdict", "tokens")
-    index = rules.groupBy("anchor").agg(F.collect_list(rule).alias("postings"))
-    held = F.col("held")
-    fitting = F.filter(
-        "postings", lambda posting: F.forall(posting.tokens, lambda t: F.array_contains(held, t))
-    )
-    probes = pages.select("key", computed_once(url_tokens()).alias("held"))
-    return (
-        join_groups(probes.withColumn("anchor", F.explode(held)), index, "anchor", "key")
-        .select("key", F.explode(fitting).alias("match"))
-        .groupBy("key")
-        .agg(F.max("match").alias("best"))
-    )
+    urls = pages.select("key", computed_once(url_tokens()).alias("held"))
+    matches = _look_up(urls, rules, F.struct("confidence", "urls", "verdict", "tokens"))
+    return matches.groupBy("key").agg(F.max("match").alias("best"))
 
 
 def judge_urls(

@@ -67,21 +67,39 @@ def test_of_equally_long_rules_the_first_wins(spark):
     assert url_filter.apply_site_rules(pages(spark, ["x://a.org/ab"]), rules).first().label == BLOCK
 
 
-def test_mined_rules_equal_brute_force(baskets, mined):
+def all_rules(baskets, needed, min_confidence):
     holders = Counter(part for tokens, _ in baskets for part in subsets(tokens))
     support = Counter((part, label) for tokens, label in baskets for part in subsets(tokens))
     confidence = {rule: count / holders[rule[0]] for rule, count in support.items()}
-    wanted = {
+    return {
         (tokens, label): (value, support[tokens, label])
         for (tokens, label), value in confidence.items()
-        if value >= 0.9
-        and support[tokens, label] >= 12
+        if value >= min_confidence
+        and support[tokens, label] >= needed
         and all(confidence[part, label] < value for part in subsets(tokens)[:-1])
     }
-    rows = mined.collect()
+
+
+def test_mined_rules_equal_brute_force(baskets, mined):
+    holders = Counter(token for tokens, _ in baskets for token in tokens)
+    wanted, rows = all_rules(baskets, 12, 0.9), mined.collect()
     assert {(tuple(r.tokens), r.verdict): (r.confidence, r.urls) for r in rows} == wanted
     assert (("path:bets", "path:free"), BLOCK) in wanted
-    assert all(holders[(r.anchor,)] == min(holders[(t,)] for t in r.tokens) for r in rows)
+    assert all(holders[r.anchor] == min(holders[t] for t in r.tokens) for r in rows)
+
+
+@pytest.mark.parametrize("basket_tokens", [0, 5, 12])
+def test_rules_join_tokens_from_both_ends_of_a_long_address(spark, basket_tokens):
+    generator, names = random.Random(2), [f"path:{letter}" for letter in "abcdefghijklmnopqrst"]
+    drawn = [sorted(generator.sample(names, generator.choice([3, 6, 14, 16]))) for _ in range(300)]
+    drawn = [(*own, "path:twin") if "path:t" in own else tuple(own) for own in drawn]
+    baskets = [(own, BLOCK if {"path:a", "path:t"} <= {*own} else ALLOW) for own in drawn]
+    rows = [(address(tokens), label) for tokens, label in baskets]
+    labelled = local_table(spark, rows, "url string, label string")
+    rules = url_filter.mine_url_rules(labelled, 0.05, 0.75, basket_tokens=basket_tokens).collect()
+    wanted = all_rules(baskets, 15, 0.75)
+    assert {(tuple(r.tokens), r.verdict): (r.confidence, r.urls) for r in rules} == wanted
+    assert {(("path:a", last), BLOCK) for last in ("path:t", "path:twin")} <= wanted.keys()
 
 
 def test_the_index_finds_the_best_of_all_fitting_rules(spark, baskets, mined):
@@ -106,3 +124,10 @@ def test_a_popular_long_address_does_not_blow_up_the_mining(spark):
     long = "x://a.net/es/" + "/".join(map("".join, product("abcdefg", repeat=2)))
     judged = url_filter.judge_urls(pages(spark, [long] * 9 + ["x://a.org/gg"]), SITE_RULES)
     assert [row.verdict for row in judged.collect()] == [BLOCK] * 10
+
+
+def test_nor_does_a_very_long_path_that_is_seen_under_both_labels(spark):
+    path = "/".join(map("".join, product("abcdefghijkl", repeat=3)))
+    urls = [f"x://a.net/es/{path}", f"x://a.com/{path}"] * 4 + ["x://a.org/es/abc"]
+    judged = url_filter.judge_urls(pages(spark, urls), SITE_RULES).orderBy("page_id")
+    assert [row.verdict for row in judged.collect()] == [BLOCK, ALLOW] * 4 + [BLOCK]
