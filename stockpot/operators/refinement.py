@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from stockpot.models.model import ClusterModel
 from stockpot.operators.cluster_sums import ClusterSums, repeated_sums
-from stockpot.operators.clustering import MAX_ITERATIONS, TOLERANCE
 from stockpot.operators.labelling import label, model_inputs
 from stockpot.operators.word_vectors import embedded_once
 from stockpot.runtime.execution import local_table
 
+MAX_ITERATIONS = 20
+# k-means stops once no centre moves farther than this.
+TOLERANCE = 0.0001
+
 
 @dataclass(frozen=True)
 class Refinement:

@@ -114,22 +114,42 @@ def _best_of_each_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.nd
     return np.nonzero((above | (level & (level.cumsum(axis=1) <= room))) & np.isfinite(scores))
 
 
+class _Leaders:
+    """For each column of a product that comes in strips of rows, its best rows so far."""
+
+    def __init__(self, columns: int, count: int) -> None:
+        self.rows = np.zeros((columns, count), np.intp)
+        self.similarity = np.full((columns, count), -np.inf)
+
+    def offer(self, rows: np.ndarray, similarity: np.ndarray) -> None:
+        """Merge a strip into the few columns that it improves. On a tie, earlier rows stay."""
+        better = np.flatnonzero(similarity.max(axis=0).round(6) > self.similarity[:, -1].round(6))
+        scores = np.hstack([self.similarity[better], similarity[:, better].T])
+        owners = np.hstack([self.rows[better], np.broadcast_to(rows, (len(better), len(rows)))])
+        best = np.argsort(-scores.round(6), axis=1, kind="stable")[:, : self.rows.shape[1]]
+        self.similarity[better] = np.take_along_axis(scores, best, axis=1)
+        self.rows[better] = np.take_along_axis(owners, best, axis=1)
+
+
 def _nearest_in_tile(tile: pa.Table, count: int) -> pa.Table:
-    """Compare two blocks of words, and keep for each word its best ones in the opposite block."""
+    """Multiply two blocks of words once, and keep for each word its best in the opposite block."""
     tile = tile.sort_by("word")
     words = tile["word"].combine_chunks()
     matrix = np.stack(tile["embedding"].to_numpy()).astype(np.float64)
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    block, opposite = tile["block"].to_numpy(), tile["opposite"].to_numpy()
-    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-    for side in np.intersect1d(block, opposite):
-        offered, askers = np.flatnonzero(block == side), np.flatnonzero(opposite == side)
-        candidates = units[offered].T
-        for asking in np.split(askers, range(_WORDS_PER_PRODUCT, len(askers), _WORDS_PER_PRODUCT)):
-            similarity = units[asking] @ candidates
-            rounded = np.where(asking[:, None] == offered, -np.inf, similarity.round(6))
-            rows, columns = _best_of_each_row(rounded, count)
-            found.append((asking[rows], offered[columns], similarity[rows, columns]))
+    sides = tile["tile"][0].as_py()
+    askers, offered = (np.flatnonzero(tile["block"].to_numpy() == side) for side in sides)
+    candidates, leaders, found = units[offered].T, _Leaders(len(offered), count), []
+    for start in range(0, len(askers) if len(offered) else 0, _WORDS_PER_PRODUCT):
+        asking = askers[start:start + _WORDS_PER_PRODUCT]
+        similarity = units[asking] @ candidates
+        rounded = np.where(asking[:, None] == offered, -np.inf, similarity.round(6))
+        rows, columns = _best_of_each_row(rounded, count)
+        found.append((asking[rows], offered[columns], similarity[rows, columns]))
+        if sides[0] != sides[1]:
+            leaders.offer(asking, similarity)
+    taken = np.isfinite(leaders.similarity)
+    found.append((offered[np.nonzero(taken)[0]], leaders.rows[taken], leaders.similarity[taken]))
     asking, offered, similarity = map(np.concatenate, zip(*found))
     return pa.table({
         "model_name": tile["model_name"].take(asking),

@@ -27,6 +27,7 @@ from stockpot.operators.cluster_sums import sum_clusters
 from stockpot.operators.clustering import Fit, evened_out, fit_models
 from stockpot.operators.labelling import count_known_terms, label, label_text
 from stockpot.operators.requests import answer
+from stockpot.operators.seeding import seed_centres
 from stockpot.operators.skip_gram import SkipGram
 from stockpot.plans import inputs
 from stockpot.runtime import storage
@@ -258,12 +259,42 @@ def test_a_vocabulary_beyond_the_broadcast_limit_is_still_whole(spark, sample_di
     assert_same_rows(rows_of(after), rows_of(before))
 
 
-def test_nearest_words_are_exact_across_blocks(spark, sample_dir):
+@pytest.mark.parametrize("words_per_block", [200, 700])
+def test_nearest_words_are_exact_across_blocks(spark, sample_dir, words_per_block):
     words = inputs.model_tables(spark, sample_dir).words
-    found = word_vectors.nearest_words(words, words_per_block=200)
+    found = word_vectors.nearest_words(words, words_per_block=words_per_block)
     assert_same_rows(rows_of(found), expected_rows("similar_terms", sample_dir))
 
 
+@pytest.mark.parametrize(("size", "words_per_block"), [(4, 1), (1200, 600)])
+def test_equally_near_words_rank_by_spelling_on_both_sides_of_a_tile(spark, size, words_per_block):
+    names = [f"w{no:04}" for no in range(size)]
+    schema = "model_name string, word string, embedding array<float>"
+    words = local_table(spark, [("m", name, [1.0, 2.0]) for name in names], schema)
+    found = word_vectors.nearest_words(words, 2, words_per_block).collect()
+    firsts = {name: [other for other in names[:3] if other != name][:2] for name in names}
+    wanted = [(name, *ranked) for name in names for ranked in enumerate(firsts[name], 1)]
+    assert sorted((row.word, row.neighbour_rank, row.neighbour) for row in found) == wanted
+
+
+@pytest.mark.parametrize("k", [12, 40])
+def test_seeding_finds_lone_points_beside_a_crowd_and_never_repeats_one(spark, k):
+    lone = [(0.1 * no, 0.3) for no in range(1, 12)]
+    rows = points_table(spark, [(0.0, 0.0)] * 3000 + lone)
+    seeds = seed_centres(rows, GivenVectors("point", 2), k, seed=1)
+    assert sorted(map(tuple, seeds.matrix)) == [(0.0, 0.0), *lone]
+
+
+def test_hundreds_of_wide_centres_settle_on_the_means_of_their_rows(spark, sample_dir):
+    rows = storage.materialize(inputs.usable_recipes(spark, sample_dir).select("terms"))
+    fits = [Fit("many", 200), Fit("few", 3)]
+    many, few = fit_models(rows, rows.count(), tfidf.fit_tfidf(rows), fits)
+    sums = sum_clusters(rows, [many])["many"]
+    assert (len(many.centres.matrix), len(few.centres.matrix)) == (200, 3)
+    assert len(sums.filled) > 190
+    assert np.allclose(sums.means()[sums.filled], many.centres.matrix[sums.filled], atol=1e-4)
+
+
 def test_saved_models_come_back_unchanged(spark, awkward_dir, tmp_path):
     folder, models = ModelFolder(spark, str(tmp_path)), inputs.saved_models(spark, awkward_dir)
     folder.save_all(models)
