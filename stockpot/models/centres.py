@@ -56,6 +56,17 @@ class Centres:
         self._slots_below = {parent: np.array(slots) for parent, slots in slots_below.items()}
         self.leaves = np.flatnonzero([node.node_no not in slots_below for node in ordered])
 
+    def __getstate__(self) -> dict:
+        """Travel to the tasks without the zeros, which are most values of hashed features."""
+        stored = self.matrix != 0
+        return vars(self) | {"matrix": (stored.shape, np.packbits(stored), self.matrix[stored])}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, stored, values = state["matrix"]
+        matrix = np.zeros(shape)
+        matrix.ravel()[np.unpackbits(stored, count=matrix.size).view(bool)] = values
+        vars(self).update(state, matrix=matrix)
+
     @classmethod
     def flat(cls, centres: Iterable[Sequence[float]]) -> "Centres":
         """Number a list of centres from 0, all at the top."""

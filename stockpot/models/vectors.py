@@ -40,9 +40,10 @@ class DenseVectors:
         """Return the dot product of each vector with each row of ``others``."""
         return np.einsum("ij,kj->ik", self.matrix, others)
 
-    def sum_by(self, group_of_row: np.ndarray, groups: int) -> np.ndarray:
-        """Return the sum of each group's vectors."""
-        return np.stack([self.matrix[group_of_row == group].sum(axis=0) for group in range(groups)])
+    def add_to(self, sums: np.ndarray, group_of_row: np.ndarray) -> None:
+        """Add each vector to its group's row of ``sums``."""
+        for group in np.unique(group_of_row):
+            sums[group] += self.matrix[group_of_row == group].sum(axis=0)
 
     def nonzero(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the rows, positions and values of all entries that are not zero."""
@@ -78,10 +79,9 @@ class SparseVectors:
         products = [self._sum_per_row(self.values * other[self.positions]) for other in others]
         return np.stack(products, axis=1)
 
-    def sum_by(self, group_of_row: np.ndarray, groups: int) -> np.ndarray:
-        """Return the sum of each group's vectors."""
-        cells = group_of_row[self.rows] * self.width + self.positions
-        return np.bincount(cells, self.values, groups * self.width).reshape(groups, self.width)
+    def add_to(self, sums: np.ndarray, group_of_row: np.ndarray) -> None:
+        """Add each vector to its group's row of ``sums``."""
+        np.add.at(sums, (group_of_row[self.rows], self.positions), self.values)
 
     def nonzero(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the rows, positions and values of all entries that are not zero."""

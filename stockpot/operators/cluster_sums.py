@@ -49,14 +49,13 @@ class ClusterSums:
         return {int(centres.numbers[slot]): int(self.counts[slot]) for slot in slots}
 
 
-def _cells(centres: Centres, vectors: Vectors) -> np.ndarray:
-    """Return one line per slot: its count, its squared lengths, and then its summed vector."""
+def _add_to_cells(cells: np.ndarray, centres: Centres, vectors: Vectors) -> None:
+    """Update one line per slot: its count, its squared lengths, and then its summed vector."""
     slots, count = centres.assign(vectors)[0], len(centres.matrix)
-    return np.column_stack([
-        np.bincount(slots, minlength=count),
-        np.bincount(slots, vectors.squared_norms(), count),
-        vectors.sum_by(slots, count),
-    ])
+    lines = cells.reshape(count, -1)
+    lines[:, 0] += np.bincount(slots, minlength=count)
+    lines[:, 1] += np.bincount(slots, vectors.squared_norms(), count)
+    vectors.add_to(lines[:, 2:], slots)
 
 
 def _from_cells(centres: Centres, cells: np.ndarray) -> ClusterSums:
@@ -86,7 +85,7 @@ def _sum_group(
         for batch in bounded_batches(batches, models):
             for model, own_cells in zip(models, np.split(cells, ends)):
                 vectors = model.featurizer.vectors(batch[model.featurizer.column])
-                own_cells += _cells(model.centres, vectors).ravel()
+                _add_to_cells(own_cells, model.centres, vectors)
         used = np.flatnonzero(cells)
         yield pa.record_batch({"cell": used, "total": cells[used]})
 
