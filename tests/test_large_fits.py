@@ -1,14 +1,20 @@
 """Fits do no more work, and hold no more data, than their results need."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stockpot.jobs.retraining import retrain
+from stockpot.jobs.training import spec_table
 from stockpot.models.blocks import to_block
 from stockpot.models.centres import Centres
+from stockpot.models.cleaner import Cleaner
 from stockpot.models.featurizers import TfIdf, WordVectors
-from stockpot.models.model import ClusterModel
+from stockpot.models.folder import ModelFolder
+from stockpot.models.model import ClusterModel, ModelSpec
 from stockpot.operators.cluster_sums import repeated_sums, sum_clusters
 from stockpot.operators.clustering import Fit, fit_evened
 from stockpot.operators.labelling import feature_inputs
@@ -27,6 +33,13 @@ def term_rows(spark, count, tasks=2):
     return spark.range(count, numPartitions=tasks).select(F.expr(own))
 
 
+def small_batch_files(spark):
+    """Three files of twenty usable records each."""
+    records = json.dumps([{"NER": f"herb{n % 3}, spice{n % 4}"} for n in range(20)])
+    files = [(f"recipes_batch_20240301_12000{n}_{n}.json", records) for n in range(1, 4)]
+    return spark.createDataFrame(files, "file_name string, content string")
+
+
 def cached_bytes(spark):
     stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
     return {info.id(): info.memSize() + info.diskSize() for info in stored}
@@ -65,3 +78,20 @@ def test_kmeans_on_words_ends_where_spark_ml_does_on_their_embeddings(spark):
     (ours,) = fit_evened(rows, words, [Fit("m", 4)])
     (theirs,) = fit_evened(*embedded_once(rows, words), [Fit("m", 4)])
     assert ours.centres.matrix == pytest.approx(theirs.centres.matrix, abs=1e-10)
+
+
+def test_reloaded_models_share_one_cleaning_of_each_text(spark, tmp_path, monkeypatch):
+    cleanings, tokens = spark.sparkContext.accumulator(0), Cleaner.tokens
+
+    def counted(words):
+        cleanings.add(1)
+        return words
+
+    def counted_tokens(*arguments):
+        return F.udf(counted, "array<string>")(tokens(*arguments))
+
+    monkeypatch.setattr(Cleaner, "tokens", counted_tokens)
+    specs = spec_table(spark, [ModelSpec(f"s{n}", "kmeans", "tfidf", 2, n) for n in (1, 2)])
+    report = retrain(small_batch_files(spark), specs, ModelFolder(spark, str(tmp_path)), Cleaner())
+    assert sorted(row.reloaded_matches for row in report.collect()) == [40, 60]
+    assert cleanings.value == 2 * 60
