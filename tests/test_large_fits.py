@@ -15,6 +15,7 @@ from stockpot.models.cleaner import Cleaner
 from stockpot.models.featurizers import TfIdf, WordVectors
 from stockpot.models.folder import ModelFolder
 from stockpot.models.model import ClusterModel, ModelSpec
+from stockpot.operators import skip_gram
 from stockpot.operators.cluster_sums import repeated_sums, sum_clusters
 from stockpot.operators.clustering import Fit, fit_evened
 from stockpot.operators.labelling import feature_inputs
@@ -95,3 +96,12 @@ def test_reloaded_models_share_one_cleaning_of_each_text(spark, tmp_path, monkey
     report = retrain(small_batch_files(spark), specs, ModelFolder(spark, str(tmp_path)), Cleaner())
     assert sorted(row.reloaded_matches for row in report.collect()) == [40, 60]
     assert cleanings.value == 2 * 60
+
+
+def test_skip_gram_judges_only_neighbours_and_noise(monkeypatch):
+    words, judged, exp = [f"w{number}" for number in range(8)], [], np.exp
+    sentences = pa.table({"digest": [0], "terms": [words], "copies": [100]})
+    vectors = pa.table({"word": words, "state": pa.nulls(8, pa.list_(pa.float32()))})
+    monkeypatch.setattr(np, "exp", lambda scores: judged.append(scores.size) or exp(scores))
+    skip_gram._train_shard(sentences, vectors, skip_gram.SkipGram(window=2), (0, 1))
+    assert sum(judged) == 100 * (2 * (7 + 6) + 8 * 32)
