@@ -15,7 +15,7 @@ from stockpot.models.cleaner import Cleaner
 from stockpot.models.featurizers import TfIdf, WordVectors
 from stockpot.models.folder import ModelFolder
 from stockpot.models.model import ClusterModel, ModelSpec
-from stockpot.operators import skip_gram
+from stockpot.operators import refinement, skip_gram
 from stockpot.operators.cluster_sums import repeated_sums, sum_clusters
 from stockpot.operators.clustering import Fit, fit_evened
 from stockpot.operators.labelling import feature_inputs
@@ -105,3 +105,14 @@ def test_skip_gram_judges_only_neighbours_and_noise(monkeypatch):
     monkeypatch.setattr(np, "exp", lambda scores: judged.append(scores.size) or exp(scores))
     skip_gram._train_shard(sentences, vectors, skip_gram.SkipGram(window=2), (0, 1))
     assert sum(judged) == 100 * (2 * (7 + 6) + 8 * 32)
+
+
+def test_refining_bounds_its_tasks_however_the_rows_were_split(spark, monkeypatch):
+    rows, words = term_rows(spark, 1000, tasks=1), random_words(8)
+    models = [ClusterModel(f"k{k}", words, Centres.flat(words.embeddings[:k] / 4)) for k in (2, 3)]
+    monkeypatch.setattr(refinement, "MAX_VECTORS_PER_TASK", 400)
+    dealt = refinement.stored_inputs(rows, models)
+    assert dealt.rdd.glom().map(len).collect() == [200] * 5
+    for ours, whole in zip(refinement.refine(dealt, models), refinement.refine(rows, models)):
+        assert ours.iterations == whole.iterations
+        assert ours.refined.centres.matrix == pytest.approx(whole.refined.centres.matrix)
