@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpot.jobs.retraining import retrain
-from stockpot.jobs.training import spec_table
+from stockpot.jobs.training import spec_table, train_and_label
 from stockpot.models.blocks import to_block
 from stockpot.models.centres import Centres
 from stockpot.models.cleaner import Cleaner
 from stockpot.models.featurizers import TfIdf, WordVectors
 from stockpot.models.folder import ModelFolder
 from stockpot.models.model import ClusterModel, ModelSpec
-from stockpot.operators import refinement, skip_gram
+from stockpot.operators import clustering, refinement, skip_gram
 from stockpot.operators.cluster_sums import repeated_sums, sum_clusters
 from stockpot.operators.clustering import Fit, fit_evened
 from stockpot.operators.labelling import feature_inputs
@@ -116,3 +116,23 @@ def test_refining_bounds_its_tasks_however_the_rows_were_split(spark, monkeypatc
     for ours, whole in zip(refinement.refine(dealt, models), refinement.refine(rows, models)):
         assert ours.iterations == whole.iterations
         assert ours.refined.centres.matrix == pytest.approx(whole.refined.centres.matrix)
+
+
+@pytest.fixture
+def seeding_tasks(monkeypatch):
+    """The number of tasks of each Spark ML fit, when a task may hold only 1,000 values."""
+    tasks, fit = [], clustering.KMeans.fit
+
+    def recorded(kmeans, vectors):
+        tasks.append(vectors.rdd.getNumPartitions())
+        return fit(kmeans, vectors)
+
+    monkeypatch.setattr(clustering, "MAX_VALUES_PER_TASK", 1000)
+    monkeypatch.setattr(clustering.KMeans, "fit", recorded)
+    return tasks
+
+
+def test_a_task_holds_a_bounded_share_of_the_embeddings(spark, tmp_path, seeding_tasks):
+    spec = ModelSpec("s", "kmeans", "word2vec", 2, 2)
+    assert train_and_label(small_batch_files(spark), spec, str(tmp_path), Cleaner()).count() == 60
+    assert seeding_tasks == [6]
