@@ -15,6 +15,7 @@ from stockpot.models.model import ClusterModel
 from stockpot.operators.requests import ANSWER_SCHEMA, REQUEST_KEY, answer
 from stockpot.operators.slices import Slices
 from stockpot.runtime import storage
+from stockpot.runtime.execution import broadcast_if_small
 from stockpot.sources.batch_files import listed_files, read_records
 from stockpot.streaming.job import StreamJob
 from stockpot.streaming.repeats import drop_repeats
@@ -85,7 +86,10 @@ class Retrainer(StreamJob):
         if not self._is_due():
             return
         slices = Slices.of(self._files.read(), by_closing_time(F.col("file_name")))
-        records = self._records.read().withColumn("first_slice", slices.first_slice())
+        # Finding a slice takes parsing a file's name, so it is done per file and not per record.
+        slice_of = slices.files.select("file_name", slices.first_slice().alias("first_slice"))
+        sliced = self._records.read().join(broadcast_if_small(slice_of.distinct()), "file_name")
+        records = storage.materialize(sliced.select("first_slice", "terms"))
         draft = self.releases.draft()
         report = training_report(self.spark, train_specs(records, self.specs, draft, self.cleaner))
         storage.commit_table(report.coalesce(1), f"{draft.path}/report")

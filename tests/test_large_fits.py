@@ -5,6 +5,7 @@ import json
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stockpot.jobs.retraining import retrain
@@ -19,7 +20,7 @@ from stockpot.operators import clustering, refinement, skip_gram
 from stockpot.operators.cluster_sums import repeated_sums, sum_clusters
 from stockpot.operators.clustering import Fit, fit_evened
 from stockpot.operators.labelling import feature_inputs
-from stockpot.operators.word_vectors import embedded_once
+from stockpot.operators.word_vectors import embedded_once, learn_word_table
 
 
 def random_words(width=100, count=50):
@@ -136,3 +137,16 @@ def test_a_task_holds_a_bounded_share_of_the_embeddings(spark, tmp_path, seeding
     spec = ModelSpec("s", "kmeans", "word2vec", 2, 2)
     assert train_and_label(small_batch_files(spark), spec, str(tmp_path), Cleaner()).count() == 60
     assert seeding_tasks == [6]
+
+
+def test_each_shard_of_a_wave_trains_in_its_own_task(spark, tmp_path, monkeypatch):
+    train = skip_gram._train_shard
+
+    def recorded(*arguments):
+        (tmp_path / str(TaskContext.get().taskAttemptId())).touch()
+        return train(*arguments)
+
+    monkeypatch.setattr(skip_gram, "_train_shard", recorded)
+    rows = spark.range(600).selectExpr("array('a' || id % 20, 'b' || id % 30) AS terms")
+    assert learn_word_table(rows, settings=skip_gram.SkipGram(4, uses_per_shard=100)).count() == 50
+    assert len(list(tmp_path.iterdir())) == 12
