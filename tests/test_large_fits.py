@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from stockpot.jobs.retraining import retrain
 from stockpot.jobs.training import spec_table, train_and_label
 from stockpot.models.blocks import to_block
-from stockpot.models.centres import Centres
+from stockpot.models.centres import Centres, Node
 from stockpot.models.cleaner import Cleaner
 from stockpot.models.featurizers import TfIdf, WordVectors
 from stockpot.models.folder import ModelFolder
 from stockpot.models.model import ClusterModel, ModelSpec
+from stockpot.models.vectors import DenseVectors
 from stockpot.operators import clustering, refinement, skip_gram
 from stockpot.operators.cluster_sums import repeated_sums, sum_clusters
 from stockpot.operators.clustering import Fit, fit_evened
@@ -150,3 +151,16 @@ def test_each_shard_of_a_wave_trains_in_its_own_task(spark, tmp_path, monkeypatc
     rows = spark.range(600).selectExpr("array('a' || id % 20, 'b' || id % 30) AS terms")
     assert learn_word_table(rows, settings=skip_gram.SkipGram(4, uses_per_shard=100)).count() == 50
     assert len(list(tmp_path.iterdir())) == 12
+
+
+def test_a_tree_takes_one_product_per_split_and_settles_no_tie_by_it(monkeypatch):
+    places = [(-1, None, 0), (-2, -1, -2), (2, -1, 2), (0, -2, -3), (1, -2, -1)]
+    tree = Centres(Node(number, parent, [place]) for number, parent, place in places)
+    on_borders = DenseVectors(np.array([[0.0], [-2], [5]]))
+    assert tree.clear_slots(on_borders) is None
+
+    points, products, dot = np.random.default_rng(1).normal(0, 3, (200, 1)), [], DenseVectors.dot
+    expected = tree.assign(DenseVectors(points))[0]
+    monkeypatch.setattr(DenseVectors, "dot", lambda x, y: products.append(len(y)) or dot(x, y))
+    assert tree.clear_slots(DenseVectors(points)).tolist() == expected.tolist()
+    assert products == [2]
