@@ -9,13 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stockpot.jobs.retraining import retrain
-from stockpot.jobs.training import spec_table, train_and_label
+from stockpot.jobs.training import spec_table, train_and_label, train_self_contained
 from stockpot.models.blocks import to_block
 from stockpot.models.centres import Centres, Node
 from stockpot.models.cleaner import Cleaner
 from stockpot.models.featurizers import TfIdf, WordVectors
 from stockpot.models.folder import ModelFolder
-from stockpot.models.model import ClusterModel, ModelSpec
+from stockpot.models.model import ClusterModel, FitSettings, ModelSpec
 from stockpot.models.vectors import DenseVectors
 from stockpot.operators import clustering, refinement, skip_gram
 from stockpot.operators.cluster_sums import repeated_sums, sum_clusters
@@ -164,3 +164,10 @@ def test_a_tree_takes_one_product_per_split_and_settles_no_tie_by_it(monkeypatch
     monkeypatch.setattr(DenseVectors, "dot", lambda x, y: products.append(len(y)) or dot(x, y))
     assert tree.clear_slots(DenseVectors(points)).tolist() == expected.tolist()
     assert products == [2]
+
+
+def test_the_tasks_follow_a_models_own_width(spark, tmp_path, seeding_tasks):
+    spec, settings = ModelSpec("s", "kmeans", "word2vec", 2, 2), FitSettings(dimensions=64)
+    files = small_batch_files(spark)
+    assert train_self_contained(files, spec, str(tmp_path), Cleaner(), settings).count() == 60
+    assert seeding_tasks == [4]
