@@ -171,3 +171,13 @@ def test_the_tasks_follow_a_models_own_width(spark, tmp_path, seeding_tasks):
     files = small_batch_files(spark)
     assert train_self_contained(files, spec, str(tmp_path), Cleaner(), settings).count() == 60
     assert seeding_tasks == [4]
+
+
+@pytest.mark.parametrize(("terms", "tasks"), [(2, 1), (50, 3), (100, 6)])
+def test_the_tasks_follow_the_length_of_sparse_rows(spark, tmp_path, seeding_tasks, terms, tasks):
+    texts = [", ".join(f"herb{first + n}" for n in range(terms)) for first in range(60)]
+    content = json.dumps([{"NER": text} for text in texts])
+    files = spark.createDataFrame([("long.json", content)], "file_name string, content string")
+    spec, settings = ModelSpec("s", "kmeans", "tfidf", 2, 2), FitSettings(buckets=4096)
+    assert train_self_contained(files, spec, str(tmp_path), Cleaner(), settings).count() == 60
+    assert seeding_tasks == [tasks]
